@@ -1,0 +1,171 @@
+"""Totals of the points inside time ranges, without pairing points with ranges.
+
+A join, like a sliding window frame, does work for every point in every range, which grows
+quadratically on a busy key. These operators read the totals off running sums instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millwright.functions.numbers import or_zero
+from millwright.functions.times import period_number, ticks
+from millwright.operators.interval_join import Intervals
+from millwright.operators.joins import lookup
+from millwright.operators.scans import Running, running
+from millwright.sources.scratch import checkpointed
+
+# Rows sort by time, then by side. ``_spread`` lets equal ones fall into several slices.
+_ORDER = ["_at", "_side", "_spread"]
+
+
+def interval_totals(
+    intervals: Intervals, points: DataFrame, at: str, **amounts: Column
+) -> DataFrame:
+    """Add to each interval the sums of whole-number ``amounts`` over the points it covers.
+
+    A sum is the running total at the interval's end less that before its start, which is exact
+    for integers. The rows of ``intervals`` must be distinct. Without points a sum is 0.
+    """
+    per_instant = points.groupBy(*intervals.on, F.col(at).alias("_at")).agg(
+        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
+    )
+    both_ends = F.array(
+        F.struct(F.col(intervals.start).alias("_at"), F.lit(-1).alias("_side")),
+        F.struct(F.col(intervals.end).alias("_at"), F.lit(1).alias("_side")),
+    )
+    timeline = intervals.rows.select(
+        "*", F.hash("*").alias("_spread"), F.inline(both_ends)
+    ).unionByName(per_instant.withColumn("_side", F.lit(0)), allowMissingColumns=True)
+    so_far = running(
+        timeline, intervals.on, _ORDER, **{name: Running(F.sum, name) for name in amounts}
+    )
+    return (
+        so_far.where(F.col("_side") != 0)
+        .groupBy(*intervals.rows.columns)
+        .agg(*[or_zero(F.sum(F.col("_side") * F.col(name))).alias(name) for name in amounts])
+    )
+
+
+def trailing_sums(
+    rows: DataFrame,
+    points: DataFrame,
+    on: Sequence[str],
+    at: str,
+    length: timedelta,
+    **amounts: Column,
+) -> DataFrame:
+    """Add to each row the sums over the points that are earlier by at most ``length``.
+
+    Both tables have their time in ``at``; a point at the row's own time does not count. Nothing
+    is subtracted, so a wild value affects only the ranges that contain it. Without points a sum
+    is 0.
+    """
+    older = {f"_older_{name}": amount for name, amount in amounts.items()}
+    newer = {f"_newer_{name}": amount for name, amount in amounts.items()}
+    halves = _trailing_halves(rows, points, on, at, length, older, newer)
+    totals = {name: or_zero(f"_older_{name}") + or_zero(f"_newer_{name}") for name in amounts}
+    return halves.withColumns(totals).drop(*older, *newer)
+
+
+def trailing_moments(
+    rows: DataFrame, on: Sequence[str], at: str, length: timedelta, value: str
+) -> DataFrame:
+    """Describe the finite ``value`` of the rows that are earlier by at most ``length``.
+
+    Adds ``trailing_count``, ``trailing_mean`` and the sample deviation ``trailing_stddev``, which
+    is exactly 0 for equal values.
+
+    Sums of raw squares lose the variance when values are large and close together. So each half
+    of a range is summed relative to a value that it always contains: the one next to the period
+    border at which the range is split.
+    """
+    rows = checkpointed(rows)
+    in_periods = rows.select(*on, at, value, period_number(at, length).alias("_period"))
+    in_time_order = F.struct(at, value)
+    anchors = in_periods.groupBy(*on, "_period").agg(
+        F.max(in_time_order)[value].alias("_older_anchor"),
+        F.min(in_time_order)[value].alias("_newer_anchor"),
+    )
+
+    def power_sums(half: str) -> dict[str, Column]:
+        offset = F.col(value) - F.col(f"{half}_anchor")
+        return {f"{half}_n": F.lit(1), f"{half}_sum": offset, f"{half}_squares": offset * offset}
+
+    def moments(half: str) -> tuple[Column, Column, Column]:
+        count, total = F.col(f"{half}_n"), F.col(f"{half}_sum")
+        scatter = F.col(f"{half}_squares") - total * total / count
+        return or_zero(count), F.col(f"{half}_anchor") + total / count, or_zero(scatter)
+
+    halves = _trailing_halves(
+        rows,
+        lookup(in_periods, anchors, [*on, "_period"]),
+        on,
+        at,
+        length,
+        older={**power_sums("_older"), "_older_anchor": F.col("_older_anchor")},
+        newer={**power_sums("_newer"), "_newer_anchor": F.col("_newer_anchor")},
+        constants=("_older_anchor", "_newer_anchor"),
+    )
+    older_n, older_mean, older_scatter = moments("_older")
+    newer_n, newer_mean, newer_scatter = moments("_newer")
+    count = older_n + newer_n
+    newer_share = F.try_divide(newer_n, count)
+    step = or_zero(newer_mean - older_mean)
+    scatter = older_scatter + newer_scatter + step * step * older_n * newer_share
+    return halves.select(
+        *rows.columns,
+        count.alias("trailing_count"),
+        (F.coalesce(older_mean, newer_mean) + step * newer_share).alias("trailing_mean"),
+        F.when(count > 1, F.sqrt(F.try_divide(scatter, count - 1))).alias("trailing_stddev"),
+    )
+
+
+def _trailing_halves(
+    rows: DataFrame,
+    points: DataFrame,
+    on: Sequence[str],
+    at: str,
+    length: timedelta,
+    older: Mapping[str, Column],
+    newer: Mapping[str, Column],
+    constants: Sequence[str] = (),
+) -> DataFrame:
+    """Sum each row's trailing range in two halves.
+
+    With time cut into periods of ``length``, a range is the end of the previous period plus the
+    beginning of the row's own. Laying each period over the next one, the first is a running sum
+    backwards to the row's position in the period and the second a running sum forwards to it.
+    Amounts named in ``constants`` are equal throughout a period, and are passed on unsummed.
+    """
+
+    def placed(periods_later: int, side: int) -> list[Column]:
+        return [
+            (period_number(at, length) + periods_later).alias("_period"),
+            F.pmod(F.unix_micros(at), F.lit(ticks(length))).alias("_at"),
+            F.lit(side).alias("_side"),
+        ]
+
+    amounts = {**older, **newer}
+    combine = {name: F.max if name in constants else F.sum for name in amounts}
+    per_instant = points.groupBy(*on, at).agg(
+        *[combine[name](amount).alias(name) for name, amount in amounts.items()]
+    )
+
+    def copy_for(half: Mapping[str, Column], periods_later: int) -> Column:
+        kept = [F.when(F.lit(name in half), F.col(name)).alias(name) for name in amounts]
+        return F.struct(*placed(periods_later, side=1), *kept)
+
+    # A point at a row's position sorts after it: the forward sum leaves it out as simultaneous,
+    # and the backward sum takes it in as exactly ``length`` old.
+    timeline = rows.select("*", F.hash("*").alias("_spread"), *placed(0, side=0)).unionByName(
+        per_instant.select(*on, F.inline(F.array(copy_for(newer, 0), copy_for(older, 1)))),
+        allowMissingColumns=True,
+    )
+    sums = {name: Running(combine[name], name, reverse=name in older) for name in amounts}
+    summed = running(timeline, [*on, "_period"], _ORDER, **sums)
+    return summed.where(F.col("_side") == 0).drop("_period", *_ORDER)
