@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.numbers import or_zero
-from millwright.operators.interval_join import Intervals, interval_join
+from millwright.operators.interval_join import interval_join
+from millwright.operators.intervals import Intervals
 from millwright.operators.joins import lookup
 from millwright.plans.terms import LINE
 

@@ -15,8 +15,9 @@ from millwright.functions.times import (
     ticks_between,
     time_between,
 )
-from millwright.operators.interval_join import Intervals, interval_join
+from millwright.operators.interval_join import interval_join
 from millwright.operators.interval_merge import concurrency, merge_intervals
+from millwright.operators.intervals import Intervals
 from millwright.plans.terms import LINE, is_breakdown
 
 _BOUNDS = ("start_ts", "end_ts")

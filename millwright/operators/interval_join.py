@@ -1,42 +1,20 @@
 """Joining points in time to the closed intervals that cover them.
 
-A plain join would compare every point with every interval of its key, all in one task. Here time
-is cut into cells, and a point meets only the intervals that touch its cell. Cells are numbered
-around a wheel of ``WHEEL_SLOTS`` slots, so that even an interval that ends in the year 9999 is
-copied a bounded number of times. Cells a full turn apart share a slot; the exact comparison in
-the join condition tells them apart.
+A plain join would compare every point with every interval of its key, all in one task. Here the
+intervals are cut into pieces along a ``TimeGrid``, and a point meets only the pieces at its own
+place in that grid.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.numbers import or_zero
-from millwright.functions.times import HOUR, period_number, ticks
-
-WHEEL_SLOTS = 2048
-
-
-@dataclass(frozen=True)
-class Intervals:
-    """A table of intervals that include both their ends.
-
-    Attributes:
-        on: The key; intervals only concern points and intervals with an equal, non-null key.
-        cell: The width of a time cell, best near the usual length of an interval. It affects
-            speed only.
-    """
-
-    rows: DataFrame
-    on: Sequence[str]
-    start: str = "start_ts"
-    end: str = "end_ts"
-    cell: timedelta = HOUR
+from millwright.operators.intervals import Intervals
+from millwright.operators.time_grid import CLOSES, OPENS, PLACE, TimeGrid
 
 
 def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "left") -> DataFrame:
@@ -45,9 +23,8 @@ def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Apart from the key, the two
     sides must not share column names.
     """
-    covers = F.col(at).between(F.col(intervals.start), F.col(intervals.end))
-    slotted = _per_slot(intervals).drop("_cell")
-    return _join_on_slot(points, at, intervals, slotted, covers, how)
+    grid = TimeGrid(intervals)
+    return _join_pieces(points, at, grid, grid.pieces(), how)
 
 
 def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break: str) -> DataFrame:
@@ -66,69 +43,51 @@ def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break:
         F.col(tie_break).alias("_tie_break"),
         *attributes,
     )
-    segments = _winning_segments(_clipped_pieces(intervals, preference), intervals.on)
-    instant = F.unix_micros(at)
-    covers = (instant >= F.col("_from")) & (instant < F.col("_until"))
-    return _join_on_slot(points, at, intervals, segments, covers, "left").select(
+    grid = TimeGrid(intervals, merges_pieces=True)
+    place = [*intervals.on, PLACE]
+    # However many intervals span a whole place, from here on they cost no more than one does.
+    pieces = (
+        grid.pieces()
+        .groupBy(*place, OPENS, CLOSES)
+        .agg(F.min(preference).alias("_winner"), F.count("*").alias("_count"))
+    )
+    return _join_pieces(points, at, grid, _winning_segments(pieces, place), "left").select(
         *points.columns,
         *[F.col("_winner")[name].alias(name) for name in attributes],
         or_zero("_count").alias("covering_count"),
     )
 
 
-def _per_slot(intervals: Intervals) -> DataFrame:
-    """Each interval once per slot that it touches, with its first cell in that slot."""
-    first = period_number(intervals.start, intervals.cell)
-    last = F.least(period_number(intervals.end, intervals.cell), first + (WHEEL_SLOTS - 1))
+def _join_pieces(
+    points: DataFrame, at: str, grid: TimeGrid, pieces: DataFrame, how: str
+) -> DataFrame:
+    aliases = {name: f"_piece_{name}" for name in (*grid.on, PLACE)}
+    same_key = [F.col(name) == F.col(aliases[name]) for name in grid.on]
+    # Null-safe only to give the pieces a shuffle of their own; see ``operators.joins``.
+    same_place = F.col(PLACE).eqNullSafe(F.col(aliases[PLACE]))
+    covers = (F.col(OPENS) <= F.unix_micros(at)) & (F.unix_micros(at) < F.col(CLOSES))
     return (
-        intervals.rows.where(F.col(intervals.start) <= F.col(intervals.end))
-        .withColumn("_cell", F.explode(F.sequence(first, last)))
-        .withColumn("_slot", F.pmod("_cell", F.lit(WHEEL_SLOTS)))
+        grid.placed(points, at)
+        .join(pieces.withColumnsRenamed(aliases), [*same_key, same_place, covers], how)
+        .drop(PLACE, OPENS, CLOSES, *aliases.values())
     )
 
 
-def _join_on_slot(
-    points: DataFrame, at: str, intervals: Intervals, slotted: DataFrame, covers: Column, how: str
-) -> DataFrame:
-    aliases = {name: f"_interval_{name}" for name in intervals.on}
-    same_key = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
-    slot = F.pmod(period_number(at, intervals.cell), F.lit(WHEEL_SLOTS))
-    # Null-safe only to give ``slotted`` a shuffle of its own; see ``operators.joins``.
-    same_slot = slot.eqNullSafe(F.col("_slot"))
-    joined = points.join(slotted.withColumnsRenamed(aliases), [*same_key, same_slot, covers], how)
-    return joined.drop("_slot", *aliases.values())
-
+def _winning_segments(pieces: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Cut each place wherever a piece opens or closes, and find the best piece over each segment.
 
-def _clipped_pieces(intervals: Intervals, preference: Column) -> DataFrame:
-    """The intervals clipped to each slot, as half-open ranges of microseconds.
-
-    Pieces with equal bounds become one, so any number of intervals that span a whole cell cost
-    no more than one does from here on.
+    The grid leaves only a few distinct pieces at a place, which bounds the window and the join.
     """
-    width = ticks(intervals.cell)
-    end_cell = period_number(intervals.end, intervals.cell)
-    last_cell_in_slot = end_cell - F.pmod(end_cell - F.col("_cell"), F.lit(WHEEL_SLOTS))
-    opens = F.greatest(F.unix_micros(intervals.start), F.col("_cell") * width)
-    closes = F.least(F.unix_micros(intervals.end) + 1, (last_cell_in_slot + 1) * width)
-    return (
-        _per_slot(intervals)
-        .groupBy(*intervals.on, "_slot", opens.alias("_opens"), closes.alias("_closes"))
-        .agg(F.min(preference).alias("_winner"), F.count("*").alias("_count"))
-    )
-
-
-def _winning_segments(pieces: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Cut each slot wherever a piece opens or closes, and find the best piece over each part."""
-    slot = [*on, "_slot"]
-    pieces = pieces.repartition(*slot)
+    pieces = pieces.repartition(*place)
     segments = (
-        pieces.select(*slot, F.explode(F.array("_opens", "_closes")).alias("_from"))
+        pieces.select(*place, F.explode(F.array(OPENS, CLOSES)).alias("_from"))
         .distinct()
-        .withColumn("_until", F.lead("_from").over(Window.partitionBy(*slot).orderBy("_from")))
+        .withColumn("_until", F.lead("_from").over(Window.partitionBy(*place).orderBy("_from")))
     )
     return (
-        segments.join(pieces, slot)
-        .where((F.col("_opens") <= F.col("_from")) & (F.col("_from") < F.col("_closes")))
-        .groupBy(*slot, "_from", "_until")
+        segments.join(pieces, list(place))
+        .where((F.col(OPENS) <= F.col("_from")) & (F.col("_from") < F.col(CLOSES)))
+        .groupBy(*place, "_from", "_until")
         .agg(F.min("_winner").alias("_winner"), F.sum("_count").alias("_count"))
+        .withColumnsRenamed({"_from": OPENS, "_until": CLOSES})
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import holds
-from millwright.operators.interval_join import Intervals
+from millwright.operators.intervals import Intervals
 from millwright.operators.scans import Running, into_slices, running, scan_slices
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import or_zero
 from millwright.functions.times import period_number, ticks
-from millwright.operators.interval_join import Intervals
+from millwright.operators.intervals import Intervals
 from millwright.operators.joins import lookup
 from millwright.operators.scans import Running, running
 from millwright.sources.scratch import checkpointed

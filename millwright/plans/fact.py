@@ -11,7 +11,8 @@ from pyspark.sql.types import DataType
 from millwright.functions.columns import flag
 from millwright.functions.text import hashed_key
 from millwright.functions.times import utc_text
-from millwright.operators.interval_join import Intervals, interval_join, latest_covering
+from millwright.operators.interval_join import interval_join, latest_covering
+from millwright.operators.intervals import Intervals
 from millwright.operators.joins import join_dimension, lookup
 from millwright.plans.cleaning import EVENT_RULES, OPERATOR_RULES, READING_RULES, CleaningRules
 from millwright.plans.terms import LINE, READING_KEY, is_breakdown

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import any_of, flag, holds
 from millwright.functions.times import MINUTE, period_number, ticks, ticks_between, time_between
 from millwright.operators.asof import asof_join, greatest_before
-from millwright.operators.interval_join import Intervals
+from millwright.operators.intervals import Intervals
 from millwright.operators.joins import join_dimension
 from millwright.operators.range_totals import interval_totals
 from millwright.plans.terms import ABSOLUTE_ZERO_C, LINE, RATES, is_producing

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.operators.interval_join import Intervals, interval_join
+from millwright.operators.interval_join import interval_join
+from millwright.operators.intervals import Intervals
 from millwright.plans.cleaning import EVENT_RULES, READING_RULES
 from millwright.plans.terms import LINE, READING_KEY, is_producing
 from millwright.sources.partitioned import PartitionedTable, by_day, day_span

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.times import shifted
-from millwright.operators.interval_join import Intervals, interval_join
+from millwright.operators.interval_join import interval_join
 from millwright.operators.interval_merge import merge_intervals
+from millwright.operators.intervals import Intervals
 from millwright.operators.joins import without_keys
 from millwright.plans.cleaning import READING_RULES
 from millwright.plans.terms import LINE

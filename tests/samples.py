@@ -103,7 +103,9 @@ def arrow_table(schema: StructType, rows: Iterable[Record]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Record | tuple]) -> DataFrame:
+def frame(
+    spark: SparkSession, schema: StructType | str, rows: Iterable[Record | tuple]
+) -> DataFrame:
     """A DataFrame from mappings or tuples."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) if isinstance(row, tuple) else row for row in rows]
@@ -144,8 +146,12 @@ def write_plant(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
-    """Some or all columns as sorted tuples, with nulls first and times in UTC."""
+    """Some or all columns as tuples ``in_order``, with times in UTC."""
     table = (rows.select(*columns) if columns else rows).toArrow()
-    tuples = zip(*[column.to_pylist() for column in table.columns])
-    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+    return in_order(zip(*[column.to_pylist() for column in table.columns]))
