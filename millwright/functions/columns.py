@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -22,6 +22,20 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns of exactly these names. For wide tables this is planned faster than ``select``."""
+    return rows.selectExpr(*map(quoted, names))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a column of its own that is evaluated once per row.
+
+    Spark copies a plain column's expression into every filter that uses it. It does not do that
+    with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

@@ -7,10 +7,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import holds
 from millwright.functions.numbers import at_least_zero
-from millwright.functions.times import DAY, HOUR, floor_div, ticks, ticks_between, utc_date
+from millwright.functions.times import (
+    DAY,
+    HOUR,
+    TICK,
+    floor_div,
+    shifted,
+    ticks,
+    ticks_between,
+    utc_date,
+)
 from millwright.operators.asof import asof_join, least_after
+from millwright.operators.interval_join import flag_covered
+from millwright.operators.intervals import Intervals
 from millwright.plans.terms import LINE, is_breakdown
 
 
@@ -53,9 +63,10 @@ def with_coming_breakdown(
     rows: DataFrame, at: str, events: DataFrame, within: timedelta, name: str
 ) -> DataFrame:
     """Add whether a breakdown starts on the row's line after ``at``, by at most ``within``."""
-    next_start = least_after(events.where(is_breakdown()), "start_ts", "start_ts")
-    found = asof_join(rows, LINE, at, **{name: next_start})
-    return found.withColumn(name, holds(ticks_between(at, name) <= ticks(within)))
+    run_ups = events.where(is_breakdown()).withColumns(
+        {"start_ts": shifted("start_ts", -within), "end_ts": shifted("start_ts", -TICK)}
+    )
+    return flag_covered(rows, at, Intervals(run_ups, LINE), name)
 
 
 def repeat_breakdowns(events: DataFrame, within: timedelta = DAY) -> DataFrame:
@@ -79,7 +90,7 @@ def breakdown_survival(events: DataFrame) -> DataFrame:
     # At one start a breakdown sorts before planned work.
     interruption = F.struct("start_ts", (~is_breakdown()).alias("is_planned"))
     spells = asof_join(
-        events.select(*LINE, "end_ts", "outcome_norm"),
+        events.select("event_id", *LINE, "end_ts", "outcome_norm"),
         LINE,
         "end_ts",
         interruption=least_after(events, "start_ts", interruption),

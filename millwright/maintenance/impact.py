@@ -11,7 +11,8 @@ from millwright.functions.columns import flag
 from millwright.functions.numbers import finite, is_finite
 from millwright.functions.times import TICK, shifted, time_between
 from millwright.operators.asof import asof_join, greatest_before, least_after
-from millwright.operators.range_totals import trailing_sums
+from millwright.operators.interval_join import interval_totals
+from millwright.operators.intervals import Intervals
 from millwright.plans.terms import LINE, READING_KEY, is_breakdown, is_producing
 
 
@@ -41,17 +42,19 @@ def maintenance_effect(
     events: DataFrame, readings: DataFrame, span: timedelta = timedelta(hours=4)
 ) -> DataFrame:
     """For each event: vibration and scrap while producing, in the ``span`` before and after it."""
-    # Both periods are of one length, so each is the trailing range of the instant that follows it.
-    period_ends = F.create_map(
-        F.lit("before"), F.col("start_ts"), F.lit("after"), shifted("end_ts", span + TICK)
-    )
+    bounds = {
+        "before": (shifted("start_ts", -span), shifted("start_ts", -TICK)),
+        "after": (shifted("end_ts", TICK), shifted("end_ts", span)),
+    }
+    sides = [
+        F.struct(F.lit(side).alias("side"), start.alias("start_ts"), end.alias("end_ts"))
+        for side, (start, end) in bounds.items()
+    ]
     event = ["event_id", "maintenance_type_norm"]
-    periods = trailing_sums(
-        events.select(*event, *LINE, F.explode(period_ends).alias("side", "timestamp_ts")),
+    periods = interval_totals(
+        Intervals(events.select(*event, *LINE, F.inline(F.array(*sides))), LINE),
         readings.where(is_producing()),
-        LINE,
         "timestamp_ts",
-        span,
         readings=F.lit(1),
         vibration_values=flag(is_finite("vibration_mm_s")),
         vibration=finite("vibration_mm_s"),
@@ -67,6 +70,6 @@ def maintenance_effect(
         *[
             F.max(F.when(F.col("side") == side, figure)).alias(f"{name}_{side}")
             for name, figure in figures.items()
-            for side in ("before", "after")
+            for side in bounds
         ]
     )

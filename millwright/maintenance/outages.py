@@ -20,13 +20,13 @@ from millwright.operators.interval_merge import concurrency, merge_intervals
 from millwright.operators.intervals import Intervals
 from millwright.plans.terms import LINE, is_breakdown
 
-_BOUNDS = ("start_ts", "end_ts")
+_WINDOW = ("event_id", "start_ts", "end_ts")
 
 
 def merged_outages(events: DataFrame) -> DataFrame:
     """One row per stretch in which a line was continuously under maintenance."""
     windows = events.select(
-        *LINE, *_BOUNDS, "downtime_min", "cost_eur", is_breakdown().alias("is_breakdown")
+        *LINE, *_WINDOW, "downtime_min", "cost_eur", is_breakdown().alias("is_breakdown")
     )
     totals = {
         "event_count": F.count("*"),
@@ -49,7 +49,7 @@ def merged_outages(events: DataFrame) -> DataFrame:
 def daily_availability(events: DataFrame) -> DataFrame:
     """Per line and UTC day with maintenance: the seconds lost to it and to breakdowns alone."""
     scopes = F.when(is_breakdown(), F.lit(["any", "breakdown"])).otherwise(F.lit(["any"]))
-    windows = events.select(*LINE, *_BOUNDS, F.explode(scopes).alias("scope"))
+    windows = events.select(*LINE, *_WINDOW, F.explode(scopes).alias("scope"))
     days = F.sequence(period_number("span_start", DAY), period_number("span_end", DAY))
     midnight = F.col("day") * ticks(DAY)
     covered = F.least(F.unix_micros("span_end"), midnight + ticks(DAY)) - F.greatest(
@@ -75,7 +75,7 @@ def line_reliability(events: DataFrame) -> DataFrame:
 
     Breakdowns that overlap or touch are one failure.
     """
-    breakdowns = events.where(is_breakdown()).select(*LINE, *_BOUNDS)
+    breakdowns = events.where(is_breakdown()).select(*LINE, *_WINDOW)
     failures = (
         merge_intervals(Intervals(breakdowns, LINE))
         .groupBy(*LINE)
@@ -93,6 +93,22 @@ def line_reliability(events: DataFrame) -> DataFrame:
     )
 
 
+def outage_peaks(events: DataFrame) -> DataFrame:
+    """Per factory with downtime: the most lines down at once, and how long one or several were."""
+    outages = merge_intervals(Intervals(events.select(*LINE, *_WINDOW), LINE))
+    steps = concurrency(Intervals(outages, ["factory_id"], "span_start", "span_end"))
+    lines_down, length = F.col("open_count"), ticks_between("step_start", "step_end")
+    return (
+        steps.where(lines_down > 0)
+        .groupBy("factory_id")
+        .agg(
+            F.max(lines_down).alias("peak_lines_down"),
+            (F.sum(length) / ticks(SECOND)).alias("any_down_s"),
+            (sum_where(lines_down > 1, length) / ticks(SECOND)).alias("several_down_s"),
+        )
+    )
+
+
 def overlapping_windows(events: DataFrame) -> DataFrame:
     """Each pair of windows on a line that share an instant, the earlier one first.
 
@@ -101,7 +117,7 @@ def overlapping_windows(events: DataFrame) -> DataFrame:
     """
 
     def side(name: str) -> DataFrame:
-        renamed = [F.col(column).alias(f"{name}_{column}") for column in ("event_id", *_BOUNDS)]
+        renamed = [F.col(column).alias(f"{name}_{column}") for column in _WINDOW]
         return events.select(*LINE, *renamed)
 
     firsts = Intervals(side("first"), LINE, "first_start_ts", "first_end_ts")
@@ -126,7 +142,7 @@ def technician_workload(events: DataFrame) -> DataFrame:
     booked = jobs.groupBy("technician_id").agg(
         F.count("*").alias("event_count"),
         F.count_distinct(*LINE).alias("line_count"),
-        F.sum(time_between(*_BOUNDS)).alias("booked_s"),
+        F.sum(time_between("start_ts", "end_ts")).alias("booked_s"),
     )
     busy = sum_where(F.col("open_count") > 0, ticks_between("step_start", "step_end"))
     occupied = (

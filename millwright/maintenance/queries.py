@@ -24,6 +24,11 @@ def line_reliability(spark: SparkSession, folder: str) -> DataFrame:
     return outages.line_reliability(Plant(spark, folder).events("reason_norm"))
 
 
+def factory_outage_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each factory's lines were under maintenance at once."""
+    return outages.outage_peaks(Plant(spark, folder).events())
+
+
 def overlapping_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of maintenance windows that collide on a line."""
     return outages.overlapping_windows(Plant(spark, folder).events())

@@ -12,8 +12,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.times import HOUR, time_between
-from millwright.operators.asof import asof_join, greatest_before
+from millwright.functions.columns import flag
+from millwright.functions.times import DAY, HOUR, shifted, time_between
+from millwright.operators.interval_join import latest_covering
+from millwright.operators.intervals import Intervals
 from millwright.operators.joins import lookup
 from millwright.plans.terms import LINE, SENSORS, is_producing, sound_value
 from millwright.sources.scratch import checkpointed
@@ -48,15 +50,16 @@ def scrap_causes(
         ``expected_rate``, the highest rate among the combinations with one circumstance less;
         ``lift`` and ``excess_scrap_qty`` over that rate; and the ``z_score`` of the excess.
     """
-    groups = checkpointed(_combination_totals(_circumstances(fact, events), max_factors))
+    totals = _combination_totals(_circumstances(fact, events), max_factors)
+    # The z-score below cannot exceed the root of the number of readings, so no finding is lost.
+    groups = checkpointed(totals.where(F.col("reading_count") >= min_z_score**2))
     cause, scrap, produced = F.col("cause"), F.col("scrap_qty"), F.col("produced_qty")
     rates = groups.select(cause.alias("simpler"), (scrap / produced).alias("simpler_rate"))
     with_simpler = groups.withColumn("dropped", F.explode(cause)).withColumn(
         "simpler", F.array_remove(cause, F.col("dropped"))
     )
-    # The z-score below cannot exceed the root of the number of readings.
     compared = (
-        lookup(with_simpler.where(F.col("reading_count") >= min_z_score**2), rates, ["simpler"])
+        lookup(with_simpler, rates, ["simpler"])
         .groupBy(*groups.columns)
         .agg(F.max("simpler_rate").alias("expected_rate"))
     )
@@ -103,17 +106,18 @@ def _circumstances(fact: DataFrame, events: DataFrame) -> DataFrame:
         margin = _SENSOR_BAND * F.col(f"{sensor}_stddev")
         return F.when(offset > margin, "high").when(offset < -margin, "low")
 
-    hours_since = time_between("last_end", "timestamp", HOUR)
+    hours_since = time_between("end_ts", "timestamp", HOUR)
     maintenance = (
         F.when(F.col("in_maintenance_window") == 1, "under way")
         .when(hours_since <= 4, "within 4 hours")
         .when(hours_since <= 24, "4 to 24 hours ago")
-        .when(hours_since > 24, "over a day ago")
+        .otherwise("none for a day")
     )
-    last_end = greatest_before(events, "end_ts", "end_ts")
-    return lookup(
-        asof_join(readings, LINE, "timestamp", last_end=last_end), levels, LINE
-    ).withColumns({"maintenance": maintenance, **{sensor: band(sensor) for sensor in SENSORS}})
+    day_after = events.select(*LINE, "end_ts", shifted("end_ts", DAY).alias("until"))
+    recent = Intervals(day_after, LINE, start="end_ts", end="until")
+    maintained = latest_covering(readings, "timestamp", recent, tie_break="until")
+    bands = {sensor: band(sensor) for sensor in SENSORS}
+    return lookup(maintained, levels, LINE).withColumns({"maintenance": maintenance, **bands})
 
 
 def _combination_totals(circumstances: DataFrame, max_factors: int) -> DataFrame:
@@ -130,10 +134,12 @@ def _combination_totals(circumstances: DataFrame, max_factors: int) -> DataFrame
     subsets = [subset for size in range(max_factors + 1) for subset in combinations(FACTORS, size)]
     terms = F.array_compact(F.array(*[F.concat(F.lit(f"{name} = "), name) for name in FACTORS]))
     factor_count = len(FACTORS) - F.bit_count(F.grouping_id())
-    # A missing value or a normal sensor explains nothing, so groups that have one are left out.
+    # A missing value or a normal sensor explains nothing. Spark moves the test for one below the
+    # aggregate, so that most of a reading's combinations are never formed.
+    known_factors = sum(flag(F.col(name).isNotNull()) for name in FACTORS)
     return (
         cells.groupingSets(subsets, *FACTORS)
         .agg(factor_count.alias("factor_count"), *[F.sum(name).alias(name) for name in _SUMS])
-        .where(F.size(terms) == F.col("factor_count"))
+        .where(F.col("factor_count") == known_factors)
         .select(terms.alias("cause"), *_SUMS)
     )

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from millwright.functions.columns import quoted
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row of each key that sorts first. Null keys are equal.
 
-    The choice is repeatable if ``order`` tells all differing rows of a key apart. Spark applies
-    a limit on ``row_number`` before the shuffle too, so a key that is repeated a billion times
-    leaves each input task only once.
+    Spark applies a limit on ``row_number`` before the shuffle too, so a key that is repeated a
+    billion times leaves each input task only once.
+
+    Args:
+        order: SQL sort terms such as ``hired DESC NULLS LAST``. The choice is repeatable if they
+            tell all differing rows of a key apart.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    window = f"PARTITION BY {', '.join(map(quoted, key))} ORDER BY {', '.join(order)}"
+    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _number")
+    return numbered.where("_number = 1").drop("_number")

@@ -9,12 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import quoted
 from millwright.functions.numbers import or_zero
 from millwright.operators.intervals import Intervals
-from millwright.operators.time_grid import CLOSES, OPENS, PLACE, TimeGrid
+from millwright.operators.joins import lookup
+from millwright.operators.time_grid import (
+    CLOSES,
+    OPENS,
+    PLACE,
+    SLOT,
+    WIDTH,
+    TimeGrid,
+    aligned,
+    between_bounds,
+    spread,
+)
 
 
 def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "left") -> DataFrame:
@@ -24,7 +36,7 @@ def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "
     sides must not share column names.
     """
     grid = TimeGrid(intervals)
-    return _join_pieces(points, at, grid, grid.pieces(), how)
+    return _join_pieces(points, at, grid, spread(grid.pieces()), how)
 
 
 def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break: str) -> DataFrame:
@@ -37,24 +49,57 @@ def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break:
     each have one winner. A point then matches at most one row, so the points are neither
     multiplied by overlapping intervals nor shuffled again to pick a match.
     """
-    attributes = [name for name in intervals.rows.columns if name not in intervals.on]
-    preference = F.struct(
-        (-F.unix_micros(intervals.start)).alias("_recency"),
-        F.col(tie_break).alias("_tie_break"),
-        *attributes,
+    attributes = [quoted(name) for name in intervals.rows.columns if name not in intervals.on]
+    preference = (
+        f"struct(-unix_micros({quoted(intervals.start)}) AS recency,"
+        f" {quoted(tie_break)} AS tie_break, struct({', '.join(attributes)}) AS attributes)"
     )
     grid = TimeGrid(intervals, merges_pieces=True)
-    place = [*intervals.on, PLACE]
-    # However many intervals span a whole place, from here on they cost no more than one does.
-    pieces = (
-        grid.pieces()
-        .groupBy(*place, OPENS, CLOSES)
-        .agg(F.min(preference).alias("_winner"), F.count("*").alias("_count"))
+    blocks = (
+        aligned(grid.pieces())
+        .groupBy(*intervals.on, SLOT, WIDTH, OPENS, CLOSES)
+        .agg(F.expr(f"min({preference}) AS _best"), F.expr("count(*) AS _count"))
     )
-    return _join_pieces(points, at, grid, _winning_segments(pieces, place), "left").select(
-        *points.columns,
-        *[F.col("_winner")[name].alias(name) for name in attributes],
-        or_zero("_count").alias("covering_count"),
+    segments = _winning_segments(spread(blocks), intervals.on)
+    return _join_pieces(points, at, grid, segments, "left").selectExpr(
+        "* EXCEPT (_winner, _count)", "_winner.*", "coalesce(_count, 0) AS covering_count"
+    )
+
+
+def flag_covered(points: DataFrame, at: str, intervals: Intervals, name: str) -> DataFrame:
+    """Add whether any interval covers each point."""
+    bounds = intervals.rows.select(*intervals.on, intervals.start, intervals.end)
+    bare = Intervals(bounds.toDF(*intervals.on, "_start", "_end"), intervals.on, "_start", "_end")
+    return latest_covering(points, at, bare, tie_break="_end").selectExpr(
+        "* EXCEPT (_start, _end, covering_count)", f"covering_count > 0 AS {quoted(name)}"
+    )
+
+
+def interval_totals(
+    intervals: Intervals, points: DataFrame, at: str, **amounts: Column
+) -> DataFrame:
+    """Add to each interval the sums of ``amounts`` over the points it covers; 0 without any.
+
+    The points are summed per distinct block of the grid, and an interval adds up its few blocks.
+    So a point is not paired with every interval over it, and as nothing is subtracted, a wild
+    value affects only the intervals that cover it. The intervals must be distinct rows, none of
+    which ends before it starts.
+    """
+    grid = TimeGrid(intervals, merges_pieces=True)
+    block = [*intervals.on, "_block"]
+    blocks = aligned(grid.pieces()).withColumn("_block", F.struct(SLOT, OPENS, CLOSES))
+    distinct = spread(blocks.select(*block, WIDTH).distinct().select("*", "_block.*"))
+    terms = {f"_total_{name}": amount for name, amount in amounts.items()}
+    summands = points.select(*intervals.on, at, *[term.alias(name) for name, term in terms.items()])
+    per_block = (
+        _join_pieces(summands, at, grid, distinct, "inner")
+        .groupBy(block)
+        .agg(*[F.sum(name).alias(name) for name in terms])
+    )
+    return (
+        lookup(blocks, per_block, block)
+        .groupBy(intervals.rows.columns)
+        .agg(*[or_zero(F.sum(term)).alias(name) for name, term in zip(amounts, terms)])
     )
 
 
@@ -62,32 +107,36 @@ def _join_pieces(
     points: DataFrame, at: str, grid: TimeGrid, pieces: DataFrame, how: str
 ) -> DataFrame:
     aliases = {name: f"_piece_{name}" for name in (*grid.on, PLACE)}
-    same_key = [F.col(name) == F.col(aliases[name]) for name in grid.on]
-    # Null-safe only to give the pieces a shuffle of their own; see ``operators.joins``.
-    same_place = F.col(PLACE).eqNullSafe(F.col(aliases[PLACE]))
-    covers = (F.col(OPENS) <= F.unix_micros(at)) & (F.unix_micros(at) < F.col(CLOSES))
+    conditions = [
+        *[f"{quoted(name)} = {quoted(aliases[name])}" for name in grid.on],
+        # Null-safe only to give the pieces a shuffle of their own; see ``operators.joins``.
+        f"{PLACE} <=> {aliases[PLACE]}",
+        f"unix_micros({quoted(at)}) >= {OPENS}",
+        f"unix_micros({quoted(at)}) < {CLOSES}",
+    ]
     return (
         grid.placed(points, at)
-        .join(pieces.withColumnsRenamed(aliases), [*same_key, same_place, covers], how)
+        .join(pieces.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how)
         .drop(PLACE, OPENS, CLOSES, *aliases.values())
     )
 
 
-def _winning_segments(pieces: DataFrame, place: Sequence[str]) -> DataFrame:
+def _winning_segments(pieces: DataFrame, on: Sequence[str]) -> DataFrame:
     """Cut each place wherever a piece opens or closes, and find the best piece over each segment.
 
-    The grid leaves only a few distinct pieces at a place, which bounds the window and the join.
+    The list of a place does not grow with its key: equal pieces were combined before, and the
+    more intervals a slot has, the narrower are its places.
     """
-    pieces = pieces.repartition(*place)
-    segments = (
-        pieces.select(*place, F.explode(F.array(OPENS, CLOSES)).alias("_from"))
-        .distinct()
-        .withColumn("_until", F.lead("_from").over(Window.partitionBy(*place).orderBy("_from")))
+    listed = pieces.groupBy(*on, PLACE).agg(
+        F.expr(f"collect_list(struct({OPENS}, {CLOSES}, _best, _count)) AS _pieces")
     )
+    is_open = f"piece -> piece.{OPENS} <= {OPENS} AND {OPENS} < piece.{CLOSES}"
     return (
-        segments.join(pieces, list(place))
-        .where((F.col(OPENS) <= F.col("_from")) & (F.col("_from") < F.col(CLOSES)))
-        .groupBy(*place, "_from", "_until")
-        .agg(F.min("_winner").alias("_winner"), F.sum("_count").alias("_count"))
-        .withColumnsRenamed({"_from": OPENS, "_until": CLOSES})
+        between_bounds(listed, f"concat(_pieces.{OPENS}, _pieces.{CLOSES})")
+        .withColumn("_pieces", F.expr(f"filter(_pieces, {is_open})"))
+        .selectExpr(
+            "* EXCEPT (_pieces)",
+            "array_min(_pieces._best).attributes AS _winner",
+            "aggregate(_pieces._count, 0L, (total, count) -> total + count) AS _count",
+        )
     )

@@ -13,7 +13,8 @@ from millwright.operators.scans import Running, into_slices, running, scan_slice
 def merge_intervals(intervals: Intervals, *aggregates: Column) -> DataFrame:
     """Merge intervals that share an instant, directly or through a chain of others.
 
-    All columns of the intervals are shuffled, so select only those that ``aggregates`` need.
+    All columns of the intervals are shuffled, so select only those that ``aggregates`` need, and
+    an id, by which a crowd of equal intervals is spread over many tasks.
 
     Returns:
         One row per merged span: the key, ``span_start``, ``span_end``, ``previous_end`` (the end

@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.functions.columns import quoted
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each row the other columns of the ``table`` row with its key."""
     aliases = {name: f"_other_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(aliases[name])}" for name in on))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

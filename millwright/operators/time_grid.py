@@ -1,139 +1,149 @@
 """A grid over time that turns a range join into an equi-join with few rows per key.
 
-Time is cut into *cells*, which are numbered around a wheel of ``WHEEL_SLOTS`` *slots*, so that even
-an interval that ends in the year 9999 is copied a bounded number of times. Where a key has many
-intervals in one slot, the stretch in which they start and end is cut further into *parts*. A slot
-and a part make a *place*.
+Time is cut into *cells* of almost five hours. They are laid around a wheel of ``WHEEL_SLOTS``
+*slots*, so that even an interval that ends in the year 9999 is copied a bounded number of times.
+Where a key has many intervals in one slot, the slot is halved again and again. What results, a
+whole slot or a part of one, is a *place*.
 
-Cells that are a full turn apart share their places. The grid only brings rows together; a join
-on it still has to compare the exact bounds.
+Instants that are a full turn apart share their place. The grid only brings rows together; a join
+on it still has to compare the exact bounds. All times and widths here are in microseconds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.times import SECOND, period_number, ticks
+from millwright.functions.columns import quoted
 from millwright.operators.intervals import Intervals
 
-CELL = timedelta(hours=4)
+CELL = 2**34
 WHEEL_SLOTS = 2048
+TURN = CELL * WHEEL_SLOTS
 
-# A slot with more intervals than this is crowded, and is cut into parts.
+# A slot with more intervals than this is crowded, and is divided.
 CROWD = 64
-_INTERVALS_PER_PART = 16
-_NARROWEST_PART = SECOND
+_INTERVALS_PER_PLACE = 8
 # Bounds the broadcast list of crowded slots. Slots beyond it stay whole: slower, but as exact.
 _MAX_CROWDED_SLOTS = 100_000
 
-# The columns that the grid adds. A piece lasts from OPENS until before CLOSES, in microseconds.
-PLACE, OPENS, CLOSES = "_place", "_opens", "_closes"
-
-_CELL_TICKS = ticks(CELL)
+# The columns that the grid adds. A piece of an interval lasts from OPENS until before CLOSES.
+# A slot or place is named by where in the turn it begins, and WIDTH is that of a slot's places.
+SLOT, WIDTH, PLACE, OPENS, CLOSES = "_slot", "_width", "_place", "_opens", "_closes"
 
 
 class TimeGrid:
     """The grid that suits a table of intervals.
 
     Args:
-        merges_pieces: Whether the caller combines equal pieces. If not, parts stay as wide as
-            the intervals in them are long, since narrower ones would only multiply the pieces.
+        merges_pieces: Whether the caller combines equal ``aligned`` pieces. If not, places stay
+            as wide as their intervals are long, since narrower ones would only multiply those.
     """
 
     def __init__(self, intervals: Intervals, merges_pieces: bool = False) -> None:
         self.on = list(intervals.on)
         self._per_slot = _per_slot(intervals)
-        self._crowded = _crowded_slots(self._per_slot, self.on, merges_pieces)
+        self._crowded = F.broadcast(_crowded_slots(self._per_slot, self.on, merges_pieces))
 
     def pieces(self) -> DataFrame:
-        """Each interval once per ``PLACE`` that it touches, with its bounds clipped to it."""
-        opens, last_instant = F.col(OPENS), F.col(CLOSES) - 1
-        first_cell, last_cell = opens - _offset(opens), last_instant - _offset(last_instant)
-        is_one_cell = first_cell == last_cell
-        first = _part_at(F.when(is_one_cell, _offset(opens)).otherwise(0))
-        last = _part_at(F.when(is_one_cell, _offset(last_instant)).otherwise(_CELL_TICKS))
-        part, next_part = F.col("_part"), F.col("_part") + F.col("_width")
-        # The outermost parts reach to the borders of their cell.
-        part_opens = F.when(part > F.col("_busy_from"), first_cell + part)
-        part_closes = F.when(next_part <= F.col("_busy_to"), last_cell + next_part)
-        return (
-            self._with_parts(self._per_slot)
-            .withColumn("_part", F.explode(F.sequence(first, last, F.coalesce("_width", F.lit(1)))))
-            .select(
-                *self._per_slot.drop("_slot", OPENS, CLOSES).columns,
-                _place(part),
-                F.greatest(OPENS, part_opens).alias(OPENS),
-                F.least(CLOSES, part_closes).alias(CLOSES),
-            )
-        )
+        """Each interval once per ``SLOT`` that it touches, clipped to it, with its ``WIDTH``."""
+        return self._with_width(self._per_slot)
 
     def placed(self, points: DataFrame, at: str) -> DataFrame:
         """The points, each with its ``PLACE``."""
-        slotted = points.withColumn("_slot", _slot_of(period_number(at, CELL)))
-        place = _place(_part_at(_offset(F.unix_micros(at))))
-        return self._with_parts(slotted).select(*points.columns, place)
+        instant = f"unix_micros({quoted(at)})"
+        slotted = self._with_width(points.selectExpr("*", f"{_position(instant, CELL)} AS {SLOT}"))
+        return slotted.selectExpr(
+            f"* EXCEPT ({SLOT}, {WIDTH})", f"{_position(instant, WIDTH)} AS {PLACE}"
+        )
+
+    def _with_width(self, slotted: DataFrame) -> DataFrame:
+        same_slot = " AND ".join(f"{name} = _crowd.{name}" for name in map(quoted, (*self.on, SLOT)))
+        return slotted.join(self._crowded, F.expr(same_slot), "left").selectExpr(
+            "* EXCEPT (_crowd)", f"coalesce(_crowd.{WIDTH}, {CELL}) AS {WIDTH}"
+        )
+
+
+def aligned(pieces: DataFrame) -> DataFrame:
+    """Cut pieces into two ragged ends and blocks of 1, 2, 4, ... places that start on a multiple.
+
+    A piece gives a logarithmic number of blocks, and a slot has only twice as many different
+    blocks as places. So once equal blocks are combined, it no longer matters how deeply the
+    intervals overlapped.
+    """
+    sizes = f"transform(sequence(0, bit_count({CELL} - {WIDTH})), n -> shiftleft({WIDTH}, n))"
+    inwards = f"size -> array({OPENS} + pmod(-{OPENS}, size), {_floor(CLOSES, 'size')})"
+    cuts = f"filter(flatten(transform({sizes}, {inwards})), at -> at > {OPENS} AND at < {CLOSES})"
+    return between_bounds(pieces, f"concat(array({OPENS}, {CLOSES}), {cuts})")
 
-    def _with_parts(self, slotted: DataFrame) -> DataFrame:
-        return slotted.join(F.broadcast(self._crowded), [*self.on, "_slot"], "left")
 
+def spread(pieces: DataFrame) -> DataFrame:
+    """Each piece once per ``PLACE`` of its slot that it touches, clipped to it."""
+    in_one_cell = f"{CLOSES} - {OPENS} <= {CELL}"
+    first = f"if({in_one_cell}, {_position(OPENS, WIDTH)}, {SLOT})"
+    last = f"if({in_one_cell}, {_position(f'{CLOSES} - 1', WIDTH)}, {SLOT} + {CELL} - 1)"
+    placed = pieces.selectExpr("*", f"explode(sequence({first}, {last}, {WIDTH})) AS {PLACE}")
+    return _clipped(placed, PLACE, WIDTH).drop(SLOT, WIDTH)
 
-def _slot_of(cell: Column) -> Column:
-    return F.pmod(cell, F.lit(WHEEL_SLOTS))
 
+def between_bounds(rows: DataFrame, bounds: str) -> DataFrame:
+    """Each row once per pair of neighbours in a SQL array, which become its OPENS and CLOSES."""
+    pairs = "arrays_zip(slice(_bounds, 1, size(_bounds) - 1), slice(_bounds, 2, size(_bounds)))"
+    return (
+        rows.selectExpr("*", f"sort_array(array_distinct({bounds})) AS _bounds")
+        .drop(OPENS, CLOSES)
+        .selectExpr("* EXCEPT (_bounds)", f"inline({pairs}) AS ({OPENS}, {CLOSES})")
+    )
 
-def _offset(instant: Column) -> Column:
-    """How many microseconds into its cell an instant lies."""
-    return F.pmod(instant, F.lit(_CELL_TICKS))
 
+def _floor(instant: str, width: str | int) -> str:
+    return f"({instant} - pmod({instant}, {width}))"
 
-def _part_at(offset: Column) -> Column:
-    """The part that holds an offset, named by where it begins; 0 in a slot that is not cut."""
-    nearest = F.least(F.greatest(offset, "_busy_from"), "_busy_to")
-    return F.coalesce(nearest - (nearest - F.col("_busy_from")) % F.col("_width"), F.lit(0))
 
+def _position(instant: str, width: str | int) -> str:
+    """Where in the turn the stretch of that width begins which holds an instant."""
+    return f"pmod({_floor(instant, width)}, {TURN})"
 
-def _place(part: Column) -> Column:
-    return (F.col("_slot") * _CELL_TICKS + part).alias(PLACE)
+
+def _clipped(pieces: DataFrame, position: str, width: str | int) -> DataFrame:
+    """Shorten each piece to its first and last pass over a stretch of the wheel."""
+    first, last = _floor(OPENS, width), _floor(f"{CLOSES} - 1", width)
+    opens = f"greatest({OPENS}, {first} + pmod({position} - {first}, {TURN}))"
+    closes = f"least({CLOSES}, {last} - pmod({last} - {position}, {TURN}) + {width})"
+    return pieces.withColumns({OPENS: F.expr(opens), CLOSES: F.expr(closes)})
 
 
 def _per_slot(intervals: Intervals) -> DataFrame:
-    """Each interval once per slot, clipped to its first and last cell in that slot."""
-    first, last = period_number(intervals.start, CELL), period_number(intervals.end, CELL)
-    cell = F.col("_cell")
-    after_last_in_slot = (last - _slot_of(last - cell) + 1) * _CELL_TICKS
-    return (
-        intervals.rows.where(F.col(intervals.start) <= F.col(intervals.end))
-        .withColumn("_cell", F.explode(F.sequence(first, F.least(last, first + WHEEL_SLOTS - 1))))
-        .select(
-            *intervals.rows.columns,
-            _slot_of(cell).alias("_slot"),
-            F.greatest(F.unix_micros(intervals.start), cell * _CELL_TICKS).alias(OPENS),
-            F.least(F.unix_micros(intervals.end) + 1, after_last_in_slot).alias(CLOSES),
+    start, end = (f"unix_micros({quoted(name)})" for name in (intervals.start, intervals.end))
+    first = _floor(start, CELL)
+    slotted = (
+        intervals.rows.where(f"{start} <= {end}")
+        .selectExpr(
+            "*",
+            f"{start} AS {OPENS}",
+            f"{end} + 1 AS {CLOSES}",
+            f"explode(sequence({first}, least({end}, {first} + {TURN} - 1), {CELL})) AS {SLOT}",
         )
+        .withColumn(SLOT, F.expr(f"pmod({SLOT}, {TURN})"))
     )
+    return _clipped(slotted, SLOT, CELL)
 
 
 def _crowded_slots(per_slot: DataFrame, on: Sequence[str], merges_pieces: bool) -> DataFrame:
-    """The slots that are cut into parts, with their busy stretch and the width of its parts."""
-    inner_bounds = [F.nullif(_offset(F.col(bound)), F.lit(0)) for bound in (OPENS, CLOSES)]
-    busy_from, busy_to = F.min(F.least(*inner_bounds)), F.max(F.greatest(*inner_bounds))
-    width = _INTERVALS_PER_PART * (busy_to - busy_from) / F.count("*")
+    """The slots that are divided, as a struct ``_crowd`` of the key, SLOT and WIDTH."""
+    slot = [*map(quoted, on), SLOT]
+    wanted = f"{_INTERVALS_PER_PLACE * CELL} / count(*)"
     if not merges_pieces:
-        width += F.avg(F.least(F.col(CLOSES) - F.col(OPENS), F.lit(_CELL_TICKS)))
+        wanted += f" + avg(least({CLOSES} - {OPENS}, {CELL}))"
+    width = f"least(shiftleft(1L, int(ceil(log2(1 + {wanted})))), {CELL}) AS {WIDTH}"
     return (
-        per_slot.groupBy(*on, "_slot")
-        .agg(
-            F.count("*").alias("_intervals"),
-            busy_from.alias("_busy_from"),
-            busy_to.alias("_busy_to"),
-            F.greatest(F.ceil(width), F.lit(ticks(_NARROWEST_PART))).alias("_width"),
-        )
-        .where(F.col("_intervals") > CROWD)
-        .orderBy(F.desc("_intervals"), *on, "_slot")
+        per_slot.groupBy(slot)
+        .agg(F.expr("count(*) AS _intervals"), F.expr(width))
+        .where(f"_intervals > {CROWD}")
+        .selectExpr("_intervals", f"struct({', '.join(slot)}, {WIDTH}) AS _crowd")
+        .orderBy(F.desc("_intervals"), "_crowd")
         .limit(_MAX_CROWDED_SLOTS)
         .drop("_intervals")
     )

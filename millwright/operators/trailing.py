@@ -1,7 +1,7 @@
-"""Totals of the points inside time ranges, without pairing points with ranges.
+"""Statistics over a trailing stretch of time, for keys of any size.
 
-A join, like a sliding window frame, does work for every point in every range, which grows
-quadratically on a busy key. These operators read the totals off running sums instead.
+A sliding window frame does work for every row in every frame, which grows quadratically on a
+busy key, and all of it in one task. Here the statistics are read off running sums instead.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import or_zero
 from millwright.functions.times import period_number, ticks
-from millwright.operators.intervals import Intervals
 from millwright.operators.joins import lookup
 from millwright.operators.scans import Running, running
 from millwright.sources.scratch import checkpointed
@@ -23,55 +22,6 @@ from millwright.sources.scratch import checkpointed
 _ORDER = ["_at", "_side", "_spread"]
 
 
-def interval_totals(
-    intervals: Intervals, points: DataFrame, at: str, **amounts: Column
-) -> DataFrame:
-    """Add to each interval the sums of whole-number ``amounts`` over the points it covers.
-
-    A sum is the running total at the interval's end less that before its start, which is exact
-    for integers. The rows of ``intervals`` must be distinct. Without points a sum is 0.
-    """
-    per_instant = points.groupBy(*intervals.on, F.col(at).alias("_at")).agg(
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()]
-    )
-    both_ends = F.array(
-        F.struct(F.col(intervals.start).alias("_at"), F.lit(-1).alias("_side")),
-        F.struct(F.col(intervals.end).alias("_at"), F.lit(1).alias("_side")),
-    )
-    timeline = intervals.rows.select(
-        "*", F.hash("*").alias("_spread"), F.inline(both_ends)
-    ).unionByName(per_instant.withColumn("_side", F.lit(0)), allowMissingColumns=True)
-    so_far = running(
-        timeline, intervals.on, _ORDER, **{name: Running(F.sum, name) for name in amounts}
-    )
-    return (
-        so_far.where(F.col("_side") != 0)
-        .groupBy(*intervals.rows.columns)
-        .agg(*[or_zero(F.sum(F.col("_side") * F.col(name))).alias(name) for name in amounts])
-    )
-
-
-def trailing_sums(
-    rows: DataFrame,
-    points: DataFrame,
-    on: Sequence[str],
-    at: str,
-    length: timedelta,
-    **amounts: Column,
-) -> DataFrame:
-    """Add to each row the sums over the points that are earlier by at most ``length``.
-
-    Both tables have their time in ``at``; a point at the row's own time does not count. Nothing
-    is subtracted, so a wild value affects only the ranges that contain it. Without points a sum
-    is 0.
-    """
-    older = {f"_older_{name}": amount for name, amount in amounts.items()}
-    newer = {f"_newer_{name}": amount for name, amount in amounts.items()}
-    halves = _trailing_halves(rows, points, on, at, length, older, newer)
-    totals = {name: or_zero(f"_older_{name}") + or_zero(f"_newer_{name}") for name in amounts}
-    return halves.withColumns(totals).drop(*older, *newer)
-
-
 def trailing_moments(
     rows: DataFrame, on: Sequence[str], at: str, length: timedelta, value: str
 ) -> DataFrame:

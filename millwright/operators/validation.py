@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import all_of, quoted
+from millwright.functions.columns import quoted
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ def in_order(first: str, second: str, name: str) -> Check:
 
 def passes(checks: Sequence[Check]) -> Column:
     """Whether a row meets all checks."""
-    return all_of(F.expr(check.condition) for check in checks)
+    return F.expr(" AND ".join(f"({check.condition})" for check in checks) or "TRUE")
 
 
 def failed_checks(checks: Sequence[Check]) -> Column:

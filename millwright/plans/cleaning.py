@@ -6,14 +6,15 @@ and streams all work from these values, so they cannot disagree on what a valid
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StructField, StructType, VariantType
 
-from millwright.functions.columns import quoted
+from millwright.functions.columns import computed_once, quoted, select_named
 from millwright.functions.text import normalize_text
 from millwright.functions.times import parse_date, parse_timestamp
 from millwright.operators.dedup import first_per_key
@@ -38,6 +39,12 @@ class Derived:
     function: Callable[[str], Column]
     data_type: DataType
 
+    @cached_property
+    def expression(self) -> Column:
+        """The value. Times are checked as well as kept, and are still parsed only once."""
+        value = self.function(self.source)
+        return computed_once(value) if self.data_type == TIMESTAMP else value
+
 
 def _timestamp(source: str, name: str) -> Derived:
     return Derived(name, source, parse_timestamp, TIMESTAMP)
@@ -79,8 +86,7 @@ class CleaningRules:
 
     def prepared(self, raw: DataFrame) -> DataFrame:
         """All rows, with the defaults applied and the derived columns added."""
-        defaulted = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
-        return raw.withColumns({**defaulted, **_expressions(self.derived)})
+        return raw.withColumns({**self._defaulted, **_expressions(self.derived)})
 
     def valid(self, raw: DataFrame) -> DataFrame:
         """The prepared rows that pass all checks. Keys may still repeat. Works on streams."""
@@ -104,15 +110,19 @@ class CleaningRules:
         """
         valid = self.valid(raw)
         wanted = valid.columns if columns is None else list(dict.fromkeys([*self.key, *columns]))
-        order = [F.asc_nulls_last(quoted(name)) for name in self._tie_breakers(valid, wanted)]
+        order = [f"{quoted(name)} NULLS LAST" for name in self._tie_breakers(valid, wanted)]
         if not order:
-            return valid.dropDuplicates(list(self.key)).select(*map(quoted, wanted))
+            return select_named(valid.dropDuplicates(list(self.key)), wanted)
         if self.newest is not None:
-            order.insert(0, F.desc_nulls_last(self.newest))
-        # Deriving these again afterwards keeps them out of the shuffle.
-        late = [each for each in self.derived if each.name in wanted and each.name not in self.key]
+            order.insert(0, f"{quoted(self.newest)} DESC NULLS LAST")
+        # Deriving these afterwards keeps them out of the shuffle.
+        late = [each for each in self.derived if each.name in wanted and each.data_type != TIMESTAMP]
         survivors = first_per_key(valid, self.key, order).withColumns(_expressions(late))
-        return survivors.select(*map(quoted, wanted))
+        return select_named(survivors, wanted)
+
+    @cached_property
+    def _defaulted(self) -> dict[str, Column]:
+        return {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
 
     def _tie_breakers(self, valid: DataFrame, wanted: Sequence[str]) -> list[str]:
         source_of = {column.name: column.source for column in self.derived}
@@ -128,8 +138,8 @@ class CleaningRules:
         return candidates
 
 
-def _expressions(derived: Iterable[Derived]) -> dict[str, Column]:
-    return {column.name: column.function(column.source) for column in derived}
+def _expressions(derived: Sequence[Derived]) -> dict[str, Column]:
+    return {column.name: column.expression for column in derived}
 
 
 def _is_sortable(data_type: DataType) -> bool:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from millwright.functions.columns import flag
+from millwright.functions.columns import flag, select_named
 from millwright.functions.text import hashed_key
 from millwright.functions.times import utc_text
 from millwright.operators.interval_join import interval_join, latest_covering
 from millwright.operators.intervals import Intervals
-from millwright.operators.joins import join_dimension, lookup
+from millwright.operators.joins import join_dimension
 from millwright.plans.cleaning import EVENT_RULES, OPERATOR_RULES, READING_RULES, CleaningRules
 from millwright.plans.terms import LINE, READING_KEY, is_breakdown
 from millwright.sources.schemas import INT, schema_of
@@ -87,37 +87,36 @@ def build_fact_table(readings: DataFrame, events: DataFrame, operators: DataFram
     An event's cost and downtime repeat on every reading that shows it, so they must not be
     summed over fact rows; ``maintenance.costs.cost_per_line`` counts each event once.
     """
-    return enrich(readings.select(published(READING_COLUMNS)), events, operators)
+    return enrich(published(readings, READING_COLUMNS), events, operators)
 
 
 def enrich(facts: DataFrame, events: DataFrame, operators: DataFrame) -> DataFrame:
-    """Complete rows that have the fact table's reading columns, or bring fact rows up to date."""
-    bare = facts.select(*READING_COLUMNS)
-    return with_operator(with_window(bare, events), operators).select(FACT.names)
+    """Turn rows that have just the fact table's reading columns into fact rows."""
+    return select_named(with_operator(with_window(facts, events), operators), FACT.names)
 
 
-def published(columns: Mapping[str, str]) -> list[Column]:
-    """Columns of a clean source under their names in the fact table."""
-    return [F.col(source).alias(name) for name, source in columns.items()]
+def published(rows: DataFrame, columns: Mapping[str, str], key: Sequence[str] = ()) -> DataFrame:
+    """Columns of a clean source under their names in the fact table, after its join key."""
+    return rows.selectExpr(*key, *[f"{source} AS {name}" for name, source in columns.items()])
 
 
 def with_operator(facts: DataFrame, operators: DataFrame) -> DataFrame:
     """Add the attributes of each reading's operator, whichever factory that person belongs to."""
-    dimension = operators.select("operator_id", *published(OPERATOR_COLUMNS))
-    return join_dimension(facts, dimension, ["operator_id"])
+    key = ["operator_id"]
+    return join_dimension(facts, published(operators, OPERATOR_COLUMNS, key), key)
 
 
 def with_window(facts: DataFrame, events: DataFrame) -> DataFrame:
     """Add the most recently started maintenance window that is open at each reading."""
     windows = Intervals(
-        events.select(*LINE, *published(WINDOW_COLUMNS)),
+        published(events, WINDOW_COLUMNS, LINE),
         on=LINE,
         start="maintenance_start_time",
         end="maintenance_end_time",
     )
     matched = latest_covering(facts, "timestamp", windows, tie_break="maintenance_event_id")
     flags = {
-        "in_maintenance_window": flag(F.col("covering_count") > 0),
+        "in_maintenance_window": flag(F.col("maintenance_event_id").isNotNull()),
         "is_unplanned_breakdown": flag(is_breakdown("maintenance_reason")),
     }
     return matched.withColumns(flags).drop("covering_count")
@@ -140,7 +139,6 @@ def reading_row_ids(readings: DataFrame) -> DataFrame:
     """Each reading's key with its stable hashed id, and how many readings share that id."""
     row_id = hashed_key(*LINE, "order_id", "product_id", utc_text("timestamp_ts"))
     identified = readings.select(*READING_KEY, row_id.alias("row_id"))
-    shared = identified.groupBy("row_id").count().where(F.col("count") > 1)
-    return lookup(identified, shared, ["row_id"]).select(
-        *identified.columns, F.coalesce("count", F.lit(1)).alias("readings_with_id")
-    )
+    # The keys are distinct, so a window holds only the few ways to split one text into a key.
+    sharing = F.count("*").over(Window.partitionBy("row_id"))
+    return identified.withColumn("readings_with_id", sharing)

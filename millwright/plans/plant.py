@@ -30,6 +30,8 @@ TABLES = {
     "roster_updates": ROSTER,
     "csv_lines": CSV_LINES,
 }
+FIRST_DELIVERY = ("production_readings", "maintenance_events", "operator_roster")
+NEXT_DELIVERY = ("reading_updates", "event_updates", "roster_updates")
 
 
 class Delivery(NamedTuple):
@@ -77,12 +79,11 @@ class Plant:
 
     def first_delivery(self) -> Delivery:
         """The three raw sources."""
-        names = ("production_readings", "maintenance_events", "operator_roster")
-        return Delivery(*map(self.table, names))
+        return Delivery(*map(self.table, FIRST_DELIVERY))
 
     def next_delivery(self) -> Delivery:
         """The late rows and corrections that follow the first delivery."""
-        return Delivery(*map(self.table, ("reading_updates", "event_updates", "roster_updates")))
+        return Delivery(*map(self.table, NEXT_DELIVERY))
 
     def readings(self, *columns: str) -> DataFrame:
         """Clean readings."""
@@ -107,7 +108,7 @@ class Plant:
             for name, source in READING_COLUMNS.items()
             if name in wanted or (needs_operator and name == "operator_id")
         }
-        facts = self.readings(*own.values()).select(published(own))
+        facts = published(self.readings(*own.values()), own)
         if needs_window:
             facts = with_window(facts, self.events(*WINDOW_COLUMNS.values()))
         if needs_operator:

@@ -45,6 +45,11 @@ def latest_covering_window(spark: SparkSession, folder: str) -> DataFrame:
     return fact.latest_covering_window(plant.readings(), plant.events())
 
 
+def maintenance_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """The five maintenance KPIs of all factories together."""
+    return kpi.maintenance_kpis(Plant(spark, folder).table("maintenance_events"))
+
+
 def maintenance_kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The maintenance KPIs by factory, line and type of work, with subtotals."""
     return kpi.kpi_rollup(Plant(spark, folder).table("maintenance_events"))

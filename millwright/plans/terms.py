@@ -19,6 +19,8 @@ ABSOLUTE_ZERO_C = -273.15
 
 # Words that mark a normalised maintenance reason as a breakdown.
 BREAKDOWN_PATTERN = "unplanned|breakdown"
+# Normalised values with which a line says that it has no downtime reason or maintenance to report.
+NOTHING_TO_REPORT = ("", "none")
 
 
 def is_breakdown(reason: str = "reason_norm") -> Column:
@@ -26,6 +28,11 @@ def is_breakdown(reason: str = "reason_norm") -> Column:
     return holds(F.col(reason).rlike(BREAKDOWN_PATTERN))
 
 
+def is_stated(category: str) -> Column:
+    """Whether a normalised category of a reading names something."""
+    return holds(~F.col(category).isin(*NOTHING_TO_REPORT))
+
+
 def is_producing() -> Column:
     """Whether a reading reports any output."""
     return F.col("produced_qty") > 0
@@ -36,6 +43,11 @@ def good_units() -> Column:
     return at_least_zero(F.col("produced_qty") - F.col("scrap_qty"))
 
 
+def lost_units() -> Column:
+    """How far a reading's output falls short of its plan; 0 if it does not."""
+    return at_least_zero(F.col("planned_qty") - F.col("produced_qty"))
+
+
 def is_sound(sensor: str) -> Column:
     """Whether a sensor gives a finite value, and for temperature a physically possible one."""
     if sensor == "temperature_c":

@@ -1,17 +1,20 @@
-"""Rankings of what costs the most: defect types and reasons for downtime."""
+"""Where output is lost: to defects, downtime and slow running, and on which days."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.numbers import at_least_zero, or_zero
+from millwright.functions.columns import all_of, holds
+from millwright.functions.numbers import or_zero
 from millwright.functions.text import normalize_text
+from millwright.functions.times import utc_date
 from millwright.operators.joins import lookup
 from millwright.operators.scans import Running, running
+from millwright.plans.terms import LINE, is_producing, is_stated, lost_units
 
-# Normalised downtime reasons that mean there was none.
-NO_REASON = ("", "none")
+# Three standard deviations, in mean moving ranges: the usual limit of a chart of individuals.
+_MOVING_RANGES_TO_LIMIT = 2.66
 
 
 def defect_pareto(readings: DataFrame) -> DataFrame:
@@ -41,11 +44,10 @@ def defect_pareto(readings: DataFrame) -> DataFrame:
 def top_downtime_reasons(readings: DataFrame, top: int = 5) -> DataFrame:
     """Each factory's ``top`` reasons by lost planned output, with their share of all its losses."""
     reason = "downtime_reason_norm"
-    loss = at_least_zero(F.col("planned_qty") - F.col("produced_qty"))
     reasons = (
-        readings.where(~F.col(reason).isin(*NO_REASON))
+        readings.where(is_stated(reason))
         .groupBy("factory_id", reason)
-        .agg(F.count("*").alias("reading_count"), F.sum(loss).alias("lost_qty"))
+        .agg(F.count("*").alias("reading_count"), F.sum(lost_units()).alias("lost_qty"))
     )
     # Spark applies the limit before the shuffle too, so a factory may have any number of reasons.
     by_loss = Window.partitionBy("factory_id").orderBy(F.desc("lost_qty"), reason)
@@ -61,3 +63,50 @@ def top_downtime_reasons(readings: DataFrame, top: int = 5) -> DataFrame:
         "lost_qty",
         F.try_divide("lost_qty", "factory_loss").alias("loss_share"),
     )
+
+
+def oee_losses(readings: DataFrame) -> DataFrame:
+    """Per line: its planned units, split into what each factor of OEE took and what was left.
+
+    Each factor takes its share of what the ones before it left, so the four parts add up to the
+    plan. Only readings with three factors from 0 to 1 count.
+    """
+    factors = ("availability", "performance", "quality")
+    remaining, losses = F.col("planned_qty"), []
+    for factor in factors:
+        losses.append(F.sum(remaining * (1 - F.col(factor))).alias(f"{factor}_loss_qty"))
+        remaining = remaining * F.col(factor)
+    return (
+        readings.where(all_of(F.col(factor).between(0, 1) for factor in factors))
+        .groupBy(*LINE)
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.sum("planned_qty").alias("planned_qty"),
+            *losses,
+            F.sum(remaining).alias("effective_qty"),
+        )
+    )
+
+
+def scrap_control_chart(readings: DataFrame) -> DataFrame:
+    """Each line's daily scrap rate while producing, against the limit of its ordinary variation.
+
+    The limit comes from the changes between successive days, so a lasting rise does not widen it
+    as it would a standard deviation. A line with a single day has none.
+    """
+    days = (
+        readings.where(is_producing())
+        .groupBy(*LINE, utc_date("timestamp_ts").alias("work_date"))
+        .agg((F.sum("scrap_qty") / F.sum("produced_qty")).alias("scrap_rate"))
+    )
+    # The windows see one row per day, however often a line reports.
+    rate, of_line = F.col("scrap_rate"), Window.partitionBy(*LINE)
+    change = F.abs(rate - F.lag(rate).over(of_line.orderBy("work_date")))
+    centre = F.avg(rate).over(of_line)
+    margin = _MOVING_RANGES_TO_LIMIT * F.avg("change").over(of_line)
+    return days.withColumn("change", change).select(
+        *days.columns,
+        centre.alias("centre_rate"),
+        (centre + margin).alias("upper_limit"),
+        holds((margin > 0) & (rate > centre + margin)).alias("is_alarm"),
+    )

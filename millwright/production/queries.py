@@ -56,6 +56,16 @@ def downtime_reason_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return losses.top_downtime_reasons(readings)
 
 
+def oee_loss_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """The planned units that each line lost to standstill, slow running and poor quality."""
+    return losses.oee_losses(Plant(spark, folder).readings("planned_qty", *RATES))
+
+
+def scrap_control_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's daily scrap rate, with an alarm on days beyond its ordinary variation."""
+    return losses.scrap_control_chart(Plant(spark, folder).readings(*_YIELD))
+
+
 def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     """Each work order's run time, good output against plan and last status."""
     readings = Plant(spark, folder).readings("planned_qty", *_YIELD, "workorder_status_norm")

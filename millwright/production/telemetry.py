@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.numbers import finite, is_finite, or_zero, varies
 from millwright.functions.times import DAY, HOUR, period_number, ticks
-from millwright.operators.range_totals import trailing_moments
+from millwright.operators.trailing import trailing_moments
 from millwright.plans.terms import LINE, READING_KEY, SENSORS, is_producing
 
 

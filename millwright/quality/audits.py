@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import any_of, flag, holds
+from millwright.functions.numbers import sum_where
 from millwright.functions.times import MINUTE, period_number, ticks, ticks_between, time_between
 from millwright.operators.asof import asof_join, greatest_before
+from millwright.operators.interval_join import interval_totals
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import join_dimension
-from millwright.operators.range_totals import interval_totals
-from millwright.plans.terms import ABSOLUTE_ZERO_C, LINE, RATES, is_producing
+from millwright.plans.terms import ABSOLUTE_ZERO_C, LINE, RATES, is_producing, is_stated, lost_units
 
 OEE_TOLERANCE = 0.01
 DOWNTIME_TOLERANCE_MIN = 1
@@ -83,6 +84,23 @@ def window_activity(events: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def maintenance_signals(fact: DataFrame) -> DataFrame:
+    """Per line: how its own maintenance signal agrees with the maintenance log.
+
+    A reading is confirmed if it signals maintenance inside a window, unlogged if it does so
+    outside any, and unsignalled if it lies in a window without a signal. Unlogged work is missing
+    from every cost and downtime figure.
+    """
+    is_signalled = is_stated("maintenance_type_signal")
+    is_logged = F.col("in_maintenance_window") == 1
+    return fact.groupBy(*LINE).agg(
+        F.count_if(is_signalled & is_logged).alias("confirmed_readings"),
+        F.count_if(is_signalled & ~is_logged).alias("unlogged_readings"),
+        F.count_if(~is_signalled & is_logged).alias("unsignalled_readings"),
+        sum_where(is_signalled & ~is_logged, lost_units()).alias("unlogged_lost_qty"),
+    )
+
+
 def reading_gaps(
     readings: DataFrame, events: DataFrame, longer_than: timedelta = timedelta(hours=2)
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwright.functions.columns import any_of, computed_once
 from millwright.functions.csv_fields import field_text, split_fields, typed_field
 from millwright.functions.numbers import or_zero
 from millwright.functions.times import parse_date, parse_timestamp
@@ -19,6 +20,14 @@ from millwright.sources.schemas import BIGINT, BOOLEAN, DOUBLE, FEEDS, INT, TEXT
 
 _PLAIN_DATE = r"\A\d{4}-\d\d-\d\d\z"
 
+# The everyday spellings of each type. A line that has only these needs no closer look.
+_PLAIN_FIELDS = {
+    TEXT: r'(?:"[^"]*+"|[^,"]*+)',
+    INT: r"(?:-?\d{1,9})?",
+    DOUBLE: r"(?:-?\d++\.?\d*+)?",
+    BOOLEAN: r"(?i:true|false)?",
+}
+
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: the first place where its header departs from its feed's columns, ignoring case."""
@@ -51,31 +60,33 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The data lines with too few or too many fields, or with a field that its type rejects."""
-
-    def unreadable_columns(schema: StructType) -> Column:
-        names = []
-        for index, column in enumerate(schema):
-            if column.dataType != TEXT:
-                text = field_text(F.get("fields", index))
-                is_lost = text.isNotNull() & typed_field(text, column.dataType).isNull()
-                names.append(F.when(is_lost, column.name))
-        return F.concat_ws(",", *names)
-
-    findings = F.struct(
-        F.size("fields").alias("field_count"),
-        _by_feed(lambda schema: F.lit(len(schema))).alias("expected_count"),
-        _by_feed(unreadable_columns).alias("bad_columns"),
-    )
-    # Produced as a generator's output, the fields are split once. Spark would copy a plain
-    # column's expression into the filter for every field that it checks.
-    split = lines.where(F.col("feed").isin(*FEEDS) & is_data_line()).withColumn(
-        "fields", F.explode(F.array(split_fields("line_text")))
-    )
+    names = _by_feed(lambda schema: F.lit(schema.names))
+    types = _by_feed(lambda schema: F.lit([column.dataType.typeName() for column in schema]))
+
+    def is_lost(_: Column, index: Column) -> Column:
+        text = F.get("fields", index)
+        rejections = [
+            (F.get(types, index) == data_type.typeName()) & typed_field(text, data_type).isNull()
+            for data_type in (INT, DOUBLE, BOOLEAN)
+        ]
+        return text.isNotNull() & any_of(rejections)
+
+    def is_plain(schema: StructType) -> Column:
+        pattern = ",".join(_PLAIN_FIELDS[column.dataType] for column in schema)
+        return F.col("line_text").rlike(rf"\A{pattern}\z")
+
+    fields = F.transform(split_fields("line_text"), field_text)
     return (
-        split.withColumn("findings", findings)
-        .select(*lines.columns, "findings.*")
+        lines.where(F.col("feed").isin(*FEEDS) & is_data_line() & ~_by_feed(is_plain))
+        .withColumn("fields", computed_once(fields))
+        .select(
+            *lines.columns,
+            F.size("fields").alias("field_count"),
+            F.size(names).alias("expected_count"),
+            F.array_join(F.filter(names, is_lost), ",").alias("bad_columns"),
+        )
         .where((F.col("field_count") != F.col("expected_count")) | (F.col("bad_columns") != ""))
-        .withColumn("bad_columns", F.nullif("bad_columns", F.lit("")))
+        .replace("", None, "bad_columns")
     )
 
 

@@ -15,10 +15,16 @@ from pyspark.sql.types import NumericType
 from millwright.functions.numbers import finite, or_zero, sum_where
 from millwright.functions.text import normalize_text
 from millwright.functions.times import parse_date, parse_timestamp
+from millwright.operators.dedup import first_per_key
+from millwright.operators.joins import lookup
 from millwright.plans.cleaning import EVENT_RULES, OPERATOR_RULES, READING_RULES, CleaningRules
-from millwright.plans.plant import Delivery
+from millwright.plans.plant import FIRST_DELIVERY, Delivery
+from millwright.plans.terms import LINE
 from millwright.sources.schemas import DOUBLE, TEXT
 
+# The ids by which the sources are joined to one another.
+JOIN_IDS = (*LINE, "operator_id")
+
 
 def time_texts(delivery: Delivery) -> DataFrame:
     """Every distinct text in a time or date column, with the instant and the date it yields."""
@@ -53,6 +59,64 @@ def category_values(delivery: Delivery) -> DataFrame:
     )
 
 
+def category_drift(known: Delivery, new: Delivery) -> DataFrame:
+    """Per category column: how far a new delivery's normalised values depart from the known ones.
+
+    ``unseen_rows`` have a value that never occurred before. ``shifted_share`` is the share of
+    the new rows that would have to change for both distributions to be equal; null if either
+    delivery has no rows.
+    """
+    column = ["table_name", "column_name"]
+    both = (
+        category_values(known)
+        .withColumnRenamed("row_count", "known")
+        .unionByName(
+            category_values(new).withColumnRenamed("row_count", "new"), allowMissingColumns=True
+        )
+    )
+    values = both.groupBy(*column, "normalized_value").agg(
+        or_zero(F.sum("known")).alias("known"), or_zero(F.sum("new")).alias("new")
+    )
+    totals = values.groupBy(*column).agg(
+        F.sum("known").alias("known_rows"), F.sum("new").alias("new_rows")
+    )
+    shift = F.abs(F.try_divide("new", "new_rows") - F.try_divide("known", "known_rows"))
+    return (
+        lookup(values, totals, column)
+        .groupBy(*totals.columns)
+        .agg(
+            sum_where(F.col("known") == 0, "new").alias("unseen_rows"),
+            (F.sum(shift) / 2).alias("shifted_share"),
+        )
+    )
+
+
+def misspelled_ids(delivery: Delivery) -> DataFrame:
+    """The ``JOIN_IDS`` that differ only in case or padding from a more frequent spelling.
+
+    Ids compare exactly, so such rows get no operator or window and form lines of their own.
+    """
+
+    def of_source(raw: DataFrame, _: CleaningRules) -> DataFrame:
+        return _text_counts(raw, [name for name in JOIN_IDS if name in raw.columns])
+
+    family = ["column_name", "normalized_id"]
+    uses = (
+        _for_each_source(delivery, of_source)
+        .where(F.col("raw_text").isNotNull())
+        .withColumn("normalized_id", normalize_text("raw_text"))
+    )
+    spellings = uses.groupBy(*family, F.col("raw_text").alias("usual_id")).agg(
+        F.sum("count").alias("usual_rows")
+    )
+    return (
+        lookup(uses, first_per_key(spellings, family, ["usual_rows DESC", "usual_id"]), family)
+        .where(F.col("raw_text") != F.col("usual_id"))
+        .drop("normalized_id")
+        .withColumnsRenamed({"raw_text": "raw_id", "count": "row_count"})
+    )
+
+
 def source_profile(delivery: Delivery) -> DataFrame:
     """``column_profile`` of all three sources."""
     return _for_each_source(delivery, lambda raw, _: column_profile(raw))
@@ -100,13 +164,9 @@ def _text_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _for_each_source(
     delivery: Delivery, report: Callable[[DataFrame, CleaningRules], DataFrame]
 ) -> DataFrame:
-    sources = {
-        "production_readings": (delivery.readings, READING_RULES),
-        "maintenance_events": (delivery.events, EVENT_RULES),
-        "operator_roster": (delivery.roster, OPERATOR_RULES),
-    }
+    all_rules = (READING_RULES, EVENT_RULES, OPERATOR_RULES)
     parts = [
         report(raw, rules).select(F.lit(name).alias("table_name"), "*")
-        for name, (raw, rules) in sources.items()
+        for name, raw, rules in zip(FIRST_DELIVERY, delivery, all_rules)
     ]
     return reduce(DataFrame.union, parts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.plans.plant import Plant
 from millwright.plans.terms import RATES
-from millwright.quality import audits, csv_checks, profiles, rejects
+from millwright.quality import audits, csv_checks, profiles, rejects, release
 from millwright.sources.csv_files import parse_feed
 from millwright.sources.scratch import output_folder
 from millwright.sources.sinks import store_as_parquet
@@ -80,6 +80,17 @@ def normalize_categories(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.category_values(Plant(spark, folder).first_delivery())
 
 
+def category_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each category column of the next delivery departs from the first delivery's."""
+    plant = Plant(spark, folder)
+    return profiles.category_drift(plant.first_delivery(), plant.next_delivery())
+
+
+def misspelled_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that miss their joins through case or padding, each with its usual spelling."""
+    return profiles.misspelled_ids(Plant(spark, folder).first_delivery())
+
+
 def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, ranges and lengths of every raw column."""
     return profiles.source_profile(Plant(spark, folder).first_delivery())
@@ -105,6 +116,19 @@ def window_reading_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.window_activity(plant.events("downtime_min"), plant.readings("produced_qty"))
 
 
+def maintenance_signal_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per line, the readings whose maintenance signal agrees or disagrees with the log."""
+    fact = Plant(spark, folder).fact(
+        "planned_qty", "produced_qty", "maintenance_type_signal", "in_maintenance_window"
+    )
+    return audits.maintenance_signals(fact)
+
+
+def fact_release_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The promises that the fact table makes to its readers, and how many rows break each."""
+    return release.release_checks(Plant(spark, folder).fact(*release.CHECKED_COLUMNS))
+
+
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of over two hours without a reading, and whether maintenance may explain them."""
     plant = Plant(spark, folder)

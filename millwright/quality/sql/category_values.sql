@@ -1,22 +1,7 @@
-WITH cells (table_name, column_name, raw_text) AS (
-    SELECT 'production_readings', column_name, raw_text
-    FROM production_readings UNPIVOT INCLUDE NULLS (
-        raw_text FOR column_name
-        IN (shift, machine_state, downtime_reason, maintenance_type, workorder_status)
-    )
-    UNION ALL
-    SELECT 'maintenance_events', column_name, raw_text
-    FROM maintenance_events UNPIVOT INCLUDE NULLS (
-        raw_text FOR column_name IN (maintenance_type, reason, outcome)
-    )
-    UNION ALL
-    SELECT 'operator_roster', column_name, raw_text
-    FROM operator_roster UNPIVOT INCLUDE NULLS (raw_text FOR column_name IN (team, skill_level))
-)
 SELECT
-    table_name, column_name,
-    lower(trim(raw_text, ' ')) AS normalized_value,
+    table_name, column_name, normalized_value,
     count(*) AS row_count,
     count(DISTINCT raw_text) AS spelling_count
-FROM cells
+FROM category_cells
+WHERE delivery = 1
 GROUP BY ALL

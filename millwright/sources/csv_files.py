@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.functions.columns import quoted
 from millwright.functions.csv_fields import typed_field
+from millwright.operators.joins import lookup
 from millwright.sources.schemas import FEEDS, TEXT, schema_of
+from millwright.sources.scratch import materialized
 
 # RFC 4180, as spreadsheets and databases write it: a quote inside a field is doubled.
 _DIALECT = {
@@ -81,6 +83,34 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> D
     return spark.read.schema(schema).options(**_EXPORT, multiLine=True).csv(folder)
 
 
+def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """The unparsed files of one feed as a table of CSV lines, for ``quality.csv_checks``.
+
+    A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the
+    blocks before it turn those numbers into line numbers.
+    """
+    block = ["file_name", "block_start"]
+    lines = materialized(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("number"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    earlier_blocks = Window.partitionBy("file_name").orderBy("block_start")
+    lines_before = F.sum("lines").over(earlier_blocks) - F.col("lines")
+    offsets = (
+        lines.groupBy(block)
+        .agg(F.min("number").alias("first_number"), F.count("*").alias("lines"))
+        .select(*block, (lines_before + 1 - F.col("first_number")).alias("offset"))
+    )
+    line_no = (F.col("number") + F.col("offset")).alias("line_no")
+    return lookup(lines, offsets, block).select(
+        "file_name", line_no, F.lit(feed).alias("feed"), "line_text"
+    )
+
+
 def is_data_line() -> Column:
     """In a table of CSV lines: whether a line is neither a file's first line nor blank."""
     return (F.col("line_no") != 1) & (F.trim("line_text") != "")
@@ -99,6 +129,5 @@ def _as_text(schema: StructType) -> StructType:
 
 
 def _typed(texts: DataFrame, schema: StructType) -> DataFrame:
-    return texts.select(
-        [typed_field(quoted(field.name), field.dataType).alias(field.name) for field in schema]
-    )
+    types = {field.name: field.dataType for field in schema if field.dataType != TEXT}
+    return texts.withColumns({name: typed_field(quoted(name), types[name]) for name in types})

@@ -12,19 +12,20 @@ from millwright.functions.times import MINUTE, SECOND, TICK
 from millwright.operators import time_grid
 from millwright.operators.interval_join import interval_join, latest_covering
 from millwright.operators.intervals import Intervals
-from millwright.operators.time_grid import CELL, CLOSES, OPENS, PLACE, WHEEL_SLOTS, TimeGrid
+from millwright.operators.time_grid import CLOSES, OPENS, PLACE, SLOT, WHEEL_SLOTS, WIDTH, TimeGrid
 from tests.samples import at, frame, in_order, values
 
 POINTS = "point int, key string, at timestamp"
 INTERVALS = "name int, key string, start_ts timestamp, end_ts timestamp"
-TURN = CELL * WHEEL_SLOTS
+CELL, TURN = time_grid.CELL * TICK, time_grid.TURN * TICK
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def scattered(rng):
     """Few intervals per cell, with bounds on and next to cell borders, before and after 1970."""
 
     def instant():
-        origin = rng.choice([at("00:00"), datetime(1969, 12, 31, tzinfo=UTC)])
+        origin = EPOCH + rng.choice([100_000, -6]) * CELL
         return origin + rng.randrange(24) * CELL / 2 + rng.choice([-1, 0, 0, 1]) * TICK
 
     lengths = [timedelta(0), TICK, CELL / 2, CELL, 5 * CELL, -CELL]
@@ -131,17 +132,28 @@ def test_null_times_match_nothing(spark):
     assert values(interval_join(points, "at", windows), "point", "name") == [(1, None), (2, None)]
 
 
-@pytest.mark.parametrize(("length_s", "merges_pieces"), [(1, False), (600, True)])
-def test_a_crowd_of_intervals_leaves_few_pieces_at_any_place(spark, length_s, merges_pieces):
-    start = F.timestamp_micros(F.col("id") * 700_001)
-    rows = spark.range(20_000).select(
-        F.lit("a").alias("key"),
-        start.alias("start_ts"),
-        (start + length_s * SECOND).alias("end_ts"),
+def crowd_of(spark, count, length):
+    start = F.timestamp_micros(F.col("id") * (time_grid.CELL // count))
+    rows = spark.range(count).select(
+        F.lit("a").alias("key"), start.alias("start_ts"), (start + length).alias("end_ts")
     )
-    pieces = TimeGrid(Intervals(rows, ["key"]), merges_pieces).pieces()
-    per_place = pieces.select(PLACE, OPENS, CLOSES).distinct().groupBy(PLACE).count()
-    assert per_place.agg(F.max("count")).first()[0] <= time_grid.CROWD
+    return Intervals(rows, ["key"])
+
+
+def most_at_one_place(pieces):
+    return time_grid.spread(pieces).groupBy(PLACE).count().agg(F.max("count")).first()[0]
+
+
+def test_a_crowd_of_short_intervals_leaves_few_pieces_at_any_place(spark):
+    assert most_at_one_place(TimeGrid(crowd_of(spark, 20_000, SECOND)).pieces()) <= time_grid.CROWD
+
+
+def test_deeply_overlapping_intervals_give_few_blocks_each_and_few_at_any_place(spark):
+    count = 20_000
+    grid = TimeGrid(crowd_of(spark, count, 60 * MINUTE), merges_pieces=True)
+    blocks = time_grid.aligned(grid.pieces()).select(SLOT, WIDTH, OPENS, CLOSES)
+    assert blocks.count() <= count * count.bit_length()
+    assert most_at_one_place(blocks.distinct()) <= time_grid.CROWD
 
 
 def test_an_endless_interval_is_copied_once_per_slot(spark):
