@@ -23,6 +23,7 @@ from millwright.sources.csv_files import read_csv, stream_csv
 from millwright.sources.schemas import FEEDS
 from millwright.sources.scratch import materialized
 from millwright.sources.sinks import store_as_parquet
+from millwright.sources.storage import STREAM_BATCH_BYTES
 from millwright.streaming.alerts import WindowAlertStream
 from millwright.streaming.incidents import IncidentStream
 from millwright.streaming.kpis import KpiStream
@@ -193,7 +194,7 @@ def _parser() -> ArgumentParser:
         stream = streams.add_parser(name, parents=[out], help=job.__doc__.splitlines()[0])
         _add_feeds(stream, [*followed, *standing])
         stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-        stream.add_argument("--batch-bytes", default=str(2**38), help="most input per batch")
+        stream.add_argument("--batch-bytes", default=STREAM_BATCH_BYTES, help="size of a batch")
 
     importing = add("import", _import, sources, out)
     importing.add_argument("--next", action="store_true", help="store as the next delivery")

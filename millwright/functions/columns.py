@@ -23,7 +23,7 @@ def quoted(identifier: str) -> str:
 
 
 def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The columns of exactly these names. For wide tables this is planned faster than ``select``."""
+    """The columns of exactly these names. For wide tables it plans faster than ``select``."""
     return rows.selectExpr(*map(quoted, names))
 
 

@@ -36,12 +36,10 @@ def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
         return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     # The optimiser folds the first test, so a UTC session never runs the regular expression.
     zone_is_right = F.current_timezone().isin(*_UTC_NAMES) | text.rlike(_ZONE_AFTER_SECONDS)
-    wall_clock = text.try_cast("timestamp_ntz")
-    since_epoch = F.timestamp_diff("MICROSECOND", F.expr(_WALL_CLOCK_EPOCH), wall_clock)
-    instant = F.when(zone_is_right, F.try_to_timestamp(text)).otherwise(
-        F.timestamp_micros(since_epoch)
-    )
-    return F.when(text.contains("-"), instant)
+    as_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    instant = F.try_to_timestamp(F.when(zone_is_right, text).otherwise(as_utc))
+    has_date = F.substring_index(text, ":", 1).contains("-")
+    return F.when(has_date, instant)
 
 
 def parse_date(text: ColumnOrName, pattern: str | None = None) -> Column:

@@ -35,7 +35,8 @@ def backfill(
     a stop continues with the rest. Days outside the range are never touched.
 
     Args:
-        rebuild: Mark the whole range as unfinished first. If the rebuild stops, resume without.
+        rebuild: Mark the whole range as unfinished first, and empty those of its days for which
+            the delivery has no readings. If the rebuild stops, resume without.
         days_per_step: How many days one Spark job builds. Raw times are text, which no scan can
             skip by, so each step reads all readings; a stop loses at most one step.
     """
@@ -46,14 +47,14 @@ def backfill(
     def in_range(days: set[str]) -> set[str]:
         return {day for day in days if first_day.isoformat() <= day <= last_day.isoformat()}
 
+    times = READING_RULES.valid(delivery.readings).select(F.col("timestamp_ts").alias("timestamp"))
+    with_readings = table.partitions_of(times)
     finished = progress.load()
     if rebuild:
+        table.clear(in_range(table.partitions()) - with_readings)
         finished -= in_range(finished)
         progress.save(finished)
 
-    times = READING_RULES.valid(delivery.readings).select(F.col("timestamp_ts").alias("timestamp"))
-    with_readings = table.partitions_of(times)
-    table.clear(in_range(table.partitions()) - with_readings - finished)
     waiting = sorted(in_range(with_readings) - finished)
     if not waiting:
         return []

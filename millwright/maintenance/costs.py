@@ -13,7 +13,7 @@ from millwright.plans.terms import LINE
 
 
 def cost_per_line(fact: DataFrame) -> DataFrame:
-    """Per line: maintenance cost in all and per unit, counting each event of the fact table once."""
+    """Per line: maintenance cost in all and per unit, with each event counted once."""
     per_event = fact.groupBy(*LINE, "maintenance_event_id").agg(
         F.count("*").alias("readings"),
         F.sum("in_maintenance_window").alias("window_readings"),
@@ -39,8 +39,7 @@ def cost_by_order(events: DataFrame, readings: DataFrame) -> DataFrame:
     """Split each event's cost and downtime evenly over the readings it covers, summed by order.
 
     An event that covers no reading goes to its factory's null order, so no cost is lost. Equal
-    windows and simultaneous readings of an order are added up before they are matched, and the
-    matches are added up before they are shuffled.
+    windows are added up before they are matched, and the matches before they are shuffled.
     """
     window = [*LINE, "start_ts", "end_ts"]
     windows = events.groupBy(*window).agg(
@@ -48,11 +47,11 @@ def cost_by_order(events: DataFrame, readings: DataFrame) -> DataFrame:
         F.sum("cost_eur").alias("cost_eur"),
         F.sum("downtime_min").alias("downtime_min"),
     )
-    instants = readings.groupBy(*LINE, "timestamp_ts", "order_id").count()
+    instants = readings.select(*LINE, "timestamp_ts", "order_id")
     interrupted = (
         interval_join(instants, "timestamp_ts", Intervals(windows.select(window), LINE), "inner")
         .groupBy(*window, "order_id")
-        .agg(F.sum("count").alias("order_readings"))
+        .agg(F.count("*").alias("order_readings"))
     )
     covered = interrupted.groupBy(*window).agg(F.sum("order_readings").alias("window_readings"))
     share = F.coalesce(F.col("order_readings") / F.col("window_readings"), F.lit(1.0))

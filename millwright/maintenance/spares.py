@@ -15,7 +15,7 @@ from millwright.sources.scratch import checkpointed
 
 
 def spare_usage(events: DataFrame) -> DataFrame:
-    """Per factory and spare: pieces used, events and breakdowns that needed it, and its last use."""
+    """Per factory and spare: pieces used, events and breakdowns that needed it, last use."""
     entries = F.col("entries")
     is_first_mention = F.array_position(entries, F.col("spare_code")) == F.col("index") + 1
     return (
@@ -51,7 +51,7 @@ def frequent_spare_sets(
     )
     total = max(baskets.count(), 1)
     needed = max(min_events, math.ceil(min_share * total))
-    # FP-growth rounds share times total up, so half a basket less lands exactly on ``needed``.
+    # FP-growth takes the ceiling of share times total, so half a basket less lands on ``needed``.
     miner = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / total))
     return (
         miner.fit(baskets)

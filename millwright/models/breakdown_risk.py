@@ -1,18 +1,16 @@
 """The probability that a producing line breaks down within the next hours.
 
 Before many breakdowns the sensors drift away from the level that is usual for their line. The
-model is a logistic regression on those drifts, and consists of the lines' levels and a Spark ML
-pipeline. A reading is scored from its own values alone.
+model is a logistic regression on those drifts, and is saved together with the lines' levels.
+A reading is scored from its own values alone.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,22 +52,23 @@ def train(labelled: DataFrame, before: datetime, path: str) -> None:
     prior = labelled.sparkSession.range(2, numPartitions=1).select(
         *[F.lit(0.0) for _ in _DRIFTS], F.col("id").cast("int"), F.lit(1)
     )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=_DRIFTS, outputCol="features"),
-            LogisticRegression(weightCol="count", regParam=1e-4),
-        ]
-    )
-    pipeline.fit(checkpointed(examples.union(prior))).write().overwrite().save(child(path, "model"))
+    regression = LogisticRegression(weightCol="count", regParam=1e-4)
+    model = regression.fit(checkpointed(_with_features(examples.union(prior))))
+    model.write().overwrite().save(child(path, "model"))
 
 
 def score(readings: DataFrame, path: str) -> DataFrame:
     """Add ``risk`` with the saved model. A missing sensor value counts as no drift."""
     levels = readings.sparkSession.read.parquet(child(path, "levels"))
-    scored = PipelineModel.load(child(path, "model")).transform(_with_drifts(readings, levels))
+    model = LogisticRegressionModel.load(child(path, "model"))
+    scored = model.transform(_with_features(_with_drifts(readings, levels)))
     return scored.select(*readings.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
+def _with_features(drifts: DataFrame) -> DataFrame:
+    return drifts.withColumn("features", array_to_vector(F.array(*_DRIFTS)))
+
+
 def _line_levels(history: DataFrame) -> DataFrame:
     def level(value: Column) -> Column:
         moments = F.struct(F.avg(value).alias("mean"), F.stddev(value).alias("stddev"))

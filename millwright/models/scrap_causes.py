@@ -1,8 +1,8 @@
 """Which circumstances, alone or together, go with high scrap.
 
 This is subgroup discovery. A combination of circumstances is reported only if it scraps clearly
-more than every simpler combination within it, so a bad product appears once and not again with
-each shift on which it ran. The findings are associations, as leads for an engineer.
+more than its parts explain, so a bad product appears once, and not again with each shift on which
+it ran or each careless operator who ran it. The findings are associations, leads for an engineer.
 """
 
 from __future__ import annotations
@@ -47,23 +47,13 @@ def scrap_causes(
 
     Returns:
         ``position`` and ``cause``; the combination's readings, output, scrap and ``scrap_rate``;
-        ``expected_rate``, the highest rate among the combinations with one circumstance less;
-        ``lift`` and ``excess_scrap_qty`` over that rate; and the ``z_score`` of the excess.
+        the ``expected_rate`` that its parts explain; ``lift`` and ``excess_scrap_qty`` over that
+        rate; and the ``z_score`` of the excess.
     """
     totals = _combination_totals(_circumstances(fact, events), max_factors)
     # The z-score below cannot exceed the root of the number of readings, so no finding is lost.
     groups = checkpointed(totals.where(F.col("reading_count") >= min_z_score**2))
     cause, scrap, produced = F.col("cause"), F.col("scrap_qty"), F.col("produced_qty")
-    rates = groups.select(cause.alias("simpler"), (scrap / produced).alias("simpler_rate"))
-    with_simpler = groups.withColumn("dropped", F.explode(cause)).withColumn(
-        "simpler", F.array_remove(cause, F.col("dropped"))
-    )
-    compared = (
-        lookup(with_simpler, rates, ["simpler"])
-        .groupBy(*groups.columns)
-        .agg(F.max("simpler_rate").alias("expected_rate"))
-    )
-
     expected = F.col("expected_rate")
     excess = scrap - expected * produced
     # Scrap comes in batches, so its noise is taken from the readings' own squared residuals.
@@ -72,7 +62,7 @@ def scrap_causes(
         - 2 * expected * F.col("scrap_produced")
         + expected * expected * F.col("produced_sq")
     )
-    findings = compared.select(
+    findings = _with_expected_rate(groups, min_lift).select(
         F.array_join(cause, " & ").alias("cause"),
         F.size(cause).alias("factor_count"),
         "reading_count",
@@ -89,6 +79,29 @@ def scrap_causes(
     return findings.orderBy(*worst_first).limit(top).select(position.alias("position"), "*")
 
 
+def _with_expected_rate(groups: DataFrame, min_lift: float) -> DataFrame:
+    """Add the highest rate that any one circumstance and the rest would give independently.
+
+    A part that is less than ``min_lift`` above the overall rate explains nothing. Otherwise a
+    combination could be hidden by its own traces in parts that are not reported either.
+    """
+    cause, rate = F.col("cause"), F.col("scrap_qty") / F.col("produced_qty")
+    splits = groups.withColumn("term", F.explode(cause)).withColumns(
+        {
+            "one": F.when(F.size(cause) > 1, F.array("term")),
+            "rest": F.array_remove(cause, F.col("term")),
+            "overall_rate": groups.where(F.size(cause) == 0).select(rate).scalar(),
+        }
+    )
+    expected = F.col("overall_rate")
+    for part in ("one", "rest"):
+        rates = groups.select(cause.alias(part), rate.alias(f"{part}_rate"))
+        splits = lookup(splits, rates, [part])
+        lift = F.try_divide(f"{part}_rate", "overall_rate")
+        expected *= F.when(lift >= min_lift, lift).otherwise(1.0)
+    return splits.groupBy(groups.columns).agg(F.max(expected).alias("expected_rate"))
+
+
 def _circumstances(fact: DataFrame, events: DataFrame) -> DataFrame:
     """Every plausible producing reading with the value of each of ``FACTORS``."""
     readings = checkpointed(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millwright.functions.columns import flag
 from millwright.operators.joins import lookup
 from millwright.operators.scans import SLICE, into_slices
+from millwright.sources.scratch import checkpointed
 
 
 def collapse_runs(
@@ -24,7 +25,7 @@ def collapse_runs(
         The group, ``run_no`` from 1, the value, ``first_at``, ``last_at``, ``row_count`` and
         ``next_at``, the time at which the following run begins.
     """
-    pieces = _runs_per_slice(into_slices(rows, group, order), group, order, value)
+    pieces = checkpointed(_runs_per_slice(into_slices(rows, group, order), group, order, value))
     placed = lookup(pieces, _slice_offsets(pieces, group, value), [*group, SLICE])
     run_no = (F.col("_offset") + F.col("_piece_no")).alias("run_no")
     return placed.groupBy(*group, run_no, value).agg(

@@ -60,7 +60,8 @@ class TimeGrid:
         )
 
     def _with_width(self, slotted: DataFrame) -> DataFrame:
-        same_slot = " AND ".join(f"{name} = _crowd.{name}" for name in map(quoted, (*self.on, SLOT)))
+        slot = [*map(quoted, self.on), SLOT]
+        same_slot = " AND ".join(f"{name} = _crowd.{name}" for name in slot)
         return slotted.join(self._crowded, F.expr(same_slot), "left").selectExpr(
             "* EXCEPT (_crowd)", f"coalesce(_crowd.{WIDTH}, {CELL}) AS {WIDTH}"
         )
@@ -136,7 +137,8 @@ def _crowded_slots(per_slot: DataFrame, on: Sequence[str], merges_pieces: bool)
     slot = [*map(quoted, on), SLOT]
     wanted = f"{_INTERVALS_PER_PLACE * CELL} / count(*)"
     if not merges_pieces:
-        wanted += f" + avg(least({CLOSES} - {OPENS}, {CELL}))"
+        # Points and pieces must find the same width, so the mean is exact, in decimals.
+        wanted += f" + avg(cast(least({CLOSES} - {OPENS}, {CELL}) AS DECIMAL(12)))"
     width = f"least(shiftleft(1L, int(ceil(log2(1 + {wanted})))), {CELL}) AS {WIDTH}"
     return (
         per_slot.groupBy(slot)

@@ -116,7 +116,7 @@ class CleaningRules:
         if self.newest is not None:
             order.insert(0, f"{quoted(self.newest)} DESC NULLS LAST")
         # Deriving these afterwards keeps them out of the shuffle.
-        late = [each for each in self.derived if each.name in wanted and each.data_type != TIMESTAMP]
+        late = [each for each in self.derived if each.data_type != TIMESTAMP]
         survivors = first_per_key(valid, self.key, order).withColumns(_expressions(late))
         return select_named(survivors, wanted)
 

@@ -19,7 +19,7 @@ from millwright.plans.fact import (
 )
 from millwright.plans.terms import FACT_KEY, LINE
 from millwright.sources.schemas import CSV_LINES, EVENTS, READINGS, ROSTER
-from millwright.sources.storage import child, is_file
+from millwright.sources.storage import STREAM_BATCH_BYTES, child, is_file
 
 TABLES = {
     "production_readings": READINGS,
@@ -69,13 +69,14 @@ class Plant:
         """A table as it was delivered."""
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """A table's files as a stream. Options such as ``maxBytesPerTrigger`` size its batches."""
+    def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
+        """A table's files as a stream."""
         path = self.path(name)
         if is_file(self.spark, path):
             # A file stream takes a folder or a wildcard, but not the name of a single file.
             path = child(self.folder, f"{{{name}}}.parquet")
-        return self.spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.schema(TABLES[name]).parquet(path)
 
     def first_delivery(self) -> Delivery:
         """The three raw sources."""

@@ -1,5 +1,7 @@
 -- Every cell of the category columns. Delivery 1 is the first, 2 the next.
-WITH r AS (SELECT 1 AS delivery, * FROM production_readings UNION ALL SELECT 2, * FROM reading_updates),
+WITH r AS (
+    SELECT 1 AS delivery, * FROM production_readings UNION ALL SELECT 2, * FROM reading_updates
+),
 e AS (SELECT 1 AS delivery, * FROM maintenance_events UNION ALL SELECT 2, * FROM event_updates),
 o AS (SELECT 1 AS delivery, * FROM operator_roster UNION ALL SELECT 2, * FROM roster_updates),
 cells (delivery, table_name, column_name, raw_text) AS (

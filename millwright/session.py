@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide that key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spark removes a checkpoint once no DataFrame refers to it, which long streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building wide plans.

@@ -4,7 +4,7 @@ The folders are ordinary ``column=value`` partitions, which any Parquet reader u
 Spark's dynamic partition overwrite does the replacing, but it is not atomic: a stop between
 removing a partition and moving its successor in would lose rows. So rewritten partitions are
 first saved below ``_staging`` and noted as pending, and the next writer finishes the copy.
-A table has one writer at a time.
+They stay there until the next rewrite. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,17 +16,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from millwright.functions.columns import ColumnOrName
-from millwright.functions.times import DAY, period_number, utc_date
+from millwright.functions.times import utc_date
 from millwright.operators.joins import without_keys
 from millwright.sources.schemas import TEXT
 from millwright.sources.scratch import temporary_copy
 from millwright.sources.storage import child, list_names, read_text, write_text
 
-_LAST_DAY = 2**31 - 1
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,24 +44,6 @@ def by_hash(key: Sequence[str], buckets: int) -> Layout:
     return Layout("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast(TEXT))
 
 
-@dataclass(frozen=True)
-class DaySpan:
-    """A range of UTC days, ends included, as days since 1970. The default is empty."""
-
-    first: int = _LAST_DAY
-    last: int = -_LAST_DAY
-
-    def onwards(self) -> DaySpan:
-        """The span with all later days."""
-        return DaySpan(self.first, _LAST_DAY)
-
-
-def day_span(rows: DataFrame, start: ColumnOrName, end: ColumnOrName) -> DaySpan:
-    """The days from the rows' earliest ``start`` to their latest ``end``."""
-    first, last = rows.select(F.min(period_number(start, DAY)), F.max(period_number(end, DAY))).first()
-    return DaySpan() if first is None else DaySpan(first, last)
-
-
 class NameList:
     """A set of partition names in a small JSON file. A missing or half-written file is empty."""
 
@@ -99,21 +79,32 @@ class PartitionedTable:
 
     def partitions(self) -> set[str]:
         """The partitions that have a folder."""
-        return self._folders_in(self.path)
+        return set(self._locations())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the given rows belong to."""
         return {row[0] for row in rows.select(self.layout.value).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of some or all partitions. An interrupted rewrite shows as finished."""
-        partition = F.col(self.layout.column)
-        return self._read(F.lit(True) if partitions is None else partition.isin(*partitions))
+    def days_spanned(
+        self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName | None = None
+    ) -> set[str]:
+        """The stored days from the rows' earliest ``start`` to their latest ``end``, if given."""
+
+        def is_spanned(day: Column) -> Column:
+            is_reached = F.col("last").isNull() | (day.cast("date") <= F.col("last"))
+            return is_reached & (day.cast("date") >= F.col("first"))
 
-    def read_span(self, days: DaySpan) -> DataFrame:
-        """The rows of a range of days, in a table that is partitioned by day."""
-        day = F.unix_date(F.col(self.layout.column).cast("date"))
-        return self._read(day.between(days.first, days.last))
+        if not (stored := self._locations()):
+            return set()
+        last = F.lit(None) if end is None else utc_date(F.max(end))
+        span = rows.select(utc_date(F.min(start)).alias("first"), last.alias("last"))
+        return set(span.select(F.filter(F.lit(list(stored)), is_spanned)).first()[0])
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some or all partitions. The files of the others are not even listed."""
+        stored = self._locations()
+        wanted = stored.keys() if partitions is None else stored.keys() & partitions
+        return self._scan([stored[partition] for partition in sorted(wanted)])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are not computed from it."""
@@ -131,7 +122,7 @@ class PartitionedTable:
     def clear(self, partitions: Collection[str]) -> None:
         """Leave some partitions without rows."""
         self._finish_pending()
-        self._empty(self.partitions() & set(partitions))
+        self._empty(partitions)
 
     def rewrite(
         self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
@@ -175,47 +166,43 @@ class PartitionedTable:
         """Merge the small files that many appends have left in some partitions."""
         self.rewrite(partitions, lambda stored: stored)
 
-    def _read(self, is_wanted: Column) -> DataFrame:
-        rows = self._scan(self.path)
+    def _locations(self) -> dict[str, str]:
+        """The folder to read for each partition, so that an interrupted rewrite shows as done."""
+        folders = self._folders_in(self.path)
         if pending := self._pending.load():
-            is_settled = ~F.col(self.layout.column).isin(*pending)
-            rows = rows.where(is_settled).union(self._scan(self._staged_path))
-        return rows.where(is_wanted).drop(self.layout.column)
+            settled = {name: folder for name, folder in folders.items() if name not in pending}
+            return settled | self._folders_in(self._staged_path)
+        return folders
 
     def _finish_pending(self) -> None:
         pending = self._pending.load()
         if not pending:
             return
-        staged = self._scan(self._staged_path)
-        self._partition_writer(staged, "dynamic").parquet(self.path)
-        self._empty((pending - self._folders_in(self._staged_path)) & self.partitions())
+        staged = self._folders_in(self._staged_path)
+        self._writer(self._scan(staged.values()), "dynamic", rebalance=False).parquet(self.path)
+        self._empty(pending - staged.keys())
         self._pending.save([])
 
     def _empty(self, partitions: Collection[str]) -> None:
         """Dynamic overwrite skips partitions without new rows, so these are emptied by name."""
-        for partition in partitions:
-            folder = child(self.path, f"{self.layout.column}={partition}")
-            self._no_rows(self.schema).write.mode("overwrite").parquet(folder)
+        for partition, folder in self._folders_in(self.path).items():
+            if partition in partitions:
+                self._scan([]).write.mode("overwrite").parquet(folder)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        """Rebalancing gives files of even size: it splits a busy partition and packs quiet ones."""
+    def _writer(self, rows: DataFrame, overwrite: str, rebalance: bool = True) -> DataFrameWriter:
+        """Rebalancing evens out the files: it splits a busy partition and packs quiet ones."""
         placed = rows.to(self.schema).withColumn(self.layout.column, self.layout.value)
-        return self._partition_writer(placed.hint("rebalance", self.layout.column), overwrite_mode)
-
-    def _partition_writer(self, placed: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        if rebalance:
+            placed = placed.hint("rebalance", self.layout.column)
         writer = placed.write.partitionBy(self.layout.column).mode("overwrite")
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+        return writer.option("partitionOverwriteMode", overwrite)
 
-    def _scan(self, path: str) -> DataFrame:
-        schema = StructType([*self.schema, StructField(self.layout.column, TEXT)])
-        if not self._folders_in(path):
-            return self._no_rows(schema)
-        return self.spark.read.schema(schema).parquet(path)
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spark.range(1).limit(0).drop("id").to(self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _folders_in(self, path: str) -> set[str]:
+    def _folders_in(self, path: str) -> dict[str, str]:
         prefix = f"{self.layout.column}="
-        names = list_names(self.spark, path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(1).limit(0).drop("id").to(schema)
+        names = [name for name in list_names(self.spark, path) if name.startswith(prefix)]
+        return {name.removeprefix(prefix): child(path, name) for name in names}

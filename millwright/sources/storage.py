@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The most input that a stream takes at once. A long backlog is worked off, and saved, in steps.
+STREAM_BATCH_BYTES = 256 * 2**30
+
 
 def child(folder: str, *names: str) -> str:
     """A path inside a folder, which may be given with a trailing slash or backslash."""

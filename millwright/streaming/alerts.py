@@ -10,7 +10,7 @@ from millwright.operators.interval_join import interval_join
 from millwright.operators.intervals import Intervals
 from millwright.plans.cleaning import EVENT_RULES, READING_RULES
 from millwright.plans.terms import LINE, READING_KEY, is_producing
-from millwright.sources.partitioned import PartitionedTable, by_day, day_span
+from millwright.sources.partitioned import PartitionedTable, by_day
 from millwright.sources.schemas import TEXT, TIMESTAMP, schema_of
 from millwright.sources.scratch import temporary_copy
 from millwright.sources.storage import child
@@ -56,12 +56,14 @@ class WindowAlertStream(StreamJob):
             self._windows.append(windows)
 
     def _matches(self, readings: DataFrame, windows: DataFrame) -> DataFrame:
-        reading_days = day_span(readings, "timestamp_ts", "timestamp_ts")
-        open_windows = self._windows.read_span(reading_days.onwards()).union(windows)
-        earlier_readings = self._readings.read_span(day_span(windows, "start_ts", "end_ts"))
-        return interval_join(readings, "timestamp_ts", Intervals(open_windows, LINE), "inner").union(
-            interval_join(earlier_readings, "timestamp_ts", Intervals(windows, LINE), "inner")
-        )
+        logged_windows = self._windows.read(self._windows.days_spanned(readings, "timestamp_ts"))
+        covered_days = self._readings.days_spanned(windows, "start_ts", "end_ts")
+
+        def pairs(points: DataFrame, intervals: DataFrame) -> DataFrame:
+            return interval_join(points, "timestamp_ts", Intervals(intervals, LINE), "inner")
+
+        with_new_readings = pairs(readings, logged_windows.union(windows))
+        return with_new_readings.union(pairs(self._readings.read(covered_days), windows))
 
     def _log(self, name: str, columns: tuple[str, ...], day_of: str) -> PartitionedTable:
         schema = StructType([ALERTS[column] for column in columns])

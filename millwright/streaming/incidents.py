@@ -14,7 +14,7 @@ from millwright.operators.intervals import Intervals
 from millwright.operators.joins import without_keys
 from millwright.plans.cleaning import READING_RULES
 from millwright.plans.terms import LINE
-from millwright.sources.partitioned import PartitionedTable, by_day, day_span
+from millwright.sources.partitioned import PartitionedTable, by_day
 from millwright.sources.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
 from millwright.sources.scratch import temporary_copy
 from millwright.sources.storage import child
@@ -71,14 +71,16 @@ class IncidentStream(StreamJob):
             )
 
     def _incidents_near(self, stops: DataFrame) -> DataFrame:
-        reach = day_span(stops, shifted("timestamp_ts", -MAX_PAUSE), "timestamp_ts")
-        widened = self.table.read_span(reach.onwards()).withColumns(
-            {"start_ts": shifted("first_stop", -MAX_PAUSE), "end_ts": shifted("last_stop", MAX_PAUSE)}
+        days = self.table.days_spanned(stops, shifted("timestamp_ts", -MAX_PAUSE))
+        widened = self.table.read(days).select(
+            "*",
+            shifted("first_stop", -MAX_PAUSE).alias("start_ts"),
+            shifted("last_stop", MAX_PAUSE).alias("end_ts"),
         )
         matches = interval_join(stops, "timestamp_ts", Intervals(widened, LINE), "inner")
         return matches.select(INCIDENTS.names).distinct()
 
     def _stops_of(self, incidents: DataFrame) -> DataFrame:
-        logged = self._stops.read_span(day_span(incidents, "first_stop", "last_stop"))
+        logged = self._stops.read(self._stops.days_spanned(incidents, "first_stop", "last_stop"))
         spans = Intervals(incidents, LINE, "first_stop", "last_stop")
         return interval_join(logged, "timestamp_ts", spans, "left_semi")

@@ -70,6 +70,7 @@ class _Maker:
     def reading(self) -> Record:
         line = self.line()
         regular = f"op-{self.random.randrange(4) + (8 if line['factory_id'] == 'south' else 0)}"
+        agency = f"agency-{line['factory_id']}"
         return {
             "timestamp": self.spelled(self.instant()),
             **line,
@@ -90,11 +91,13 @@ class _Maker:
             "downtime_reason": self.category("None", "Jam", *NOTES),
             "maintenance_type": self.category("Service"),
             "maintenance_due_date": self.day(),
-            "vibration_mm_s": self.mostly(self.random.gauss(2.5, 0.2), None, math.nan, 14, share=0.04),
+            "vibration_mm_s": self.mostly(
+                self.random.gauss(2.5, 0.2), None, math.nan, 14, share=0.04
+            ),
             "temperature_c": self.number(60, 3),
             "pressure_bar": self.number(6, 0.2),
             "energy_kwh": self.number(14, 5),
-            "operator_id": self.mostly(regular, None, f"{regular} ", f"agency-{line['factory_id']}"),
+            "operator_id": self.mostly(regular, None, f"{regular} ", agency),
             "workorder_status": self.category("Released", "Completed"),
         }
 

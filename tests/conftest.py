@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from millwright.session import build_session
 from tests.awkward_plant import write_awkward_plant
+from tests.planning import AS_IF_LARGE
 from tests.samples import write_plant
 
 Configure = Callable[[str, object], None]
@@ -21,12 +22,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
     }
     session = build_session("millwright-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -50,9 +51,9 @@ def configure(spark: SparkSession) -> Iterator[Configure]:
 
 @pytest.fixture
 def as_if_large(configure: Configure) -> None:
-    """Plan as for large input: nothing is broadcast by size, and shuffles keep all partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    """Plan as for large input."""
+    for setting, value in AS_IF_LARGE.items():
+        configure(setting, value)
 
 
 @pytest.fixture(scope="session")

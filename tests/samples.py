@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
@@ -146,6 +147,21 @@ def write_plant(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def write_csv_file(path: Path, schema: StructType, rows: Iterable[Record]) -> str:
+    """Write a headed CSV file, as another system would export it, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, schema.names)
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
+def data_files(folder: Path | str, pattern: str = "*=*/*.parquet") -> set[str]:
+    """The files of a stored table. Spark gives every file that it writes a new name."""
+    return {str(path.relative_to(folder)) for path in Path(folder).glob(pattern)}
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Tuples sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

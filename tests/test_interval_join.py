@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from millwright.functions.times import MINUTE, SECOND, TICK
 from millwright.operators import time_grid
-from millwright.operators.interval_join import interval_join, latest_covering
+from millwright.operators.interval_join import (
+    flag_covered,
+    interval_join,
+    interval_totals,
+    latest_covering,
+)
 from millwright.operators.intervals import Intervals
 from millwright.operators.time_grid import CLOSES, OPENS, PLACE, SLOT, WHEEL_SLOTS, WIDTH, TimeGrid
 from tests.samples import at, frame, in_order, values
@@ -110,6 +115,28 @@ def test_the_latest_start_wins_and_all_covering_intervals_are_counted(spark, cas
     assert found == latest_by_brute_force(points, intervals)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_each_interval_sums_exactly_the_points_it_covers(spark, case):
+    points, intervals = case
+    intervals = [each for each in intervals if each[2] <= each[3]]
+    expected = {name: 0 for name, *_ in intervals}
+    for point in points:
+        for name, _ in covering(point, intervals):
+            expected[name] += point[0]
+    totals = interval_totals(
+        table_of(spark, intervals), frame(spark, POINTS, points), "at", total=F.col("point")
+    )
+    assert values(totals, "name", "total") == sorted(expected.items())
+
+
+def test_a_wild_value_leaves_the_totals_of_other_intervals_exact(spark):
+    rows = [("a", at("08:10"), 1e300), ("a", at("08:40"), 0.25)]
+    points = frame(spark, "key string, at timestamp, value double", rows)
+    windows = [(1, "a", at("08:00"), at("09:00")), (2, "a", at("08:30"), at("09:00"))]
+    totals = interval_totals(table_of(spark, windows), points, "at", total=F.col("value"))
+    assert values(totals, "name", "total") == [(1, 1e300), (2, 0.25)]
+
+
 @pytest.mark.parametrize("case", [crowded], indirect=True)
 def test_crowded_slots_beyond_the_broadcast_list_are_joined_exactly(spark, case, monkeypatch):
     monkeypatch.setattr(time_grid, "_MAX_CROWDED_SLOTS", 1)
@@ -124,6 +151,8 @@ def test_semi_and_anti_joins_split_the_points(spark):
     windows = table_of(spark, [(name, "a", at("08:00"), at("09:00")) for name in (1, 2)])
     assert values(interval_join(points, "at", windows, "left_semi")) == [(1, "a", at("08:30"))]
     assert values(interval_join(points, "at", windows, "left_anti")) == [(2, "a", at("10:00"))]
+    flagged = flag_covered(points, "at", windows, "covered")
+    assert values(flagged) == [(1, "a", at("08:30"), True), (2, "a", at("10:00"), False)]
 
 
 def test_null_times_match_nothing(spark):
