@@ -64,7 +64,9 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
 def _sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run a SQL file, by default the maintenance KPIs, over a CSV source."""
     statement = arguments.sql_file or sql_files.KPI_FILE
-    _present(sql_files.run_sql_file(spark, arguments.csv, statement, arguments.view), arguments)
+    options = dict(arguments.csv_option)
+    rows = sql_files.run_sql_file(spark, arguments.csv, statement, arguments.view, **options)
+    _present(rows, arguments)
 
 
 def _kpis(spark: SparkSession, arguments: Namespace) -> None:
@@ -105,13 +107,13 @@ def _verify(spark: SparkSession, arguments: Namespace) -> int:
 def _follow(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table current as CSV files arrive."""
     job, followed, standing = _STREAMS[arguments.stream]
-    paths = vars(arguments)
+    paths, options = vars(arguments), dict(arguments.csv_option)
     tables = [
-        materialized(_CLEANERS[feed](read_csv(spark, paths[feed], FEEDS[feed])))
+        materialized(_CLEANERS[feed](read_csv(spark, paths[feed], FEEDS[feed], **options)))
         for feed in standing
     ]
     streams = [
-        stream_csv(spark, paths[feed], FEEDS[feed], maxBytesPerTrigger=arguments.batch_bytes)
+        stream_csv(spark, paths[feed], FEEDS[feed], arguments.batch_bytes, **options)
         for feed in followed
     ]
     job(spark, arguments.out, *tables).start(*streams, every=arguments.every).awaitTermination()
@@ -141,6 +143,7 @@ def _delivery(spark: SparkSession, arguments: Namespace) -> Delivery:
         arguments.roster,
         strict_header=arguments.strict_header,
         multi_line=arguments.multi_line,
+        **dict(arguments.csv_option),
     )
 
 
@@ -175,6 +178,7 @@ def _parser() -> ArgumentParser:
     sql = add("sql", _sql, result)
     sql.add_argument("csv", help="headed CSV file, folder or wildcard")
     sql.add_argument("sql_file", nargs="?", help="UTF-8 file with one statement")
+    _add_csv_options(sql)
     sql.add_argument("--view", default=sql_files.EVENTS_VIEW, help="the source's name in SQL")
 
     add("kpis", _kpis, result).add_argument("table", help="SQL name of the raw events")
@@ -194,7 +198,7 @@ def _parser() -> ArgumentParser:
         stream = streams.add_parser(name, parents=[out], help=job.__doc__.splitlines()[0])
         _add_feeds(stream, [*followed, *standing])
         stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
-        stream.add_argument("--batch-bytes", default=STREAM_BATCH_BYTES, help="size of a batch")
+        stream.add_argument("--batch-bytes", type=int, default=STREAM_BATCH_BYTES)
 
     importing = add("import", _import, sources, out)
     importing.add_argument("--next", action="store_true", help="store as the next delivery")
@@ -211,3 +215,19 @@ def _parser() -> ArgumentParser:
 def _add_feeds(parser: ArgumentParser, feeds: Sequence[str]) -> None:
     for feed in feeds:
         parser.add_argument(f"--{feed}", required=True, metavar="PATH", help="CSV files to read")
+    _add_csv_options(parser)
+
+
+def _add_csv_options(parser: ArgumentParser) -> None:
+    def option(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser.add_argument(
+        "--csv-option",
+        type=option,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an option of Spark's CSV reader, such as sep or escape; may be repeated",
+    )

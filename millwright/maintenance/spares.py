@@ -17,13 +17,13 @@ from millwright.sources.scratch import checkpointed
 def spare_usage(events: DataFrame) -> DataFrame:
     """Per factory and spare: pieces used, events and breakdowns that needed it, last use."""
     entries = F.col("entries")
-    is_first_mention = F.array_position(entries, F.col("spare_code")) == F.col("index") + 1
+    is_first_mention = ~F.get(entries, F.col("index") - 1).eqNullSafe(F.col("spare_code"))
     return (
         events.select(
             "factory_id",
             "start_ts",
             is_breakdown().alias("is_breakdown"),
-            list_entries("parts_used").alias("entries"),
+            F.sort_array(list_entries("parts_used")).alias("entries"),
         )
         .select("*", F.posexplode(entries).alias("index", "spare_code"))
         .groupBy("factory_id", "spare_code")

@@ -7,8 +7,6 @@ it ran or each careless operator who ran it. The findings are associations, lead
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +30,6 @@ FACT_COLUMNS = (
 
 # A sensor is low or high beyond this many standard deviations from its line's mean.
 _SENSOR_BAND = 1.5
-_SUMS = ("reading_count", "produced_qty", "scrap_qty", "scrap_sq", "scrap_produced", "produced_sq")
 
 
 def scrap_causes(
@@ -135,24 +132,26 @@ def _circumstances(fact: DataFrame, events: DataFrame) -> DataFrame:
 
 def _combination_totals(circumstances: DataFrame, max_factors: int) -> DataFrame:
     """Sums per ``cause``, an array of ``factor = value`` terms. The empty one is the total."""
-    scrap, produced = F.col("scrap_qty").cast("double"), F.col("produced_qty").cast("double")
-    cells = circumstances.groupBy(*FACTORS).agg(
-        F.count("*").alias("reading_count"),
-        F.sum("produced_qty").alias("produced_qty"),
-        F.sum("scrap_qty").alias("scrap_qty"),
-        F.sum(scrap * scrap).alias("scrap_sq"),
-        F.sum(scrap * produced).alias("scrap_produced"),
-        F.sum(produced * produced).alias("produced_sq"),
-    )
-    subsets = [subset for size in range(max_factors + 1) for subset in combinations(FACTORS, size)]
+    bits = {name: 2**index for index, name in enumerate(FACTORS)}
+    subsets = [subset for subset in range(2 ** len(bits)) if subset.bit_count() <= max_factors]
+    subset = F.col("subset")
+    # A missing value or a normal sensor explains nothing, which rules out most subsets.
+    known = sum(flag(F.col(name).isNotNull()) * bit for name, bit in bits.items())
+    chosen = [F.when(subset.bitwiseAND(bits[name]) > 0, F.col(name)).alias(name) for name in bits]
     terms = F.array_compact(F.array(*[F.concat(F.lit(f"{name} = "), name) for name in FACTORS]))
-    factor_count = len(FACTORS) - F.bit_count(F.grouping_id())
-    # A missing value or a normal sensor explains nothing. Spark moves the test for one below the
-    # aggregate, so that most of a reading's combinations are never formed.
-    known_factors = sum(flag(F.col(name).isNotNull()) for name in FACTORS)
+    scrap, produced = F.col("scrap_qty").cast("double"), F.col("produced_qty").cast("double")
     return (
-        cells.groupingSets(subsets, *FACTORS)
-        .agg(factor_count.alias("factor_count"), *[F.sum(name).alias(name) for name in _SUMS])
-        .where(F.col("factor_count") == known_factors)
-        .select(terms.alias("cause"), *_SUMS)
+        circumstances.withColumn("subset", F.explode(F.lit(subsets)))
+        .where(subset.bitwiseAND(known) == subset)
+        .groupBy(chosen)
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.sum("produced_qty").alias("produced_qty"),
+            F.sum("scrap_qty").alias("scrap_qty"),
+            F.sum(scrap * scrap).alias("scrap_sq"),
+            F.sum(scrap * produced).alias("scrap_produced"),
+            F.sum(produced * produced).alias("produced_sq"),
+        )
+        .withColumn("cause", terms)
+        .drop(*FACTORS)
     )

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StructField, StructType, VariantType
 
@@ -39,12 +39,6 @@ class Derived:
     function: Callable[[str], Column]
     data_type: DataType
 
-    @cached_property
-    def expression(self) -> Column:
-        """The value. Times are checked as well as kept, and are still parsed only once."""
-        value = self.function(self.source)
-        return computed_once(value) if self.data_type == TIMESTAMP else value
-
 
 def _timestamp(source: str, name: str) -> Derived:
     return Derived(name, source, parse_timestamp, TIMESTAMP)
@@ -86,7 +80,8 @@ class CleaningRules:
 
     def prepared(self, raw: DataFrame) -> DataFrame:
         """All rows, with the defaults applied and the derived columns added."""
-        return raw.withColumns({**self._defaulted, **_expressions(self.derived)})
+        defaulted = {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
+        return _with_derived(raw.withColumns(defaulted), self.derived)
 
     def valid(self, raw: DataFrame) -> DataFrame:
         """The prepared rows that pass all checks. Keys may still repeat. Works on streams."""
@@ -95,7 +90,7 @@ class CleaningRules:
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The rows that are not valid, unchanged, with ``failed_checks``."""
         return (
-            raw.withColumns(_expressions(self.derived))
+            _with_derived(raw, self.derived)
             .where(~passes(self.checks))
             .select(*map(quoted, raw.columns), failed_checks(self.checks).alias("failed_checks"))
         )
@@ -117,12 +112,7 @@ class CleaningRules:
             order.insert(0, f"{quoted(self.newest)} DESC NULLS LAST")
         # Deriving these afterwards keeps them out of the shuffle.
         late = [each for each in self.derived if each.data_type != TIMESTAMP]
-        survivors = first_per_key(valid, self.key, order).withColumns(_expressions(late))
-        return select_named(survivors, wanted)
-
-    @cached_property
-    def _defaulted(self) -> dict[str, Column]:
-        return {name: F.coalesce(name, F.lit(value)) for name, value in self.defaults.items()}
+        return select_named(_with_derived(first_per_key(valid, self.key, order), late), wanted)
 
     def _tie_breakers(self, valid: DataFrame, wanted: Sequence[str]) -> list[str]:
         source_of = {column.name: column.source for column in self.derived}
@@ -138,8 +128,16 @@ class CleaningRules:
         return candidates
 
 
-def _expressions(derived: Sequence[Derived]) -> dict[str, Column]:
-    return {column.name: column.expression for column in derived}
+def _with_derived(rows: DataFrame, derived: Sequence[Derived]) -> DataFrame:
+    return rows.withColumns({each.name: _expression(rows.sparkSession, each) for each in derived})
+
+
+@lru_cache
+def _expression(_session: SparkSession, column: Derived) -> Column:
+    """Kept per session, because building an expression takes many calls to that session's JVM."""
+    value = column.function(column.source)
+    # Times are both checked and kept, and should still be parsed only once.
+    return computed_once(value) if column.data_type == TIMESTAMP else value
 
 
 def _is_sortable(data_type: DataType) -> bool:

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Reports share their cleaning stages, whose compiled code is worth keeping for the next one.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the plan anew after every stage, which is slow in full for wide tables.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -11,6 +11,7 @@ from millwright.functions.csv_fields import typed_field
 from millwright.operators.joins import lookup
 from millwright.sources.schemas import FEEDS, TEXT, schema_of
 from millwright.sources.scratch import materialized
+from millwright.sources.storage import STREAM_BATCH_BYTES
 
 # RFC 4180, as spreadsheets and databases write it: a quote inside a field is doubled.
 _DIALECT = {
@@ -61,9 +62,15 @@ def read_csv(
     return _typed(reader.schema(_as_text(schema)).csv(path), schema)
 
 
-def stream_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def stream_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    batch_bytes: int = STREAM_BATCH_BYTES,
+    **options: str,
+) -> DataFrame:
     """The CSV files that arrive in a folder as a stream, read by the rules of ``read_csv``."""
-    reader = spark.readStream.options(**_IMPORT).options(**options)
+    reader = spark.readStream.options(**_IMPORT, maxBytesPerTrigger=batch_bytes).options(**options)
     return _typed(reader.schema(_as_text(schema)).csv(path), schema)
 
 

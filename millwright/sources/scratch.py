@@ -25,17 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="millwright-"))
+        fallback = f"file:{tempfile.gettempdir()}"
+        context.setCheckpointDir(configured or _new_folder(spark, fallback, "millwright"))
     return context.getCheckpointDir()
 
 
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder in shared storage that lasts until the application ends."""
-    folder = child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-    files, location = locate(spark, folder)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return folder
+    return _new_folder(spark, shared_folder(spark), label)
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -70,6 +67,14 @@ def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
         files.cancelDeleteOnExit(location)
 
 
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = child(parent, f"{label}-{uuid.uuid4().hex}")
+    files, location = locate(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return folder
+
+
 def _through_parquet(rows: DataFrame, empty_folder: str) -> DataFrame:
     rows.write.mode("append").parquet(empty_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

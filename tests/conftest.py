@@ -16,6 +16,13 @@ from tests.samples import write_plant
 
 Configure = Callable[[str, object], None]
 
+# Many tiny jobs spend their time on loading classes, compiling code and creating files.
+_QUICK_ON_SMALL_INPUT = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -26,8 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        **_QUICK_ON_SMALL_INPUT,
     }
     session = build_session("millwright-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

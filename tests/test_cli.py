@@ -51,6 +51,11 @@ def test_the_kpis_are_the_default_statement(spark, run, tmp_path):
     assert run("kpis", "maintenance_events") == printed
 
 
+def test_options_reach_the_csv_reader(run, tmp_path):
+    (tmp_path / "events.csv").write_text("reason;downtime_min;cost_eur\nJam;15;12.5\n")
+    assert "|12.5" in run("sql", tmp_path / "events.csv", "--csv-option", "sep=;")
+
+
 def test_a_warehouse_is_loaded_previewed_and_refreshed(spark, run, tmp_path):
     warehouse, late = tmp_path / "warehouse", sources(tmp_path / "late", NEXT)
     run("load", warehouse, *sources(tmp_path, FIRST))
