@@ -32,7 +32,8 @@ def typed_field(text: ColumnOrName, data_type: DataType) -> Column:
 
 def split_fields(line: ColumnOrName) -> Column:
     """All fields of a line as written, however many. Commas inside double quotes don't split."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(as_column(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def field_text(field: Column) -> Column:

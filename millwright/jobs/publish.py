@@ -19,6 +19,8 @@ from millwright.sources.storage import child
 PARQUET_FOLDER = "fact_table_parquet"
 CSV_FOLDER = "fact_table_csv"
 
+_MANY_ROWS_PER_FILE = 20_000_000
+
 log = logging.getLogger(__name__)
 
 
@@ -77,9 +79,11 @@ def publish_fact(delivery: Delivery, out_folder: str, csv_files: int = 1) -> Pub
         event_rows, operator_rows = events.count(), operators.count()
 
     fact = built.sparkSession.read.schema(built.schema).parquet(parquet_folder)
+    fact_rows = fact.count()
+    if 0 < csv_files * _MANY_ROWS_PER_FILE < fact_rows:
+        log.warning("Only %d tasks write %d rows as CSV; allow more files", csv_files, fact_rows)
     export_csv(fact, out_folder, csv_files)
 
-    fact_rows = fact.count()
     reading_rows = passing.get.get("rows") if fact_rows else None
     if reading_rows != fact_rows:
         # Tasks that ran again after an executor was lost are observed twice.

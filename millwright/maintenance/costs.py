@@ -54,10 +54,12 @@ def cost_by_order(events: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("order_readings"))
     )
     covered = interrupted.groupBy(*window).agg(F.sum("order_readings").alias("window_readings"))
+    counted = lookup(windows, covered, window)
     share = F.coalesce(F.col("order_readings") / F.col("window_readings"), F.lit(1.0))
-    # A right join, so that the side with many orders per window is the one that can be split.
+    # In an outer join that kept the idle windows, a window with many orders could not be split.
     return (
-        interrupted.join(lookup(windows, covered, window), window, "right")
+        lookup(interrupted, counted, window)
+        .unionByName(counted.where(F.col("window_readings").isNull()), allowMissingColumns=True)
         .groupBy("factory_id", "order_id")
         .agg(
             F.sum("events").alias("event_count"),

@@ -70,6 +70,8 @@ class TimeGrid:
 def aligned(pieces: DataFrame) -> DataFrame:
     """Cut pieces into two ragged ends and blocks of 1, 2, 4, ... places that start on a multiple.
 
+    With places of width 10, the piece from 5 to 97 is cut at 10, 20, 40, 80 and 90.
+
     A piece gives a logarithmic number of blocks, and a slot has only twice as many different
     blocks as places. So once equal blocks are combined, it no longer matters how deeply the
     intervals overlapped.
@@ -82,6 +84,7 @@ def aligned(pieces: DataFrame) -> DataFrame:
 
 def spread(pieces: DataFrame) -> DataFrame:
     """Each piece once per ``PLACE`` of its slot that it touches, clipped to it."""
+    # Any longer piece passes its slot on several turns, and may touch all of its places.
     in_one_cell = f"{CLOSES} - {OPENS} <= {CELL}"
     first = f"if({in_one_cell}, {_position(OPENS, WIDTH)}, {SLOT})"
     last = f"if({in_one_cell}, {_position(f'{CLOSES} - 1', WIDTH)}, {SLOT} + {CELL} - 1)"
@@ -139,7 +142,8 @@ def _crowded_slots(per_slot: DataFrame, on: Sequence[str], merges_pieces: bool)
     if not merges_pieces:
         # Points and pieces must find the same width, so the mean is exact, in decimals.
         wanted += f" + avg(cast(least({CLOSES} - {OPENS}, {CELL}) AS DECIMAL(12)))"
-    width = f"least(shiftleft(1L, int(ceil(log2(1 + {wanted})))), {CELL}) AS {WIDTH}"
+    next_power_of_two = f"shiftleft(1L, int(ceil(log2(1 + {wanted}))))"
+    width = f"least({next_power_of_two}, {CELL}) AS {WIDTH}"
     return (
         per_slot.groupBy(slot)
         .agg(F.expr("count(*) AS _intervals"), F.expr(width))

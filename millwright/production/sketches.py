@@ -18,6 +18,8 @@ COUNTED_IDS = {"order": "order_id", "product": "product_id", "operator": "operat
 
 # 2**14 registers: at most 16 KB per HyperLogLog sketch, with a standard error of 0.8%.
 _HLL_BITS = 14
+# Sketches of the whole table are merged in two steps, so that no task receives one per partition.
+_MERGING_TASKS = 128
 
 
 def sensor_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -82,12 +84,20 @@ def frequent_defects(
     # The sketch's error is at most 3.5 / counters of the total.
     counters = math.ceil(8 / tolerance)
     candidates = math.ceil(1 / (min_share - tolerance))
-    leaders = F.call_function(
-        "approx_top_k", F.to_json(F.struct("*")), F.lit(candidates), F.lit(counters)
+    sketches = (
+        defective.dropna()
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(to_json(struct(*)), {counters})").alias("sketch"),
+            F.count("*").alias("readings"),
+        )
     )
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {candidates})")
+    # Spark fails to combine no sketches, as a task without rows would in an ungrouped aggregate.
     return (
-        defective.dropna()
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_readings"))
+        sketches.groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("readings").alias("total_readings"))
         .select(F.inline("leaders"), "total_readings")
         .where(F.col("count") >= (min_share - tolerance / 2) * F.col("total_readings"))
         .withColumn("item", F.from_json("item", defective.schema))

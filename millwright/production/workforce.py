@@ -63,7 +63,9 @@ def staffing_pools(readings: DataFrame) -> DataFrame:
     A pool is named after its least line. Each of an operator's lines is linked only to that
     operator's least line, which connects the same lines as all pairs would.
     """
-    postings = readings.select(F.struct(*LINE).alias("node"), "operator_id").distinct()
+    postings = checkpointed(readings.select(*LINE, "operator_id").distinct()).select(
+        F.struct(*LINE).alias("node"), "operator_id"
+    )
     bases = postings.groupBy("operator_id").agg(F.min("node").alias("base"))
     links = checkpointed(
         join_dimension(postings, bases, ["operator_id"]).groupBy("node", "base").count()

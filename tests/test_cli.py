@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from millwright.cli import main
@@ -95,3 +98,8 @@ def test_the_help_describes_every_report(capsys):
         main(["report", "--help"])
     printed = capsys.readouterr().out
     assert all(name in printed and report.__doc__ in printed for name, report in REPORTS.items())
+
+
+def test_the_list_of_reports_is_complete():
+    text = (Path(__file__).parents[1] / "REPORTS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(REPORTS)

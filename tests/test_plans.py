@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from millwright import Plant, build_fact_table, maintenance_kpis
 from millwright.functions.times import HOUR
+from millwright.maintenance.costs import cost_by_order
 from millwright.operators.interval_join import latest_covering
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import lookup
+from millwright.plans.fact import with_operator
 from tests.planning import plan_of
-from tests.samples import at
+from tests.samples import at, event, events_of, operator, operators_of
 
 
 @pytest.fixture
@@ -28,6 +30,7 @@ def hot_rows(spark, configure, as_if_large):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16kb")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16kb")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000)
     return spark.range(40_000, numPartitions=8).select(
         "id", key.alias("key"), F.timestamp_seconds(key + at("08:00").timestamp()).alias("at")
@@ -75,3 +78,22 @@ def test_the_window_join_splits_a_hot_key_and_time(hot_rows):
     joined = latest_covering(hot_rows, "at", windows, tie_break="end_ts")
     assert [row.covering_count for row in joined.collect()] == [1] * hot_rows.count()
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_operator_join_splits_a_hot_operator(spark, hot_rows):
+    facts = hot_rows.selectExpr("id", "concat('op-', key) AS operator_id")
+    joined = with_operator(facts, operators_of(spark, operator("op-0")))
+    assert sum(row.operator_name is not None for row in joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_cost_allocation_splits_a_window_that_interrupts_very_many_orders(spark, hot_rows):
+    readings = hot_rows.selectExpr(
+        "'north' AS factory_id",
+        "'press' AS line_id",
+        "timestamp_seconds(100 * id) AS timestamp_ts",
+        "string(id) AS order_id",
+    )
+    shares = cost_by_order(events_of(spark, event("long", "1970-01-01", "1970-03-01")), readings)
+    assert sum(row.allocated_cost_eur for row in shares.collect()) == pytest.approx(200.0)
+    assert "skew=true" in plan_of(shares)
