@@ -4,7 +4,7 @@ WITH typed AS (
     SELECT
         try_cast(cost_eur AS DOUBLE) AS cost,
         try_cast(downtime_min AS BIGINT) AS downtime,
-        reason <=> 'Unplanned Breakdown' AS is_breakdown
+        string(reason) <=> 'Unplanned Breakdown' AS is_breakdown
     FROM IDENTIFIER(:events)
 )
 SELECT

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.jobs.tables import HASH_BUCKETS
-from millwright.operators.joins import with_keys, without_keys
+from millwright.operators.joins import upserted, with_keys
 from millwright.operators.validation import present
 from millwright.plans.cleaning import OPERATOR_RULES
 from millwright.sources.partitioned import PartitionedTable, by_hash
@@ -53,8 +53,7 @@ def merge_history(table: PartitionedTable, raw_roster: DataFrame) -> None:
     # An operator has at most one record per calendar day, which bounds this window.
     next_hire = F.lead("valid_from").over(Window.partitionBy("operator_id").orderBy("valid_from"))
     table.upsert(
-        without_keys(stored, delivered, _KEY)
-        .union(delivered)
+        upserted(stored, delivered, _KEY)
         .withColumn("valid_to", next_hire)
         .withColumn("is_current", F.col("valid_to").isNull())
     )

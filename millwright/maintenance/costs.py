@@ -54,7 +54,7 @@ def cost_by_order(events: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("order_readings"))
     )
     covered = interrupted.groupBy(*window).agg(F.sum("order_readings").alias("window_readings"))
-    counted = lookup(windows, covered, window)
+    counted = windows.join(covered, window, "left")
     share = F.coalesce(F.col("order_readings") / F.col("window_readings"), F.lit(1.0))
     # In an outer join that kept the idle windows, a window with many orders could not be split.
     return (

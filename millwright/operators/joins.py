@@ -2,7 +2,8 @@
 
 Adaptive execution splits an oversized join partition only if both sides come straight out of a
 shuffle. A side that was just grouped or deduplicated by the join key would be joined in place,
-which rules the split out. Comparing keys null-safely gives such a side a shuffle of its own.
+which rules the split out. Comparing keys null-safely gives such a side a shuffle of its own. Only
+a side that was itself joined here on the same key still lacks one; store it first if it matters.
 
 Nothing here forces a broadcast. Spark broadcasts a side when its size is under the threshold.
 """
@@ -37,3 +38,8 @@ def with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``keys``."""
     return lookup(rows, keys.select(*on), on, "left_anti")
+
+
+def upserted(rows: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows with ``changes`` added, each in place of the row with its key."""
+    return without_keys(rows, changes, on).unionByName(changes)

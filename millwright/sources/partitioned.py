@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from millwright.functions.columns import ColumnOrName
 from millwright.functions.times import utc_date
-from millwright.operators.joins import without_keys
+from millwright.operators.joins import upserted, without_keys
 from millwright.sources.schemas import TEXT
 from millwright.sources.scratch import temporary_copy
 from millwright.sources.storage import child, list_names, read_text, write_text
@@ -142,10 +142,8 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, one per key, replacing stored rows with those keys."""
         with temporary_copy(rows) as delivered:
-            self.rewrite(
-                self.partitions_of(delivered),
-                lambda stored: without_keys(stored, delivered, self.key).unionByName(delivered),
-            )
+            touched = self.partitions_of(delivered)
+            self.rewrite(touched, lambda stored: upserted(stored, delivered, self.key))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, without looking at what is stored."""

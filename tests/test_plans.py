@@ -88,12 +88,13 @@ def test_the_operator_join_splits_a_hot_operator(spark, hot_rows):
 
 
 def test_cost_allocation_splits_a_window_that_interrupts_very_many_orders(spark, hot_rows):
+    # The checkpoint keeps Spark from dropping the constant line from the join keys.
     readings = hot_rows.selectExpr(
         "'north' AS factory_id",
         "'press' AS line_id",
         "timestamp_seconds(100 * id) AS timestamp_ts",
         "string(id) AS order_id",
-    )
+    ).checkpoint()
     shares = cost_by_order(events_of(spark, event("long", "1970-01-01", "1970-03-01")), readings)
     assert sum(row.allocated_cost_eur for row in shares.collect()) == pytest.approx(200.0)
-    assert "skew=true" in plan_of(shares)
+    assert re.search(r"skew=true\).*coalesce\(start_ts", plan_of(shares))
