@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.joins import lookup
-from millwright.sources.scratch import materialized
+from millwright.sources.scratch import iterated
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -23,10 +23,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Returns:
         ``node`` and ``root`` for every node that is not itself the least of its component.
     """
-    links = materialized(_downward_links(edges, left, right))
-    while not _are_stars(links):
-        links = materialized(_small_star(_large_star(links)))
-    return links
+    first = _downward_links(edges, left, right)
+    return iterated(first, lambda links: _small_star(_large_star(links)), until=_are_stars)
 
 
 def _downward_links(edges: DataFrame, left: str, right: str) -> DataFrame:

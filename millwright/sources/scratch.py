@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from millwright.sources.storage import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders of the copies that were made in the innermost ``scratch_scope``.
+_scoped_copies: ContextVar[list[str]] = ContextVar("scoped_copies")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -50,21 +54,59 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and continue from a Parquet copy of them.
 
     Slower to make than a checkpoint, but later steps can prune its columns, and Spark knows its
-    real size when it decides whether to broadcast it.
+    real size when it decides whether to broadcast it. The copy lasts as long as the enclosing
+    ``scratch_scope``, or without one as long as the application.
     """
-    return _through_parquet(rows, new_scratch_folder(rows.sparkSession, "rows"))
+    return _through_parquet(rows, _folder_for_copy(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove after the block all that was ``materialized`` in it. Its results must be stored."""
+    folders: list[str] = []
+    outer = _scoped_copies.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_copies.reset(outer)
+        for folder in folders:
+            _remove_copy(spark, folder)
 
 
 @contextmanager
 def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialized``, for loops and streams: the copy is removed after the block."""
+    """Like ``materialized``, but just this copy is removed after the block."""
     folder = new_scratch_folder(rows.sparkSession, "rows")
     try:
         yield _through_parquet(rows, folder)
     finally:
-        files, location = locate(rows.sparkSession, folder)
-        files.delete(location, True)
-        files.cancelDeleteOnExit(location)
+        _remove_copy(rows.sparkSession, folder)
+
+
+def iterated(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Repeat a step on ``materialized`` rows. Each copy is removed once the next is complete."""
+    spark = rows.sparkSession
+    folder = _folder_for_copy(spark)
+    rows = _through_parquet(rows, folder)
+    while not until(rows):
+        outdated, folder = folder, _folder_for_copy(spark)
+        rows = _through_parquet(step(rows), folder)
+        _remove_copy(spark, outdated)
+    return rows
+
+
+def _folder_for_copy(spark: SparkSession) -> str:
+    folder = new_scratch_folder(spark, "rows")
+    _scoped_copies.get([]).append(folder)
+    return folder
+
+
+def _remove_copy(spark: SparkSession, folder: str) -> None:
+    files, location = locate(spark, folder)
+    files.delete(location, True)
+    files.cancelDeleteOnExit(location)
 
 
 def _new_folder(spark: SparkSession, parent: str, label: str) -> str:

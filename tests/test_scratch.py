@@ -8,7 +8,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from millwright.sources.scratch import CHECKPOINT_SETTING, shared_folder, temporary_copy
+from millwright.sources.scratch import (
+    CHECKPOINT_SETTING,
+    iterated,
+    materialized,
+    scratch_scope,
+    shared_folder,
+    temporary_copy,
+)
+from millwright.sources.storage import list_names
 
 
 def session_on(master, settings):
@@ -27,6 +35,19 @@ def test_a_temporary_copy_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert not file.parent.exists()
 
 
+def copies(spark):
+    return {name for name in list_names(spark, shared_folder(spark)) if name.startswith("rows-")}
+
+
+def test_a_loop_keeps_only_its_last_copy_and_a_scope_none(spark):
+    lasting = materialized(spark.range(1))
+    before = copies(spark)
+    with scratch_scope(spark):
+        grown = iterated(lasting, lambda rows: rows.union(rows), lambda rows: rows.count() > 5)
+        assert grown.count() == 8 and len(copies(spark) - before) == 1
+    assert copies(spark) == before and lasting.count() == 1
+
+
 def test_the_folder_that_the_session_names_is_used():
     session = session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///scratch"})
     shared_folder(session)
