@@ -16,17 +16,7 @@ from millwright.functions.columns import quoted
 from millwright.functions.numbers import or_zero
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import lookup
-from millwright.operators.time_grid import (
-    CLOSES,
-    OPENS,
-    PLACE,
-    SLOT,
-    WIDTH,
-    TimeGrid,
-    aligned,
-    between_bounds,
-    spread,
-)
+from millwright.operators.time_grid import CLOSES, OPENS, PLACE, SLOT, TimeGrid
 
 
 def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "left") -> DataFrame:
@@ -36,7 +26,7 @@ def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "
     sides must not share column names.
     """
     grid = TimeGrid(intervals)
-    return _join_pieces(points, at, grid, spread(grid.pieces()), how)
+    return _join_pieces(points, at, grid, grid.spread(grid.pieces()), how)
 
 
 def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break: str) -> DataFrame:
@@ -56,11 +46,11 @@ def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break:
     )
     grid = TimeGrid(intervals, merges_pieces=True)
     blocks = (
-        aligned(grid.pieces())
-        .groupBy(*intervals.on, SLOT, WIDTH, OPENS, CLOSES)
+        grid.blocks()
+        .groupBy(*intervals.on, SLOT, OPENS, CLOSES)
         .agg(F.expr(f"min({preference}) AS _best"), F.expr("count(*) AS _count"))
     )
-    segments = _winning_segments(spread(blocks), intervals.on)
+    segments = _winning_segments(grid.spread(blocks), intervals.on)
     return _join_pieces(points, at, grid, segments, "left").selectExpr(
         "* EXCEPT (_winner, _count)", "_winner.*", "coalesce(_count, 0) AS covering_count"
     )
@@ -87,8 +77,8 @@ def interval_totals(
     """
     grid = TimeGrid(intervals, merges_pieces=True)
     block = [*intervals.on, "_block"]
-    blocks = aligned(grid.pieces()).withColumn("_block", F.struct(SLOT, OPENS, CLOSES))
-    distinct = spread(blocks.select(*block, WIDTH).distinct().select("*", "_block.*"))
+    blocks = grid.blocks().withColumn("_block", F.struct(SLOT, OPENS, CLOSES))
+    distinct = grid.spread(blocks.select(*block).distinct().select("*", "_block.*"))
     terms = {f"_total_{name}": amount for name, amount in amounts.items()}
     summands = points.select(*intervals.on, at, *[term.alias(name) for name, term in terms.items()])
     per_block = (
@@ -124,19 +114,22 @@ def _join_pieces(
 def _winning_segments(pieces: DataFrame, on: Sequence[str]) -> DataFrame:
     """Cut each place wherever a piece opens or closes, and find the best piece over each segment.
 
-    The list of a place does not grow with its key: equal pieces were combined before, and the
-    more intervals a slot has, the narrower are its places.
+    The list of a place does not grow with its key: the grid leaves a place only a few dozen
+    different bounds, and pieces with equal bounds were combined before.
     """
     listed = pieces.groupBy(*on, PLACE).agg(
         F.expr(f"collect_list(struct({OPENS}, {CLOSES}, _best, _count)) AS _pieces")
     )
-    is_open = f"piece -> piece.{OPENS} <= {OPENS} AND {OPENS} < piece.{CLOSES}"
+    bounds = f"sort_array(array_distinct(concat(_pieces.{OPENS}, _pieces.{CLOSES})))"
+    open_from = f"at -> filter(_pieces, piece -> piece.{OPENS} <= at AND at < piece.{CLOSES})"
+    segment = (
+        f"(open, n) -> struct(_bounds[n] AS {OPENS}, get(_bounds, n + 1) AS {CLOSES},"
+        " array_min(open._best).attributes AS _winner,"
+        " aggregate(open._count, 0L, (total, count) -> total + count) AS _count)"
+    )
+    segments = f"transform(transform(_bounds, {open_from}), {segment})"
     return (
-        between_bounds(listed, f"concat(_pieces.{OPENS}, _pieces.{CLOSES})")
-        .withColumn("_pieces", F.expr(f"filter(_pieces, {is_open})"))
-        .selectExpr(
-            "* EXCEPT (_pieces)",
-            "array_min(_pieces._best).attributes AS _winner",
-            "aggregate(_pieces._count, 0L, (total, count) -> total + count) AS _count",
-        )
+        listed.selectExpr("*", f"{bounds} AS _bounds")
+        .selectExpr(*map(quoted, on), PLACE, f"inline({segments})")
+        .where("_count > 0")
     )

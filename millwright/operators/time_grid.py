@@ -2,8 +2,8 @@
 
 Time is cut into *cells* of almost five hours. They are laid around a wheel of ``WHEEL_SLOTS``
 *slots*, so that even an interval that ends in the year 9999 is copied a bounded number of times.
-Where a key has many intervals in one slot, the slot is halved again and again. What results, a
-whole slot or a part of one, is a *place*.
+A slot in which a key has many intervals is divided into equal parts, and so is every part that is
+still crowded, down to single microseconds. What is not divided further is a *place*.
 
 Instants that are a full turn apart share their place. The grid only brings rows together; a join
 on it still has to compare the exact bounds. All times and widths here are in microseconds.
@@ -11,94 +11,141 @@ on it still has to compare the exact bounds. All times and widths here are in mi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import quoted
+from millwright.functions.columns import quoted, select_named
 from millwright.operators.intervals import Intervals
+from millwright.operators.joins import lookup
+from millwright.sources.scratch import materialized
 
 CELL = 2**34
 WHEEL_SLOTS = 2048
 TURN = CELL * WHEEL_SLOTS
 
-# A slot with more intervals than this is crowded, and is divided.
+# A slot or part with more intervals, or with more different bounds, than this is crowded.
 CROWD = 64
-_INTERVALS_PER_PLACE = 8
-# Bounds the broadcast list of crowded slots. Slots beyond it stay whole: slower, but as exact.
-_MAX_CROWDED_SLOTS = 100_000
+_WANTED_PER_PART = 8
+_FEWEST_PARTS = 4
 
 # The columns that the grid adds. A piece of an interval lasts from OPENS until before CLOSES.
-# A slot or place is named by where in the turn it begins, and WIDTH is that of a slot's places.
-SLOT, WIDTH, PLACE, OPENS, CLOSES = "_slot", "_width", "_place", "_opens", "_closes"
+# A slot or place is named by where in the turn it begins.
+SLOT, PLACE, OPENS, CLOSES = "_slot", "_place", "_opens", "_closes"
+# On the way down from slot to place: how wide the current stretch is, and how wide its parts are.
+_WIDTH, _PART = "_width", "_part"
 
 
 class TimeGrid:
-    """The grid that suits a table of intervals.
+    """The grid that suits a table of intervals. Making it reads their keys and bounds.
+
+    Each level of division is a stored table of crowded stretches, which Spark broadcasts if it is
+    small. Without crowds there is no level, and a point finds its place by arithmetic alone.
 
     Args:
-        merges_pieces: Whether the caller combines equal ``aligned`` pieces. If not, places stay
-            as wide as their intervals are long, since narrower ones would only multiply those.
+        merges_pieces: Whether the caller uses ``blocks`` and combines equal ones. If so, a place
+            has at most ``CROWD`` different bounds. If not, places stay as wide as their intervals
+            are long, since narrower ones would only multiply those.
     """
 
     def __init__(self, intervals: Intervals, merges_pieces: bool = False) -> None:
         self.on = list(intervals.on)
         self._per_slot = _per_slot(intervals)
-        self._crowded = F.broadcast(_crowded_slots(self._per_slot, self.on, merges_pieces))
+        self._levels: list[DataFrame] = []
+        counted = _distinct_bounds(intervals) if merges_pieces else self._per_slot
+        counted = _in_slots(select_named(counted, [*self.on, SLOT, OPENS, CLOSES]))
+        while not (crowded := materialized(self._crowded(counted))).isEmpty():
+            self._levels.append(crowded)
+            counted = materialized(_divided(lookup(counted, crowded, [*self.on, PLACE], "inner")))
 
     def pieces(self) -> DataFrame:
-        """Each interval once per ``SLOT`` that it touches, clipped to it, with its ``WIDTH``."""
-        return self._with_width(self._per_slot)
+        """Each interval once per ``SLOT`` that it touches, clipped to it."""
+        return self._per_slot
+
+    def blocks(self) -> DataFrame:
+        """The pieces, cut into two ragged ends and blocks that start on a multiple of their width.
+
+        With places of width 10, the piece from 5 to 97 is cut at 10, 20, 40, 80 and 90.
+
+        A piece gives a logarithmic number of blocks, and only one block of each width can lie over
+        a place. So once equal blocks are combined, it no longer matters how deeply the intervals
+        overlapped.
+        """
+        blocks = _in_slots(self._per_slot)
+        for level in self._levels:
+            blocks = _aligned(self._with_part(blocks, level))
+            blocks = _descended(blocks, _position(OPENS, _PART))
+        return blocks.drop(PLACE, _WIDTH)
+
+    def spread(self, pieces: DataFrame) -> DataFrame:
+        """Each piece or block once per ``PLACE`` of its slot that it touches, clipped to it."""
+        pieces = _in_slots(pieces)
+        for level in self._levels:
+            pieces = _divided(self._with_part(pieces, level))
+        return pieces.drop(SLOT, _WIDTH)
 
     def placed(self, points: DataFrame, at: str) -> DataFrame:
         """The points, each with its ``PLACE``."""
         instant = f"unix_micros({quoted(at)})"
-        slotted = self._with_width(points.selectExpr("*", f"{_position(instant, CELL)} AS {SLOT}"))
-        return slotted.selectExpr(
-            f"* EXCEPT ({SLOT}, {WIDTH})", f"{_position(instant, WIDTH)} AS {PLACE}"
+        points = points.selectExpr("*", f"{_position(instant, CELL)} AS {PLACE}")
+        for level in self._levels:
+            points = lookup(points, level, [*self.on, PLACE]).selectExpr(
+                f"* EXCEPT ({PLACE}, {_PART})",
+                f"coalesce({_position(instant, _PART)}, {PLACE}) AS {PLACE}",
+            )
+        return points
+
+    def _with_part(self, pieces: DataFrame, level: DataFrame) -> DataFrame:
+        joined = lookup(pieces, level, [*self.on, PLACE])
+        return joined.withColumn(_PART, F.coalesce(_PART, _WIDTH))
+
+    def _crowded(self, pieces: DataFrame) -> DataFrame:
+        """The stretches that are worth dividing, each with the width of its parts."""
+        length = f"avg(least({CLOSES} - {OPENS}, {_WIDTH}))"
+        wanted = f"{_WANTED_PER_PART} * {_WIDTH} / count(*) + {length}"
+        return (
+            pieces.groupBy(*map(quoted, self.on), PLACE, _WIDTH)
+            .agg(
+                F.expr("count(*) AS _count"),
+                F.expr(f"shiftleft(1L, int(ceil(log2({wanted})))) AS {_PART}"),
+            )
+            .where(f"_count > {CROWD} AND {_FEWEST_PARTS} * {_PART} <= {_WIDTH}")
+            .drop("_count", _WIDTH)
         )
 
-    def _with_width(self, slotted: DataFrame) -> DataFrame:
-        slot = [*map(quoted, self.on), SLOT]
-        same_slot = " AND ".join(f"{name} = _crowd.{name}" for name in slot)
-        return slotted.join(self._crowded, F.expr(same_slot), "left").selectExpr(
-            "* EXCEPT (_crowd)", f"coalesce(_crowd.{WIDTH}, {CELL}) AS {WIDTH}"
-        )
 
+def _in_slots(pieces: DataFrame) -> DataFrame:
+    return pieces.selectExpr("*", f"{SLOT} AS {PLACE}", f"{CELL} AS {_WIDTH}")
 
-def aligned(pieces: DataFrame) -> DataFrame:
-    """Cut pieces into two ragged ends and blocks of 1, 2, 4, ... places that start on a multiple.
 
-    With places of width 10, the piece from 5 to 97 is cut at 10, 20, 40, 80 and 90.
-
-    A piece gives a logarithmic number of blocks, and a slot has only twice as many different
-    blocks as places. So once equal blocks are combined, it no longer matters how deeply the
-    intervals overlapped.
-    """
-    sizes = f"transform(sequence(0, bit_count({CELL} - {WIDTH})), n -> shiftleft({WIDTH}, n))"
-    inwards = f"size -> array({OPENS} + pmod(-{OPENS}, size), {_floor(CLOSES, 'size')})"
-    cuts = f"filter(flatten(transform({sizes}, {inwards})), at -> at > {OPENS} AND at < {CLOSES})"
-    return between_bounds(pieces, f"concat(array({OPENS}, {CLOSES}), {cuts})")
+def _descended(pieces: DataFrame, part: str) -> DataFrame:
+    """The pieces one level further down, in the part that a SQL expression names."""
+    return pieces.selectExpr("*", f"{part} AS _below").selectExpr(
+        f"* EXCEPT ({PLACE}, {_WIDTH}, {_PART}, _below)",
+        f"_below AS {PLACE}",
+        f"{_PART} AS {_WIDTH}",
+    )
 
 
-def spread(pieces: DataFrame) -> DataFrame:
-    """Each piece once per ``PLACE`` of its slot that it touches, clipped to it."""
-    # Any longer piece passes its slot on several turns, and may touch all of its places.
-    in_one_cell = f"{CLOSES} - {OPENS} <= {CELL}"
-    first = f"if({in_one_cell}, {_position(OPENS, WIDTH)}, {SLOT})"
-    last = f"if({in_one_cell}, {_position(f'{CLOSES} - 1', WIDTH)}, {SLOT} + {CELL} - 1)"
-    placed = pieces.selectExpr("*", f"explode(sequence({first}, {last}, {WIDTH})) AS {PLACE}")
-    return _clipped(placed, PLACE, WIDTH).drop(SLOT, WIDTH)
+def _divided(pieces: DataFrame) -> DataFrame:
+    """Each piece once per part of its stretch that it touches, clipped to it."""
+    # Any longer piece passes its stretch on several turns, and may touch all of its parts.
+    on_one_turn = f"{CLOSES} - {OPENS} <= {_WIDTH}"
+    first = f"if({on_one_turn}, {_position(OPENS, _PART)}, {PLACE})"
+    last = f"if({on_one_turn}, {_position(f'{CLOSES} - 1', _PART)}, {PLACE} + {_WIDTH} - 1)"
+    parts = _descended(pieces, f"explode(sequence({first}, {last}, {_PART}))")
+    return _clipped(parts, PLACE, _WIDTH).where(f"{OPENS} < {CLOSES}")
 
 
-def between_bounds(rows: DataFrame, bounds: str) -> DataFrame:
-    """Each row once per pair of neighbours in a SQL array, which become its OPENS and CLOSES."""
-    pairs = "arrays_zip(slice(_bounds, 1, size(_bounds) - 1), slice(_bounds, 2, size(_bounds)))"
+def _aligned(pieces: DataFrame) -> DataFrame:
+    sizes = f"transform(sequence(0, bit_count({_WIDTH} - {_PART})), n -> shiftleft({_PART}, n))"
+    inwards = f"size -> array({OPENS} + pmod(-{OPENS}, size), {_floor(CLOSES, 'size')})"
+    inner = f"filter(flatten(transform({sizes}, {inwards})), at -> at > {OPENS} AND at < {CLOSES})"
+    cuts = f"sort_array(array_distinct(concat(array({OPENS}, {CLOSES}), {inner})))"
+    pairs = "arrays_zip(slice(_cuts, 1, size(_cuts) - 1), slice(_cuts, 2, size(_cuts)))"
     return (
-        rows.selectExpr("*", f"sort_array(array_distinct({bounds})) AS _bounds")
+        pieces.selectExpr("*", f"{cuts} AS _cuts")
         .drop(OPENS, CLOSES)
-        .selectExpr("* EXCEPT (_bounds)", f"inline({pairs}) AS ({OPENS}, {CLOSES})")
+        .selectExpr("* EXCEPT (_cuts)", f"inline_outer({pairs}) AS ({OPENS}, {CLOSES})")
     )
 
 
@@ -119,37 +166,34 @@ def _clipped(pieces: DataFrame, position: str, width: str | int) -> DataFrame:
     return pieces.withColumns({OPENS: F.expr(opens), CLOSES: F.expr(closes)})
 
 
-def _per_slot(intervals: Intervals) -> DataFrame:
+def _half_open(intervals: Intervals) -> DataFrame:
     start, end = (f"unix_micros({quoted(name)})" for name in (intervals.start, intervals.end))
-    first = _floor(start, CELL)
+    return intervals.rows.where(f"{start} <= {end}").selectExpr(
+        "*", f"{start} AS {OPENS}", f"{end} + 1 AS {CLOSES}"
+    )
+
+
+def _per_slot(intervals: Intervals) -> DataFrame:
+    first = _floor(OPENS, CELL)
+    cells = f"sequence({first}, least({CLOSES}, {first} + {TURN}) - 1, {CELL})"
     slotted = (
-        intervals.rows.where(f"{start} <= {end}")
-        .selectExpr(
-            "*",
-            f"{start} AS {OPENS}",
-            f"{end} + 1 AS {CLOSES}",
-            f"explode(sequence({first}, least({end}, {first} + {TURN} - 1), {CELL})) AS {SLOT}",
-        )
+        _half_open(intervals)
+        .selectExpr("*", f"explode({cells}) AS {SLOT}")
         .withColumn(SLOT, F.expr(f"pmod({SLOT}, {TURN})"))
     )
     return _clipped(slotted, SLOT, CELL)
 
 
-def _crowded_slots(per_slot: DataFrame, on: Sequence[str], merges_pieces: bool) -> DataFrame:
-    """The slots that are divided, as a struct ``_crowd`` of the key, SLOT and WIDTH."""
-    slot = [*map(quoted, on), SLOT]
-    wanted = f"{_INTERVALS_PER_PLACE * CELL} / count(*)"
-    if not merges_pieces:
-        # Points and pieces must find the same width, so the mean is exact, in decimals.
-        wanted += f" + avg(cast(least({CLOSES} - {OPENS}, {CELL}) AS DECIMAL(12)))"
-    next_power_of_two = f"shiftleft(1L, int(ceil(log2(1 + {wanted}))))"
-    width = f"least({next_power_of_two}, {CELL}) AS {WIDTH}"
+def _distinct_bounds(intervals: Intervals) -> DataFrame:
+    """Every instant at which an interval of a key opens or closes, as a piece of length 1."""
     return (
-        per_slot.groupBy(slot)
-        .agg(F.expr("count(*) AS _intervals"), F.expr(width))
-        .where(f"_intervals > {CROWD}")
-        .selectExpr("_intervals", f"struct({', '.join(slot)}, {WIDTH}) AS _crowd")
-        .orderBy(F.desc("_intervals"), "_crowd")
-        .limit(_MAX_CROWDED_SLOTS)
-        .drop("_intervals")
+        _half_open(intervals)
+        .selectExpr(*map(quoted, intervals.on), f"explode(array({OPENS}, {CLOSES})) AS _bound")
+        .distinct()
+        .selectExpr(
+            "*",
+            f"_bound AS {OPENS}",
+            f"_bound + 1 AS {CLOSES}",
+            f"{_position('_bound', CELL)} AS {SLOT}",
+        )
     )

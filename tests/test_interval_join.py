@@ -17,7 +17,8 @@ from millwright.operators.interval_join import (
     latest_covering,
 )
 from millwright.operators.intervals import Intervals
-from millwright.operators.time_grid import CLOSES, OPENS, PLACE, SLOT, WHEEL_SLOTS, WIDTH, TimeGrid
+from millwright.operators.time_grid import CLOSES, OPENS, PLACE, SLOT, WHEEL_SLOTS, TimeGrid
+from tests.planning import plan_of
 from tests.samples import at, frame, in_order, values
 
 POINTS = "point int, key string, at timestamp"
@@ -62,7 +63,17 @@ def wrapping(rng):
     return [instant() for _ in range(300)] + [at("5000-01-01T00:00")], spans
 
 
-@pytest.fixture(params=[scattered, crowded, wrapping])
+def bursting(rng):
+    """Bounds that lie microseconds apart, on two turns, so that parts are divided again."""
+
+    def instant():
+        hour = rng.choice([at("08:00"), at("08:00"), at("09:00"), at("08:00") + TURN])
+        return hour + rng.randrange(5000) * TICK
+
+    return [instant() for _ in range(300)], [sorted([instant(), instant()]) for _ in range(1500)]
+
+
+@pytest.fixture(params=[scattered, crowded, wrapping, bursting])
 def case(request):
     rng = random.Random(7)
     instants, spans = request.param(rng)
@@ -138,12 +149,16 @@ def test_a_wild_value_leaves_the_totals_of_other_intervals_exact(spark):
 
 
 @pytest.mark.parametrize("case", [crowded], indirect=True)
-def test_crowded_slots_beyond_the_broadcast_list_are_joined_exactly(spark, case, monkeypatch):
-    monkeypatch.setattr(time_grid, "_MAX_CROWDED_SLOTS", 1)
+@pytest.mark.parametrize(("threshold", "broadcasts"), [("10mb", True), (-1, False)])
+def test_crowded_slots_are_broadcast_only_if_their_size_allows(
+    spark, configure, case, threshold, broadcasts
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     points, intervals = case
     joined = latest_covering(frame(spark, POINTS, points), "at", table_of(spark, intervals), "name")
     found = values(joined, "point", "name", "covering_count")
     assert found == latest_by_brute_force(points, intervals)
+    assert ("BroadcastExchange" in plan_of(joined)) == broadcasts
 
 
 def test_semi_and_anti_joins_split_the_points(spark):
@@ -161,28 +176,40 @@ def test_null_times_match_nothing(spark):
     assert values(interval_join(points, "at", windows), "point", "name") == [(1, None), (2, None)]
 
 
-def crowd_of(spark, count, length):
-    start = F.timestamp_micros(F.col("id") * (time_grid.CELL // count))
+def crowd_of(spark, count, length, spacing=None):
+    start = F.timestamp_micros(F.col("id") * (spacing or time_grid.CELL // count))
     rows = spark.range(count).select(
         F.lit("a").alias("key"), start.alias("start_ts"), (start + length).alias("end_ts")
     )
     return Intervals(rows, ["key"])
 
 
-def most_at_one_place(pieces):
-    return time_grid.spread(pieces).groupBy(PLACE).count().agg(F.max("count")).first()[0]
+def most_at_one_place(grid, pieces):
+    return grid.spread(pieces).groupBy(PLACE).count().agg(F.max("count")).first()[0]
 
 
-def test_a_crowd_of_short_intervals_leaves_few_pieces_at_any_place(spark):
-    assert most_at_one_place(TimeGrid(crowd_of(spark, 20_000, SECOND)).pieces()) <= time_grid.CROWD
+@pytest.mark.parametrize(("length", "spacing"), [(SECOND, None), (TICK, 1)], ids=["even", "burst"])
+def test_a_crowd_of_short_intervals_leaves_few_pieces_at_any_place(spark, length, spacing):
+    grid = TimeGrid(crowd_of(spark, 20_000, length, spacing))
+    assert most_at_one_place(grid, grid.pieces()) <= time_grid.CROWD
 
 
-def test_deeply_overlapping_intervals_give_few_blocks_each_and_few_at_any_place(spark):
+@pytest.mark.parametrize("spacing", [None, 1000, 1], ids=["even", "milliseconds", "microseconds"])
+def test_deeply_overlapping_intervals_give_few_blocks_each_and_few_at_any_place(spark, spacing):
     count = 20_000
-    grid = TimeGrid(crowd_of(spark, count, 60 * MINUTE), merges_pieces=True)
-    blocks = time_grid.aligned(grid.pieces()).select(SLOT, WIDTH, OPENS, CLOSES)
-    assert blocks.count() <= count * count.bit_length()
-    assert most_at_one_place(blocks.distinct()) <= time_grid.CROWD
+    grid = TimeGrid(crowd_of(spark, count, 60 * MINUTE, spacing), merges_pieces=True)
+    blocks = grid.blocks().select("key", SLOT, OPENS, CLOSES)
+    # An evenly spread crowd needs one level. In a burst, either end has up to one block per width.
+    widths = count.bit_length() if spacing is None else 2 * time_grid.CELL.bit_length()
+    assert blocks.count() <= count * widths
+    assert most_at_one_place(grid, blocks.distinct()) <= time_grid.CROWD
+
+
+def test_a_hundred_thousand_windows_a_millisecond_apart(spark):
+    windows = crowd_of(spark, 100_000, 60 * MINUTE, spacing=1000)
+    points = spark.range(100_000).selectExpr("id", "'a' AS key", "timestamp_millis(id) AS at")
+    joined = latest_covering(points, "at", windows, tie_break="end_ts")
+    assert joined.where("start_ts = at AND covering_count = id + 1").count() == 100_000
 
 
 def test_an_endless_interval_is_copied_once_per_slot(spark):
