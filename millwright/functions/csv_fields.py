@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, LongType
@@ -36,6 +38,17 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(as_column(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def leading_fields(
+    line: ColumnOrName, count: int, separator: str = ",", quote: str = '"', escape: str = '"'
+) -> Column:
+    """A line up to the end of its first ``count`` fields. Separators inside quotes don't count."""
+    separator, quote, escape = map(re.escape, (separator, quote, escape))
+    escaped = f"|{escape}." if escape not in ("", quote) else ""
+    in_quotes = f"(?:{quote}(?:[^{quote}{escape}]++|{quote}{quote}{escaped})*+{quote})?+"
+    field = f"{in_quotes if quote else ''}(?:(?!{separator}).)*+"
+    return F.regexp_extract(line, rf"(?s)\A{field}(?:{separator}{field}){{0,{count - 1}}}+", 0)
+
+
 def field_text(field: Column) -> Column:
     """The content of a field from ``split_fields``: without its quotes, and null if empty."""
     inner = F.regexp_replace(field, rf"\A{_QUOTED_FIELD}\z", "$1")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.functions.columns import quoted
-from millwright.functions.csv_fields import typed_field
+from millwright.functions.csv_fields import leading_fields, typed_field
 from millwright.operators.joins import lookup
 from millwright.sources.schemas import FEEDS, TEXT, schema_of
 from millwright.sources.scratch import materialized
@@ -23,6 +25,12 @@ _DIALECT = {
 
 _IMPORT = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
+# Spark's parser fails on a line of over 20,480 fields, even in its lenient mode. So files are read
+# as whole lines, under a separator that is no character, and long lines lose their surplus fields.
+_WHOLE_LINES = {"sep": "\uffff", "quote": ""}
+_LINE = schema_of(line_text=TEXT)
+_LONG_LINE_BYTES = 20_000
+
 # Spark's default format would cut microseconds down to milliseconds.
 _EXPORT = {
     **_DIALECT,
@@ -46,8 +54,9 @@ def read_csv(
     """Read a headed CSV file, a folder tree of them, or a wildcard.
 
     With a ``schema``, fields map to its columns by position. A missing or unreadable field is
-    null and the rest of its line survives. Without one, Spark infers the types from the content,
-    which costs a second pass over the files.
+    null, surplus ones are ignored and no line stops the read. Without one, Spark infers the types
+    from the content, which costs a second pass over the files. Then, and with either flag below,
+    a record may have only as many fields as the option ``maxColumns`` allows.
 
     Args:
         strict_header: Fail on a file whose header does not name the schema's columns in order,
@@ -59,7 +68,9 @@ def read_csv(
     reader = reader.options(**options)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return _typed(reader.schema(_as_text(schema)).csv(path), schema)
+    if strict_header or multi_line:
+        return _typed(reader.schema(_as_text(schema)).csv(path), schema)
+    return _parsed(reader.options(**_WHOLE_LINES).schema(_LINE).csv(path), schema, options)
 
 
 def stream_csv(
@@ -71,10 +82,10 @@ def stream_csv(
 ) -> DataFrame:
     """The CSV files that arrive in a folder as a stream, read by the rules of ``read_csv``."""
     reader = spark.readStream.options(**_IMPORT, maxBytesPerTrigger=batch_bytes).options(**options)
-    return _typed(reader.schema(_as_text(schema)).csv(path), schema)
+    return _parsed(reader.options(**_WHOLE_LINES).schema(_LINE).csv(path), schema, options)
 
 
-def write_csv(rows: DataFrame, folder: str, max_files: int = 0) -> None:
+def write_csv(rows: DataFrame, folder: str, max_files: int = 0, **options: str | int) -> None:
     """Replace a folder's content with the rows as CSV, each file with a header.
 
     ``max_files`` limits the number of files, and with it the number of tasks that compute and
@@ -82,7 +93,7 @@ def write_csv(rows: DataFrame, folder: str, max_files: int = 0) -> None:
     """
     if max_files > 0:
         rows = rows.coalesce(max_files)
-    rows.write.mode("overwrite").options(**_EXPORT).csv(folder)
+    rows.write.mode("overwrite").options(**_EXPORT).options(**options).csv(folder)
 
 
 def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -125,10 +136,20 @@ def is_data_line() -> Column:
 
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     """The typed rows of one feed in a table of CSV lines, by the rules of ``read_csv``."""
-    schema = FEEDS[feed]
-    fields = F.from_csv("line_text", _as_text(schema).simpleString(), _DIALECT)
-    data_lines = lines.where((F.col("feed") == feed) & is_data_line())
-    return _typed(data_lines.select(fields.alias("fields")).select("fields.*"), schema)
+    return _parsed(lines.where((F.col("feed") == feed) & is_data_line()), FEEDS[feed], {})
+
+
+def _parsed(lines: DataFrame, schema: StructType, options: Mapping[str, str]) -> DataFrame:
+    dialect = _DIALECT | {name.lower(): value for name, value in options.items()}
+    if "multiline" in dialect:
+        raise ValueError("Line breaks inside quotes need the argument multi_line of read_csv.")
+    separator = dialect.get("sep", dialect.get("delimiter", ",")).replace(r"\t", "\t")
+    line = F.col("line_text")
+    shortened = leading_fields(line, len(schema), separator, dialect["quote"], dialect["escape"])
+    safe = F.when(F.octet_length(line) > _LONG_LINE_BYTES, shortened).otherwise(line)
+    fields = F.from_csv(safe, _as_text(schema).toDDL(), dialect)
+    # Through a generator, so that filters on the fields do not parse the line again.
+    return _typed(lines.select(F.inline(F.array(fields))), schema)
 
 
 def _as_text(schema: StructType) -> StructType:

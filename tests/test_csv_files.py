@@ -4,8 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from millwright.sources.csv_files import read_csv, read_exported_csv, read_lines, write_csv
-from millwright.sources.schemas import BOOLEAN, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
+from millwright.sources.csv_files import (
+    parse_feed,
+    read_csv,
+    read_exported_csv,
+    read_lines,
+    stream_csv,
+    write_csv,
+)
+from millwright.sources.schemas import (
+    BOOLEAN,
+    CSV_LINES,
+    DOUBLE,
+    FEEDS,
+    INT,
+    TEXT,
+    TIMESTAMP,
+    schema_of,
+)
 from tests.awkward_plant import NOTES
 from tests.samples import at, frame, in_order, values
 
@@ -23,6 +39,29 @@ def test_a_bad_field_is_null_and_its_line_survives(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("sep", "escape"), [(",", '"'), ("|", "\\")])
+def test_a_line_of_very_many_fields_keeps_its_leading_ones(spark, tmp_path, sep, escape):
+    note = f'5" pin{sep * 30_000}'
+    wide = sep.join(['"' + note.replace('"', escape + '"') + '"', "3", "true", *["x"] * 100_000])
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "stock.csv").write_text("\n".join([wide, "before", wide, f"after{sep}1"]))
+    expected = [(note, 3, True), ("after", 1, None), ("before", None, None)]
+    source, copy = str(tmp_path / "in"), str(tmp_path / "copy")
+    assert values(read_csv(spark, source, STOCK, sep=sep, escape=escape)) == expected
+
+    writer = stream_csv(spark, source, STOCK, sep=sep, escape=escape).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{copy}-progress")
+    writer.start(copy).awaitTermination()
+    assert values(spark.read.parquet(copy)) == expected
+
+
+@pytest.mark.parametrize("feed", FEEDS)
+def test_a_stored_line_of_very_many_fields_keeps_its_leading_ones(spark, feed):
+    lines = frame(spark, CSV_LINES, [("a.csv", 2, feed, '"a,b",c' + ",7" * 100_000)])
+    [row] = values(parse_feed(lines, feed))
+    assert row[:3] == ("a,b", "c", "7") and row[-1] in ("7", 7)
+
+
 def test_a_path_may_be_a_file_a_wildcard_or_a_tree(spark, tmp_path):
     (tmp_path / "late").mkdir()
     for name in ("a.csv", "b.csv", "late/c.csv"):
