@@ -21,30 +21,35 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
-_ZONE_AFTER_SECONDS = r":\d+(\.\d*)?\s*[A-Za-z+-]"
+# The accepted forms. Spark's casts alone would also read "45733" as a year, or "08:00" as today.
+_DATE = r"\A\s*+\d{4}-\d\d-\d\d"
+_DATE_AND_ANYTHING = rf"{_DATE}(?:[ T]|\s*+\z)"
+_TIME = _DATE + r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?)?\s*+\z"
+_ZONE_AFTER_SECONDS = r":[\d.]+[Z+-]"
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def parse_timestamp(text: ColumnOrName, pattern: str | None = None) -> Column:
-    """The instant that ISO-like text names, in UTC unless it has an offset; else null.
+    """The instant that text names, in UTC unless it has an offset; else null.
 
-    A clock time without a date is unreadable, because Spark would place it on the day of the
-    run. With a ``pattern`` of date and clock fields, only text in that form is read.
+    The form is ``yyyy-MM-dd``, then optionally a space or ``T`` and ``HH:mm`` or ``HH:mm:ss``.
+    Seconds may have up to six decimals and a ``Z`` or ``+01:00``, and white space may surround
+    it all. With a ``pattern`` of date and clock fields, only text in that form is read.
     """
     text = as_column(text)
     if pattern is not None:
         return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
-    # The optimiser folds the first test, so a UTC session never runs the regular expression.
+    # The optimiser folds the first test, so a UTC session never looks for a zone.
     zone_is_right = F.current_timezone().isin(*_UTC_NAMES) | text.rlike(_ZONE_AFTER_SECONDS)
     as_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
     instant = F.try_to_timestamp(F.when(zone_is_right, text).otherwise(as_utc))
-    has_date = F.substring_index(text, ":", 1).contains("-")
-    return F.when(has_date, instant)
+    return F.when(text.rlike(_TIME), instant)
 
 
 def parse_date(text: ColumnOrName, pattern: str | None = None) -> Column:
-    """The date that text begins with, as written; null if there is none or no such day."""
-    return F.try_to_date(text, pattern)
+    """The ``yyyy-MM-dd`` that text begins with; null if there is none or no such day."""
+    day = F.try_to_date(text, pattern)
+    return day if pattern is not None else F.when(as_column(text).rlike(_DATE_AND_ANYTHING), day)
 
 
 def ticks(duration: timedelta) -> int:

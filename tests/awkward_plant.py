@@ -18,7 +18,11 @@ from tests.samples import Record, write_plant
 
 START = datetime(2025, 4, 5)
 NOTES = ['said "stop", then\nleft', "back\\slash\\", "#7", " two\r\nlines ", "😀", "～", "\t"]
+# A mistyped year, a spreadsheet's day number and others that a lenient cast would take for times.
+LOOK_ALIKE_TIMES = ["20255-03-17 08:00:00", "45733", "250317", "-2025-03-17 08:00:00"]
+LOOK_ALIKE_TIMES += ["\x012025-03-17 08:00:00", "2025-03-17\x01"]
 BAD_TIMES = [None, "", "unknown", "06/04/2025 10:00", "2025-02-30 10:00:00", "2025-04-06 25:00:00"]
+BAD_TIMES += LOOK_ALIKE_TIMES
 
 
 class _Maker:
@@ -44,7 +48,8 @@ class _Maker:
 
     def day(self) -> str | None:
         text = f"2025-04-0{self.random.randint(3, 8)}"
-        return self.mostly(text, f" {text} ", f"{text} 99:00", None, "", "soon", share=0.25)
+        unreadable = (None, "", "soon", "45733")
+        return self.mostly(text, f" {text} ", f"{text} 99:00", *unreadable, share=0.25)
 
     def category(self, *words: str) -> str | None:
         word = self.pick(*words)
@@ -137,6 +142,18 @@ class _Maker:
             "reliability_score": self.pick(80.0, 99.5, None),
         }
 
+    def roster_changes(self, count: int) -> list[Record]:
+        """Changes in three deliveries, whose order has nothing to do with that of their ids."""
+        return [
+            {
+                "change_id": number - 5,
+                "arrived_at": START + timedelta(days=self.pick(1, 1.5, 183.09375)),
+                "action": self.pick("upsert", "upsert", "delete", "delete", "Upsert", None),
+                **self.operator(),
+            }
+            for number in range(count)
+        ]
+
     def with_repeats(self, rows: list[Record], others: list[Record]) -> list[Record]:
         """Add exact copies, and copies that differ in just one column, in random order."""
         copies = self.random.sample(others, len(others) // 5)
@@ -199,4 +216,5 @@ def write_awkward_plant(folder: Path, seed: int) -> str:
         event_updates=maker.with_repeats([maker.event() for _ in range(20)], events[:40]),
         roster_updates=maker.with_repeats([maker.operator() for _ in range(5)], roster[:10]),
         csv_lines=maker.csv_lines(),
+        roster_changes=maker.roster_changes(200),
     )

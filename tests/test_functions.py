@@ -12,6 +12,7 @@ from millwright.functions.csv_fields import field_text, split_fields, typed_fiel
 from millwright.functions.text import hashed_key, list_entries, normalize_text
 from millwright.functions.times import parse_date, parse_timestamp, utc_date, utc_hour, utc_text
 from millwright.sources.schemas import BOOLEAN, DOUBLE, INT
+from tests.awkward_plant import LOOK_ALIKE_TIMES
 from tests.samples import at, frame, values
 
 
@@ -60,6 +61,12 @@ def test_unreadable_times_become_null(spark):
     assert_maps(spark, parse_timestamp, dict.fromkeys([*texts, "08:00:00-05:00", "01-04-2025"]))
 
 
+@pytest.mark.usefixtures("any_zone")
+@pytest.mark.parametrize("parse", [parse_timestamp, parse_date])
+def test_text_that_only_resembles_a_time_is_null(spark, parse):
+    assert_maps(spark, parse, dict.fromkeys(LOOK_ALIKE_TIMES))
+
+
 def test_a_date_is_taken_as_written_whatever_follows_it(spark):
     readable = ["2025-04-01", " 2025-04-01 ", "2025-04-01 99:00", "2025-04-01T23:30:00-05:00"]
     unreadable = ["2025-02-30", "01.04.2025", "2025-04-01x", "", None]
