@@ -36,6 +36,13 @@ def test_the_kpis_agree_as_a_call_over_csv_and_over_the_catalog(spark, tmp_path,
     assert values(table_kpis(spark, table)) == [expected]
 
 
+def test_fractions_of_a_minute_are_filtered_and_averaged_as_they_are(spark, tmp_path):
+    figures = [(10.9, 1), (0.9, 1), (-0.5, 100)]
+    rows = [BREAKDOWN | {"downtime_min": down, "cost_eur": cost} for down, cost in figures]
+    kpis = run_sql_file(spark, write_csv_file(tmp_path / "events.csv", EVENTS, rows), KPI_FILE)
+    assert values(kpis) == [(2.0, 11, 2, 0, pytest.approx(5.9))]
+
+
 def test_a_notebook_cell_runs_over_inferred_types(spark, tmp_path):
     csv_path = write_csv_file(tmp_path / "events.csv", EVENTS, [BREAKDOWN])
     statement = tmp_path / "types.sql"
