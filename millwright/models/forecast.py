@@ -2,76 +2,80 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.numbers import or_zero
+from millwright.functions.numbers import or_zero, sum_where
 from millwright.functions.times import utc_date
 from millwright.operators.joins import lookup
 from millwright.plans.terms import LINE
 from millwright.sources.scratch import checkpointed
 
-LOOKBACK_DAYS = 28
+# Each week counts this much of the week after it, which halves its weight in a quarter of a year.
+WEEKLY_DECAY = 0.5 ** (1 / 13)
 # How many weeks of a line's own history the pattern of all lines is worth.
 _SHARED_PATTERN_WEEKS = 12
 
 
 def output_forecast(readings: DataFrame, first_day: date, days: int = 7) -> DataFrame:
-    """Forecast ``days`` UTC days from earlier readings alone, beside what was really produced.
+    """Forecast ``days`` UTC days from all earlier readings, beside what was really produced.
 
-    Every line with any history gets a forecast.
+    Every line with any history gets a forecast. From a line's first reading on, a day without
+    readings is a day without output.
     """
+    day, start = F.col("work_date"), F.lit(first_day)
     daily = checkpointed(
         readings.groupBy(*LINE, utc_date("timestamp_ts").alias("work_date")).agg(
             F.sum("produced_qty").alias("qty")
         )
     )
-    history = daily.where(F.col("work_date") < first_day)
-    lines = history.groupBy(*LINE).agg(
-        F.count("*").alias("history_days"), F.min("work_date").alias("first_seen")
-    )
-    calendar = _calendar(
-        lines,
-        F.greatest("first_seen", F.lit(first_day - timedelta(days=LOOKBACK_DAYS))),
-        F.lit(first_day + timedelta(days=days - 1)),
+    weekdays = _with_forecast(_per_weekday(daily.where(day < start), start))
+    ahead = weekdays.where(F.col("weekday") < days).withColumn(
+        "ahead", F.explode(F.sequence("weekday", F.lit(days - 1), F.lit(7)))
     )
-    # A day without readings is a day without output.
-    filled = lookup(calendar, daily, [*LINE, "work_date"]).withColumn("actual_qty", or_zero("qty"))
-    is_past = F.col("work_date") < first_day
-    return (
-        _with_forecast(filled.withColumn("known_qty", F.when(is_past, F.col("actual_qty"))))
-        .where(~is_past)
-        .select(*LINE, "work_date", "history_days", "actual_qty", "forecast_qty")
+    dated = ahead.withColumn("work_date", F.date_add(start, "ahead"))
+    return lookup(dated, daily, [*LINE, "work_date"]).select(
+        *LINE, "work_date", "history_days", or_zero("qty").alias("actual_qty"), "forecast_qty"
     )
 
 
-def _calendar(lines: DataFrame, first: Column, last: Column) -> DataFrame:
-    dated = lines.withColumn("work_date", F.explode(F.sequence(first, last)))
-    return dated.withColumn("weekday", F.weekday("work_date"))
+def _per_weekday(history: DataFrame, start: Column) -> DataFrame:
+    """Seven rows per line: the weighted ``output`` of a weekday, and the weight of its ``weeks``.
+
+    Weekdays are numbered from that of ``start``.
+    """
+    age = F.datediff(start, "work_date")
+    weight = F.pow(WEEKLY_DECAY, F.floor((age - 1) / 7))
+    outputs = [sum_where(F.pmod(-age, 7) == weekday, weight * F.col("qty")) for weekday in range(7)]
+    lines = history.groupBy(*LINE).agg(
+        F.count("*").alias("history_days"),
+        F.max(age).alias("age"),
+        F.array(outputs).alias("outputs"),
+    )
+    occurrences = F.floor((F.col("age") + F.col("weekday")) / 7)
+    return (
+        lines.select("*", F.posexplode("outputs").alias("weekday", "output"))
+        .withColumn("weeks", (1 - F.pow(WEEKLY_DECAY, occurrences)) / (1 - WEEKLY_DECAY))
+        .drop("age", "outputs")
+    )
 
 
-def _with_forecast(days: DataFrame) -> DataFrame:
-    """Add ``forecast_qty`` from ``known_qty``. A line has only a few weeks of rows here."""
-    known = F.col("known_qty")
-    of_line = Window.partitionBy(*LINE)
+def _with_forecast(weekdays: DataFrame) -> DataFrame:
+    """Add ``forecast_qty``: a weekday's own mean, drawn towards the pattern of all lines."""
+    output, weeks, of_line = F.col("output"), F.col("weeks"), Window.partitionBy(*LINE)
+    line_mean = F.sum(output).over(of_line) / F.sum(weeks).over(of_line)
     pattern = (
-        days.where(known.isNotNull())
-        .withColumn("line_mean", F.avg(known).over(of_line))
+        weekdays.withColumn("expected", weeks * line_mean)
         .groupBy("weekday")
-        .agg(F.try_divide(F.sum(known), F.sum("line_mean")).alias("factor"))
+        .agg(F.try_divide(F.sum(output), F.sum("expected")).alias("factor"))
     )
     factor = F.coalesce("factor", F.lit(1.0))
     level = F.coalesce(
-        F.try_divide(
-            F.sum(known).over(of_line), F.sum(F.when(known.isNotNull(), factor)).over(of_line)
-        ),
-        F.avg(known).over(of_line),
-    )
-    of_weekday = Window.partitionBy(*LINE, "weekday")
-    blended = (or_zero(F.sum(known).over(of_weekday)) + _SHARED_PATTERN_WEEKS * level * factor) / (
-        F.count(known).over(of_weekday) + _SHARED_PATTERN_WEEKS
+        F.try_divide(F.sum(output).over(of_line), F.sum(weeks * factor).over(of_line)), line_mean
     )
+    blended = (output + _SHARED_PATTERN_WEEKS * level * factor) / (weeks + _SHARED_PATTERN_WEEKS)
     # The pattern has at most seven rows.
-    return days.join(F.broadcast(pattern), "weekday", "left").withColumn("forecast_qty", blended)
+    joined = weekdays.join(F.broadcast(pattern), "weekday", "left")
+    return joined.withColumn("forecast_qty", blended)

@@ -1,61 +1,79 @@
-"""What a piece of maintenance should cost: a call-out fee by type, plus hours, plus spares."""
+"""What a piece of maintenance should cost: a call-out fee by type, plus hours, plus spares.
+
+This is weighted least squares with one fee per type, however many types there are. The fees are
+eliminated type by type in an aggregate, which leaves three equations for the shared rates.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.numbers import at_least_zero, finite, is_finite
+from millwright.functions.numbers import at_least_zero, finite, is_finite, or_zero
 from millwright.functions.text import list_entries
 from millwright.functions.times import HOUR, time_between
-from millwright.sources.scratch import checkpointed
+from millwright.operators.joins import lookup
+from millwright.sources.scratch import temporary_copy
+from millwright.sources.sinks import store_as_parquet
+from millwright.sources.storage import child
 
-# The most frequent types get a fee of their own; rare and unseen ones share the base fee.
-_PRICED_TYPES = 64
-_MIN_EVENTS_PER_TYPE = 3
+_TERMS = ("visits", "hours", "spares")
+# A type's fee is shrunk as if it had this many more events at the base fee, which unseen types get.
+_PRIOR_EVENTS = 1
 
 
 def train(events: DataFrame, before: datetime, path: str) -> None:
     """Fit the model to the priced events that started before an instant, and save it.
 
-    With nothing to learn from, the saved model has no stages and predicts null.
+    The model is two tables, ``rates`` and ``fees``. With nothing to learn from, both are empty.
     """
     is_priced = (F.col("cost_eur") > 0) & is_finite("cost_eur")
-    examples = _with_features(events.where(is_priced & (F.col("start_ts") < before)))
+    examples = _with_terms(events.where(is_priced & (F.col("start_ts") < before)))
     # Invoices scatter in proportion to the job, and a few overhauls would decide a plain fit.
     weight = (1 + F.col("hours") + F.col("spares")) ** -2
-    examples = checkpointed(
-        examples.select("cost_eur", "type", "hours", "spares", weight.alias("weight"))
+    pairs = [(one, other) for one in _TERMS for other in (*_TERMS, "cost_eur")]
+    moments = examples.groupBy("type").agg(
+        (F.sum(weight) * (1 + _PRIOR_EVENTS / F.count("*"))).alias("damped_weight"),
+        *[F.sum(weight * F.col(a) * F.col(b)).alias(f"{a}_{b}") for a, b in pairs],
     )
-    stages = [
-        CountVectorizer(
-            inputCol="type", outputCol="fees", vocabSize=_PRICED_TYPES, minDF=_MIN_EVENTS_PER_TYPE
-        ),
-        VectorAssembler(inputCols=["fees", "hours", "spares"], outputCol="features"),
-        LinearRegression(labelCol="cost_eur", weightCol="weight", solver="normal", regParam=0.1),
-    ]
-    model = Pipeline(stages=[] if examples.isEmpty() else stages).fit(examples)
-    model.write().overwrite().save(path)
+
+    def total(term: str) -> Column:
+        return F.col(f"visits_{term}")
+
+    with temporary_copy(moments) as types:
+        damped = F.col("damped_weight")
+        reduced = [F.sum(F.col(f"{a}_{b}") - total(a) * total(b) / damped) for a, b in pairs]
+        count, *sums = types.agg(F.count("*"), *reduced).first()
+        equations = np.nan_to_num(np.array(sums, float)).reshape(len(_TERMS), -1)
+        solution = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
+        rates = dict(zip(_TERMS, solution.tolist()))
+        unexplained = total("cost_eur") - sum(total(term) * rate for term, rate in rates.items())
+        fees = types.select("type", (unexplained / damped).alias("fee"))
+        store_as_parquet(fees, child(path, "fees"))
+    columns = [F.lit(rate).alias(term) for term, rate in rates.items()]
+    store_as_parquet(events.sparkSession.range(min(count, 1)).select(columns), child(path, "rates"))
 
 
 def score(events: DataFrame, path: str) -> DataFrame:
-    """Each event's stated cost beside ``expected_cost_eur`` under the saved model."""
-    model = PipelineModel.load(path)
-    expected = at_least_zero(finite("prediction")) if model.stages else F.lit(None)
-    return model.transform(_with_features(events)).select(
+    """Each event's stated cost beside ``expected_cost_eur``, which an empty model leaves null."""
+    reader = events.sparkSession.read
+    expected = F.lit(None)
+    if (rates := reader.parquet(child(path, "rates")).first()) is not None:
+        price = or_zero("fee") + sum(F.col(term) * rates[term] for term in _TERMS)
+        expected = at_least_zero(finite(price))
+    return lookup(_with_terms(events), reader.parquet(child(path, "fees")), ["type"]).select(
         "event_id", "cost_eur", expected.cast("double").alias("expected_cost_eur")
     )
 
 
-def _with_features(events: DataFrame) -> DataFrame:
+def _with_terms(events: DataFrame) -> DataFrame:
     return events.withColumns(
         {
-            "type": F.array(F.coalesce("maintenance_type_norm", F.lit(""))),
+            "type": F.coalesce("maintenance_type_norm", F.lit("")),
+            "visits": F.lit(1.0),
             "hours": time_between("start_ts", "end_ts", HOUR),
             "spares": at_least_zero(F.size(list_entries("parts_used"))),
         }

@@ -7,7 +7,7 @@ it ran or each careless operator who ran it. The findings are associations, lead
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import flag
@@ -15,6 +15,7 @@ from millwright.functions.times import DAY, HOUR, shifted, time_between
 from millwright.operators.interval_join import latest_covering
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import lookup
+from millwright.operators.scans import Running, running
 from millwright.plans.terms import LINE, SENSORS, is_producing, sound_value
 from millwright.sources.scratch import checkpointed
 
@@ -33,21 +34,16 @@ _SENSOR_BAND = 1.5
 
 
 def scrap_causes(
-    fact: DataFrame,
-    events: DataFrame,
-    max_factors: int = 3,
-    min_lift: float = 1.1,
-    min_z_score: float = 4.0,
-    top: int = 100,
+    fact: DataFrame, events: DataFrame, min_lift: float = 1.1, min_z_score: float = 4.0
 ) -> DataFrame:
-    """The ``top`` combinations of up to ``max_factors`` circumstances by excess scrap.
+    """All combinations, of any number of circumstances, that stand out; ranked by excess scrap.
 
     Returns:
         ``position`` and ``cause``; the combination's readings, output, scrap and ``scrap_rate``;
         the ``expected_rate`` that its parts explain; ``lift`` and ``excess_scrap_qty`` over that
         rate; and the ``z_score`` of the excess.
     """
-    totals = _combination_totals(_circumstances(fact, events), max_factors)
+    totals = _combination_totals(_circumstances(fact, events))
     # The z-score below cannot exceed the root of the number of readings, so no finding is lost.
     groups = checkpointed(totals.where(F.col("reading_count") >= min_z_score**2))
     cause, scrap, produced = F.col("cause"), F.col("scrap_qty"), F.col("produced_qty")
@@ -71,9 +67,13 @@ def scrap_causes(
         excess.alias("excess_scrap_qty"),
         F.try_divide(excess, noise).alias("z_score"),
     ).where((F.col("lift") >= min_lift) & (F.col("z_score") >= min_z_score))
-    worst_first = [F.desc("excess_scrap_qty"), "cause"]
-    position = F.row_number().over(Window.orderBy(*worst_first))
-    return findings.orderBy(*worst_first).limit(top).select(position.alias("position"), "*")
+    ranked = running(
+        findings.withColumn("worst_first", -F.col("excess_scrap_qty")),
+        [],
+        ["worst_first", "cause"],
+        position=Running(F.sum, F.lit(1)),
+    )
+    return ranked.select(F.col("position").cast("int"), *findings.columns)
 
 
 def _with_expected_rate(groups: DataFrame, min_lift: float) -> DataFrame:
@@ -130,10 +130,10 @@ def _circumstances(fact: DataFrame, events: DataFrame) -> DataFrame:
     return lookup(maintained, levels, LINE).withColumns({"maintenance": maintenance, **bands})
 
 
-def _combination_totals(circumstances: DataFrame, max_factors: int) -> DataFrame:
+def _combination_totals(circumstances: DataFrame) -> DataFrame:
     """Sums per ``cause``, an array of ``factor = value`` terms. The empty one is the total."""
     bits = {name: 2**index for index, name in enumerate(FACTORS)}
-    subsets = [subset for subset in range(2 ** len(bits)) if subset.bit_count() <= max_factors]
+    subsets = F.sequence(F.lit(0), F.lit(sum(bits.values())))
     subset = F.col("subset")
     # A missing value or a normal sensor explains nothing, which rules out most subsets.
     known = sum(flag(F.col(name).isNotNull()) * bit for name, bit in bits.items())
@@ -141,7 +141,7 @@ def _combination_totals(circumstances: DataFrame, max_factors: int) -> DataFrame
     terms = F.array_compact(F.array(*[F.concat(F.lit(f"{name} = "), name) for name in FACTORS]))
     scrap, produced = F.col("scrap_qty").cast("double"), F.col("produced_qty").cast("double")
     return (
-        circumstances.withColumn("subset", F.explode(F.lit(subsets)))
+        circumstances.withColumn("subset", F.explode(subsets))
         .where(subset.bitwiseAND(known) == subset)
         .groupBy(chosen)
         .agg(

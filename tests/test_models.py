@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -235,13 +236,13 @@ def test_planted_scrap_causes_are_found_and_nothing_else(spark, tmp_path):
     rng = random.Random(1)
     rows = []
     for number in range(3000):
-        product, who = rng.choice(["hinge", "latch", "pin", None]), f"op-{rng.randrange(5)}"
+        item, who = rng.choice(["hinge", "latch", "pin", None]), f"op-{rng.randrange(5)}"
         shift = rng.choice(["Morning", "Night"])
-        extra = 10 * (product == "latch") + 6 * (who == "op-2" and shift == "Night")
+        extra = 10 * (item == "latch") + 6 * (who == "op-2" and shift == "Night")
         rows.append(
             reading(
                 (CUTOFF + number * MINUTE).isoformat(),
-                product_id=product,
+                product_id=item,
                 operator_id=who,
                 shift=shift,
                 scrap_qty=rng.randrange(20, 24) + extra,
@@ -258,6 +259,63 @@ def test_planted_scrap_causes_are_found_and_nothing_else(spark, tmp_path):
     assert values(worst, "reading_count", "scrap_qty") == [(len(latches), sum(latches))]
 
 
+def causes_in(spark, folder, circumstances):
+    rows = [
+        reading((CUTOFF + number * MINUTE).isoformat(), **changes)
+        for number, changes in enumerate(circumstances)
+    ]
+    causes = queries.scrap_root_causes(spark, write_plant(folder, production_readings=rows))
+    return values(causes, "position", "cause")
+
+
+def test_every_one_of_very_many_causes_is_ranked(spark, tmp_path):
+    circumstances = [
+        {"product_id": f"p{item}", "scrap_qty": 20 + item % 40 if item < 150 else 1}
+        for item, _ in product(range(500), range(20))
+    ]
+    found = causes_in(spark, tmp_path, circumstances)
+    assert [position for position, _ in found] == list(range(1, 151))
+    assert {cause for _, cause in found} == {f"product_id = p{item}" for item in range(150)}
+
+
+def test_a_cause_of_four_circumstances_is_found(spark, tmp_path):
+    names = ("product_id", "operator_id", "shift", "vibration_mm_s")
+    cases = product(["latch", "pin"], ["op-1", "op-2"], ["Night", "Morning"], [9.0, *[2.0] * 4])
+    circumstances = [
+        {**dict(zip(names, case)), "scrap_qty": 60 if case == ("latch", "op-1", "Night", 9) else 10}
+        for case in list(cases) * 30
+    ]
+    cause = "product_id = latch & operator_id = op-1 & shift = night & vibration_mm_s = high"
+    assert cause in dict(causes_in(spark, tmp_path, circumstances)).values()
+
+
+def test_each_of_many_types_gets_its_own_fee(spark, tmp_path):
+    def visit(kind, day):
+        start = CUTOFF + day * DAY
+        bounds = (start.isoformat(), (start + day % 3 * HOUR).isoformat())
+        price = 1000.0 + 10 * kind + 90 * (day % 3)
+        return event(f"{kind}/{day}", *bounds, maintenance_type=f"Type {kind}", cost_eur=price)
+
+    rows = [visit(kind, day) for kind in range(100) for day in range(-60, 3)]
+    scored = queries.maintenance_cost_model(spark, write_plant(tmp_path, maintenance_events=rows))
+    _, costs, expected = zip(*values(scored))
+    assert len(costs) == 300 and expected == pytest.approx(costs, rel=0.01)
+
+
+def test_old_history_counts_in_the_forecast_but_less_than_recent(spark, tmp_path):
+    busy_week = {"never": None, "long ago": 30, "lately": 2}
+    rows = [
+        reading((CUTOFF - 7 * week * DAY).isoformat(), line_id=line, produced_qty=quantity)
+        for line, busy in busy_week.items()
+        for week in range(1, 40)
+        for quantity in [900 if week == busy else 100]
+    ]
+    forecasts = queries.line_output_forecast(spark, write_plant(tmp_path, production_readings=rows))
+    totals = dict(values(forecasts.groupBy("line_id").sum("forecast_qty")))
+    assert totals["never"] == pytest.approx(100)
+    assert totals["never"] + 1 < totals["long ago"] < totals["lately"]
+
+
 @pytest.mark.parametrize(
     "model",
     [
