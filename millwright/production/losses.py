@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import all_of, holds
-from millwright.functions.numbers import or_zero
+from millwright.functions.numbers import or_zero, sum_where
 from millwright.functions.text import normalize_text
 from millwright.functions.times import utc_date
 from millwright.operators.joins import lookup
@@ -92,16 +92,23 @@ def scrap_control_chart(readings: DataFrame) -> DataFrame:
     """Each line's daily scrap rate while producing, against the limit of its ordinary variation.
 
     The limit comes from the changes between successive days, so a lasting rise does not widen it
-    as it would a standard deviation. A line with a single day has none.
+    as it would a standard deviation. A line with a single day has none. Readings with more scrap
+    than output are only counted, as ``impossible_readings``; a day with no others has no rate.
     """
+    is_possible = F.col("scrap_qty") <= F.col("produced_qty")
+    scrap, produced = sum_where(is_possible, "scrap_qty"), sum_where(is_possible, "produced_qty")
     days = (
         readings.where(is_producing())
         .groupBy(*LINE, utc_date("timestamp_ts").alias("work_date"))
-        .agg((F.sum("scrap_qty") / F.sum("produced_qty")).alias("scrap_rate"))
+        .agg(
+            F.try_divide(scrap, produced).alias("scrap_rate"),
+            F.count_if(~is_possible).alias("impossible_readings"),
+        )
     )
     # The windows see one row per day, however often a line reports.
     rate, of_line = F.col("scrap_rate"), Window.partitionBy(*LINE)
-    change = F.abs(rate - F.lag(rate).over(of_line.orderBy("work_date")))
+    earlier = of_line.orderBy("work_date").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.abs(rate - F.last(rate, ignorenulls=True).over(earlier))
     centre = F.avg(rate).over(of_line)
     margin = _MOVING_RANGES_TO_LIMIT * F.avg("change").over(of_line)
     return days.withColumn("change", change).select(

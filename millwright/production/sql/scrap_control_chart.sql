@@ -2,7 +2,9 @@ WITH days AS (
     SELECT
         factory_id, line_id,
         timestamp_ts::DATE AS work_date,
-        sum(scrap_qty) / sum(produced_qty) AS scrap_rate
+        sum(scrap_qty) FILTER (scrap_qty <= produced_qty)
+            / sum(produced_qty) FILTER (scrap_qty <= produced_qty) AS scrap_rate,
+        count(*) FILTER (scrap_qty > produced_qty) AS impossible_readings
     FROM clean_readings
     WHERE produced_qty > 0
     GROUP BY ALL
@@ -18,6 +20,7 @@ charts AS (
             lag(scrap_rate) OVER (PARTITION BY factory_id, line_id ORDER BY work_date)
                 AS previous_rate
         FROM days
+        WHERE scrap_rate IS NOT NULL
     )
     GROUP BY ALL
 )
@@ -25,4 +28,4 @@ SELECT
     days.*, centre_rate,
     centre_rate + margin AS upper_limit,
     coalesce(margin > 0 AND scrap_rate > upper_limit, false) AS is_alarm
-FROM days JOIN charts USING (factory_id, line_id)
+FROM days LEFT JOIN charts USING (factory_id, line_id)
