@@ -19,8 +19,11 @@ from millwright.operators.interval_join import interval_join
 from millwright.operators.interval_merge import concurrency, merge_intervals
 from millwright.operators.intervals import Intervals
 from millwright.plans.terms import LINE, is_breakdown
+from millwright.session import task_count
 
 _WINDOW = ("event_id", "start_ts", "end_ts")
+# A long outage is dealt out in stretches of this many days before it gets a row per day.
+_STRETCH_DAYS = 366
 
 
 def merged_outages(events: DataFrame) -> DataFrame:
@@ -50,7 +53,9 @@ def daily_availability(events: DataFrame) -> DataFrame:
     """Per line and UTC day with maintenance: the seconds lost to it and to breakdowns alone."""
     scopes = F.when(is_breakdown(), F.lit(["any", "breakdown"])).otherwise(F.lit(["any"]))
     windows = events.select(*LINE, *_WINDOW, F.explode(scopes).alias("scope"))
-    days = F.sequence(period_number("span_start", DAY), period_number("span_end", DAY))
+    last_day = period_number("span_end", DAY)
+    stretches = F.sequence(period_number("span_start", DAY), last_day, F.lit(_STRETCH_DAYS))
+    days = F.sequence("stretch", F.least(F.col("stretch") + _STRETCH_DAYS - 1, last_day))
     midnight = F.col("day") * ticks(DAY)
     covered = F.least(F.unix_micros("span_end"), midnight + ticks(DAY)) - F.greatest(
         F.unix_micros("span_start"), midnight
@@ -62,6 +67,8 @@ def daily_availability(events: DataFrame) -> DataFrame:
     day_s = DAY.total_seconds()
     return (
         merge_intervals(Intervals(windows, [*LINE, "scope"]))
+        .withColumn("stretch", F.explode(stretches))
+        .repartition(task_count(events.sparkSession), *LINE, "span_start", "stretch")
         .withColumn("day", F.explode(days))
         .where(covered > 0)
         .groupBy(*LINE, F.date_from_unix_date(F.col("day").cast("int")).alias("work_date"))

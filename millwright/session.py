@@ -41,3 +41,11 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in ``repartition`` keeps Spark from merging partitions of few bytes but much work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
