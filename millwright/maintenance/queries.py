@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.maintenance import costs, follow_ups, impact, outages, spares
+from millwright.maintenance import alarms, costs, follow_ups, impact, outages, spares
 from millwright.plans.plant import Plant
 
 
@@ -94,3 +96,12 @@ def spare_usage(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_spare_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The sets of spares that are often used in one event."""
     return spares.frequent_spare_sets(Plant(spark, folder).events("parts_used"))
+
+
+def alarm_limit_backtest(
+    spark: SparkSession, folder: str, limits: Sequence[float] = alarms.LIMITS_MM_S
+) -> DataFrame:
+    """How often each vibration limit would have raised an alarm, rightly and in vain."""
+    plant = Plant(spark, folder)
+    readings = plant.readings("vibration_mm_s")
+    return alarms.backtest_limits(readings, plant.events("reason_norm"), limits)

@@ -97,3 +97,17 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> D
     counted = running(ties, group, [value], _lower=Running(F.sum, "count", exclusive=True))
     ranks = counted.select(*group, value, (or_zero("_lower") + 1).alias(name))
     return lookup(rows, ranks, [*group, value])
+
+
+def medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact median of each group that has a value; for an even count, the mean of two."""
+    ties = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
+    counted = running(
+        ties,
+        group,
+        [value],
+        _lower=Running(F.sum, "count", exclusive=True),
+        _higher=Running(F.sum, "count", exclusive=True, reverse=True),
+    )
+    is_middle = F.abs(or_zero("_lower") - or_zero("_higher")) <= F.col("count")
+    return counted.where(is_middle).groupBy(*group).agg(F.avg(value).alias(name))

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.plans.plant import Plant
 from millwright.plans.terms import RATES, SENSORS
-from millwright.production import losses, orders, output, sketches, telemetry, workforce
+from millwright.production import (
+    changeovers,
+    losses,
+    orders,
+    output,
+    sketches,
+    telemetry,
+    workforce,
+)
 from millwright.sources.scratch import output_folder
 from millwright.sources.sinks import store_as_parquet
 
@@ -72,6 +80,12 @@ def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_fulfilment(readings)
 
 
+def product_changeovers(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each factory takes to change a line from one product to another."""
+    readings = Plant(spark, folder).readings(*_YIELD, "machine_state_norm")
+    return changeovers.changeover_matrix(readings)
+
+
 def order_labour_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Operators' paid hours charged to the work orders that they ran."""
     plant = Plant(spark, folder)
