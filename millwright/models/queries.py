@@ -93,3 +93,9 @@ def scrap_root_causes(spark: SparkSession, folder: str) -> DataFrame:
     """The combinations of circumstances that account for the most excess scrap."""
     plant = Plant(spark, folder)
     return scrap_causes.scrap_causes(plant.fact(*scrap_causes.FACT_COLUMNS), plant.events())
+
+
+def trial_scrap_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The combinations of circumstances under which the trial runs of new products scrap more."""
+    plant = Plant(spark, folder, readings_from="trial_readings")
+    return scrap_causes.scrap_causes(plant.fact(*scrap_causes.FACT_COLUMNS), plant.events())

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from millwright.functions.columns import flag, select_named
 from millwright.functions.text import hashed_key
-from millwright.functions.times import utc_text
+from millwright.functions.times import utc_date, utc_text
 from millwright.operators.interval_join import interval_join, latest_covering
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import join_dimension
@@ -122,6 +122,12 @@ def with_window(facts: DataFrame, events: DataFrame) -> DataFrame:
     return matched.withColumns(flags).drop("covering_count")
 
 
+def workdays(facts: DataFrame) -> DataFrame:
+    """Each operator with every UTC day on which they have a reading."""
+    days = facts.select("operator_id", utc_date("timestamp").alias("work_date"))
+    return days.where(F.col("operator_id").isNotNull()).distinct()
+
+
 def readings_in_windows(readings: DataFrame, events: DataFrame) -> DataFrame:
     """Each reading's key with every window that covers it, or once with nulls if none does."""
     windows = events.select(*LINE, "event_id", "start_ts", "end_ts", "reason_norm")

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.plans.cleaning import clean_events, clean_operators, clean_readings
+from millwright.plans.employment import roster_records
 from millwright.plans.fact import (
     OPERATOR_COLUMNS,
     READING_COLUMNS,
@@ -18,7 +19,7 @@ from millwright.plans.fact import (
     with_window,
 )
 from millwright.plans.terms import FACT_KEY, LINE
-from millwright.sources.schemas import CSV_LINES, EVENTS, READINGS, ROSTER
+from millwright.sources.schemas import CSV_LINES, EVENTS, READINGS, ROSTER, ROSTER_CHANGES
 from millwright.sources.storage import STREAM_BATCH_BYTES, child, is_file
 
 TABLES = {
@@ -28,6 +29,8 @@ TABLES = {
     "reading_updates": READINGS,
     "event_updates": EVENTS,
     "roster_updates": ROSTER,
+    "roster_changes": ROSTER_CHANGES,
+    "trial_readings": READINGS,
     "csv_lines": CSV_LINES,
 }
 FIRST_DELIVERY = ("production_readings", "maintenance_events", "operator_roster")
@@ -56,10 +59,14 @@ class Plant:
 
     The clean views return their key and the columns asked for. Asking for few columns makes
     cleaning cheaper, which a later ``select`` cannot do.
+
+    Attributes:
+        readings_from: The table that the clean views take their readings from.
     """
 
     spark: SparkSession
     folder: str
+    readings_from: str = "production_readings"
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -88,7 +95,7 @@ class Plant:
 
     def readings(self, *columns: str) -> DataFrame:
         """Clean readings."""
-        return clean_readings(self.table("production_readings"), columns)
+        return clean_readings(self.table(self.readings_from), columns)
 
     def events(self, *columns: str) -> DataFrame:
         """Clean maintenance events, always with their line and bounds."""
@@ -99,6 +106,10 @@ class Plant:
         """Clean operators."""
         return clean_operators(self.table("operator_roster"), columns)
 
+    def employment_records(self) -> DataFrame:
+        """The dated records of both roster deliveries, before any logged change."""
+        return roster_records(self.table("operator_roster"), self.table("roster_updates"))
+
     def fact(self, *columns: str) -> DataFrame:
         """Columns of the fact table. A source is joined only if one of them comes from it."""
         wanted = list(dict.fromkeys([*FACT_KEY, *columns]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.plans import cleaning, fact, kpi
+from millwright.plans import cleaning, employment, fact, kpi
 from millwright.plans.plant import Plant
 
 
@@ -60,3 +60,16 @@ def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     plant = Plant(spark, folder)
     events = plant.events("reason_norm", "downtime_min", "cost_eur")
     return kpi.reconcile_kpis(plant.table("maintenance_events"), events)
+
+
+def fact_operator_at_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table with the roster record that held on each reading's day, not the latest one."""
+    plant = Plant(spark, folder)
+    delivery = plant.first_delivery()
+    readings, events, _ = delivery.cleaned()
+    logged = employment.logged_records(plant.table("roster_changes"))
+    records = employment.latest_records(plant.employment_records(), logged)
+    # Spare workdays do no harm, so they come from all valid rows, without a second deduplication.
+    valid = cleaning.READING_RULES.valid(delivery.readings)
+    days = fact.workdays(fact.published(valid, fact.READING_COLUMNS))
+    return employment.build_dated_fact_table(readings, events, records, days)

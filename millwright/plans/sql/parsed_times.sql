@@ -6,6 +6,7 @@ WITH texts AS (
     UNION SELECT unnest([start_time, end_time, next_due_date]) FROM event_updates
     UNION SELECT hire_date FROM operator_roster
     UNION SELECT hire_date FROM roster_updates
+    UNION SELECT hire_date FROM roster_changes
 ),
 trimmed AS (
     SELECT raw_text, regexp_replace(raw_text, '^\s+|\s+$', '', 'g') AS bare

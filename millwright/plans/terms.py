@@ -12,6 +12,7 @@ from millwright.functions.numbers import at_least_zero, is_finite
 LINE = ("factory_id", "line_id")
 READING_KEY = ("timestamp_ts", *LINE, "order_id", "product_id")
 FACT_KEY = ("timestamp", *LINE, "order_id", "product_id")
+WORKDAY = ("operator_id", "work_date")
 
 RATES = ("oee", "availability", "performance", "quality")
 SENSORS = ("vibration_mm_s", "temperature_c", "pressure_bar")

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -96,6 +97,11 @@ ROSTER = schema_of(
     reliability_score=DOUBLE,
 )
 
+# The log of changes to the roster's records. The time of a change's delivery is in UTC.
+ROSTER_CHANGES = StructType(
+    [*schema_of(change_id=BIGINT, arrived_at=TimestampNTZType(), action=TEXT), *ROSTER]
+)
+
 # Unparsed CSV files kept as a table, one row per text line. Line 1 is the header.
 CSV_LINES = schema_of(file_name=TEXT, line_no=BIGINT, feed=TEXT, line_text=TEXT)
 
