@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.plans.fact import build_fact_table
 from millwright.plans.plant import Delivery
-from millwright.sources.csv_files import read_csv, write_csv
+from millwright.sources.csv_files import read_csv, read_exported_csv, write_csv
 from millwright.sources.schemas import EVENTS, READINGS, ROSTER
 from millwright.sources.scratch import temporary_copy
 from millwright.sources.storage import child
@@ -103,3 +104,11 @@ def export_csv(fact: DataFrame, out_folder: str, csv_files: int = 1) -> str:
     csv_folder = child(out_folder, CSV_FOLDER)
     write_csv(fact, csv_folder, csv_files)
     return csv_folder
+
+
+def through_csv(fact: DataFrame, out_folder: str, csv_files: int = 1) -> DataFrame:
+    """Export a fact table that is not stored yet, and return it as it reads back."""
+    # A limit on the files would otherwise also limit the tasks that build the table.
+    with temporary_copy(fact) if csv_files else nullcontext(fact) as rows:
+        csv_folder = export_csv(rows, out_folder, csv_files)
+    return read_exported_csv(fact.sparkSession, csv_folder, fact.schema)

@@ -9,26 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.jobs import tables
 from millwright.jobs.backfill import backfill, daily_totals
-from millwright.jobs.publish import export_csv
-from millwright.jobs.refresh import Warehouse, change_report
+from millwright.jobs.publish import through_csv
+from millwright.jobs.refresh import Warehouse
+from millwright.jobs.restatement import DatedFacts
 from millwright.jobs.roster_history import history_table, merge_history
 from millwright.jobs.sql_files import table_kpis
+from millwright.jobs.star_schema import StarSchema
 from millwright.plans.cleaning import clean_events, clean_operators, clean_readings
-from millwright.plans.fact import FACT, build_fact_table
+from millwright.plans.fact import build_fact_table
 from millwright.plans.plant import Plant
-from millwright.sources.csv_files import read_exported_csv
-from millwright.sources.scratch import materialized, output_folder
+from millwright.sources.scratch import new_scratch_folder, output_folder
 from millwright.sources.sinks import store_in_catalog
 
 
-def fact_csv_export(
-    spark: SparkSession, folder: str, out: str | None = None, csv_files: int = 0
-) -> DataFrame:
-    """The fact table as it reads back from its CSV export."""
+def fact_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The fact table as it reads back from a CSV export of as many files as its size asks for."""
     fact = build_fact_table(*Plant(spark, folder).first_delivery().cleaned())
-    if csv_files:
-        fact = materialized(fact)
-    return read_exported_csv(spark, export_csv(fact, output_folder(spark, out), csv_files), FACT)
+    return through_csv(fact, output_folder(spark, out), csv_files=0)
 
 
 def maintenance_kpi_catalog(
@@ -89,12 +86,34 @@ def fact_incremental_refresh(spark: SparkSession, folder: str, out: str | None =
     return warehouse.fact.read()
 
 
-def fact_change_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows that the next delivery adds or changes."""
+def fact_change_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The rows of the stored fact table that the next delivery would add or change."""
+    plant = Plant(spark, folder)
+    warehouse = Warehouse(spark, output_folder(spark, out))
+    warehouse.load(plant.first_delivery())
+    return warehouse.preview(plant.next_delivery())
+
+
+def fact_roster_restatement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Whose fact rows each delivery of the roster's change log restated, and how many."""
     plant = Plant(spark, folder)
-    readings, events, operators = plant.first_delivery().cleaned()
-    fact = materialized(build_fact_table(readings, events, operators))
-    return change_report(fact, events, operators, plant.next_delivery())
+    readings, events, _ = plant.first_delivery().cleaned()
+    dated = DatedFacts(spark, output_folder(spark, out))
+    dated.load(readings, events, plant.employment_records())
+    dated.apply_log(plant.table("roster_changes"))
+    return dated.log.read()
+
+
+def fact_star_schema(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The members of the stored star schema after two loads, with their keys and fact totals."""
+    plant = Plant(spark, folder)
+    warehouse = Warehouse(spark, new_scratch_folder(spark, "warehouse"))
+    star = StarSchema(spark, output_folder(spark, out))
+    warehouse.load(plant.first_delivery())
+    star.load(warehouse.fact.read(), number=1)
+    warehouse.refresh(plant.next_delivery())
+    star.load(warehouse.fact.read(), number=2)
+    return star.members()
 
 
 def fact_daily_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

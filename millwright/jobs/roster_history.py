@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwright.jobs.tables import HASH_BUCKETS
 from millwright.operators.joins import upserted, with_keys
-from millwright.operators.validation import present
-from millwright.plans.cleaning import OPERATOR_RULES
-from millwright.sources.partitioned import PartitionedTable, by_hash
+from millwright.plans.employment import RECORD_RULES
+from millwright.sources.partitioned import BucketedTable, PartitionedTable
 from millwright.sources.schemas import BOOLEAN, DATE, DOUBLE, TEXT, schema_of
 
 HISTORY = schema_of(
@@ -28,17 +24,10 @@ HISTORY = schema_of(
 _KEY = ("operator_id", "valid_from")
 _ATTRIBUTES = ("name_norm", "factory_id", "team_norm", "skill_level_norm", "hourly_rate_eur")
 
-_RECORD_RULES = replace(
-    OPERATOR_RULES,
-    key=("operator_id", "hire_date_dt"),
-    checks=(*OPERATOR_RULES.checks, present("hire_date_dt")),
-    newest=None,
-)
-
 
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The stored history. ``valid_to`` is exclusive, and null for the current record."""
-    return PartitionedTable(spark, path, HISTORY, _KEY, by_hash(["operator_id"], HASH_BUCKETS))
+    return BucketedTable(spark, path, HISTORY, _KEY, hashed=["operator_id"])
 
 
 def merge_history(table: PartitionedTable, raw_roster: DataFrame) -> None:
@@ -47,12 +36,12 @@ def merge_history(table: PartitionedTable, raw_roster: DataFrame) -> None:
     A record replaces a stored one with the same operator and hire date. An older record takes
     its place in the past. The first roster is merged like any other.
     """
-    records = _RECORD_RULES.clean(raw_roster, _ATTRIBUTES)
+    records = RECORD_RULES.clean(raw_roster, _ATTRIBUTES)
     delivered = records.withColumnRenamed("hire_date_dt", "valid_from")
     stored = with_keys(table.read(), delivered, ["operator_id"]).select(delivered.columns)
     # An operator has at most one record per calendar day, which bounds this window.
     next_hire = F.lead("valid_from").over(Window.partitionBy("operator_id").orderBy("valid_from"))
-    table.upsert(
+    table.merge(
         upserted(stored, delivered, _KEY)
         .withColumn("valid_to", next_hire)
         .withColumn("is_current", F.col("valid_to").isNull())

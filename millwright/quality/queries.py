@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.jobs.queries import fact_incremental_refresh
 from millwright.plans.plant import Plant
 from millwright.plans.terms import RATES
 from millwright.quality import audits, csv_checks, profiles, rejects, release
@@ -124,9 +125,9 @@ def maintenance_signal_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.maintenance_signals(fact)
 
 
-def fact_release_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The promises that the fact table makes to its readers, and how many rows break each."""
-    return release.release_checks(Plant(spark, folder).fact(*release.CHECKED_COLUMNS))
+def fact_release_checks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How many rows of the stored fact table break each of its promises after a refresh."""
+    return release.release_checks(fact_incremental_refresh(spark, folder, out))
 
 
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ They stay there until the next rewrite. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import random
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -18,12 +19,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.functions.columns import ColumnOrName
+from millwright.functions.columns import ColumnOrName, quoted
 from millwright.functions.times import utc_date
-from millwright.operators.joins import upserted, without_keys
-from millwright.sources.schemas import TEXT
-from millwright.sources.scratch import temporary_copy
-from millwright.sources.storage import child, list_names, read_text, write_text
+from millwright.operators.joins import lookup, upserted, without_keys
+from millwright.sources.schemas import DATE, INT, TEXT
+from millwright.sources.scratch import materialized, scratch_scope, temporary_copy
+from millwright.sources.storage import child, file_sizes, list_names, read_text, write_text
+
+STORED = "_stored"
+ROWS_PER_BUCKET = 1_000_000
+# How many small files a partition may collect before they are merged.
+SPARE_FILES = 16
+_SMALL_FILE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -39,9 +46,21 @@ def by_day(instant: str, column: str = "day") -> Layout:
     return Layout(column, utc_date(instant).cast(TEXT))
 
 
-def by_hash(key: Sequence[str], buckets: int) -> Layout:
-    """A fixed number of folders, for keys that say nothing about time."""
-    return Layout("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast(TEXT))
+def day_names(dates: DataFrame) -> set[str]:
+    """The partitions of ``by_day`` for a single column of dates."""
+    names = dates.toDF("day").select(F.col("day").cast(TEXT))
+    return {row.day for row in names.distinct().collect()}
+
+
+def by_span(start: str, end: str) -> Layout:
+    """Folders for intervals: ``2025-04-01_4`` has those that begin that day and touch 3 or 4 days.
+
+    Lengths are rounded up to a power of two, so a day has few folders, and those that can reach
+    any other day are known by their names.
+    """
+    days = F.datediff(utc_date(end), utc_date(start)) + 1
+    rounded = F.pow(2, F.ceil(F.log2(days))).cast(INT)
+    return Layout("days", F.concat_ws("_", utc_date(start), rounded))
 
 
 class NameList:
@@ -85,20 +104,20 @@ class PartitionedTable:
         """The partitions that the given rows belong to."""
         return {row[0] for row in rows.select(self.layout.value).distinct().collect()}
 
-    def days_spanned(
-        self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName | None = None
-    ) -> set[str]:
-        """The stored days from the rows' earliest ``start`` to their latest ``end``, if given."""
+    def days_touched(self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName) -> set[str]:
+        """The stored folders, by day or by span, that share a day with any of the rows' periods."""
 
-        def is_spanned(day: Column) -> Column:
-            is_reached = F.col("last").isNull() | (day.cast("date") <= F.col("last"))
-            return is_reached & (day.cast("date") >= F.col("first"))
+        def is_touched(name: Column) -> Column:
+            parts = F.split(name, "_")
+            first = parts[0].cast(DATE)
+            after = F.date_add(first, F.coalesce(F.get(parts, 1).cast(INT), F.lit(1)))
+            return (first <= F.col("last")) & (F.col("first") < after)
 
-        if not (stored := self._locations()):
+        if not (stored := self.partitions()):
             return set()
-        last = F.lit(None) if end is None else utc_date(F.max(end))
-        span = rows.select(utc_date(F.min(start)).alias("first"), last.alias("last"))
-        return set(span.select(F.filter(F.lit(list(stored)), is_spanned)).first()[0])
+        periods = rows.select(utc_date(start).alias("first"), utc_date(end).alias("last"))
+        touched = periods.distinct().select(F.explode(F.filter(F.lit(sorted(stored)), is_touched)))
+        return {row[0] for row in touched.distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some or all partitions. The files of the others are not even listed."""
@@ -139,8 +158,40 @@ class PartitionedTable:
         self._pending.save(partitions)
         self._finish_pending()
 
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """A copy of those rows, one per key, that are not stored as they are.
+
+        The struct ``STORED`` holds the row that each would replace, and is null for a new key.
+        """
+        delivered = materialized(rows.to(self.schema))
+        whole_row = F.struct(*map(quoted, self.schema.names))
+        stored = self.read(self.partitions_of(delivered)).select(*self.key, whole_row.alias(STORED))
+        return materialized(
+            lookup(delivered, stored, self.key).where(~whole_row.eqNullSafe(F.col(STORED)))
+        )
+
+    def apply(self, changes: DataFrame) -> None:
+        """Store rows whose column ``STORED`` is null just if their key is new, as ``changes`` are.
+
+        Only partitions in which a stored row changes are rewritten; the others are appended to.
+        """
+        partition = self.layout.value
+        replaces = dict(changes.groupBy(partition).agg(F.count(STORED) > 0).collect())
+        rewritten = [name for name in replaces if replaces[name]]
+        rows = changes.drop(STORED).to(self.schema)
+        inside = partition.isin(rewritten)
+        self.rewrite(rewritten, lambda stored: upserted(stored, rows.where(inside), self.key))
+        if appended := replaces.keys() - rewritten:
+            self.append(rows.where(~inside))
+            self.tidy(appended)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Like ``upsert``, but with the least writing, in two steps. A replay writes nothing."""
+        with scratch_scope(self.spark):
+            self.apply(self.changes(rows))
+
     def upsert(self, rows: DataFrame) -> None:
-        """Add rows, one per key, replacing stored rows with those keys."""
+        """Add rows, one per key, replacing stored rows with those keys; all of them or none."""
         with temporary_copy(rows) as delivered:
             touched = self.partitions_of(delivered)
             self.rewrite(touched, lambda stored: upserted(stored, delivered, self.key))
@@ -159,11 +210,22 @@ class PartitionedTable:
         self._finish_pending()
         if partitions:
             self.append(without_keys(rows, self.read(partitions), self.key))
+            self.tidy(partitions)
 
     def compact(self, partitions: Collection[str]) -> None:
         """Merge the small files that many appends have left in some partitions."""
         self.rewrite(partitions, lambda stored: stored)
 
+    def tidy(self, partitions: Collection[str]) -> None:
+        """Compact those of some partitions that have far more files than their size needs."""
+
+        def is_cluttered(folder: str) -> bool:
+            count, size = file_sizes(self.spark, folder)
+            return count > SPARE_FILES + size / _SMALL_FILE_BYTES
+
+        stored = self._locations()
+        self.compact([name for name in stored.keys() & partitions if is_cluttered(stored[name])])
+
     def _locations(self) -> dict[str, str]:
         """The folder to read for each partition, so that an interrupted rewrite shows as done."""
         folders = self._folders_in(self.path)
@@ -204,3 +266,47 @@ class PartitionedTable:
         prefix = f"{self.layout.column}="
         names = [name for name in list_names(self.spark, path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): child(path, name) for name in names}
+
+
+class BucketedTable(PartitionedTable):
+    """A table filed by a hash of ``hashed``, for keys that say nothing about time.
+
+    The number of buckets follows the number of rows. It is part of the folders' names, as in
+    ``bucket=3-of-8``, and so cannot disagree with the data, wherever a job stops.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        hashed: Sequence[str] | None = None,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+    ) -> None:
+        self._hashed = hashed or key
+        self._rows_per_bucket = rows_per_bucket
+        self._use_buckets(1)
+        super().__init__(spark, path, schema, key, self.layout)
+        counts = [int(name.rpartition("-of-")[2]) for name in self.partitions()]
+        self._use_buckets(max(counts, default=1))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self._use_buckets(self._needed_for(rows))
+        super().overwrite(rows)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Also deal all rows out anew once there are over twice as many as the buckets are for."""
+        super().apply(changes)
+        if (needed := self._needed_for(self.read())) > 2 * self.buckets:
+            outgrown = self.partitions()
+            self._use_buckets(needed)
+            self.rewrite(outgrown, lambda stored: stored)
+
+    def _needed_for(self, rows: DataFrame) -> int:
+        return max(1, math.ceil(rows.count() / self._rows_per_bucket))
+
+    def _use_buckets(self, count: int) -> None:
+        self.buckets = count
+        bucket = F.pmod(F.xxhash64(*self._hashed), F.lit(count))
+        self.layout = Layout("bucket", F.concat(bucket.cast(TEXT), F.lit(f"-of-{count}")))

@@ -54,3 +54,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+
+
+def file_sizes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files a folder holds, and how many bytes."""
+    files, location = locate(spark, folder)
+    summary = files.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()

@@ -10,7 +10,7 @@ from millwright.operators.interval_join import interval_join
 from millwright.operators.intervals import Intervals
 from millwright.plans.cleaning import EVENT_RULES, READING_RULES
 from millwright.plans.terms import LINE, READING_KEY, is_producing
-from millwright.sources.partitioned import PartitionedTable, by_day
+from millwright.sources.partitioned import Layout, PartitionedTable, by_day, by_span
 from millwright.sources.schemas import TEXT, TIMESTAMP, schema_of
 from millwright.sources.scratch import temporary_copy
 from millwright.sources.storage import child
@@ -37,9 +37,9 @@ class WindowAlertStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = self._log("alerts", tuple(ALERTS.names), day_of="timestamp_ts")
-        self._readings = self._log("readings", READING_KEY, day_of="timestamp_ts")
-        self._windows = self._log("windows", _WINDOW, day_of="end_ts")
+        self.table = self._log("alerts", tuple(ALERTS.names), by_day("timestamp_ts"))
+        self._readings = self._log("readings", READING_KEY, by_day("timestamp_ts"))
+        self._windows = self._log("windows", _WINDOW, by_span("start_ts", "end_ts"))
 
     def prepare(self, raw_readings: DataFrame, raw_events: DataFrame) -> DataFrame:
         readings = READING_RULES.valid(raw_readings).where(is_producing()).select(*READING_KEY)
@@ -52,20 +52,21 @@ class WindowAlertStream(StreamJob):
             windows = arrived.where(F.col("event_id").isNotNull()).select(*_WINDOW)
             with temporary_copy(self._matches(readings, windows).distinct()) as matches:
                 self.table.append_new(matches, self.table.partitions_of(matches))
-            self._readings.append(readings)
-            self._windows.append(windows)
+            for log, rows in ((self._readings, readings), (self._windows, windows)):
+                log.append(rows)
+                log.tidy(log.partitions_of(rows))
 
     def _matches(self, readings: DataFrame, windows: DataFrame) -> DataFrame:
-        logged_windows = self._windows.read(self._windows.days_spanned(readings, "timestamp_ts"))
-        covered_days = self._readings.days_spanned(windows, "start_ts", "end_ts")
+        reaching = self._windows.days_touched(readings, "timestamp_ts", "timestamp_ts")
+        covered_days = self._readings.days_touched(windows, "start_ts", "end_ts")
 
         def pairs(points: DataFrame, intervals: DataFrame) -> DataFrame:
             return interval_join(points, "timestamp_ts", Intervals(intervals, LINE), "inner")
 
-        with_new_readings = pairs(readings, logged_windows.union(windows))
+        with_new_readings = pairs(readings, self._windows.read(reaching).union(windows))
         return with_new_readings.union(pairs(self._readings.read(covered_days), windows))
 
-    def _log(self, name: str, columns: tuple[str, ...], day_of: str) -> PartitionedTable:
+    def _log(self, name: str, columns: tuple[str, ...], layout: Layout) -> PartitionedTable:
         schema = StructType([ALERTS[column] for column in columns])
         path = child(self.folder, name)
-        return PartitionedTable(self.spark, path, schema, columns, by_day(day_of))
+        return PartitionedTable(self.spark, path, schema, columns, layout)

@@ -14,7 +14,7 @@ from millwright.operators.intervals import Intervals
 from millwright.operators.joins import without_keys
 from millwright.plans.cleaning import READING_RULES
 from millwright.plans.terms import LINE
-from millwright.sources.partitioned import PartitionedTable, by_day
+from millwright.sources.partitioned import PartitionedTable, by_day, by_span
 from millwright.sources.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
 from millwright.sources.scratch import temporary_copy
 from millwright.sources.storage import child
@@ -25,7 +25,7 @@ INCIDENTS = schema_of(
     factory_id=TEXT, line_id=TEXT, first_stop=TIMESTAMP, last_stop=TIMESTAMP, stop_count=BIGINT
 )
 MAX_PAUSE = timedelta(minutes=90)
-_KEY = (*LINE, "last_stop")
+_KEY = (*LINE, "first_stop", "last_stop")
 
 
 def group_stops(stops: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ class IncidentStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = PartitionedTable(
-            spark, child(folder, "incidents"), INCIDENTS, _KEY, by_day("last_stop")
+            spark, child(folder, "incidents"), INCIDENTS, _KEY, by_span("first_stop", "last_stop")
         )
         self._stops = PartitionedTable(
             spark, child(folder, "stops"), STOPS, STOPS.names, by_day("timestamp_ts")
@@ -65,14 +65,15 @@ class IncidentStream(StreamJob):
             temporary_copy(group_stops(self._stops_of(old).union(stops).distinct())) as new,
         ):
             self._stops.append(stops)
+            self._stops.tidy(self._stops.partitions_of(stops))
             self.table.rewrite(
                 self.table.partitions_of(old.union(new)),
                 lambda stored: without_keys(stored, old, _KEY).union(new),
             )
 
     def _incidents_near(self, stops: DataFrame) -> DataFrame:
-        days = self.table.days_spanned(stops, shifted("timestamp_ts", -MAX_PAUSE))
-        widened = self.table.read(days).select(
+        reach = [shifted("timestamp_ts", pause) for pause in (-MAX_PAUSE, MAX_PAUSE)]
+        widened = self.table.read(self.table.days_touched(stops, *reach)).select(
             "*",
             shifted("first_stop", -MAX_PAUSE).alias("start_ts"),
             shifted("last_stop", MAX_PAUSE).alias("end_ts"),
@@ -81,6 +82,6 @@ class IncidentStream(StreamJob):
         return matches.select(INCIDENTS.names).distinct()
 
     def _stops_of(self, incidents: DataFrame) -> DataFrame:
-        logged = self._stops.read(self._stops.days_spanned(incidents, "first_stop", "last_stop"))
+        logged = self._stops.read(self._stops.days_touched(incidents, "first_stop", "last_stop"))
         spans = Intervals(incidents, LINE, "first_stop", "last_stop")
         return interval_join(logged, "timestamp_ts", spans, "left_semi")

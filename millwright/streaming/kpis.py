@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.jobs.tables import HASH_BUCKETS
 from millwright.plans.kpi import maintenance_kpis
-from millwright.sources.partitioned import PartitionedTable, by_hash
+from millwright.sources.partitioned import BucketedTable
 from millwright.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from millwright.sources.storage import child
 from millwright.streaming.job import StreamJob
@@ -32,8 +31,7 @@ class KpiStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        layout = by_hash(_KEY, HASH_BUCKETS)
-        self.table = PartitionedTable(spark, child(folder, "kpis"), FACTORY_KPIS, _KEY, layout)
+        self.table = BucketedTable(spark, child(folder, "kpis"), FACTORY_KPIS, _KEY)
 
     def prepare(self, raw_events: DataFrame) -> DataFrame:
         return maintenance_kpis(raw_events, by=_KEY)

@@ -1,12 +1,15 @@
-"""Stopping a job at a chosen step, as a lost machine would."""
+"""Stopping a job at a chosen step, as a lost machine would, and watching what it reads."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrame
+
+from millwright.sources.partitioned import PartitionedTable
 
 MESSAGE = "stopped by the test"
 
@@ -24,3 +27,18 @@ def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(owner, method, stopping)
         yield
+
+
+@contextmanager
+def partitions_read(table: PartitionedTable) -> Iterator[set[str]]:
+    """Collect the partitions of a table that the block opens."""
+    original, opened = table.read, set()
+
+    def reading(partitions: Collection[str] | None = None) -> DataFrame:
+        stored = table.partitions()
+        opened.update(stored if partitions is None else stored.intersection(partitions))
+        return original(partitions)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(table, "read", reading)
+        yield opened

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from millwright.jobs.backfill import backfill
 from millwright.jobs.publish import CSV_FOLDER, run_fact_job
 from millwright.jobs.refresh import Warehouse
+from millwright.jobs.restatement import DatedFacts
 from millwright.jobs.roster_history import history_table, merge_history
+from millwright.jobs.star_schema import StarSchema
 from millwright.jobs.tables import fact_table, merge_roster, operators_table
-from millwright.plans.fact import FACT
+from millwright.plans.employment import roster_records
+from millwright.plans.fact import FACT, build_fact_table
 from millwright.sources.csv_files import read_exported_csv
 from millwright.sources.partitioned import PartitionedTable
-from millwright.sources.schemas import EVENTS, READINGS, ROSTER
+from millwright.sources.schemas import EVENTS, READINGS, ROSTER, ROSTER_CHANGES
+from millwright.sources.scratch import materialized
 from tests.comparing import assert_same_rows
 from tests.samples import (
     at,
@@ -27,7 +31,7 @@ from tests.samples import (
     values,
     write_csv_file,
 )
-from tests.stopping import stopped_at
+from tests.stopping import partitions_read, stopped_at
 
 
 def test_publishing_replaces_both_copies_and_counts_the_rows(spark, tmp_path):
@@ -99,8 +103,9 @@ def test_a_refresh_rewrites_only_changed_days_and_completes_after_a_stop(spark,
     warehouse.load(first)
     quiet_files = data_files(warehouse.fact.path, "*=2025-04-03/*.parquet")
 
-    with stopped_at(warehouse.operators, "upsert"):
-        warehouse.refresh(corrections)
+    for table in (warehouse.fact, warehouse.operators):
+        with stopped_at(table, "apply"):
+            warehouse.refresh(corrections)
     warehouse.refresh(corrections)
     shown = values(warehouse.fact.read(), "timestamp", "maintenance_event_id", "operator_team")
     assert [row[1:] for row in shown] == [
@@ -112,8 +117,77 @@ def test_a_refresh_rewrites_only_changed_days_and_completes_after_a_stop(spark,
     files = data_files(warehouse.fact.path)
     assert quiet_files and quiet_files < files
 
-    warehouse.refresh(corrections)
-    assert data_files(warehouse.fact.path) == files
+    everything = data_files(tmp_path, "**/*.parquet")
+    with partitions_read(warehouse.fact) as opened:
+        warehouse.refresh(corrections)
+    assert data_files(tmp_path, "**/*.parquet") == everything
+    assert opened == {"2025-04-01", "2025-04-03"}
+
+
+def test_a_delivery_that_concerns_one_day_opens_no_other(spark, tmp_path):
+    readings = [reading(f"2025-04-0{day} 08:30", operator_id=f"op-{day}") for day in (1, 2, 3)]
+    known, roster = event("known", "08:00", "09:00"), [operator(f"op-{day}") for day in (1, 2, 3)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load(delivery(spark, readings, [known], roster))
+    second_day = delivery(
+        spark,
+        [reading("2025-04-02 12:00")],
+        [known, event("new", "2025-04-02 08:00", "2025-04-02 09:00")],
+        [roster[0], operator("op-2", team="Stork"), operator("op-3", hire_date="1999-01-01")],
+    )
+    with partitions_read(warehouse.fact) as opened:
+        warehouse.refresh(second_day)
+    assert opened == {"2025-04-02"}
+    shown = values(warehouse.fact.read(opened), "maintenance_event_id", "operator_team")
+    assert shown == [(None, "heron"), ("new", "stork")]
+
+
+def test_restatements_survive_stops_replays_and_late_changes(spark, tmp_path):
+    def change(change_id, day, action, **fields):
+        origin = {"change_id": change_id, "arrived_at": datetime(2025, 5, day), "action": action}
+        return operator(hire_date="2025-04-02", **origin, **fields)
+
+    def teams_after(*changes):
+        dated.apply_log(frame(spark, ROSTER_CHANGES, changes))
+        return [team for _, team in values(dated.fact.read(), "timestamp", "operator_team")]
+
+    readings = [reading(f"2025-04-0{day} 08:00") for day in (1, 2, 3)]
+    first = delivery(spark, readings, roster=[operator()])
+    dated = DatedFacts(spark, str(tmp_path))
+    dated.load(*first.cleaned()[:2], roster_records(first.roster))
+    moved = change(1, 1, "upsert", team="Stork")
+    for table, step in ((dated.fact, "rewrite"), (dated.records, "merge")):
+        with stopped_at(table, step):
+            teams_after(moved)
+    assert teams_after(moved) == ["heron", "stork", "stork"]
+    assert teams_after(change(3, 2, "delete")) == ["heron"] * 3
+
+    files = data_files(tmp_path, "**/*.parquet")
+    assert teams_after(moved, change(2, 3, "upsert", team="Crane")) == ["heron"] * 3
+    assert data_files(tmp_path, "**/*.parquet") == files
+    logged = values(dated.log.read(), "arrived_at", "restated_rows")
+    assert logged == [(at("2025-05-01T00:00"), 2), (at("2025-05-02T00:00"), 2)]
+
+
+def test_a_star_keeps_its_keys_and_joins_back_to_the_last_load(spark, tmp_path):
+    def fact_of(team, *products):
+        readings = [reading(product_id=product) for product in products]
+        sources = delivery(spark, readings, [event("e", "08:00", "09:00")], [operator(team=team)])
+        return materialized(build_fact_table(*sources.cleaned()))
+
+    star, second = StarSchema(spark, str(tmp_path)), fact_of("Stork", "bolt", None)
+    star.load(fact_of("Heron", "hinge", None), number=1)
+    with stopped_at(star.fact, "overwrite"):
+        star.load(second, number=2)
+    star.load(second, number=2)
+    assert_same_rows(star.joined(), second)
+    members = star.members().where("dimension IN ('product', 'operator')")
+    assert values(members, "member_id", "member_key", "first_load", "label", "fact_rows") == [
+        (None, 2, 1, None, 1),
+        ("bolt", 3, 2, None, 1),
+        ("hinge", 1, 1, None, 0),
+        ("op-1", 1, 1, "stork", 2),
+    ]
 
 
 @pytest.mark.parametrize(

@@ -6,9 +6,10 @@ import shutil
 
 import pytest
 
-from millwright.sources.partitioned import NameList, PartitionedTable, by_day
+from millwright.functions.times import DAY, shifted
+from millwright.sources.partitioned import BucketedTable, NameList, PartitionedTable, by_day
 from millwright.sources.schemas import INT, TEXT, TIMESTAMP, schema_of
-from tests.samples import at, data_files, frame, values
+from tests.samples import at, data_files, frame, in_order, values
 from tests.stopping import stopped_at
 
 SCHEMA = schema_of(taken=TIMESTAMP, meter=TEXT, level=INT)
@@ -69,9 +70,42 @@ def test_compacting_merges_the_files_of_many_appends(spark, table):
     assert values(table.read({"2025-04-01"})) == [(FIRST, "a", 1), (FIRST, "b", 9)]
 
 
-def test_a_span_of_days_includes_both_ends(table, delivered):
-    first_day = table.read({"2025-04-01"})
-    assert table.days_spanned(first_day, "taken", "taken") == {"2025-04-01"}
-    assert table.days_spanned(first_day, "taken") == {"2025-04-01", "2025-04-02"}
-    assert table.days_spanned(delivered, "taken", "taken") == {"2025-04-02"}
-    assert table.days_spanned(delivered.limit(0), "taken") == set()
+def test_a_period_touches_the_days_of_both_its_ends_but_none_between_two_periods(table, delivered):
+    table.upsert(delivered)
+    outer = table.read({"2025-04-01", "2025-04-03"})
+    assert table.days_touched(outer, "taken", "taken") == {"2025-04-01", "2025-04-03"}
+    assert table.days_touched(outer, "taken", shifted("taken", DAY)) == table.partitions()
+    assert table.days_touched(delivered.limit(0), "taken", "taken") == set()
+
+
+def test_a_merge_appends_new_keys_and_a_replay_writes_nothing(spark, table):
+    first_day = data_files(table.path, "day=2025-04-01/*.parquet")
+    rows = frame(spark, SCHEMA, [*DELIVERED, (FIRST, "a", 1), (FIRST, "b", 5)])
+    with stopped_at(table, "append"):
+        table.merge(rows)
+    table.merge(rows)
+    assert values(table.read()) == in_order([*MERGED, (FIRST, "b", 5)])
+    files = data_files(table.path)
+    assert first_day < files
+    table.merge(rows)
+    assert data_files(table.path) == files
+
+
+def test_the_number_of_buckets_belongs_to_the_table_and_grows_with_it(spark, tmp_path):
+    def opened():
+        return BucketedTable(spark, str(tmp_path), SCHEMA, ["meter"], rows_per_bucket=10)
+
+    def meters(count, level=0):
+        return [(FIRST, f"{number:02}", level) for number in range(count)]
+
+    opened().overwrite(frame(spark, SCHEMA, meters(20)))
+    assert opened().partitions() == {"0-of-2", "1-of-2"}
+    with stopped_at(NameList, "save", 2):
+        opened().merge(frame(spark, SCHEMA, meters(60)))
+    opened().merge(frame(spark, SCHEMA, meters(60)))
+    assert opened().buckets == 6
+
+    files = data_files(tmp_path)
+    opened().merge(frame(spark, SCHEMA, meters(1, level=7)))
+    assert len({file.split("/")[0] for file in files ^ data_files(tmp_path)}) == 1
+    assert values(opened().read()) == [*meters(1, level=7), *meters(60)[1:]]

@@ -11,15 +11,16 @@ from millwright import Plant
 from millwright.definitions import definition
 from millwright.plans.cleaning import READING_RULES
 from millwright.plans.terms import READING_KEY
-from millwright.sources.schemas import READINGS
+from millwright.sources.partitioned import SPARE_FILES
+from millwright.sources.schemas import EVENTS, READINGS
 from millwright.sources.scratch import materialized
 from millwright.streaming.alerts import WindowAlertStream
 from millwright.streaming.incidents import IncidentStream
 from millwright.streaming.kpis import KpiStream
 from millwright.streaming.readings import CleanReadingsStream, FactStream, HourlyOutputStream
 from tests.comparing import assert_same_rows, run_in_duckdb
-from tests.samples import at, frame, reading, values
-from tests.stopping import MESSAGE
+from tests.samples import at, data_files, event, frame, reading, values
+from tests.stopping import MESSAGE, partitions_read
 
 READINGS_TABLE, EVENTS_TABLE = "production_readings", "maintenance_events"
 
@@ -93,3 +94,41 @@ def test_a_late_stop_unites_two_incidents_across_midnight(spark, tmp_path):
     apart = incidents_after("22:00", "2025-04-02 01:00")
     assert apart == [(evening, evening, 1), (night, night, 1)]
     assert incidents_after("23:30") == [(evening, night, 3)]
+
+
+def test_a_batch_with_an_old_and_a_new_stop_reads_no_day_between(spark, tmp_path):
+    job = IncidentStream(spark, str(tmp_path))
+
+    def absorb(clock, days):
+        stops = [reading(f"2025-04-0{day} {clock}", machine_state="Stopped") for day in days]
+        job.absorb(job.prepare(frame(spark, READINGS, stops)))
+
+    absorb("08:00", range(1, 10))
+    with partitions_read(job.table) as incidents, partitions_read(job._stops) as stops:
+        absorb("09:00", [1, 8])
+    assert (incidents, stops) == ({"2025-04-01_1", "2025-04-08_1"}, {"2025-04-01", "2025-04-08"})
+    assert values(job.table.read(), "stop_count") == [(1,)] * 7 + [(2,)] * 2
+
+
+def test_late_rows_meet_only_the_days_and_windows_that_reach_them(spark, tmp_path):
+    job = WindowAlertStream(spark, str(tmp_path))
+
+    def absorb(clock, days, *more_events):
+        times = [f"2025-04-0{day} {clock}" for day in days]
+        events = frame(spark, EVENTS, [*[event(time, time, time) for time in times], *more_events])
+        job.absorb(job.prepare(frame(spark, READINGS, map(reading, times)), events))
+
+    absorb("08:00", range(1, 10), event("long", "2025-04-06 12:00", "2025-04-08 12:00"))
+    with partitions_read(job._windows) as windows, partitions_read(job._readings) as readings:
+        absorb("09:00", [1, 8])
+    assert windows == {"2025-04-01_1", "2025-04-06_4", "2025-04-08_1"}
+    assert readings == {"2025-04-01", "2025-04-08"}
+    assert job.table.read().where("event_id = 'long'").count() == 3
+
+
+def test_files_do_not_pile_up_over_many_batches(spark, tmp_path):
+    job = CleanReadingsStream(spark, str(tmp_path))
+    for hour in range(20):
+        job.absorb(job.prepare(frame(spark, READINGS, [reading(f"{hour:02}:00")])))
+        assert len(data_files(job.table.path)) <= SPARE_FILES
+    assert job.table.read().count() == 20

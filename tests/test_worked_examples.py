@@ -5,15 +5,27 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from millwright import build_fact_table
 from millwright.maintenance.costs import cost_by_order, cost_per_line
-from millwright.maintenance.outages import outage_peaks
+from millwright.maintenance.outages import daily_availability, outage_peaks
 from millwright.maintenance.spares import spare_usage
 from millwright.production.losses import oee_losses, scrap_control_chart
 from millwright.quality.audits import maintenance_signals
 from millwright.quality.profiles import category_drift, misspelled_ids
-from tests.samples import delivery, event, events_of, operator, reading, readings_of, values
+from millwright.quality.queries import quarantine_events
+from millwright.quality.release import release_checks
+from tests.samples import (
+    delivery,
+    event,
+    events_of,
+    operator,
+    reading,
+    readings_of,
+    values,
+    write_plant,
+)
 
 
 def test_an_events_cost_counts_once_per_line_and_is_shared_among_orders(spark):
@@ -60,6 +72,31 @@ def test_only_a_day_beyond_ordinary_variation_raises_an_alarm(spark):
     assert values(alarms, "work_date", "upper_limit") == [(date(2025, 4, 9), limit)]
 
 
+def test_a_reading_with_more_scrap_than_output_raises_no_alarm(spark):
+    rows = [reading(f"2025-04-0{day} 08:00", scrap_qty=2 + day % 2) for day in range(1, 10)]
+    rows.append(reading("2025-04-09 09:00", scrap_qty=900))
+    chart = scrap_control_chart(readings_of(spark, *rows))
+    assert values(chart, "impossible_readings", "is_alarm") == [(0, False)] * 8 + [(1, False)]
+
+
+def test_an_event_with_a_mistyped_year_is_quarantined(spark, tmp_path):
+    rows = [event("typo", "08:00", "20255-04-01 09:00:00"), event("sound", "08:00", "09:00")]
+    rejected = quarantine_events(spark, write_plant(tmp_path, maintenance_events=rows))
+    assert values(rejected, "event_id", "failed_checks") == [("typo", "end_time")]
+
+
+def test_an_outage_of_decades_takes_every_one_of_its_days(spark):
+    days = daily_availability(events_of(spark, event("long", "12:00", "2065-04-01 06:00")))
+    totals = days.selectExpr("count(DISTINCT work_date)", "count(*)", "sum(availability)")
+    assert values(totals) == [(14_611, 14_611, 1.25)]
+
+
+def test_a_window_without_bounds_fails_the_release_checks(spark):
+    fact = build_fact_table(*delivery(spark, [reading()], [event("a", "08:00", "09:00")]).cleaned())
+    damaged = fact.withColumn("maintenance_end_time", F.lit(None).cast("timestamp"))
+    assert values(release_checks(damaged).where("failed_rows > 0")) == [("window_bounds", 1, 1)]
+
+
 def test_a_maintenance_signal_outside_every_window_is_unlogged(spark):
     signals = {"08:10": "Repair", "08:20": "None", "12:00": "Repair", "13:00": None}
     readings = [reading(time, maintenance_type=signal) for time, signal in signals.items()]
