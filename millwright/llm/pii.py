@@ -116,8 +116,8 @@ class PiiDetector:
             return F.coalesce(*verdicts, F.lit(False))
 
         def outermost(spans: Column) -> Column:
-            def sticking_out(reached: Column) -> Column:
-                return F.filter(spans, lambda span, at: span["strict"] | (span["end"] > reached[at]))
+            def sticking_out(ends: Column) -> Column:
+                return F.filter(spans, lambda span, at: span["strict"] | (span["end"] > ends[at]))
 
             return let(reach(spans), sticking_out)
 

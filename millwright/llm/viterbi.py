@@ -58,7 +58,7 @@ class Lattice:
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[str]]:
         """The best segmentation of each word."""
         known, gain = self._pieces, self.gain
-        # Per prefix: its best score, the last piece on that path, and where a longer piece may start.
+        # Per prefix: its best score, that path's last piece, and where a longer piece may start.
         path = [(0.0, "", 0)]
         previous = ""
         for word in sorted_words:

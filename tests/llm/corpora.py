@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Document = tuple[int | None, str | None]
 
-# Null and blank texts, unusual characters, repeated rows, and ids that are null, negative or shared.
+# Null and blank texts, unusual characters, repeated rows, and null, negative or shared ids.
 ODD_DOCUMENTS: list[Document] = [
     (9001, None),
     (9002, ""),

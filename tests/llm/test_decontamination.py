@@ -57,8 +57,8 @@ def test_a_hash_hit_counts_only_if_the_words_agree(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_ROLL", np.uint64(0))
     items = [(1, "red green blue"), (2, "black white blue")]
     docs = documents(spark, [(1, "some other blue"), (2, "black white blue")])
-    found = benchmark(spark, items).find_in(docs)
-    assert_rows(found.select("doc_id", "n_hit", F.array_join("item_ids", ",")), [(1, 0, ""), (2, 3, "2")])
+    found = benchmark(spark, items).find_in(docs).select("doc_id", "n_hit", "item_ids")
+    assert found.collect() == [(1, 0, []), (2, 3, ["2"])]
 
 
 def test_documents_go_from_one_hit_word_in_twenty_without_a_shuffle(spark):
@@ -75,7 +75,8 @@ def test_spans_are_cut_out_and_the_rest_stays(spark):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    assert_rows(benchmark(spark, []).remove_documents(documents(spark, ODD_DOCUMENTS)), ODD_DOCUMENTS)
+    kept = benchmark(spark, []).remove_documents(documents(spark, ODD_DOCUMENTS))
+    assert_rows(kept, ODD_DOCUMENTS)
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_corpus):

@@ -94,7 +94,8 @@ def test_a_column_with_too_many_labels_is_refused(spark, monkeypatch):
 
 def test_held_out_documents_of_the_sample_corpus_are_recognised(spark, sample_corpus):
     truth = queries.read_table(spark, sample_corpus, "documents")
-    held_out = queries.document_languages(spark, sample_corpus).where("held_out").join(truth, "doc_id")
+    predictions = queries.document_languages(spark, sample_corpus)
+    held_out = predictions.where("held_out").join(truth, "doc_id")
     right, total = held_out.agg(F.expr("count_if(lang_pred = lang)"), F.count("*")).first()
     assert 0.25 < total / truth.count() < 0.4
     assert right / total >= 0.98

@@ -61,7 +61,7 @@ PATTERNS = st.recursive(
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.builds("({}|{})".format, inner, inner),
-        st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{4}", "{2,5}"])),
+        st.builds("(?:{}){}".format, inner, st.sampled_from("? * + {2} {4} {2,5}".split())),
     ),
     max_leaves=8,
 )
@@ -95,9 +95,9 @@ def test_the_base_spans_are_those_of_plain_searches(spark):
 
 
 def test_known_formats_are_found(spark):
-    fence = "-" * 5
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
     examples = {
-        "private_key": f"{fence}BEGIN RSA PRIVATE KEY{fence}\nZZZZ\n{fence}END RSA PRIVATE KEY{fence}",
+        "private_key": f"{begin}\nZZZZ\n{end}",
         "repository_token": "ghp_" + "Z" * 36,
         "chat_token": "xoxb-" + "Z" * 12,
         "payment_key": "sk_live_" + "Z" * 24,

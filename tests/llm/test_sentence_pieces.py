@@ -52,7 +52,7 @@ def test_odd_texts_encode_as_in_the_library_and_come_back(spark, library):
 @pytest.mark.parametrize("kind", ["UNIGRAM", "BPE"])
 def test_other_models_encode_as_in_the_library(spark, tmp_path, kind):
     draw = random.Random(2)
-    stems = ["".join(letters) for length in (1, 2, 3, 4) for letters in product("abc", repeat=length)]
+    stems = ["".join(letters) for size in range(1, 5) for letters in product("abc", repeat=size)]
     pieces = [MARK, *"abc", *draw.sample(stems[3:], 50), *[MARK + stem for stem in stems[:9]]]
     scores = {piece: -draw.randrange(1, 2**14) / 2**10 for piece in pieces}
     model_file = write_model(tmp_path / "hand.model", kind, scores)
@@ -96,4 +96,5 @@ def test_the_report_on_the_sample_corpus(spark, sample_corpus, library):
     texts = dict(sample_rows(sample_corpus, "documents", "doc_id", "text"))
     found = queries.document_tokens(spark, sample_corpus).collect()
     assert len(found) == len(texts)
-    assert all(row.round_trip and row.token_ids == library.encode(texts[row.doc_id]) for row in found)
+    for row in found:
+        assert row.round_trip and row.token_ids == library.encode(texts[row.doc_id])

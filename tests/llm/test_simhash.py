@@ -84,5 +84,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_the_report_on_the_sample_corpus(spark, sample_corpus):
-    expected = brute_force.near_duplicates(sample_rows(sample_corpus, "documents", "doc_id", "text"))
-    assert_rows(queries.near_duplicates(spark, sample_corpus), expected)
+    rows = sample_rows(sample_corpus, "documents", "doc_id", "text")
+    assert_rows(queries.near_duplicates(spark, sample_corpus), brute_force.near_duplicates(rows))

@@ -20,7 +20,7 @@ def urls(spark, values):
 
 def test_the_longest_fitting_rule_wins_and_else_the_list_decides(spark):
     expected = [
-        ("https://WWW.Example.ORG/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
+        ("https://M.Example.ORG/es/1?x#y", "m.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
         ("http://example.org/en/21", "example.org", "/en/21", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -54,12 +54,13 @@ def test_spellings_of_one_page_are_one_canonical_url(spark):
         "http://a.example:8080/?gclid=1": "a.example:8080",
         "http:///path": None,
     }
-    assert_rows(urls(spark, spellings).select("url", canonical_url(F.col("url"))), spellings.items())
+    found = urls(spark, spellings).select("url", canonical_url(F.col("url")))
+    assert_rows(found, spellings.items())
 
 
 @pytest.mark.parametrize("limit", [MAX_FILTER_BYTES, BLOCK_BYTES], ids=["roomy", "overfull"])
 def test_exactly_the_listed_pages_are_flagged(spark, limit):
-    pages = spark.range(9000).selectExpr("id", "concat('http://a.example/', greatest(id, 3000)) url")
+    pages = spark.range(9000).selectExpr("id", "concat('http://a.test/', greatest(id, 3000)) url")
     flagged = flag_listed(pages, pages.where("id % 4 = 0"), limit)
     is_right = F.col("listed") == ((F.col("id") < 3000) | (F.col("id") % 4 == 0))
     assert_rows(flagged.groupBy(is_right).count(), [(True, 9000)])

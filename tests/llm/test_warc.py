@@ -92,7 +92,7 @@ def test_an_existing_folder_is_not_overwritten(spark, archive):
         archive_pages(pages(spark, []), str(archive))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "http://a.example/", "x" * 2**24)]], ids=["none", "huge"])
+@pytest.mark.parametrize("rows", [[], [(1, "http://a.test/", "x" * 2**24)]], ids=["none", "huge"])
 def test_no_pages_and_a_huge_page(spark, tmp_path, rows):
     archive_pages(pages(spark, rows), str(tmp_path / "out"))
     found = read_archives(spark, str(tmp_path / "out"), payloads=False)
