@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 # Small enough that a chunk's arrays stay in the processor's cache. A longer text stands alone.
 CHUNK_BYTES = 2**19
-_CHUNK_ROWS = 4096
+_CHUNK_ROWS = 2048
 
 
 def chunks(columns: Sequence[pa.Array], size: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:

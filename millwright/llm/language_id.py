@@ -12,6 +12,7 @@ import hashlib
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ DIMENSIONS = 2048
 MIN_SCORE = 0.05
 # Bounds the prototypes, which go to every task. More labels than this cannot be languages.
 MAX_LANGUAGES = 4096
+# For a prototype, a text's trigram counts are scaled to this Euclidean length and rounded.
+TEXT_WEIGHT = 2**16
 
 _CHUNK_BYTES = 2**20
 _GRAMS_AT_ONCE = 512
@@ -49,8 +52,9 @@ class LanguageProfiles:
     def learn(cls, docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguageProfiles:
         """Bundle the whole ``text`` of all documents by ``lang``, unless that is null.
 
-        Each task sends one sum per language. The sums are integers, so the prototypes do not
-        depend on how the rows are partitioned. A language without any letter gets none.
+        All texts weigh the same, so a long and repetitive one cannot take a language over. Each
+        task sends one sum per language. The sums are integers, so the prototypes do not depend on
+        how the rows are partitioned. A language without any letter gets none.
         """
 
         def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +62,9 @@ class LanguageProfiles:
             for batch in batches:
                 for texts, labels in chunks(batch.columns, _CHUNK_BYTES):
                     labels = labels.dictionary_encode()
-                    vectors = _Trigrams(texts).bundle(labels.indices.to_numpy(), dimensions)
+                    vectors = _Trigrams(texts).group_profiles(labels.indices.to_numpy(), dimensions)
                     for label, vector in zip(labels.dictionary.to_pylist(), vectors):
-                        totals[label] = totals.get(label, 0) + vector.astype(np.int64)
+                        totals[label] = totals.get(label, 0) + vector
                     _check_count(len(totals))
             for label, total in totals.items():
                 if total.any():
@@ -114,7 +118,7 @@ class LanguageProfiles:
             if not len(languages):
                 return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
             trigrams = _Trigrams(texts)
-            vectors = trigrams.bundle(np.arange(len(texts)), prototypes.shape[1])
+            vectors = trigrams.profiles(prototypes.shape[1])
             norms = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(prototypes, axis=1))
             cosines = vectors @ prototypes.T / np.maximum(norms, 1)
             return [
@@ -141,43 +145,45 @@ class _Trigrams:
         numbers = np.zeros(present[-1] + 1, np.int64)
         folded = [_folded(chr(point)) for point in present]
         self._alphabet, numbers[present] = np.unique(folded, return_inverse=True)
-        symbols = numbers[points]
+        symbols, size = numbers[points], len(self._alphabet)
         kept = symbols > 0
         kept |= np.roll(kept, 1)
         kept[starts] = True
-        self._symbols = symbols[kept]
-        self._lengths = np.add.reduceat(kept, starts, dtype=np.int64)
+        symbols = symbols[kept]
+        text = np.repeat(np.arange(len(texts)), np.add.reduceat(kept, starts, dtype=np.int64))
 
-    def bundle(self, groups: np.ndarray, dimensions: int) -> np.ndarray:
-        """The sum of all trigram vectors per group, given each text's group number.
-
-        Every distinct trigram is bound once, and added as often as it occurs.
-        """
-        size, group_count = len(self._alphabet), int(groups.max()) + 1
-        grams, owners, counts = self._counts(groups, group_count)
-        distinct, firsts, columns = np.unique(grams, return_index=True, return_inverse=True)
-        bounds = np.append(firsts[::_GRAMS_AT_ONCE], len(grams))
+        # Every trigram and text that holds it, in that order, with how often it does.
+        grams = (symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:]
+        pairs = (grams * len(texts) + text[:-2])[text[:-2] == text[2:]]
+        pairs, self._counts = np.unique(pairs, return_counts=True)
+        self._grams, self._texts = np.divmod(pairs, len(texts))
+
+    def profiles(self, dimensions: int) -> np.ndarray:
+        """The sum of all trigram vectors of each text."""
+        texts = np.arange(len(self.has_letter))
+        return self._bundle(texts, self._counts.astype(np.float32), dimensions)
+
+    def group_profiles(self, groups: np.ndarray, dimensions: int) -> np.ndarray:
+        """The sum of the profiles by each text's group number, all scaled to the same weight."""
+        norms = np.sqrt(np.bincount(self._texts, self._counts**2))
+        weights = np.round(TEXT_WEIGHT * self._counts / norms[self._texts])
+        return self._bundle(groups, weights, dimensions).astype(np.int64)
+
+    def _bundle(self, groups: np.ndarray, weights: np.ndarray, dimensions: int) -> np.ndarray:
+        """Bind every distinct trigram once, and add it to the groups by its weights in them."""
+        size, is_new = len(self._alphabet), np.diff(self._grams, prepend=-1) > 0
         letters = np.stack([_letter_vector(point, dimensions) for point in self._alphabet])
         first, second, third = (np.roll(letters, turns, axis=1) for turns in (2, 1, 0))
-        sums = np.zeros((group_count, dimensions))
-        for start, stop in zip(bounds, bounds[1:]):
-            block = distinct[columns[start] :][:_GRAMS_AT_ONCE]
-            bound = first[block // size**2] * second[block // size % size] * third[block % size]
-            touched, rows = np.unique(owners[start:stop], return_inverse=True)
-            weights = np.zeros((len(touched), len(block)), np.float32)
-            weights[rows, columns[start:stop] - columns[start]] = counts[start:stop]
-            sums[touched] += weights @ bound.astype(np.float32)
+        sums = np.zeros((groups.max() + 1, dimensions))
+        for start, stop in pairwise([*np.flatnonzero(is_new)[::_GRAMS_AT_ONCE], len(is_new)]):
+            grams = self._grams[start:stop][is_new[start:stop]]
+            bound = first[grams // size**2] * second[grams // size % size] * third[grams % size]
+            touched, rows = np.unique(groups[self._texts[start:stop]], return_inverse=True)
+            table = np.zeros((len(touched), len(grams)), weights.dtype)
+            np.add.at(table, (rows, np.cumsum(is_new[start:stop]) - 1), weights[start:stop])
+            sums[touched] += table @ bound.astype(weights.dtype)
         return sums
 
-    def _counts(self, groups: np.ndarray, group_count: int) -> tuple[np.ndarray, ...]:
-        """Trigram, group and how often the one occurs in the other, in that order."""
-        size, symbols = len(self._alphabet), self._symbols
-        grams = (symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:]
-        text = np.repeat(np.arange(len(groups), dtype=np.int32), self._lengths)
-        pairs = grams * group_count + np.repeat(groups, self._lengths)[:-2]
-        pairs, counts = np.unique(pairs[text[:-2] == text[2:]], return_counts=True)
-        return (*np.divmod(pairs, group_count), counts)
-
 
 def _folded(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else _GAP

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import language_id, queries
-from millwright.llm.language_id import LanguageProfiles
+from millwright.llm.language_id import DIMENSIONS, TEXT_WEIGHT, LanguageProfiles
 from tests.llm.corpora import assert_rows, documents
 
 LABELLED = [
@@ -32,18 +34,28 @@ def profiles(spark):
     return learn(spark)
 
 
-def plain_profile(text):
+def plain_profile(text, weight=None):
     letters = " " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
-    vectors = [language_id._letter_vector(ord(each), language_id.DIMENSIONS) for each in letters]
-    trigrams = zip(vectors, vectors[1:], vectors[2:])
-    return sum((np.roll(a, 2) * np.roll(b, 1) * c).astype(int) for a, b, c in trigrams)
+    counts = Counter(zip(letters, letters[1:], letters[2:]))
+    scale = weight / math.hypot(*counts.values()) if weight else 1
+    profile = 0
+    for trigram, count in counts.items():
+        a, b, c = (language_id._letter_vector(ord(letter), DIMENSIONS) for letter in trigram)
+        profile += round(scale * count) * (np.roll(a, 2) * np.roll(b, 1) * c).astype(int)
+    return profile
 
 
-def test_a_prototype_is_the_sum_of_its_bound_trigrams(profiles):
+def test_a_prototype_is_the_sum_of_its_texts_bound_trigrams(profiles):
     assert profiles.languages == ["de", "en", "ru"]
     for language, prototype in zip(profiles.languages, profiles.prototypes):
-        texts = [text for text, label in LABELLED if label == language]
-        assert np.array_equal(prototype, sum(map(plain_profile, texts)))
+        scaled = [plain_profile(text, TEXT_WEIGHT) for text, label in LABELLED if label == language]
+        assert np.array_equal(prototype, sum(scaled))
+
+
+def test_one_huge_text_does_not_take_its_language_over(spark):
+    flooded = learn(spark, [*LABELLED, ("la " * 500_000, "en")])
+    found = flooded.identify(documents(spark, [(1, "The children play in the garden")])).first()
+    assert found.lang_pred == "en" and found.score > 0.3
 
 
 def test_the_score_is_the_cosine(spark, profiles):
