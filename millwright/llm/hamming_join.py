@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.joins import lookup, with_keys, without_keys
+from millwright.session import task_count
 from millwright.sources.scratch import materialized
 
 BITS = 64
@@ -50,10 +51,8 @@ def near_links(
     subtrees = members.groupBy("node").agg(F.collect_list("fingerprint"))
     for side in _SIDES:
         pairs = pairs.join(subtrees.toDF(side, f"{side}_members"), side)
-    # A fixed count, as Spark would merge these partitions by their bytes and not by their work.
-    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pairs.repartition(tasks, *_SIDES)
+        pairs.repartition(task_count(pairs.sparkSession), *_SIDES)
         .select("left_members", "right_members")
         .mapInArrow(link, "left long, right long")
     )
@@ -64,14 +63,22 @@ def _walk_top(
 ) -> tuple[DataFrame, DataFrame]:
     """The pairs of small nodes that are within the budget, and each fingerprint's small node."""
     root = _node(F.lit(0).cast("long"), 0)
-    pairs = below.sparkSession.range(1, numPartitions=1).select(*map(root.alias, _SIDES))
-    placed = []
+    pairs = below.sparkSession.range(1, numPartitions=1).select(
+        *map(root.alias, _SIDES), *[F.lit(True).alias(f"{side}_is_large") for side in _SIDES]
+    )
+    is_large, placed = F.col("count") > subtree_size, []
     for depth in range(_LEVELS_PER_JOIN, BITS + 1, _LEVELS_PER_JOIN):
         members = below.select("fingerprint", _node(F.col("fingerprint"), depth).alias("node"))
         nodes = materialized(members.groupBy("node").count())
-        children = nodes.select(_node(F.col("node.path"), depth - _LEVELS_PER_JOIN), "node")
-        pairs = _descend(pairs, children, max_distance)
-        large = nodes.where(F.col("count") > subtree_size)
+        pairs = _descend(pairs, depth, max_distance)
+        for side in _SIDES:
+            pairs = (
+                lookup(pairs, nodes.toDF(side, "count"), [side])
+                .where(f"count IS NOT NULL OR {side}.depth < {depth}")
+                .withColumn(f"{side}_is_large", is_large)
+                .drop("count")
+            )
+        large = nodes.where(is_large)
         if large.isEmpty():
             break
         placed.append(without_keys(members, large, ["node"]))
@@ -85,14 +92,13 @@ def _node(fingerprint: Column, depth: int) -> Column:
     return F.struct(path.alias("path"), F.lit(depth).alias("depth"))
 
 
-def _descend(pairs: DataFrame, children: DataFrame, max_distance: int) -> DataFrame:
-    """Replace the nodes of each pair by their children, if they have any, and prune."""
+def _descend(pairs: DataFrame, depth: int, max_distance: int) -> DataFrame:
+    """Replace the large nodes of each pair by their possible children at that depth, and prune."""
     for side in _SIDES:
-        pairs = (
-            lookup(pairs, children.toDF(side, "child"), [side])
-            .withColumn(side, F.coalesce("child", side))
-            .drop("child")
-        )
+        child = f"struct({side}.path | shiftleft(bits, {BITS - depth}) AS path, {depth} AS depth)"
+        children = f"transform(sequence(0L, {2**_LEVELS_PER_JOIN - 1}), bits -> {child})"
+        next_nodes = F.expr(f"if({side}_is_large, {children}, array({side}))")
+        pairs = pairs.withColumn(side, F.explode(next_nodes))
     unknown = f"{BITS} - least(left.depth, right.depth)"
     errors = f"bit_count(shiftrightunsigned(left.path ^ right.path, {unknown}))"
     return pairs.where(f"left.path <= right.path AND {errors} <= {max_distance}")

@@ -14,7 +14,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import quoted
 from millwright.llm.batches import chunked_udf, ranges
 from millwright.llm.frames import attach, document_key, document_text, unused_name
 from millwright.llm.hamming_join import SUBTREE_SIZE, near_links
@@ -75,15 +74,14 @@ def drop_near_duplicates(
         .count()
         .where("NOT leads OR count > 1")
     )
-    fate, key = unused_name(docs, "fate"), unused_name(docs, "key")
+    fate = unused_name(docs, "fate")
     kept = attach(docs, document_key(), fates.select("key"), fate, "left_anti")
     repeated_leaders = fates.where("leads").select("key")
     if repeated_leaders.isEmpty():
         return kept
     repeats = attach(docs, document_key(), materialized(repeated_leaders), fate, "left_semi")
-    content = f"to_json(struct({', '.join(map(quoted, docs.columns))}))"
-    chosen = first_per_key(repeats.withColumn(key, document_key()), [key], [content])
-    return kept.union(chosen.drop(key))
+    packed = repeats.select(document_key().alias("key"), F.struct("*").alias("content"))
+    return kept.union(first_per_key(packed, ["key"], ["to_json(content)"]).select("content.*"))
 
 
 def _grouped(
