@@ -6,6 +6,8 @@ All but the last return the columns that they were given. An empty corpus stays
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.llm.decontamination import Benchmark
@@ -14,6 +16,7 @@ from millwright.llm.queries import read_table
 from millwright.llm.secret_scan import redact_secrets
 from millwright.llm.sentence_pieces import encode
 from millwright.llm.simhash import drop_near_duplicates
+from millwright.session import build_session
 from millwright.sources.scratch import materialized
 
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialized(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the stages on a corpus folder and write the encoded documents as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="folder for the result; it must not exist yet")
+    arguments = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, arguments.corpus).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
