@@ -1,19 +1,20 @@
 """Removing every long passage that occurs more than once in a corpus.
 
 1. Recompression gives each window of words an *anchor*: a high-level symbol that equal windows
-   share. Neighbouring windows mostly have the same one, so there are far fewer anchors than words.
-2. Spark counts the anchors by name. One that occurs once *clears* all its windows.
-3. The remaining windows are verified: Spark counts them by a 128-bit digest of their words, and
-   clears those that occur once.
-
-What is left is repeated. Only the places of single occurrences are ever needed, and a partial
-aggregate yields those. So a passage in a billion documents leaves each task as one row per
-window, and is never joined to its occurrences.
+   share. Neighbouring windows mostly have the same one; together they are its *stretch*.
+2. Spark counts the stretches by anchor and by a 128-bit digest of their words. In a stretch that
+   recurs, every window is repeated. If its anchor occurs nowhere else, none is.
+3. That leaves the anchors with different stretches, as at the ends of a repeat. One occurrence of
+   each such stretch is verified window by window, again by counting digests.
+
+Only one place per group is ever needed, and a partial aggregate yields that. So a passage in a
+billion documents leaves each task as one row per stretch, and is never joined to its occurrences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.batches import chunked_udf, chunks
+from millwright.llm.bloom import BloomFilter
 from millwright.llm.frames import attach, document_key, document_text, unused_name, with_fields
 from millwright.llm.recompression import anchors
 from millwright.llm.words import SPANS, WHITE_SPACE, Words, spelling
+from millwright.operators.joins import with_keys
 from millwright.sources.scratch import materialized
 
 WINDOW = 35
 
 _SPELLING = spelling(WHITE_SPACE)
-# A set of windows is a word ``at`` and a ``mask``; bit n stands for the window n words before it.
+# A document's key and some of its windows: bit n of the mask is the one n words before ``at``.
+_PLACE = {"id": "long", "variant": "int", "at": "int", "mask": "long"}
 _MASK_BITS = 64
 _RESULT = pa.struct(
     [
@@ -51,97 +55,120 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     than a window. ``kept_text`` has the other words, joined by one space. A null text has no
     words. Ids may be null or repeat.
     """
-    key, by_anchor, by_words = (unused_name(docs, stem) for stem in ("key", "anchored", "verified"))
+    names = [unused_name(docs, stem) for stem in ("key", "doubtful", "single", "verified")]
+    key, doubtful, single, verified = names
     keyed = docs.withColumn(key, document_key())
 
-    def anchor_rows(batch: pa.RecordBatch) -> Iterator[dict]:
-        for texts, keys in chunks(batch.columns):
-            yield from _anchors(Words(texts, _SPELLING), keys, window)
-
-    def window_rows(batch: pa.RecordBatch) -> Iterator[dict]:
-        for texts, keys, cleared in chunks(batch.columns):
-            yield _digests(Words(texts, _SPELLING), keys, window, cleared)
-
-    def with_cleared(rows: DataFrame, singles: DataFrame, name: str) -> DataFrame:
-        cleared = singles.groupBy(F.struct("id", "variant").alias("key")).agg(
-            F.collect_list(F.struct("at", "mask")).alias("windows")
+    def with_windows(rows: DataFrame, places: DataFrame, name: str) -> DataFrame:
+        per_document = places.groupBy(F.struct("id", "variant").alias("key")).agg(
+            F.collect_list(F.struct("at", "mask", "occurrences")).alias("windows")
         )
-        return attach(rows, F.col(key), cleared, name).withColumn(name, F.col(name)["windows"])
-
-    text = document_text().alias("text")
-    single_anchors = materialized(_singles(keyed.select(text, key), anchor_rows, ["name"]))
-    suspected = with_cleared(keyed, single_anchors, by_anchor)
-    single_windows = _singles(suspected.select(text, key, by_anchor), window_rows, ["high", "low"])
-    cut = chunked_udf(lambda texts, *cleared: _cut(texts, window, *cleared), _RESULT)
-    return with_fields(
-        with_cleared(suspected, single_windows, by_words), cut(document_text(), by_anchor, by_words)
-    ).drop(key, by_anchor, by_words)
-
-
-def _singles(
-    docs: DataFrame, occurrences: Callable[[pa.RecordBatch], Iterator[dict]], identity: list[str]
+        return attach(rows, F.col(key), per_document, name).withColumn(name, F.col(name)["windows"])
+
+    texts = keyed.select("text", key)
+    stretches = materialized(_counted(texts, texts.columns, partial(_stretches, window), ["name"]))
+    suspects = with_windows(keyed, _with_rivals(stretches), doubtful)
+    windows = _counted(suspects, ["text", key, doubtful], partial(_windows, window))
+    judged = with_windows(suspects, stretches.where("occurrences = 1"), single)
+    judged = with_windows(judged, windows.where("occurrences = 1"), verified)
+    cut = chunked_udf(partial(_cut, window), _RESULT)
+    return with_fields(judged, cut(document_text(), doubtful, single, verified)).drop(*names)
+
+
+def _counted(
+    docs: DataFrame,
+    inputs: Sequence[str],
+    passages: Callable[..., Iterator[dict]],
+    also_by: Sequence[str] = (),
 ) -> DataFrame:
-    """The document and windows of every occurrence whose ``identity`` no other one has."""
-    place = {"id": "long", "variant": "int", "at": "int", "mask": "long"}
-    columns = dict.fromkeys(identity, "long") | place
+    """The ``occurrences`` of each distinct passage that a function finds, and one of its places."""
+    identity = [*also_by, "high", "low"]
+    columns = dict.fromkeys([*identity, "occurrences"], "long") | _PLACE
+    positions = [docs.columns.index(name) for name in inputs]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(pa.record_batch, occurrences(batch))
+            for texts, *others in chunks([batch.column(at) for at in positions]):
+                for found in passages(Words(texts, _SPELLING), *others):
+                    yield pa.record_batch(found).select(list(columns))
 
+    # All columns go along, so that this and the final pass can share one shuffle of the documents.
     return (
-        docs.mapInArrow(emit, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+        docs.toDF(*[f"column{at}" for at in range(len(docs.columns))])
+        .mapInArrow(emit, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
         .groupBy(identity)
-        .agg(F.count("*").alias("occurrences"), *[F.min(name).alias(name) for name in place])
-        .where("occurrences = 1")
-        .select(*place)
+        .agg(F.sum("occurrences").alias("occurrences"), *[F.first(n).alias(n) for n in _PLACE])
+        .drop("high", "low")
     )
 
 
-def _places(words: Words, keys: pa.StructArray, at: np.ndarray, masks: np.ndarray) -> dict:
-    texts = words.text_of(at)
-    ids, variants = keys.take(texts).flatten()
-    within = (at - words.firsts[texts]).astype(np.int32)
-    return {"id": ids, "variant": variants, "at": within, "mask": masks}
+def _with_rivals(stretches: DataFrame) -> DataFrame:
+    """The stretches that share their anchor with a different one."""
+    shared = materialized(stretches.groupBy("name").count().where("count > 1").select("name"))
+    probed = BloomFilter(shared.toDF("key")).flag(stretches, F.col("name"), "possible")
+    return with_keys(probed.where("possible"), shared, ["name"])
 
 
-def _anchors(words: Words, keys: pa.StructArray, window: int) -> Iterator[dict]:
+def _stretches(window: int, words: Words, keys: pa.StructArray) -> Iterator[dict]:
     starts = words.window_starts(window)
     if not len(starts):
         return
     # A window wider than a mask is anchored in its first words, which repeat whenever it does.
     symbols, choices = anchors(words.hashes(), min(window, _MASK_BITS))
-    chosen = choices[starts]
-    masks = np.zeros(len(symbols.name), np.int64)
-    np.add.at(masks, chosen, 1 << (symbols.start[chosen] - starts))
-    used = np.flatnonzero(masks)
-    names = symbols.name[used].view(np.int64)
-    yield {"name": names, **_places(words, keys, symbols.start[used], masks[used])}
-
-
-def _digests(words: Words, keys: pa.StructArray, window: int, cleared: pa.ListArray) -> dict:
-    starts = _remaining(words, window, cleared)
-    digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(starts, starts + window)))
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    return {"high": high, "low": low, **_places(words, keys, starts, np.ones_like(starts))}
-
-
-def _remaining(words: Words, window: int, *cleared: pa.ListArray) -> np.ndarray:
-    """The starts of the windows that none of the lists clears."""
-    is_cleared = np.zeros(len(words), bool)
-    for per_text in cleared:
-        at, masks = (field.to_numpy() for field in per_text.flatten().flatten())
-        at = at + np.repeat(words.firsts[:-1], per_text.value_lengths().fill_null(0))
-        bits = np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little").view(bool))
-        is_cleared[at[bits // _MASK_BITS] - bits % _MASK_BITS] = True
-    starts = words.window_starts(window)
-    return starts[~is_cleared[starts]]
+    starts = starts[np.argsort(choices[starts], kind="stable")]
+    chosen = symbols.take(choices[starts])
+    firsts = np.flatnonzero(np.diff(choices[starts], prepend=-1))
+    masks = np.add.reduceat(1 << (chosen.start - starts), firsts)
+    yield {
+        "name": chosen.name[firsts].view(np.int64),
+        "occurrences": np.ones_like(firsts),
+        **_digests(words, starts[firsts], np.maximum.reduceat(starts, firsts) + window),
+        **_places(words, keys, chosen.start[firsts], masks),
+    }
+
+
+def _windows(
+    window: int, words: Words, keys: pa.StructArray, doubtful: pa.ListArray
+) -> Iterator[dict]:
+    starts, occurrences = _listed_windows(words, doubtful)
+    yield {
+        "occurrences": occurrences,
+        **_digests(words, starts, starts + window),
+        **_places(words, keys, starts, np.ones_like(starts)),
+    }
+
+
+def _digests(words: Words, starts: np.ndarray, stops: np.ndarray) -> dict:
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(starts, stops)))
+    return dict(zip(("high", "low"), np.frombuffer(digests, np.int64).reshape(-1, 2).T))
 
 
-def _cut(texts: pa.Array, window: int, *cleared: pa.ListArray) -> list:
+def _places(words: Words, keys: pa.StructArray, at: np.ndarray, masks: np.ndarray) -> dict:
+    texts = words.text_of(at)
+    within = (at - words.firsts[texts]).astype(np.int32)
+    return dict(zip(_PLACE, [*keys.take(texts).flatten(), within, masks]))
+
+
+def _listed_windows(words: Words, per_text: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of the windows in each text's list, and the occurrences noted with them."""
+    at, masks, occurrences = (field.to_numpy() for field in per_text.flatten().flatten())
+    at = at + np.repeat(words.firsts[:-1], per_text.value_lengths().fill_null(0))
+    bits = np.flatnonzero(np.unpackbits(masks.view(np.uint8), bitorder="little").view(bool))
+    entries, offsets = np.divmod(bits, _MASK_BITS)
+    return at[entries] - offsets, occurrences[entries]
+
+
+def _cut(window: int, texts: pa.Array, *window_lists: pa.ListArray) -> list:
     words = Words(texts, _SPELLING)
-    repeats = _remaining(words, window, *cleared)
+    doubtful, single, verified = (_listed_windows(words, each)[0] for each in window_lists)
+    is_repeated = np.zeros(len(words), bool)
+    is_repeated[words.window_starts(window)] = True
+    is_repeated[single] = False
+    is_repeated[doubtful] = True
+    is_repeated[verified] = False
+    repeats = np.flatnonzero(is_repeated)
     removed = words.covered(repeats, repeats + window)
+
     starts, stops = words.runs(~removed)
     kept = list(words.phrases(starts, stops))
     bounds = np.searchsorted(starts, words.firsts).tolist()
