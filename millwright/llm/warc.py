@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millwright.llm.frames import attach, unused_name
 from millwright.llm.warc_files import RESPONSE, REVISIT, read_records, write_records
-from millwright.operators.joins import lookup, without_keys
+from millwright.operators.joins import lookup, with_keys, without_keys
 from millwright.sources.scratch import materialized, temporary_copy
 
 # Referring to a smaller payload would take more room than repeating it.
@@ -83,14 +83,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         name for name in ("payload_bytes", "payload_digest", "payload") if name in records.columns
     ]
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
-    originals = (
-        records.where((F.col("record_type") == RESPONSE) & F.col("declared_digest").isNotNull())
-        .groupBy(F.col("declared_digest").alias("key"))
-        .agg(F.min("page_id").alias("refers_to"), F.min(F.struct(*restored)).alias("content"))
+    digest = F.col("declared_digest")
+    responses = records.where((F.col("record_type") == RESPONSE) & digest.isNotNull())
+    if "payload" in restored:
+        # Payloads are heavy, so only those that a revisit asks for go any further.
+        wanted = materialized(records.where(is_revisit).select(digest).distinct())
+        responses = with_keys(responses, wanted, wanted.columns)
+    originals = responses.groupBy(digest.alias("key")).agg(
+        F.min("page_id").alias("refers_to"), F.min(F.struct(*restored)).alias("content")
     )
     name = unused_name(records, "original")
     original = F.col(name)
-    revisits = attach(records.where(is_revisit), F.col("declared_digest"), originals, name)
+    revisits = attach(records.where(is_revisit), digest, originals, name)
     resolved = revisits.withColumns(
         {column: original["content"][column] for column in restored}
     ).withColumn("refers_to", original["refers_to"])
