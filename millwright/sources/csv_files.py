@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millwright.functions.columns import quoted
@@ -27,9 +28,11 @@ _IMPORT = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
 # Spark's parser fails on a line of over 20,480 fields, even in its lenient mode. So files are read
 # as whole lines, under a separator that is no character, and long lines lose their surplus fields.
-_WHOLE_LINES = {"sep": "\uffff", "quote": ""}
+_WHOLE_LINES = {**_DIALECT, "sep": "\uffff", "quote": ""}
 _LINE = schema_of(line_text=TEXT)
 _LONG_LINE_BYTES = 20_000
+# The options under which lines can be parsed one by one.
+_LINE_BY_LINE = {"multiline": "false", "enforceschema": "true", "mode": "permissive"}
 
 # Spark's default format would cut microseconds down to milliseconds.
 _EXPORT = {
@@ -64,13 +67,11 @@ def read_csv(
         multi_line: Allow line breaks inside quotes. Each file is then read by a single task.
         options: Further Spark CSV options, such as ``sep`` or ``escape``.
     """
-    reader = spark.read.options(**_IMPORT, enforceSchema=not strict_header, multiLine=multi_line)
-    reader = reader.options(**options)
+    options = {"enforceSchema": str(not strict_header), "multiLine": str(multi_line), **options}
+    reader = spark.read.options(**_IMPORT).options(**options)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    if strict_header or multi_line:
-        return _typed(reader.schema(_as_text(schema)).csv(path), schema)
-    return _parsed(reader.options(**_WHOLE_LINES).schema(_LINE).csv(path), schema, options)
+    return _declared(reader, path, schema, options)
 
 
 def stream_csv(
@@ -82,7 +83,7 @@ def stream_csv(
 ) -> DataFrame:
     """The CSV files that arrive in a folder as a stream, read by the rules of ``read_csv``."""
     reader = spark.readStream.options(**_IMPORT, maxBytesPerTrigger=batch_bytes).options(**options)
-    return _parsed(reader.options(**_WHOLE_LINES).schema(_LINE).csv(path), schema, options)
+    return _declared(reader, path, schema, options)
 
 
 def write_csv(rows: DataFrame, folder: str, max_files: int = 0, **options: str | int) -> None:
@@ -136,13 +137,22 @@ def is_data_line() -> Column:
 
 def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
     """The typed rows of one feed in a table of CSV lines, by the rules of ``read_csv``."""
-    return _parsed(lines.where((F.col("feed") == feed) & is_data_line()), FEEDS[feed], {})
+    return _parsed(lines.where((F.col("feed") == feed) & is_data_line()), FEEDS[feed], _DIALECT)
 
 
-def _parsed(lines: DataFrame, schema: StructType, options: Mapping[str, str]) -> DataFrame:
-    dialect = _DIALECT | {name.lower(): value for name, value in options.items()}
-    if "multiline" in dialect:
-        raise ValueError("Line breaks inside quotes need the argument multi_line of read_csv.")
+def _declared(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: StructType,
+    options: Mapping[str, str],
+) -> DataFrame:
+    dialect = {name.lower(): str(value) for name, value in {**_DIALECT, **options}.items()}
+    if all(dialect.get(name, value).lower() == value for name, value in _LINE_BY_LINE.items()):
+        return _parsed(reader.options(**_WHOLE_LINES).schema(_LINE).csv(path), schema, dialect)
+    return _typed(reader.schema(_as_text(schema)).csv(path), schema)
+
+
+def _parsed(lines: DataFrame, schema: StructType, dialect: dict[str, str]) -> DataFrame:
     separator = dialect.get("sep", dialect.get("delimiter", ",")).replace(r"\t", "\t")
     line = F.col("line_text")
     shortened = leading_fields(line, len(schema), separator, dialect["quote"], dialect["escape"])
