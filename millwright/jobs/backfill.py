@@ -14,7 +14,7 @@ from millwright.plans.cleaning import READING_RULES, clean_events, clean_operato
 from millwright.plans.fact import build_fact_table
 from millwright.plans.plant import Delivery
 from millwright.sources.partitioned import NameList
-from millwright.sources.scratch import temporary_copy
+from millwright.sources.scratch import scratch_scope, temporary_copy
 from millwright.sources.storage import child
 
 log = logging.getLogger(__name__)
@@ -70,9 +70,10 @@ def backfill(
             days = [F.lit(day).cast("date") for day in step]
             readings = delivery.readings.where(utc_date(parse_timestamp("timestamp")).isin(days))
             reaching = (utc_date("start_ts") <= days[-1]) & (utc_date("end_ts") >= days[0])
-            table.replace(
-                build_fact_table(clean_readings(readings), events.where(reaching), operators)
-            )
+            with scratch_scope(spark):
+                table.replace(
+                    build_fact_table(clean_readings(readings), events.where(reaching), operators)
+                )
             finished.update(step)
             progress.save(finished)
             log.info("Built %d days of %s, from %s to %s", len(step), path, step[0], step[-1])

@@ -63,6 +63,12 @@ def by_span(start: str, end: str) -> Layout:
     return Layout("days", F.concat_ws("_", utc_date(start), rounded))
 
 
+def by_hash(key: Sequence[str], buckets: int) -> Layout:
+    """That many folders, named like ``3-of-8``."""
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    return Layout("bucket", F.concat(bucket.cast(TEXT), F.lit(f"-of-{buckets}")))
+
+
 class NameList:
     """A set of partition names in a small JSON file. A missing or half-written file is empty."""
 
@@ -286,9 +292,8 @@ class BucketedTable(PartitionedTable):
     ) -> None:
         self._hashed = hashed or key
         self._rows_per_bucket = rows_per_bucket
-        self._use_buckets(1)
-        super().__init__(spark, path, schema, key, self.layout)
-        counts = [int(name.rpartition("-of-")[2]) for name in self.partitions()]
+        super().__init__(spark, path, schema, key, by_hash(self._hashed, 1))
+        counts = [int(name.partition("-of-")[2]) for name in self.partitions()]
         self._use_buckets(max(counts, default=1))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -308,5 +313,4 @@ class BucketedTable(PartitionedTable):
 
     def _use_buckets(self, count: int) -> None:
         self.buckets = count
-        bucket = F.pmod(F.xxhash64(*self._hashed), F.lit(count))
-        self.layout = Layout("bucket", F.concat(bucket.cast(TEXT), F.lit(f"-of-{count}")))
+        self.layout = by_hash(self._hashed, count)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.sources.storage import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders of the copies that were made in the innermost ``scratch_scope``.
 _scoped_copies: ContextVar[list[str]] = ContextVar("scoped_copies")
@@ -83,6 +84,20 @@ def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
         _remove_copy(rows.sparkSession, folder)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's queries as soon as each has ended.
+
+    Otherwise they fill the executors' disks until a garbage collection happens to notice them.
+    """
+    usual = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, usual)
+
+
 def iterated(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
 ) -> DataFrame:
