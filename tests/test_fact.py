@@ -78,12 +78,19 @@ def test_release_checks_count_each_broken_promise(spark):
         "line_id": "press",
         **dict.fromkeys(WINDOW_FLAGS, 0),
     }
+    covered = {
+        "maintenance_event_id": "e",
+        "maintenance_start_time": at("07:00"),
+        "maintenance_end_time": at("09:00"),
+        "in_maintenance_window": 1,
+    }
     faults = {
         "line_id": {"line_id": None},
         "scrap_qty": {"scrap_qty": -1},
-        "window_has_started": {"maintenance_start_time": at("08:01")},
-        "window_is_open": {"maintenance_end_time": at("07:59")},
-        "window_flag": {"maintenance_event_id": "e"},
+        "window_has_started": {**covered, "maintenance_start_time": at("08:01")},
+        "window_is_open": {**covered, "maintenance_end_time": at("07:59")},
+        "window_bounds": {**covered, "maintenance_end_time": None},
+        "window_flag": {**covered, "in_maintenance_window": 0},
         "breakdown_flag": {"maintenance_reason": "belt breakdown"},
     }
     rows = [sound, sound, *[{**sound, "order_id": name, **faults[name]} for name in faults]]

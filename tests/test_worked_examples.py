@@ -5,17 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from millwright import build_fact_table
+from millwright.maintenance.alarms import backtest_limits
 from millwright.maintenance.costs import cost_by_order, cost_per_line
 from millwright.maintenance.outages import daily_availability, outage_peaks
 from millwright.maintenance.spares import spare_usage
+from millwright.production.changeovers import changeover_matrix
 from millwright.production.losses import oee_losses, scrap_control_chart
 from millwright.quality.audits import maintenance_signals
 from millwright.quality.profiles import category_drift, misspelled_ids
 from millwright.quality.queries import quarantine_events
-from millwright.quality.release import release_checks
 from tests.samples import (
     delivery,
     event,
@@ -91,10 +91,34 @@ def test_an_outage_of_decades_takes_every_one_of_its_days(spark):
     assert values(totals) == [(14_611, 14_611, 1.25)]
 
 
-def test_a_window_without_bounds_fails_the_release_checks(spark):
-    fact = build_fact_table(*delivery(spark, [reading()], [event("a", "08:00", "09:00")]).cleaned())
-    damaged = fact.withColumn("maintenance_end_time", F.lit(None).cast("timestamp"))
-    assert values(release_checks(damaged).where("failed_rows > 0")) == [("window_bounds", 1, 1)]
+def test_a_changeover_lasts_until_the_next_products_first_good_output(spark):
+    def run(order, product, *times, **changes):
+        return [reading(time, order_id=order, product_id=product, **changes) for time in times]
+
+    readings = readings_of(
+        spark,
+        *run("1", "hinge", "06:00", "07:00"),
+        *run("2", "latch", "07:10", machine_state="Setup"),
+        *run("2", "latch", "07:30"),
+        *run("3", "hinge", "08:00", scrap_qty=90),
+        *run("4", "latch", "08:10", "09:00"),
+        *run("5", "pin", "09:00"),
+    )
+    assert values(changeover_matrix(readings)) == [
+        ("north", "hinge", "latch", 2, 2, 2400.0, 1200.0),
+        ("north", "latch", "hinge", 1, 0, None, None),
+    ]
+
+
+def test_a_lower_vibration_limit_warns_earlier_and_more_often_in_vain(spark):
+    levels = {"01:00": 3.5, "08:00": 3.5, "09:30": 4.5, "11:01": 3.5}
+    readings = [reading(time, vibration_mm_s=level) for time, level in levels.items()]
+    breakdowns = [event(time, time, time, reason="Breakdown") for time in ("12:00", "20:00")]
+    report = backtest_limits(readings_of(spark, *readings), events_of(spark, *breakdowns), [3, 4])
+    assert values(report) == [
+        ("north", 3.0, 3, 1, 2, 1, 4 * 3600.0),
+        ("north", 4.0, 1, 0, 2, 1, 2.5 * 3600.0),
+    ]
 
 
 def test_a_maintenance_signal_outside_every_window_is_unlogged(spark):
