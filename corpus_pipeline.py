@@ -7,6 +7,7 @@ All but the last return the columns that they were given. An empty corpus stays
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from millwright.llm.secret_scan import redact_secrets
 from millwright.llm.sentence_pieces import encode
 from millwright.llm.simhash import drop_near_duplicates
 from millwright.session import build_session
-from millwright.sources.scratch import materialized
+from millwright.sources.scratch import chained
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +60,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each hands on its rows as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    *filters, last = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return last(chained(read_table(spark, sf_dir, "documents"), filters))
 
 
 def main() -> None:

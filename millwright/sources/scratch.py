@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -112,6 +112,19 @@ def iterated(
     return rows
 
 
+def chained(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the ``materialized`` result of the one before. Only the last one stays."""
+    spark, outdated = rows.sparkSession, None
+    for step in steps:
+        folder = _folder_for_copy(spark)
+        with scratch_scope(spark):
+            rows = _through_parquet(step(rows), folder)
+        if outdated is not None:
+            _remove_copy(spark, outdated)
+        outdated = folder
+    return rows
+
+
 def _folder_for_copy(spark: SparkSession) -> str:
     folder = new_scratch_folder(spark, "rows")
     _scoped_copies.get([]).append(folder)

@@ -10,6 +10,7 @@ import pytest
 
 from millwright.sources.scratch import (
     CHECKPOINT_SETTING,
+    chained,
     iterated,
     materialized,
     scratch_scope,
@@ -48,6 +49,15 @@ def test_a_loop_keeps_only_its_last_copy_and_a_scope_none(spark):
     assert copies(spark) == before and lasting.count() == 1
 
 
+def test_a_chain_keeps_only_its_last_result(spark):
+    def doubled(rows):
+        return materialized(rows).union(rows)
+
+    before = copies(spark)
+    assert chained(spark.range(1), [doubled] * 3).count() == 8
+    assert len(copies(spark) - before) == 1
+
+
 def test_the_folder_that_the_session_names_is_used():
     session = session_on("yarn", {CHECKPOINT_SETTING: "hdfs:///scratch"})
     shared_folder(session)
