@@ -32,6 +32,8 @@ MAX_LANGUAGES = 4096
 # For a prototype, a text's trigram counts are scaled to this Euclidean length and rounded.
 TEXT_WEIGHT = 2**16
 
+# A word or two may well consist of rare trigrams only.
+_FEWEST_CHARACTERS_TO_REJECT = 12
 _CHUNK_BYTES = 2**20
 _GRAMS_AT_ONCE = 512
 _GAP = ord(" ")
@@ -97,17 +99,18 @@ class LanguageProfiles:
     ) -> DataFrame:
         """The documents, unchanged, that are in a ``wanted`` language; by default any learned one.
 
-        Texts without letters go, and so do those that resemble no prototype. If no language was
-        learned or asked for, there is nothing to resemble, and all texts with a letter stay.
+        Texts without letters go, and so do those that resemble no prototype, unless they are too
+        short to tell. If no language was learned or asked for, all texts with a letter stay.
         """
         if not self.languages and wanted is None:
             return docs.where(document_text().rlike(r"\p{L}"))
         name = unused_name(docs, "prediction")
         found = F.col(name)
         accepted = list(self.languages if wanted is None else wanted)
+        is_short = F.length("text") < _FEWEST_CHARACTERS_TO_REJECT
         return (
             with_fields(docs, F.struct(self._prediction().alias(name)))
-            .where(found["lang_pred"].isin(accepted) & (found["score"] >= min_score))
+            .where(found["lang_pred"].isin(accepted) & (is_short | (found["score"] >= min_score)))
             .drop(name)
         )
 

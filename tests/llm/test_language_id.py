@@ -92,6 +92,10 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, profiles):
     assert_rows(profiles.keep_recognised(documents(spark, rows), wanted=["de"]), rows[1:2])
 
 
+def test_a_text_too_short_to_tell_is_kept(spark, profiles):
+    assert_rows(profiles.keep_recognised(documents(spark, [(1, "Q.")]), min_score=0.5), [(1, "Q.")])
+
+
 def test_without_labels_nothing_is_named_and_only_letterless_texts_go(spark):
     nothing, docs = learn(spark, []), documents(spark, [(1, "words"), (2, "42")])
     assert_rows(nothing.identify(docs).select("lang_pred", "score"), [("und", 0.0)] * 2)
