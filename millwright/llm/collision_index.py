@@ -28,7 +28,7 @@ _VERIFIED_AT_ONCE = 2**16
 
 
 class CollisionIndex:
-    """The sorted projections of fewer than 65,536 finite vectors, not all of them zero."""
+    """The sorted projections of some finite vectors, not all of them zero."""
 
     def __init__(self, vectors: np.ndarray, directions: int, seed: int = 0) -> None:
         self.vectors = vectors
@@ -39,7 +39,7 @@ class CollisionIndex:
         projections = self._directions @ lifted.T
         order = projections.argsort(axis=1)
         self._sorted = np.take_along_axis(projections, order, axis=1)
-        self._ranks = order.argsort(axis=1).astype(np.uint16)
+        self._ranks = order.argsort(axis=1).astype(np.min_scalar_type(len(vectors)))
 
         normal = NormalDist()
         rate = 2 * normal.cdf(_HALF_WINDOW) - 1
@@ -80,11 +80,11 @@ class CollisionIndex:
     def _collisions(self, centres: np.ndarray, half_widths: np.ndarray) -> np.ndarray:
         shape = (len(half_widths), len(self.vectors))
         counts = np.zeros(shape, np.min_scalar_type(len(self._sorted)))
-        for projections, ranks, centre in zip(self._sorted, self._ranks, centres):
-            start = projections.searchsorted(centre - half_widths).astype(np.uint16)
-            stop = projections.searchsorted(centre + half_widths, "right").astype(np.uint16)
+        windows = np.stack([centres - half_widths, centres + half_widths], axis=1)[..., None]
+        for projections, ranks, window in zip(self._sorted, self._ranks, windows):
+            start, stop = projections.searchsorted(window).astype(ranks.dtype)
             # Ranks before the window wrap around to large numbers, so one comparison is enough.
-            counts += (ranks - start[:, None] < (stop - start)[:, None]).view(np.uint8)
+            counts += (ranks - start < stop - start).view(np.uint8)
         return counts
 
 
@@ -101,7 +101,8 @@ def inner_products(
 
 
 def _kth_largest(values: np.ndarray, k: int) -> np.ndarray:
-    return np.partition(values.astype(np.result_type(values, np.int32)), -k, axis=1)[:, -k]
+    """Sorting is faster here than partitioning, which the many equal values slow down."""
+    return np.sort(values.astype(np.result_type(values, np.int32), copy=False))[:, -k]
 
 
 def _directions(dimensions: int, count: int, seed: int) -> np.ndarray:

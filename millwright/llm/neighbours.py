@@ -24,7 +24,6 @@ DIRECTIONS = 128
 SHARD_SIZE = 8192
 BLOCK_SIZE = 8192
 
-_MAX_INDEX_SIZE = 2**15
 _QUERIES_AT_ONCE = 32
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 # From a shard's vectors to a function like ``CollisionIndex.scores``.
@@ -88,15 +87,13 @@ def _search(
 ) -> DataFrame:
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = []
-        if block.num_rows:
-            query_ids, asked = _arrays(block)
-            for first in range(0, shard.num_rows, _MAX_INDEX_SIZE):
-                ids, indexed = _arrays(shard.slice(first, _MAX_INDEX_SIZE))
-                score = scorer(indexed)
-                for start in range(0, len(asked), _QUERIES_AT_ONCE):
-                    part = slice(start, start + _QUERIES_AT_ONCE)
-                    scores = score(asked[part], query_ids[part, None] != ids, k)
-                    found.append(_best(query_ids[part], ids, scores, k))
+        if shard.num_rows and block.num_rows:
+            (ids, indexed), (query_ids, asked) = _arrays(shard), _arrays(block)
+            score = scorer(indexed)
+            for start in range(0, len(asked), _QUERIES_AT_ONCE):
+                part = slice(start, start + _QUERIES_AT_ONCE)
+                scores = score(asked[part], query_ids[part, None] != ids, k)
+                found.append(_best(query_ids[part], ids, scores, k))
         return pa.Table.from_batches(found, _FOUND)
 
     vectors, queries = materialized(_usable(vectors)), materialized(_usable(queries))
@@ -134,14 +131,15 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors in the order of the ids, so that a repeated task finds the same."""
+    rows = rows.sort_by("vec_id")
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
     return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(rows.num_rows, -1)
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
     """The ``k`` best verified vectors of each query."""
-    place = max(len(ids) - k, 0)
-    least = np.partition(scores, place, axis=1)[:, place, None]
+    least = np.sort(scores)[:, -min(k, len(ids)), None]
     rows, columns = np.nonzero((scores >= least) & (scores > -np.inf))
     order = np.lexsort((ids[columns], -scores[rows, columns], rows))
     kept = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
