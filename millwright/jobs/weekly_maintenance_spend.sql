@@ -2,7 +2,9 @@
 -- A starting point for statements of your own: the CSV source is called maintenance_events.
 SELECT
     factory_id,
-    trunc(try_to_date(string(start_time)), 'WEEK') AS week_start,
+    CASE WHEN string(start_time) RLIKE r'^\s*\d{4}-\d\d-\d\d([ T]|\s*\z)'
+        THEN trunc(try_to_date(string(start_time)), 'WEEK')
+    END AS week_start,
     lower(trim(maintenance_type)) AS maintenance_type,
     count(*) AS event_count,
     sum(bigint(downtime_min)) AS downtime_min,

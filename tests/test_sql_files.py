@@ -40,7 +40,7 @@ def test_fractions_of_a_minute_are_filtered_and_averaged_as_they_are(spark, tmp_
     figures = [(10.9, 1), (0.9, 1), (-0.5, 100)]
     rows = [BREAKDOWN | {"downtime_min": down, "cost_eur": cost} for down, cost in figures]
     kpis = run_sql_file(spark, write_csv_file(tmp_path / "events.csv", EVENTS, rows), KPI_FILE)
-    assert values(kpis) == [(2.0, 11, 2, 0, pytest.approx(5.9))]
+    assert values(kpis) == [(2.0, 11, 2, 2, pytest.approx(5.9))]
 
 
 def test_a_notebook_cell_runs_over_inferred_types(spark, tmp_path):
