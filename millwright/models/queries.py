@@ -98,4 +98,6 @@ def scrap_root_causes(spark: SparkSession, folder: str) -> DataFrame:
 def trial_scrap_causes(spark: SparkSession, folder: str) -> DataFrame:
     """The combinations of circumstances under which the trial runs of new products scrap more."""
     plant = Plant(spark, folder, readings_from="trial_readings")
-    return scrap_causes.scrap_causes(plant.fact(*scrap_causes.FACT_COLUMNS), plant.events())
+    fact = plant.fact(*scrap_causes.FACT_COLUMNS)
+    # A trial sets its sensors high or low on purpose, so either side of the mean is a level.
+    return scrap_causes.scrap_causes(fact, plant.events(), sensor_band=0)

@@ -28,22 +28,28 @@ FACT_COLUMNS = (
     "scrap_qty",
     "in_maintenance_window",
 )
-
-# A sensor is low or high beyond this many standard deviations from its line's mean.
-_SENSOR_BAND = 1.5
+_AND = " & "
 
 
 def scrap_causes(
-    fact: DataFrame, events: DataFrame, min_lift: float = 1.1, min_z_score: float = 4.0
+    fact: DataFrame,
+    events: DataFrame,
+    min_lift: float = 1.1,
+    min_z_score: float = 4.0,
+    sensor_band: float = 1.5,
 ) -> DataFrame:
     """All combinations, of any number of circumstances, that stand out; ranked by excess scrap.
 
+    Args:
+        sensor_band: How many standard deviations from its line's mean make a sensor low or high.
+
     Returns:
         ``position`` and ``cause``; the combination's readings, output, scrap and ``scrap_rate``;
         the ``expected_rate`` that its parts explain; ``lift`` and ``excess_scrap_qty`` over that
-        rate; and the ``z_score`` of the excess.
+        rate; and the ``z_score`` of the excess. If a narrower finding holds most of that excess,
+        ``trace_of`` names it, and the row is ranked after all that are no such traces.
     """
-    totals = _combination_totals(_circumstances(fact, events))
+    totals = _combination_totals(_circumstances(fact, events, sensor_band))
     # The z-score below cannot exceed the root of the number of readings, so no finding is lost.
     groups = checkpointed(totals.where(F.col("reading_count") >= min_z_score**2))
     cause, scrap, produced = F.col("cause"), F.col("scrap_qty"), F.col("produced_qty")
@@ -56,7 +62,7 @@ def scrap_causes(
         + expected * expected * F.col("produced_sq")
     )
     findings = _with_expected_rate(groups, min_lift).select(
-        F.array_join(cause, " & ").alias("cause"),
+        cause,
         F.size(cause).alias("factor_count"),
         "reading_count",
         produced,
@@ -67,13 +73,31 @@ def scrap_causes(
         excess.alias("excess_scrap_qty"),
         F.try_divide(excess, noise).alias("z_score"),
     ).where((F.col("lift") >= min_lift) & (F.col("z_score") >= min_z_score))
+    traced = _with_traces(findings).withColumn("cause", F.array_join(cause, _AND))
+    order = {"is_trace": F.col("trace_of").isNotNull(), "worst_first": -F.col("excess_scrap_qty")}
     ranked = running(
-        findings.withColumn("worst_first", -F.col("excess_scrap_qty")),
-        [],
-        ["worst_first", "cause"],
-        position=Running(F.sum, F.lit(1)),
+        traced.withColumns(order), [], [*order, "cause"], position=Running(F.sum, F.lit(1))
+    )
+    return ranked.select(F.col("position").cast("int"), *traced.columns)
+
+
+def _with_traces(findings: DataFrame) -> DataFrame:
+    """Add the narrower finding with the highest rate among those with most of a row's excess."""
+    broader = (
+        "transform(sequence(1, shiftleft(1, size(cause)) - 2),"
+        " subset -> filter(cause, (term, n) -> getbit(subset, n) = 1))"
+    )
+    parts = findings.where("factor_count > 1").selectExpr(
+        "struct(scrap_rate, cause, scrap_qty, produced_qty) AS narrower",
+        f"explode({broader}) AS part",
+    )
+    traces = (
+        lookup(parts.withColumnRenamed("part", "cause"), findings, ["cause"], "inner")
+        .where("narrower.scrap_qty - expected_rate * narrower.produced_qty > excess_scrap_qty / 2")
+        .groupBy("cause")
+        .agg(F.array_join(F.max("narrower")["cause"], _AND).alias("trace_of"))
     )
-    return ranked.select(F.col("position").cast("int"), *findings.columns)
+    return lookup(findings, traces, ["cause"])
 
 
 def _with_expected_rate(groups: DataFrame, min_lift: float) -> DataFrame:
@@ -99,7 +123,7 @@ def _with_expected_rate(groups: DataFrame, min_lift: float) -> DataFrame:
     return splits.groupBy(groups.columns).agg(F.max(expected).alias("expected_rate"))
 
 
-def _circumstances(fact: DataFrame, events: DataFrame) -> DataFrame:
+def _circumstances(fact: DataFrame, events: DataFrame, sensor_band: float) -> DataFrame:
     """Every plausible producing reading with the value of each of ``FACTORS``."""
     readings = checkpointed(
         fact.where(is_producing() & (F.col("scrap_qty") <= F.col("produced_qty"))).select(
@@ -113,7 +137,7 @@ def _circumstances(fact: DataFrame, events: DataFrame) -> DataFrame:
 
     def band(sensor: str) -> Column:
         offset = sound_value(sensor) - F.col(f"{sensor}_mean")
-        margin = _SENSOR_BAND * F.col(f"{sensor}_stddev")
+        margin = sensor_band * F.col(f"{sensor}_stddev")
         return F.when(offset > margin, "high").when(offset < -margin, "low")
 
     hours_since = time_between("end_ts", "timestamp", HOUR)

@@ -286,7 +286,27 @@ def test_a_cause_of_four_circumstances_is_found(spark, tmp_path):
         for case in list(cases) * 30
     ]
     cause = "product_id = latch & operator_id = op-1 & shift = night & vibration_mm_s = high"
-    assert cause in dict(causes_in(spark, tmp_path, circumstances)).values()
+    assert causes_in(spark, tmp_path, circumstances)[0] == (1, cause)
+
+
+def test_a_trial_shows_its_cause_first_and_its_parts_as_traces(spark, tmp_path):
+    settings = list(product([50.0, 70.0], [5.0, 7.0])) * 100
+    rows = [
+        reading(
+            (CUTOFF + number * MINUTE).isoformat(),
+            temperature_c=heat,
+            pressure_bar=pressure,
+            scrap_qty=40 if (heat, pressure) == (70, 5) else 10,
+        )
+        for number, (heat, pressure) in enumerate(settings)
+    ]
+    causes = queries.trial_scrap_causes(spark, write_plant(tmp_path, trial_readings=rows))
+    both = "temperature_c = high & pressure_bar = low"
+    assert values(causes, "position", "cause", "trace_of") == [
+        (1, both, None),
+        (2, "pressure_bar = low", both),
+        (3, "temperature_c = high", both),
+    ]
 
 
 def test_each_of_many_types_gets_its_own_fee(spark, tmp_path):
