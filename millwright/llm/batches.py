@@ -7,13 +7,24 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Small enough that a chunk's arrays stay in the processor's cache. A longer text stands alone.
 CHUNK_BYTES = 2**19
 _CHUNK_ROWS = 2048
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python ``BATCH_BYTES`` at a time, unless it has a limit of its own.
+
+    A batch and its results are held both in the JVM and in Python, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def chunks(columns: Sequence[pa.Array], size: int = CHUNK_BYTES) -> Iterator[list[pa.Array]]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.batches import chunked_udf, chunks, offsets_of, utf8
+from millwright.llm.batches import chunked_udf, chunks, offsets_of, prefer_small_batches, utf8
 from millwright.llm.frames import document_text, unused_name, with_fields
 from millwright.sources.scratch import temporary_copy
 
@@ -72,6 +72,7 @@ class LanguageProfiles:
                 if total.any():
                     yield pa.record_batch({"lang": [label], "total": [total]})
 
+        prefer_small_batches(docs.sparkSession)
         sums = (
             docs.select(document_text().alias("text"), F.col("lang").cast("string"))
             .where(F.col("lang").isNotNull())

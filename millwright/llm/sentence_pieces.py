@@ -21,15 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from millwright.llm.batches import chunked_udf, chunks, lists, offsets_of, utf8
+from millwright.llm.batches import (
+    BATCH_BYTES,
+    chunked_udf,
+    chunks,
+    lists,
+    offsets_of,
+    prefer_small_batches,
+    utf8,
+)
 from millwright.llm.frames import document_text, with_fields
 from millwright.llm.viterbi import Lattice
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 
-# More text per trie means fewer words to segment, and takes about ten times as much memory.
-_TRIE_BYTES = 8 * 2**20
 _IDS = pa.list_(pa.int32())
 
 
@@ -56,7 +62,9 @@ def encode(docs: DataFrame, model_file: str | None = None, verify: bool = False)
             result.append(pa.concat_arrays(same))
         return result
 
-    encoded = chunked_udf(encode_chunk, pa.struct(fields), _TRIE_BYTES)
+    prefer_small_batches(docs.sparkSession)
+    # One trie per batch: the more text it covers, the fewer words are segmented.
+    encoded = chunked_udf(encode_chunk, pa.struct(fields), BATCH_BYTES)
     return with_fields(docs, encoded(document_text()))
 
 
