@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from millwright.llm.batches import chunked_udf, chunks
 from millwright.llm.bloom import BloomFilter
-from millwright.llm.frames import attach, document_key, document_text, unused_name, with_fields
+from millwright.llm.frames import document_key, document_text, unused_name, with_fields
 from millwright.llm.recompression import anchors
 from millwright.llm.words import SPANS, WHITE_SPACE, Words, spelling
 from millwright.operators.joins import with_keys
-from millwright.sources.scratch import materialized
+from millwright.sources.scratch import materialized, prompt_shuffle_cleanup
 
 WINDOW = 35
 
@@ -60,14 +60,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     keyed = docs.withColumn(key, document_key())
 
     def with_windows(rows: DataFrame, places: DataFrame, name: str) -> DataFrame:
-        per_document = places.groupBy(F.struct("id", "variant").alias("key")).agg(
-            F.collect_list(F.struct("at", "mask", "occurrences")).alias("windows")
+        listed = places.select(
+            F.struct("id", "variant").alias(key), F.struct("at", "mask", "occurrences").alias(name)
         )
-        return attach(rows, F.col(key), per_document, name).withColumn(name, F.col(name)["windows"])
+        # Shuffled as plain rows, which are far smaller than partial lists of one or two.
+        per_document = listed.repartition(key).groupBy(key).agg(F.collect_list(name).alias(name))
+        return rows.join(per_document, key, "left")
 
     texts = keyed.select("text", key)
-    stretches = materialized(_counted(texts, texts.columns, partial(_stretches, window), ["name"]))
-    suspects = with_windows(keyed, _with_rivals(stretches), doubtful)
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        counted = _counted(texts, texts.columns, partial(_stretches, window), also_by=["name"])
+        stretches = materialized(counted)
+        with_rivals = _with_rivals(stretches)
+    suspects = with_windows(keyed, with_rivals, doubtful)
     windows = _counted(suspects, ["text", key, doubtful], partial(_windows, window))
     judged = with_windows(suspects, stretches.where("occurrences = 1"), single)
     judged = with_windows(judged, windows.where("occurrences = 1"), verified)
