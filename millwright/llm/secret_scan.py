@@ -29,9 +29,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# An armoured key up to its last line or, if that is missing, as far as its Base64 goes.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----"
+    r"|(?:\s++[A-Za-z-]++: [^\r\n]*+)*+(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,}+)++)"
+)
 # Publicly documented formats of keys and tokens, and passwords inside URLs.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+-----END [A-Z ]++-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("repository_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment_key", r"\b[rs]k_live_[A-Za-z0-9]{24,}"),

@@ -40,6 +40,9 @@ _Knowledge = set[str] | Query
 
 def required_trigrams(pattern: str) -> Query:
     """The query of a pattern; ``ANY_TEXT`` if it needs no trigram or uses syntax only Java has."""
+    # An octal escape may have one more digit in Java, which Python would take for a literal.
+    if "\\0" in pattern:
+        return ANY_TEXT
     try:
         with warnings.catch_warnings(action="error"):
             return _as_query(_sequence(syntax.parse(pattern)))

@@ -44,6 +44,7 @@ def satisfies(text, query):
         ("(?!abc)", ANY_TEXT),
         ("[0-9a-f]{24,}", ANY_TEXT),
         (r"abc\p{L}", ANY_TEXT),
+        (r"\0101bc", ANY_TEXT),
         ("[a[b]]cd", ANY_TEXT),
         ("[a-c&&b]cd", ANY_TEXT),
     ],
@@ -109,6 +110,25 @@ def test_known_formats_are_found(spark):
     assert_rows(found, [(4, 4 + len(value), kind) for kind, value in examples.items()])
 
 
+def test_private_keys_are_masked_when_encrypted_escaped_or_cut_off(spark):
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    body = "\n".join(["Z" * 64] * 3)
+    encryption = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,ZZ\n"
+    keys = [
+        f"{begin}\n{encryption}\n{body}\n{end}",
+        f"{begin}\n\n{body}\n=ZZZZ\n{end}".replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"),
+        f"{begin}\n{body}",
+        f"{begin}\n{encryption}\n{body}",
+        f"{begin}\n{body}".replace("\n", r"\n"),
+        f"{begin}{'Z-' * 200_000}Z{end}",
+        begin + f"\n{body}" * 20_000,
+    ]
+    mention = (99, f"A key file opens with {begin} and should never be shared. " * 5000)
+    rows = [(n, f"see {key} and more") for n, key in enumerate(keys)]
+    masked = redact_secrets(documents(spark, [*rows, mention]))
+    assert_rows(masked, [*[(n, "see [SECRET] and more") for n, _ in rows], mention])
+
+
 def test_a_stored_index_serves_new_rules(spark, tmp_path):
     docs = documents(spark, [(1, "pin-1234"), (2, "pin-x"), (3, "nothing")])
     build_postings(docs).write.parquet(str(tmp_path / "index"))
