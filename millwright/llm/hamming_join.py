@@ -4,6 +4,12 @@ Pairs of nodes are traversed together. A pair adds up the bits in which its two
 is pruned, with everything below it, once they exceed the budget. Spark joins walk the top of the
 trie, and go deeper wherever a node is still too large, so clustered fingerprints are split too.
 Tasks then walk the surviving pairs of subtrees down to their leaves.
+
+Near the root every path exists, so a full budget would prune little there. But two fingerprints
+that use up much of it in one half have little left for the other. So a second trie holds them with
+their halves swapped, and each trie releases only part of the budget for the first half of a path
+(Mihov and Schulz, "Fast Approximate Search in Large Dictionaries", 2004). No pair is lost, and at a
+distance of 2 a fingerprint meets 22 of the nodes at depth 20 instead of 211.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from millwright.session import task_count
 from millwright.sources.scratch import materialized
 
 BITS = 64
+HALF = BITS // 2
 # The most fingerprints below a node that is handed to a task.
 SUBTREE_SIZE = 2**17
 _LEVELS_PER_JOIN = 4
@@ -39,36 +46,58 @@ def near_links(
     Args:
         fingerprints: Distinct values in a column ``fingerprint``.
     """
+    budgets = early_budgets(max_distance)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in zip(*batch.columns):
+            for trie, *pair in zip(batch["trie"].to_pylist(), *batch.columns[1:]):
                 left, right = (np.sort(side.values.to_numpy().view(np.uint64)) for side in pair)
-                ends = _spanning_links(left, right, max_distance)
-                yield pa.record_batch([end.view(np.int64) for end in ends], names=_SIDES)
+                ends = _spanning_links(left, right, max_distance, budgets[trie])
+                links = {side: end.view(np.int64) for side, end in zip(_SIDES, ends)}
+                yield pa.record_batch({"trie": np.full(len(ends[0]), trie, np.int32), **links})
 
-    pairs, members = _walk_top(fingerprints.select("fingerprint"), max_distance, subtree_size)
+    pairs, members = _walk_top(fingerprints, max_distance, subtree_size)
     subtrees = members.groupBy("node").agg(F.collect_list("fingerprint"))
     for side in _SIDES:
         pairs = pairs.join(subtrees.toDF(side, f"{side}_members"), side)
     return (
         pairs.repartition(task_count(pairs.sparkSession), *_SIDES)
-        .select("left_members", "right_members")
-        .mapInArrow(link, "left long, right long")
+        .select("left.trie", "left_members", "right_members")
+        .mapInArrow(link, "trie int, left long, right long")
+        .select(*[_turned(F.col(side)).alias(side) for side in _SIDES])
     )
 
 
+def early_budgets(max_distance: int) -> list[int]:
+    """Per trie, in how many bits the first halves of two paths may differ.
+
+    A near pair that exceeds one of these keeps to the other. Equality takes only one trie.
+    """
+    return [budget for budget in (max_distance // 2, (max_distance - 1) // 2) if budget >= 0]
+
+
+def _turned(fingerprint: Column) -> Column:
+    """A fingerprint as the row's ``trie`` holds it, or back: the second one swaps its halves."""
+    swapped = F.shiftleft(fingerprint, HALF).bitwiseOR(F.shiftrightunsigned(fingerprint, HALF))
+    return F.when(F.col("trie") == 0, fingerprint).otherwise(swapped)
+
+
 def _walk_top(
-    below: DataFrame, max_distance: int, subtree_size: int
+    fingerprints: DataFrame, max_distance: int, subtree_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The pairs of small nodes that are within the budget, and each fingerprint's small node."""
+    """The pairs of small nodes that are within the budget, and each fingerprint's small nodes."""
+    trie = F.explode(F.lit(list(range(len(early_budgets(max_distance)))))).alias("trie")
+    below = fingerprints.select("fingerprint", trie).withColumn(
+        "fingerprint", _turned(F.col("fingerprint"))
+    )
     root = _node(F.lit(0).cast("long"), 0)
-    pairs = below.sparkSession.range(1, numPartitions=1).select(
+    tries = fingerprints.sparkSession.range(1, numPartitions=1).select(trie)
+    pairs = tries.select(
         *map(root.alias, _SIDES), *[F.lit(True).alias(f"{side}_is_large") for side in _SIDES]
     )
     is_large, placed = F.col("count") > subtree_size, []
     for depth in range(_LEVELS_PER_JOIN, BITS + 1, _LEVELS_PER_JOIN):
-        members = below.select("fingerprint", _node(F.col("fingerprint"), depth).alias("node"))
+        members = below.withColumn("node", _node(F.col("fingerprint"), depth))
         nodes = materialized(members.groupBy("node").count())
         pairs = _descend(pairs, depth, max_distance)
         for side in _SIDES:
@@ -87,21 +116,27 @@ def _walk_top(
 
 
 def _node(fingerprint: Column, depth: int) -> Column:
-    """The node at that depth above a fingerprint. Its path is padded with zeros."""
+    """The node of the row's ``trie`` at that depth above a fingerprint. Zeros pad its path."""
     path = fingerprint.bitwiseAND(-1 << (BITS - depth) if depth else 0)
-    return F.struct(path.alias("path"), F.lit(depth).alias("depth"))
+    return F.struct("trie", path.alias("path"), F.lit(depth).alias("depth"))
 
 
 def _descend(pairs: DataFrame, depth: int, max_distance: int) -> DataFrame:
     """Replace the large nodes of each pair by their possible children at that depth, and prune."""
     for side in _SIDES:
-        child = f"struct({side}.path | shiftleft(bits, {BITS - depth}) AS path, {depth} AS depth)"
+        path = f"{side}.path | shiftleft(bits, {BITS - depth})"
+        child = f"struct({side}.trie AS trie, {path} AS path, {depth} AS depth)"
         children = f"transform(sequence(0L, {2**_LEVELS_PER_JOIN - 1}), bits -> {child})"
         next_nodes = F.expr(f"if({side}_is_large, {children}, array({side}))")
         pairs = pairs.withColumn(side, F.explode(next_nodes))
-    unknown = f"{BITS} - least(left.depth, right.depth)"
-    errors = f"bit_count(shiftrightunsigned(left.path ^ right.path, {unknown}))"
-    return pairs.where(f"left.path <= right.path AND {errors} <= {max_distance}")
+
+    def errors(levels: int) -> Column:
+        ignored = f"{BITS} - least(left.depth, right.depth, {levels})"
+        return F.expr(f"bit_count(shiftrightunsigned(left.path ^ right.path, {ignored}))")
+
+    early_budget = F.lit(early_budgets(max_distance))[F.col("left.trie")]
+    within_budget = (errors(HALF) <= early_budget) & (errors(BITS) <= max_distance)
+    return pairs.where("left.path <= right.path").where(within_budget)
 
 
 class _Trie:
@@ -122,9 +157,12 @@ class _Trie:
 
 
 def near_pairs(
-    left: np.ndarray, right: np.ndarray, max_distance: int
+    left: np.ndarray, right: np.ndarray, max_distance: int, early_budget: int = BITS
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All near pairs, in batches, of two sorted subtrees that are either equal or disjoint."""
+    """The near pairs, in batches, of two sorted subtrees that are either equal or disjoint.
+
+    Those whose first halves differ in more bits than ``early_budget`` are not sought.
+    """
     is_self_join = left[0] == right[0]
     left_trie = _Trie(left)
     right_trie = left_trie if is_self_join else _Trie(right)
@@ -141,11 +179,12 @@ def near_pairs(
             continue
         pairs = pairs.compress(~at_leaves, axis=1)
         their_children = right_trie.children(pairs[2], pairs[3], bit)
+        budget = min(early_budget, max_distance) if bit >= HALF else max_distance
         survivors = []
         for our_bit, (start, stop) in enumerate(left_trie.children(pairs[0], pairs[1], bit)):
             for their_bit, (their_start, their_stop) in enumerate(their_children):
                 errors = pairs[4] + (our_bit != their_bit)
-                alive = (start < stop) & (their_start < their_stop) & (errors <= max_distance)
+                alive = (start < stop) & (their_start < their_stop) & (errors <= budget)
                 if is_self_join:
                     alive &= start <= their_start
                 stacked = np.array([start, stop, their_start, their_stop, errors])
@@ -156,13 +195,13 @@ def near_pairs(
 
 
 def _spanning_links(
-    left: np.ndarray, right: np.ndarray, max_distance: int
+    left: np.ndarray, right: np.ndarray, max_distance: int, early_budget: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Link each fingerprint of two subtrees to the least one that their near pairs lead to."""
     values = np.sort(np.concatenate([left, right]))
     own = np.arange(len(values))
     roots = own.copy()
-    for pair in near_pairs(left, right, max_distance):
+    for pair in near_pairs(left, right, max_distance, early_budget):
         ends = np.searchsorted(values, pair)
         while (roots[ends[0]] != roots[ends[1]]).any():
             np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))

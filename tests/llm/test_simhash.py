@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -63,8 +63,32 @@ def test_links_connect_subtrees_of_different_depths(spark):
 def test_a_cluster_is_split_until_every_subtree_is_small(spark):
     values = np.unique(np.random.default_rng(1).integers(0, 2**56, 3000, np.uint64))
     _, members = hamming_join._walk_top(fingerprints(spark, values), 2, subtree_size=400)
-    sizes = [row["count"] for row in members.groupBy("node").count().collect()]
-    assert sum(sizes) == len(values) and max(sizes) <= 400
+    subtrees = members.groupBy("node").count().collect()
+    for trie in (0, 1):
+        sizes = [size for node, size in subtrees if node.trie == trie]
+        assert sum(sizes) == len(values) and max(sizes) <= 400
+
+
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 4])
+def test_no_link_is_lost_however_its_bits_fall_into_the_halves(spark, max_distance):
+    draw = random.Random(5)
+    twins = []
+    # The leading bits of a half are those at which a trie prunes.
+    for upper, lower, _ in product(range(5), range(5), range(20)):
+        flips = draw.sample(range(56, 64), upper) + draw.sample(range(24, 32), lower)
+        value = draw.getrandbits(64)
+        twins.append(sorted([value, value ^ sum(1 << bit for bit in flips)]))
+    links = near_links(fingerprints(spark, np.unique(np.array(twins, np.uint64))), max_distance)
+    found = {tuple(sorted(end % 2**64 for end in link)) for link in links.collect()}
+    assert found == {(a, b) for a, b in twins if 0 < (a ^ b).bit_count() <= max_distance}
+
+
+def test_the_partners_of_a_subtree_grow_only_in_step_with_its_depth(spark):
+    values = np.arange(256, dtype=np.uint64) << np.uint64(56)
+    values |= values >> np.uint64(32)
+    pairs, _ = hamming_join._walk_top(fingerprints(spark, values), 2, subtree_size=1)
+    with_itself, one_bit_apart = 2 * 256, 256 * 8 // 2
+    assert pairs.count() == with_itself + one_bit_apart
 
 
 def test_groups_are_those_of_brute_force(spark):
