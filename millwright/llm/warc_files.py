@@ -10,7 +10,9 @@ import gzip
 import hashlib
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from millwright.llm.batches import prefer_small_batches
 from millwright.sources.storage import child, list_names, locate
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -45,6 +48,7 @@ _RECORD = pa.schema(
         ("payload", pa.binary()),
     ]
 )
+_RECORD_START = b"WARC/"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7F]")
 _BATCH_BYTES = 4 * 2**20
@@ -82,8 +86,9 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     """One row per record of the plain or gzipped archives at a path.
 
     ``payload_bytes`` and ``payload_digest``, a SHA-256 in hex, are measured on what the record
-    really holds; for a revisit they are null. A task keeps one file as it is stored, which Spark
-    limits to 2 GB, and unpacks it record by record. A damaged archive raises an error.
+    really holds; for a revisit they are null. Files named ``*.gz`` stream through a task a few
+    records at a time, and may have any size. Any other file is read whole, which Spark limits to
+    2 GB. A damaged archive raises an error.
 
     Args:
         payloads: Whether to return the ``payload`` itself.
@@ -91,23 +96,60 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     schema = _RECORD if payloads else _RECORD.remove(_RECORD.get_field_index("payload"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                archive = io.BytesIO(data := content.as_py())
-                stream = gzip.open(archive) if data.startswith(b"\x1f\x8b") else archive
-                rows, sent = [], 0
-                for record in _parsed(stream, name.as_py()):
-                    rows.append(record)
-                    if stream.tell() - sent >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, sent = [], stream.tell()
-                yield pa.RecordBatch.from_pylist(rows, schema)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    records = files.mapInArrow(unpack, from_arrow_schema(schema))
+        pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, of_file in groupby(pieces, itemgetter(0)):
+            archive = io.BufferedReader(_Rejoined(piece for _, piece in of_file))
+            stream = gzip.open(archive) if archive.peek().startswith(b"\x1f\x8b") else archive
+            rows, sent = [], 0
+            for record in _parsed(stream, name):
+                rows.append(record)
+                if stream.tell() - sent >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, sent = [], stream.tell()
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    prefer_small_batches(spark)
+    records = _file_pieces(spark, path).mapInArrow(unpack, from_arrow_schema(schema))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
+def _file_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``content`` of the pieces of each file, in order and within one partition.
+
+    Spark's text reader unpacks gzip as it goes and never divides such a file among tasks. It cuts
+    wherever a record may begin. That can also be inside a payload, so the pieces must be rejoined.
+    """
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    streamed = spark.read.text(path, lineSep=_RECORD_START.decode()).where(is_gzipped)
+    whole = spark.read.format("binaryFile").load(path).where(~is_gzipped)
+    return whole.select("path", "content").union(
+        streamed.select("_metadata.file_path", F.col("value").cast("binary"))
+    )
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file, from the pieces that lie between its ``_RECORD_START`` marks."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._parts = (_RECORD_START + piece if at else piece for at, piece in enumerate(pieces))
+        self._current = io.BytesIO()
+        self._position = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._current.readinto(buffer)):
+            if (part := next(self._parts, None)) is None:
+                break
+            self._current = io.BytesIO(part)
+        self._position += count
+        return count
+
+
 def _serialised(record: dict) -> bytes:
     block = record["http_headers"] + record["payload"]
     fields = {
@@ -140,7 +182,7 @@ def _parsed(stream: BinaryIO, source: str) -> Iterator[dict]:
             continue
         fields = _header_fields(stream)
         length = fields.get("content-length", "")
-        if not version.startswith(b"WARC/") or not length.isdecimal():
+        if not version.startswith(_RECORD_START) or not length.isdecimal():
             raise ValueError(f"{source} has no valid record header before byte {stream.tell()}.")
         block = stream.read(int(length))
         if len(block) < int(length):

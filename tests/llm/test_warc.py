@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import gzip
+import random
 import zlib
 from datetime import UTC, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
-from millwright.llm import queries
+from millwright.llm import queries, warc_files
 from millwright.llm.warc import archive_pages, deduplicate_archives, read_archives
 from tests.llm.brute_force import sha256
 from tests.llm.corpora import assert_rows, sample_rows
@@ -49,6 +51,12 @@ def members(folder):
             rest = unpacker.unused_data
 
 
+def resources(payloads, pack=gzip.compress):
+    head = b"WARC/1.1\r\nWARC-Type: resource\r\nPage-ID: %d\r\nContent-Length: %d\r\n\r\n"
+    records = [head % (n, len(each)) + each + b"\r\n\r\n" for n, each in enumerate(payloads)]
+    return b"".join(map(pack, records))
+
+
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "archives"
@@ -128,6 +136,41 @@ def test_a_cut_off_archive_is_an_error(spark, tmp_path):
         read_archives(spark, str(tmp_path))
 
 
+def test_a_download_that_broke_off_is_an_error(spark, tmp_path):
+    # Damaged on purpose: the last gzip member lacks its end.
+    (tmp_path / "cut.warc.gz").write_bytes(resources([b"first", b"second"])[:-30])
+    with pytest.raises((Py4JJavaError, PythonException), match="cut.warc.gz"):
+        read_archives(spark, str(tmp_path))
+
+
+def test_a_gzipped_archive_is_never_held_whole(spark, configure, tmp_path):
+    configure("spark.sql.sources.binaryFile.maxLength", 2**16)
+    configure("spark.sql.files.maxPartitionBytes", 2**16)
+    payloads = [random.Random(n).randbytes(5000) for n in range(2000)]
+    (tmp_path / "large.warc.gz").write_bytes(resources(payloads))
+    pieces = warc_files._file_pieces(spark, str(tmp_path))
+    assert pieces.agg(F.max(F.length("content"))).first()[0] < 5100
+    found = warc_files.read_records(spark, str(tmp_path)).select("page_id", "payload")
+    assert sorted(found.collect()) == list(enumerate(payloads))
+
+
+def test_binary_payloads_survive_in_every_kind_of_file(spark, configure, tmp_path):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    draw = random.Random(1)
+    parts = [b"WARC/", b"WARC", b"WAR", b"W", b"\r\n", b"\xff", b"\x00", b"\xef\xbb\xbf"]
+    payloads = [b"".join(draw.choices(parts, k=length)) for length in range(300)]
+    files = {
+        "per_record.warc.gz": resources(payloads),
+        "one_member.warc.gz": gzip.compress(resources(payloads, bytes)),
+        "plain.warc": resources(payloads, bytes),
+        "gzip_without_suffix.warc": resources(payloads),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = warc_files.read_records(spark, str(tmp_path)).select("page_id", "payload")
+    assert sorted(found.collect()) == sorted([*enumerate(payloads)] * len(files))
+
+
 def test_the_report_on_the_sample_corpus(spark, sample_corpus):
     expected = [
         (page_id, len(html.encode()), sha256(html))
