@@ -33,7 +33,7 @@ BASE_RULES = (
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----"
-    r"|(?:\s++[A-Za-z-]++: [^\r\n]*+)*+(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,}+)++)"
+    r"|(?:\s++[A-Za-z-]++: [^\r\n]{0,200}+){0,8}+(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{16,}+)++)"
 )
 # Publicly documented formats of keys and tokens, and passwords inside URLs.
 FORMAT_RULES = (

@@ -123,7 +123,7 @@ def test_private_keys_are_masked_when_encrypted_escaped_or_cut_off(spark):
         f"{begin}{'Z-' * 200_000}Z{end}",
         begin + f"\n{body}" * 20_000,
     ]
-    mention = (99, f"A key file opens with {begin} and should never be shared. " * 5000)
+    mention = (99, f"A key file opens with {begin} Note: never share it. " * 30_000)
     rows = [(n, f"see {key} and more") for n, key in enumerate(keys)]
     masked = redact_secrets(documents(spark, [*rows, mention]))
     assert_rows(masked, [*[(n, "see [SECRET] and more") for n, _ in rows], mention])
