@@ -22,6 +22,7 @@ MIN_REVISIT_BYTES = 100
 _HTML_RESPONSE = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _UNKNOWN_URL = "about:blank"
 _CAPTURE = ("page_id", "url", "date", "http_headers", "payload")
+_MEASURES = ("payload_bytes", "payload_digest")
 
 
 def archive_pages(
@@ -74,32 +75,53 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload columns of the response with its declared digest.
+    """Give each revisit the payload columns of its response.
 
-    ``refers_to`` is that response's page id, the least if there are several. For other records it
+    That is a response which declares the revisit's digest, or whose payload has it as its SHA-256.
+    A revisit without a digest, as after "304 Not Modified", goes by the record id that it names.
+
+    ``refers_to`` is the response's page id, the least if there are several. For other records it
     is null, and a revisit without a response keeps null in all these columns.
     """
-    restored = [
-        name for name in ("payload_bytes", "payload_digest", "payload") if name in records.columns
-    ]
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
-    digest = F.col("declared_digest")
-    responses = records.where((F.col("record_type") == RESPONSE) & digest.isNotNull())
-    if "payload" in restored:
-        # Payloads are heavy, so only those that a revisit asks for go any further.
-        wanted = materialized(records.where(is_revisit).select(digest).distinct())
-        responses = with_keys(responses, wanted, wanted.columns)
-    originals = responses.groupBy(digest.alias("key")).agg(
-        F.min("page_id").alias("refers_to"), F.min(F.struct(*restored)).alias("content")
-    )
+    responses = records.where(F.col("record_type") == RESPONSE)
     name = unused_name(records, "original")
     original = F.col(name)
-    revisits = attach(records.where(is_revisit), digest, originals, name)
-    resolved = revisits.withColumns(
-        {column: original["content"][column] for column in restored}
-    ).withColumn("refers_to", original["refers_to"])
+    asked_for = F.coalesce("declared_digest", "refers_to_record")
+    revisits = (
+        attach(records.where(is_revisit), asked_for, _originals(responses), name)
+        .withColumns({column: original["measures"][column] for column in _MEASURES})
+        .withColumn("refers_to", original["refers_to"])
+        .drop(name)
+    )
+    if "payload" in records.columns:
+        revisits = _with_payloads(revisits, responses)
     others = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("long"))
-    return others.union(resolved.drop(name))
+    return others.unionByName(revisits)
+
+
+def _originals(responses: DataFrame) -> DataFrame:
+    """One row per ``key`` by which a revisit can ask for a response."""
+    keys = F.array("declared_digest", _declared(F.col("payload_digest")), "record_id")
+    key = F.explode(F.array_distinct(F.array_compact(keys))).alias("key")
+    return (
+        responses.select(key, "page_id", *_MEASURES)
+        .groupBy("key")
+        .agg(F.min("page_id").alias("refers_to"), F.min(F.struct(*_MEASURES)).alias("measures"))
+    )
+
+
+def _with_payloads(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Payloads are heavy, so only those that a revisit asks for are grouped and joined."""
+    digest = ["payload_digest"]
+    wanted = materialized(revisits.select(digest).distinct())
+    payloads = with_keys(responses.select(*digest, "payload"), wanted, digest)
+    return lookup(revisits.drop("payload"), payloads.dropDuplicates(digest), digest)
+
+
+def _declared(sha256: Column) -> Column:
+    """A digest as a header states it."""
+    return F.concat(F.lit("sha256:"), sha256)
 
 
 def _write_deduplicated(
@@ -108,7 +130,7 @@ def _write_deduplicated(
     """Write the captures; of those with one payload, the least in ``seniority`` is the response."""
     records = captures.withColumns(
         {
-            "declared_digest": F.concat(F.lit("sha256:"), F.sha2("payload", 256)),
+            "declared_digest": _declared(F.sha2("payload", 256)),
             "seniority": seniority,
         }
     ).withColumn("record_id", _record_id("page_id", "url", "date", "declared_digest"))

@@ -57,6 +57,12 @@ def resources(payloads, pack=gzip.compress):
     return b"".join(map(pack, records))
 
 
+def foreign_record(kind, page_id, *fields, payload=b""):
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"Page-ID: {page_id}", *fields]
+    head = "\r\n".join([*lines, f"Content-Length: {len(payload)}"])
+    return b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), payload)
+
+
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "archives"
@@ -128,6 +134,30 @@ def test_merged_archives_keep_the_earliest_capture_of_a_payload(spark, tmp_path)
     )
 
 
+def test_foreign_revisits_resolve_by_either_digest_or_by_record_id(spark, tmp_path):
+    old_digest = "WARC-Payload-Digest: sha1:MADEUP"
+    records = [
+        foreign_record("response", 1, "WARC-Record-ID: <urn:one>", old_digest, payload=b"first"),
+        foreign_record("response", 2, payload=b"second"),
+        foreign_record("revisit", 3, old_digest),
+        foreign_record("revisit", 4, f"WARC-Payload-Digest: sha256:{sha256('first')}"),
+        foreign_record("revisit", 5, f"WARC-Payload-Digest: sha256:{sha256('second')}"),
+        foreign_record("revisit", 6, "WARC-Refers-To: <urn:one>"),
+        foreign_record("revisit", 7, "WARC-Refers-To: <urn:elsewhere>"),
+        foreign_record("revisit", 8),
+    ]
+    source = tmp_path / "foreign.warc"
+    source.write_bytes(b"".join(records))
+    revisits = read_archives(spark, str(source)).where("record_type = 'revisit'")
+    assert_rows(
+        revisits.selectExpr("page_id", "refers_to", "string(payload)"),
+        [(3, 1, "first"), (4, 1, "first"), (5, 2, "second"), (6, 1, "first")]
+        + [(7, None, None), (8, None, None)],
+    )
+    with pytest.raises(ValueError, match="does not hold"):
+        deduplicate_archives(spark, str(source), str(tmp_path / "out"))
+
+
 def test_a_cut_off_archive_is_an_error(spark, tmp_path):
     # Damaged on purpose: the record is shorter than it claims.
     cut = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 50\r\n\r\nshort"
