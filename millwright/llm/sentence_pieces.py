@@ -10,8 +10,10 @@ Only the model file and its normalisation come from the ``sentencepiece`` librar
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +44,8 @@ _IDS = pa.list_(pa.int32())
 def encode(docs: DataFrame, model_file: str | None = None, verify: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. A null or empty text has no tokens.
 
-    Each row is encoded on its own, whole, and without ids for its beginning and end.
+    Each row is encoded on its own, whole, and without ids for its beginning and end. A model's
+    user-defined pieces are cut out first, leftmost and longest, and are one token each.
 
     Args:
         model_file: A unigram or BPE model on this machine; by default ``DEFAULT_MODEL`` in the
@@ -94,11 +97,11 @@ class _Tokenizer:
         }
         if (
             training.model_type not in (training.UNIGRAM, training.BPE)
-            or any(each.type in (kinds.USER_DEFINED, kinds.UNUSED) for each in model.pieces)
+            or any(each.type == kinds.UNUSED for each in model.pieces)
             or any(MARK in piece.lstrip(MARK) for piece in normal)
         ):
             raise ValueError(
-                f"{path} must be a unigram or BPE model without user-defined or unused pieces,"
+                f"{path} must be a unigram or BPE model without unused pieces,"
                 " and none of its pieces may reach into the next word."
             )
         self._is_bpe = training.model_type == training.BPE
@@ -107,6 +110,12 @@ class _Tokenizer:
         # From here on the mark is written as the space it stands for, which takes one byte.
         self._ids = {piece.replace(MARK, " "): number for piece, (number, _) in normal.items()}
         self._scores = dict(zip(self._ids, (score for _, score in normal.values())))
+        self._user_defined = {
+            each.piece.replace(MARK, " "): number
+            for number, each in enumerate(model.pieces)
+            if each.type == kinds.USER_DEFINED
+        }
+        self._ids |= self._user_defined
         self._byte_ids = {
             int(each.piece[1:-1], 16): number
             for number, each in enumerate(model.pieces)
@@ -125,6 +134,11 @@ class _Tokenizer:
     def _normaliser(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialised)
 
+    @cached_property
+    def _user_defined_pattern(self) -> re.Pattern[bytes]:
+        longest_first = sorted(self._user_defined, key=len, reverse=True)
+        return re.compile("|".join(map(re.escape, longest_first)).encode())
+
     @cached_property
     def _lattice(self) -> Lattice:
         return (Lattice.of_merges if self._is_bpe else Lattice.of_unigrams)(self._scores)
@@ -152,7 +166,10 @@ class _Tokenizer:
         return pa.array(texts, pa.string())
 
     def _marked_words(self, texts: pa.Array) -> pa.ListArray:
-        """Each normalised text as a list of words, which begin with all the marks before them."""
+        """Each normalised text as a list of words, which begin with all the marks before them.
+
+        A user-defined piece is a word of its own.
+        """
         mark = MARK.encode()
         marked = [self._normaliser.normalize(text).replace(mark, b" ") for text in utf8(texts)]
         text_starts = offsets_of([len(text) for text in marked])
@@ -161,16 +178,23 @@ class _Tokenizer:
         begins = np.zeros(len(data) + 1, bool)
         begins[1:-1] = is_mark[1:] & ~is_mark[:-1]
         begins[text_starts] = True
+        if self._user_defined:
+            for extent in pairwise(text_starts):
+                for found in self._user_defined_pattern.finditer(data, *extent):
+                    start, stop = found.span()
+                    begins[start:stop] = False
+                    begins[start] = begins[stop] = True
         bounds = np.flatnonzero(begins)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
         return lists(np.searchsorted(bounds, text_starts), words)
 
     def _segment(self, sorted_words: pa.Array) -> pa.ListArray:
-        known = self._ids
+        known, whole = self._ids, self._user_defined
+        words = sorted_words.to_numpy(zero_copy_only=False)
         ids, offsets = array("i"), array("i", [0])
-        for pieces in self._lattice.segment(sorted_words.to_numpy(zero_copy_only=False)):
-            for piece in pieces:
+        for word, pieces in zip(words, self._lattice.segment(words)):
+            for piece in [word] if word in whole else pieces:
                 if piece in known:
                     ids.append(known[piece])
                 elif self._byte_ids:

@@ -21,7 +21,7 @@ def library():
     return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
-def write_model(path, kind, scores):
+def write_model(path, kind, scores, user_defined=()):
     """A model with hand-picked pieces and no byte fallback."""
     model = sentencepiece_model_pb2.ModelProto()
     model.trainer_spec.model_type = getattr(model.trainer_spec, kind)
@@ -29,6 +29,8 @@ def write_model(path, kind, scores):
     model.pieces.add(piece="<unk>", type=model.SentencePiece.UNKNOWN)
     for piece, score in scores.items():
         model.pieces.add(piece=piece, score=score)
+    for piece in user_defined:
+        model.pieces.add(piece=piece, type=model.SentencePiece.USER_DEFINED)
     path.write_bytes(model.SerializeToString())
     return str(path)
 
@@ -66,6 +68,20 @@ def test_other_models_encode_as_in_the_library(spark, tmp_path, kind):
         )
 
 
+@pytest.mark.parametrize("kind", ["UNIGRAM", "BPE"])
+def test_user_defined_pieces_are_one_token_each(spark, tmp_path, kind):
+    pieces = [MARK, *"abc<>", "ab", "<a", "b>", f"{MARK}a"]
+    scores = {piece: -2 - number / 8 for number, piece in enumerate(pieces)}
+    markers = ["<a>", "<a>c", f"<{MARK}b>", "[é]"]
+    model_file = write_model(tmp_path / "markers.model", kind, scores, markers)
+    processor = SentencePieceProcessor(model_file=model_file)
+    draw = random.Random(3)
+    parts = [*"abc<>", " a", *[marker.replace(MARK, " ") for marker in markers]]
+    texts = ["<", "b>", *["".join(draw.choices(parts, k=20)).strip() for _ in range(300)]]
+    for row in encode(documents(spark, [*enumerate(texts)]), model_file, verify=True).collect():
+        assert row.token_ids == processor.encode(row.text) and row.round_trip
+
+
 def test_a_model_with_pieces_across_words_is_refused(spark, tmp_path):
     model_file = write_model(tmp_path / "phrases.model", "BPE", {f"a{MARK}b": -1.0})
     with pytest.raises(ValueError, match="next word"):
