@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from millwright.functions.columns import quoted
+from millwright.operators.grouping import grouped
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], within: Column | None = None
+) -> DataFrame:
     """Keep the row of each key that sorts first. Null keys are equal.
 
     Spark applies a limit on ``row_number`` before the shuffle too, so a key that is repeated a
@@ -18,7 +21,13 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     Args:
         order: SQL sort terms such as ``hired DESC NULLS LAST``. The choice is repeatable if they
             tell all differing rows of a key apart.
+        within: A group that the key determines; see ``operators.grouping``. The rows are then
+            sorted only after the shuffle, so no task has to hold a whole unpacked input split,
+            but repeats are shuffled too.
     """
+    if within is not None:
+        together = grouped(rows, within).withColumn("_group", within)
+        return first_per_key(together, ["_group", *key], order).drop("_group")
     window = f"PARTITION BY {', '.join(map(quoted, key))} ORDER BY {', '.join(order)}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _number")
     return numbered.where("_number = 1").drop("_number")

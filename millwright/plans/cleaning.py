@@ -26,9 +26,12 @@ from millwright.operators.validation import (
     passes,
     present,
 )
-from millwright.plans.terms import READING_KEY
+from millwright.plans.terms import READING_KEY, daily_series
 from millwright.sources.schemas import DATE, EVENTS, READINGS, ROSTER, TEXT, TIMESTAMP
 
+# With more columns than this beside the key, an input split is too large to sort where it is read.
+_NARROW_COLUMNS = 10
+
 
 @dataclass(frozen=True)
 class Derived:
@@ -63,6 +66,7 @@ class CleaningRules:
         newest: A derived column whose greatest value wins among the rows of a key. Otherwise the
             least row wins, comparing the raw columns in file order with nulls last, so the
             result does not depend on row order or partitioning.
+        group: Gives the group by which wide rows are shuffled; see ``operators.grouping``.
     """
 
     raw_schema: StructType
@@ -71,6 +75,7 @@ class CleaningRules:
     derived: Sequence[Derived]
     checks: Sequence[Check]
     newest: str | None = None
+    group: Callable[[], Column] | None = None
 
     @property
     def clean_schema(self) -> StructType:
@@ -112,7 +117,9 @@ class CleaningRules:
             order.insert(0, f"{quoted(self.newest)} DESC NULLS LAST")
         # Deriving these afterwards keeps them out of the shuffle.
         late = [each for each in self.derived if each.data_type != TIMESTAMP]
-        return select_named(_with_derived(first_per_key(valid, self.key, order), late), wanted)
+        within = self.group() if self.group and len(order) > _NARROW_COLUMNS else None
+        winners = first_per_key(valid, self.key, order, within)
+        return select_named(_with_derived(winners, late), wanted)
 
     def _tie_breakers(self, valid: DataFrame, wanted: Sequence[str]) -> list[str]:
         source_of = {column.name: column.source for column in self.derived}
@@ -165,6 +172,7 @@ READING_RULES = CleaningRules(
         present("line_id"),
         *map(not_negative, QUANTITIES),
     ),
+    group=lambda: daily_series("timestamp_ts"),
 )
 
 EVENT_RULES = CleaningRules(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import all_of, holds
 from millwright.functions.numbers import at_least_zero, is_finite
+from millwright.functions.times import DAY, period_number
 
 # The same line id occurs in many factories, so a line is the pair.
 LINE = ("factory_id", "line_id")
@@ -24,6 +25,11 @@ BREAKDOWN_PATTERN = "unplanned|breakdown"
 NOTHING_TO_REPORT = ("", "none")
 
 
+def daily_series(instant: str = "timestamp") -> Column:
+    """The group in which readings travel: those of one line, order and product on one UTC day."""
+    return F.xxhash64(*LINE, "order_id", "product_id", period_number(instant, DAY))
+
+
 def is_breakdown(reason: str = "reason_norm") -> Column:
     """Whether a normalised maintenance reason names a breakdown. A null reason does not."""
     return holds(F.col(reason).rlike(BREAKDOWN_PATTERN))
