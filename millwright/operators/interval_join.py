@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import quoted
+from millwright.functions.columns import all_of, quoted
 from millwright.functions.numbers import or_zero
 from millwright.operators.intervals import Intervals
-from millwright.operators.joins import lookup
+from millwright.operators.joins import join_within, lookup
 from millwright.operators.time_grid import CLOSES, OPENS, PLACE, SLOT, TimeGrid
 
 
@@ -29,7 +29,9 @@ def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "
     return _join_pieces(points, at, grid, grid.spread(grid.pieces()), how)
 
 
-def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break: str) -> DataFrame:
+def latest_covering(
+    points: DataFrame, at: str, intervals: Intervals, tie_break: str, within: Column | None = None
+) -> DataFrame:
     """Add to each point the covering interval that started last, and ``covering_count``.
 
     Of intervals that start together, that with the least ``tie_break`` wins. An interval that
@@ -37,7 +39,8 @@ def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break:
 
     The choice is made among the intervals alone, by cutting them into disjoint segments that
     each have one winner. A point then matches at most one row, so the points are neither
-    multiplied by overlapping intervals nor shuffled again to pick a match.
+    multiplied by overlapping intervals nor shuffled again to pick a match. With a group as
+    ``within``, the segments come to the points; see ``joins.join_within``.
     """
     attributes = [quoted(name) for name in intervals.rows.columns if name not in intervals.on]
     preference = (
@@ -51,16 +54,18 @@ def latest_covering(points: DataFrame, at: str, intervals: Intervals, tie_break:
         .agg(F.expr(f"min({preference}) AS _best"), F.expr("count(*) AS _count"))
     )
     segments = _winning_segments(grid.spread(blocks), intervals.on)
-    return _join_pieces(points, at, grid, segments, "left").selectExpr(
+    return _join_pieces(points, at, grid, segments, "left", within).selectExpr(
         "* EXCEPT (_winner, _count)", "_winner.*", "coalesce(_count, 0) AS covering_count"
     )
 
 
-def flag_covered(points: DataFrame, at: str, intervals: Intervals, name: str) -> DataFrame:
+def flag_covered(
+    points: DataFrame, at: str, intervals: Intervals, name: str, within: Column | None = None
+) -> DataFrame:
     """Add whether any interval covers each point."""
     bounds = intervals.rows.select(*intervals.on, intervals.start, intervals.end)
     bare = Intervals(bounds.toDF(*intervals.on, "_start", "_end"), intervals.on, "_start", "_end")
-    return latest_covering(points, at, bare, tie_break="_end").selectExpr(
+    return latest_covering(points, at, bare, tie_break="_end", within=within).selectExpr(
         "* EXCEPT (_start, _end, covering_count)", f"covering_count > 0 AS {quoted(name)}"
     )
 
@@ -94,15 +99,24 @@ def interval_totals(
 
 
 def _join_pieces(
-    points: DataFrame, at: str, grid: TimeGrid, pieces: DataFrame, how: str
+    points: DataFrame,
+    at: str,
+    grid: TimeGrid,
+    pieces: DataFrame,
+    how: str,
+    within: Column | None = None,
 ) -> DataFrame:
+    covers = f"unix_micros({quoted(at)}) >= {OPENS} AND unix_micros({quoted(at)}) < {CLOSES}"
+    if within is not None:
+        keyed = pieces.where(all_of(F.col(quoted(name)).isNotNull() for name in grid.on))
+        joined = join_within(grid.placed(points, at), keyed, [*grid.on, PLACE], within, how, covers)
+        return joined.drop(PLACE, OPENS, CLOSES)
     aliases = {name: f"_piece_{name}" for name in (*grid.on, PLACE)}
     conditions = [
         *[f"{quoted(name)} = {quoted(aliases[name])}" for name in grid.on],
         # Null-safe only to give the pieces a shuffle of their own; see ``operators.joins``.
         f"{PLACE} <=> {aliases[PLACE]}",
-        f"unix_micros({quoted(at)}) >= {OPENS}",
-        f"unix_micros({quoted(at)}) < {CLOSES}",
+        covers,
     ]
     return (
         grid.placed(points, at)

@@ -12,22 +12,61 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import quoted
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Add to each row the other columns of the ``table`` row with its key."""
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    within: Column | None = None,
+) -> DataFrame:
+    """Add to each row the other columns of the ``table`` row with its key.
+
+    With a group as ``within``, the table's rows come to the groups; see ``join_within``.
+    """
+    if within is not None:
+        return join_within(rows, table, on, within, how)
     aliases = {name: f"_other_{name}" for name in on}
     same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(aliases[name])}" for name in on))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+def join_within(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    group: Column,
+    how: str = "left",
+    condition: str = "true",
+) -> DataFrame:
+    """Join on a key and a SQL condition without moving rows that are already ``grouped``.
+
+    Each group is sent the rows of ``table`` whose keys occur in it. A row is compared with all
+    that its group was sent, so a group should have few different keys.
+    """
+    aliases = {name: f"_other_{name}" for name in on}
+    needed = rows.select(group.alias("_group"), *map(quoted, on)).distinct()
+    sent = lookup(needed, table, on, "inner").withColumnsRenamed(aliases)
+    own, other = (
+        f"struct({', '.join(f'{quoted(name)} AS key_{n}' for n, name in enumerate(names))})"
+        for names in (on, aliases.values())
+    )
+    # Written as an equality, the key would become part of what Spark shuffles both sides by.
+    matches = F.expr(f"{own} <= {other} AND {own} >= {other} AND ({condition})")
+    joined = rows.join(sent.hint("shuffle_hash"), (group == F.col("_group")) & matches, how)
+    return joined.drop("_group", *aliases.values())
+
+
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], within: Column | None = None
+) -> DataFrame:
     """Add a dimension's attributes. A row with a null or unknown key stays, with nulls."""
-    return lookup(rows, dimension.dropna(subset=list(on)), on)
+    return lookup(rows, dimension.dropna(subset=list(on)), on, within=within)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -15,7 +15,7 @@ from millwright.operators.interval_join import interval_join, latest_covering
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import join_dimension
 from millwright.plans.cleaning import EVENT_RULES, OPERATOR_RULES, READING_RULES, CleaningRules
-from millwright.plans.terms import LINE, READING_KEY, is_breakdown
+from millwright.plans.terms import LINE, READING_KEY, daily_series, is_breakdown
 from millwright.sources.schemas import INT, schema_of
 
 # The published columns in order, each with the column of the clean source that it shows.
@@ -91,8 +91,13 @@ def build_fact_table(readings: DataFrame, events: DataFrame, operators: DataFram
 
 
 def enrich(facts: DataFrame, events: DataFrame, operators: DataFrame) -> DataFrame:
-    """Turn rows that have just the fact table's reading columns into fact rows."""
-    return select_named(with_operator(with_window(facts, events), operators), FACT.names)
+    """Turn rows that have just the fact table's reading columns into fact rows.
+
+    Windows and operators come to where cleaning left the readings, which are not shuffled again.
+    """
+    series = daily_series()
+    matched = with_window(facts, events, series)
+    return select_named(with_operator(matched, operators, series), FACT.names)
 
 
 def published(rows: DataFrame, columns: Mapping[str, str], key: Sequence[str] = ()) -> DataFrame:
@@ -100,13 +105,15 @@ def published(rows: DataFrame, columns: Mapping[str, str], key: Sequence[str] =
     return rows.selectExpr(*key, *[f"{source} AS {name}" for name, source in columns.items()])
 
 
-def with_operator(facts: DataFrame, operators: DataFrame) -> DataFrame:
+def with_operator(
+    facts: DataFrame, operators: DataFrame, within: Column | None = None
+) -> DataFrame:
     """Add the attributes of each reading's operator, whichever factory that person belongs to."""
     key = ["operator_id"]
-    return join_dimension(facts, published(operators, OPERATOR_COLUMNS, key), key)
+    return join_dimension(facts, published(operators, OPERATOR_COLUMNS, key), key, within)
 
 
-def with_window(facts: DataFrame, events: DataFrame) -> DataFrame:
+def with_window(facts: DataFrame, events: DataFrame, within: Column | None = None) -> DataFrame:
     """Add the most recently started maintenance window that is open at each reading."""
     windows = Intervals(
         published(events, WINDOW_COLUMNS, LINE),
@@ -114,7 +121,7 @@ def with_window(facts: DataFrame, events: DataFrame) -> DataFrame:
         start="maintenance_start_time",
         end="maintenance_end_time",
     )
-    matched = latest_covering(facts, "timestamp", windows, tie_break="maintenance_event_id")
+    matched = latest_covering(facts, "timestamp", windows, "maintenance_event_id", within)
     flags = {
         "in_maintenance_window": flag(F.col("maintenance_event_id").isNotNull()),
         "is_unplanned_breakdown": flag(is_breakdown("maintenance_reason")),

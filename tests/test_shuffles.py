@@ -6,10 +6,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
 from tests.planning import plan_of
-from tests.samples import event, operator, reading, write_plant
+from tests.samples import event, frame, operator, reading, values, write_plant
 
 
 def shuffles_of(rows: DataFrame, column: str = "scrap_qty") -> list[str]:
@@ -72,3 +74,18 @@ def test_cleaning_takes_more_tasks_for_a_larger_source(spark, folder, tmp_path,
     size = (tmp_path / "production_readings.parquet").stat().st_size
     monkeypatch.setattr("millwright.operators.grouping.SOURCE_BYTES_PER_TASK", size // 20)
     assert plans.clean_readings(spark, folder).rdd.getNumPartitions() == 20
+
+
+def test_the_fact_table_shuffles_its_readings_once(spark, folder):
+    fact = plans.build_fact_table(spark, folder)
+    assert_series_stay_together(shuffles_of(fact))
+    assert len(fact.collect()) == 2
+    assert len(re.findall(r"- Exchange hashpartitioning\(xxhash64", plan_of(fact))) == 1
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_within_groups_equals_a_plain_one(spark, how):
+    rows = frame(spark, "id long, key string", enumerate(["a", "a", "b", None, "", "c", "a"]))
+    table = frame(spark, "key string, value int", [("a", 1), ("a", 2), (None, 3), ("b", 4)])
+    within = lookup(rows, table, ["key"], how, within=F.col("id") % 2)
+    assert values(within) == values(lookup(rows, table, ["key"], how))
