@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from millwright.jobs.star_schema import StarSchema
 from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
 from tests.planning import plan_of
@@ -89,3 +90,10 @@ def test_a_lookup_within_groups_equals_a_plain_one(spark, how):
     table = frame(spark, "key string, value int", [("a", 1), ("a", 2), (None, 3), ("b", 4)])
     within = lookup(rows, table, ["key"], how, within=F.col("id") % 2)
     assert values(within) == values(lookup(rows, table, ["key"], how))
+
+
+def test_the_star_shuffles_fact_rows_once_for_all_dimensions(spark, folder, stored):
+    fact = plans.build_fact_table(spark, folder).checkpoint()
+    StarSchema(spark, f"{folder}/star").load(fact, number=1)
+    into_folders, for_the_keys = shuffles_of(stored[-1])
+    assert_series_stay_together([into_folders, for_the_keys])
