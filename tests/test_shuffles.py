@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from millwright.jobs import tables
 from millwright.jobs.star_schema import StarSchema
 from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
+from millwright.sources.partitioned import STORED
 from tests.planning import plan_of
 from tests.samples import event, frame, operator, reading, values, write_plant
 
@@ -92,6 +94,16 @@ def test_a_lookup_within_groups_equals_a_plain_one(spark, how):
     assert values(within) == values(lookup(rows, table, ["key"], how))
 
 
+def test_changed_fact_rows_are_applied_by_series(spark, folder, stored):
+    table = tables.fact_table(spark, f"{folder}/fact")
+    table.overwrite(plans.build_fact_table(spark, folder))
+    changed = table.read().where("in_maintenance_window = 1").checkpoint()
+    stored.clear()
+    table.apply(changed.withColumns({"scrap_qty": F.lit(4), STORED: F.lit("update")}))
+    assert_series_stay_together(all_shuffles(stored))
+    assert values(table.read(), "scrap_qty") == [(3,), (4,)]
+
+
 def test_the_star_shuffles_fact_rows_once_for_all_dimensions(spark, folder, stored):
     fact = plans.build_fact_table(spark, folder).checkpoint()
     StarSchema(spark, f"{folder}/star").load(fact, number=1)
