@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from millwright.jobs import queries as jobs
 from millwright.jobs import tables
 from millwright.jobs.star_schema import StarSchema
 from millwright.operators.joins import lookup
@@ -94,6 +95,11 @@ def test_a_lookup_within_groups_equals_a_plain_one(spark, how):
     assert values(within) == values(lookup(rows, table, ["key"], how))
 
 
+def test_finding_affected_rows_keeps_series_together(spark, folder, stored):
+    assert jobs.fact_change_report(spark, folder).count() == 1
+    assert_series_stay_together(all_shuffles(stored))
+
+
 def test_changed_fact_rows_are_applied_by_series(spark, folder, stored):
     table = tables.fact_table(spark, f"{folder}/fact")
     table.overwrite(plans.build_fact_table(spark, folder))
