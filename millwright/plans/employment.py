@@ -16,7 +16,7 @@ from millwright.operators.joins import lookup, upserted
 from millwright.operators.validation import present
 from millwright.plans.cleaning import OPERATOR_RULES
 from millwright.plans.fact import FACT, OPERATOR_COLUMNS, READING_COLUMNS, published, with_window
-from millwright.plans.terms import WORKDAY
+from millwright.plans.terms import WORKDAY, daily_series
 from millwright.sources.schemas import BIGINT, BOOLEAN, DATE, TEXT, schema_of
 
 VALID_FROM = "operator_valid_from"
@@ -85,7 +85,7 @@ def build_dated_fact_table(
     Args:
         days: Distinct workdays, among which must be those of the readings.
     """
-    facts = with_window(published(readings, READING_COLUMNS), events)
+    facts = with_window(published(readings, READING_COLUMNS), events, daily_series())
     dated = facts.withColumn("work_date", utc_date("timestamp"))
     in_force = records_in_force(days, records).select(*WORKDAY, "record.*")
-    return select_named(lookup(dated, in_force, WORKDAY), DATED_FACT.names)
+    return select_named(lookup(dated, in_force, WORKDAY, within=daily_series()), DATED_FACT.names)

@@ -95,6 +95,10 @@ def test_a_lookup_within_groups_equals_a_plain_one(spark, how):
     assert values(within) == values(lookup(rows, table, ["key"], how))
 
 
+def test_dated_records_come_to_the_readings(spark, folder):
+    assert_series_stay_together(shuffles_of(plans.fact_operator_at_time(spark, folder)))
+
+
 def test_finding_affected_rows_keeps_series_together(spark, folder, stored):
     assert jobs.fact_change_report(spark, folder).count() == 1
     assert_series_stay_together(all_shuffles(stored))
