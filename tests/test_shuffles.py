@@ -119,3 +119,9 @@ def test_the_star_shuffles_fact_rows_once_for_all_dimensions(spark, folder, stor
     StarSchema(spark, f"{folder}/star").load(fact, number=1)
     into_folders, for_the_keys = shuffles_of(stored[-1])
     assert_series_stay_together([into_folders, for_the_keys])
+
+
+def test_the_restated_table_is_loaded_with_one_cleaning(spark, folder, stored):
+    jobs.fact_roster_restatement(spark, folder)
+    assert_series_stay_together(all_shuffles(stored))
+    assert sum(bool(shuffles_of(rows)) for rows in stored) == 1
