@@ -99,6 +99,11 @@ def test_dated_records_come_to_the_readings(spark, folder):
     assert_series_stay_together(shuffles_of(plans.fact_operator_at_time(spark, folder)))
 
 
+def test_the_csv_export_keeps_series_together(spark, folder, stored):
+    jobs.fact_csv_export(spark, folder)
+    assert_series_stay_together(all_shuffles(stored))
+
+
 def test_finding_affected_rows_keeps_series_together(spark, folder, stored):
     assert jobs.fact_change_report(spark, folder).count() == 1
     assert_series_stay_together(all_shuffles(stored))
