@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from millwright.jobs import queries as jobs
 from millwright.jobs import tables
+from millwright.jobs.publish import publish_fact
 from millwright.jobs.star_schema import StarSchema
 from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
+from millwright.plans.plant import Plant
 from millwright.sources.partitioned import STORED
 from tests.planning import plan_of
 from tests.samples import event, frame, operator, reading, values, write_plant
@@ -104,6 +106,11 @@ def test_the_csv_export_keeps_series_together(spark, folder, stored):
     assert_series_stay_together(all_shuffles(stored))
 
 
+def test_publishing_keeps_series_together(spark, folder, stored):
+    publish_fact(Plant(spark, folder).first_delivery(), f"{folder}/out")
+    assert_series_stay_together(all_shuffles(stored))
+
+
 def test_finding_affected_rows_keeps_series_together(spark, folder, stored):
     assert jobs.fact_change_report(spark, folder).count() == 1
     assert_series_stay_together(all_shuffles(stored))
