@@ -7,17 +7,20 @@ it ran or each careless operator who ran it. The findings are associations, lead
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import flag
-from millwright.functions.times import DAY, HOUR, shifted, time_between
+from millwright.functions.times import DAY, HOUR, period_number, shifted, time_between
 from millwright.operators.interval_join import latest_covering
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import lookup
 from millwright.operators.scans import Running, running
 from millwright.plans.terms import LINE, SENSORS, is_producing, sound_value
-from millwright.sources.scratch import checkpointed
+from millwright.session import task_count
+from millwright.sources.scratch import materialized
 
 FACTORS = ("product_id", "operator_id", "shift", *SENSORS, "maintenance")
 FACT_COLUMNS = (
@@ -29,6 +32,8 @@ FACT_COLUMNS = (
     "in_maintenance_window",
 )
 _AND = " & "
+# Each of these rows enters up to 64 combinations, which its task keeps in memory.
+_SUMS_PER_TASK = 50_000
 
 
 def scrap_causes(
@@ -51,7 +56,7 @@ def scrap_causes(
     """
     totals = _combination_totals(_circumstances(fact, events, sensor_band))
     # The z-score below cannot exceed the root of the number of readings, so no finding is lost.
-    groups = checkpointed(totals.where(F.col("reading_count") >= min_z_score**2))
+    groups = materialized(totals.where(F.col("reading_count") >= min_z_score**2))
     cause, scrap, produced = F.col("cause"), F.col("scrap_qty"), F.col("produced_qty")
     expected = F.col("expected_rate")
     excess = scrap - expected * produced
@@ -61,7 +66,7 @@ def scrap_causes(
         - 2 * expected * F.col("scrap_produced")
         + expected * expected * F.col("produced_sq")
     )
-    findings = _with_expected_rate(groups, min_lift).select(
+    findings = _with_expected_rate(groups, min_lift, min_z_score).select(
         cause,
         F.size(cause).alias("factor_count"),
         "reading_count",
@@ -73,7 +78,7 @@ def scrap_causes(
         excess.alias("excess_scrap_qty"),
         F.try_divide(excess, noise).alias("z_score"),
     ).where((F.col("lift") >= min_lift) & (F.col("z_score") >= min_z_score))
-    traced = _with_traces(findings).withColumn("cause", F.array_join(cause, _AND))
+    traced = _with_traces(materialized(findings)).withColumn("cause", F.array_join(cause, _AND))
     order = {"is_trace": F.col("trace_of").isNotNull(), "worst_first": -F.col("excess_scrap_qty")}
     ranked = running(
         traced.withColumns(order), [], [*order, "cause"], position=Running(F.sum, F.lit(1))
@@ -100,18 +105,34 @@ def _with_traces(findings: DataFrame) -> DataFrame:
     return lookup(findings, traces, ["cause"])
 
 
-def _with_expected_rate(groups: DataFrame, min_lift: float) -> DataFrame:
+def _may_stand_out(min_lift: float, min_z_score: float) -> Column:
+    """Whether a combination would pass at the least expected rate and noise that it can have."""
+    if min_lift < 1 or min_z_score < 0:
+        return F.lit(True)
+    scrap, produced, overall = F.col("scrap_qty"), F.col("produced_qty"), F.col("overall_rate")
+    # No rate leaves smaller residuals than the least-squares one. The factor allows for rounding.
+    residuals = (1 - 1e-9) * F.col("scrap_sq") - F.col("scrap_produced") ** 2 / F.col("produced_sq")
+    return (F.try_divide(scrap / produced, overall) >= min_lift) & (
+        (scrap - overall * produced) ** 2 >= min_z_score**2 * residuals
+    )
+
+
+def _with_expected_rate(groups: DataFrame, min_lift: float, min_z_score: float) -> DataFrame:
     """Add the highest rate that any one circumstance and the rest would give independently.
 
     A part that is less than ``min_lift`` above the overall rate explains nothing. Otherwise a
     combination could be hidden by its own traces in parts that are not reported either.
+    Combinations that cannot stand out, whatever their parts explain, are left out.
     """
     cause, rate = F.col("cause"), F.col("scrap_qty") / F.col("produced_qty")
-    splits = groups.withColumn("term", F.explode(cause)).withColumns(
+    overall = groups.where(F.size(cause) == 0).select(rate).scalar()
+    open_cases = groups.withColumn("overall_rate", overall).where(
+        _may_stand_out(min_lift, min_z_score)
+    )
+    splits = open_cases.withColumn("term", F.explode(cause)).withColumns(
         {
             "one": F.when(F.size(cause) > 1, F.array("term")),
             "rest": F.array_remove(cause, F.col("term")),
-            "overall_rate": groups.where(F.size(cause) == 0).select(rate).scalar(),
         }
     )
     expected = F.col("overall_rate")
@@ -125,7 +146,7 @@ def _with_expected_rate(groups: DataFrame, min_lift: float) -> DataFrame:
 
 def _circumstances(fact: DataFrame, events: DataFrame, sensor_band: float) -> DataFrame:
     """Every plausible producing reading with the value of each of ``FACTORS``."""
-    readings = checkpointed(
+    readings = materialized(
         fact.where(is_producing() & (F.col("scrap_qty") <= F.col("produced_qty"))).select(
             "timestamp", *LINE, "product_id", *FACT_COLUMNS
         )
@@ -149,26 +170,22 @@ def _circumstances(fact: DataFrame, events: DataFrame, sensor_band: float) -> Da
     )
     day_after = events.select(*LINE, "end_ts", shifted("end_ts", DAY).alias("until"))
     recent = Intervals(day_after, LINE, start="end_ts", end="until")
-    maintained = latest_covering(readings, "timestamp", recent, tie_break="until")
+    stint = F.xxhash64(*LINE, "product_id", "operator_id", period_number("timestamp", DAY))
+    maintained = latest_covering(readings, "timestamp", recent, tie_break="until", within=stint)
     bands = {sensor: band(sensor) for sensor in SENSORS}
-    return lookup(maintained, levels, LINE).withColumns({"maintenance": maintenance, **bands})
+    levelled = lookup(maintained, levels, LINE, within=stint)
+    return levelled.withColumns({"maintenance": maintenance, **bands})
 
 
 def _combination_totals(circumstances: DataFrame) -> DataFrame:
-    """Sums per ``cause``, an array of ``factor = value`` terms. The empty one is the total."""
-    bits = {name: 2**index for index, name in enumerate(FACTORS)}
-    subsets = F.sequence(F.lit(0), F.lit(sum(bits.values())))
-    subset = F.col("subset")
-    # A missing value or a normal sensor explains nothing, which rules out most subsets.
-    known = sum(flag(F.col(name).isNotNull()) * bit for name, bit in bits.items())
-    chosen = [F.when(subset.bitwiseAND(bits[name]) > 0, F.col(name)).alias(name) for name in bits]
-    terms = F.array_compact(F.array(*[F.concat(F.lit(f"{name} = "), name) for name in FACTORS]))
+    """Sums per ``cause``, an array of ``factor = value`` terms. The empty one is the total.
+
+    Nearly all combinations name an operator. They are formed in the task that has that
+    operator's sums, and so are never shuffled.
+    """
     scrap, produced = F.col("scrap_qty").cast("double"), F.col("produced_qty").cast("double")
-    return (
-        circumstances.withColumn("subset", F.explode(subsets))
-        .where(subset.bitwiseAND(known) == subset)
-        .groupBy(chosen)
-        .agg(
+    finest = materialized(
+        circumstances.groupBy(*FACTORS).agg(
             F.count("*").alias("reading_count"),
             F.sum("produced_qty").alias("produced_qty"),
             F.sum("scrap_qty").alias("scrap_qty"),
@@ -176,6 +193,32 @@ def _combination_totals(circumstances: DataFrame) -> DataFrame:
             F.sum(scrap * produced).alias("scrap_produced"),
             F.sum(produced * produced).alias("produced_sq"),
         )
+    )
+    sums = [F.sum(name).alias(name) for name in finest.columns if name not in FACTORS]
+    others = [name for name in FACTORS if name != "operator_id"]
+    tasks = max(task_count(finest.sparkSession), finest.count() // _SUMS_PER_TASK)
+    personal = finest.where(F.col("operator_id").isNotNull()).repartition(tasks, "operator_id")
+    general = finest.groupBy(others).agg(*sums)
+    terms = F.array_compact(F.array(*[F.concat(F.lit(f"{name} = "), name) for name in FACTORS]))
+    return (
+        _subsets(personal, others)
+        .groupBy(*FACTORS)
+        .agg(*sums)
+        .unionByName(_subsets(general, others).groupBy(others).agg(*sums), allowMissingColumns=True)
         .withColumn("cause", terms)
         .drop(*FACTORS)
     )
+
+
+def _subsets(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each row once per subset of its known factors, with null for the factors left out."""
+    bits = {name: 2**index for index, name in enumerate(factors)}
+    subset = F.col("subset")
+    # A missing value or a normal sensor explains nothing, which rules out most subsets.
+    known = sum(flag(F.col(name).isNotNull()) * bit for name, bit in bits.items())
+    chosen = {name: F.when(subset.bitwiseAND(bit) > 0, F.col(name)) for name, bit in bits.items()}
+    return (
+        rows.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .where(subset.bitwiseAND(known) == subset)
+        .withColumns(chosen)
+    )

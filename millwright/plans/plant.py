@@ -18,7 +18,7 @@ from millwright.plans.fact import (
     with_operator,
     with_window,
 )
-from millwright.plans.terms import FACT_KEY, LINE
+from millwright.plans.terms import FACT_KEY, LINE, daily_series
 from millwright.sources.schemas import CSV_LINES, EVENTS, READINGS, ROSTER, ROSTER_CHANGES
 from millwright.sources.storage import STREAM_BATCH_BYTES, child, is_file
 
@@ -122,7 +122,7 @@ class Plant:
         }
         facts = published(self.readings(*own.values()), own)
         if needs_window:
-            facts = with_window(facts, self.events(*WINDOW_COLUMNS.values()))
+            facts = with_window(facts, self.events(*WINDOW_COLUMNS.values()), daily_series())
         if needs_operator:
-            facts = with_operator(facts, self.operators(*OPERATOR_COLUMNS.values()))
+            facts = with_operator(facts, self.operators(*OPERATOR_COLUMNS.values()), daily_series())
         return facts.select(wanted)

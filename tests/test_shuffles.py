@@ -12,6 +12,7 @@ from millwright.jobs import queries as jobs
 from millwright.jobs import tables
 from millwright.jobs.publish import publish_fact
 from millwright.jobs.star_schema import StarSchema
+from millwright.models import queries as models
 from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
 from millwright.plans.plant import Plant
@@ -137,3 +138,10 @@ def test_the_restated_table_is_loaded_with_one_cleaning(spark, folder, stored):
     jobs.fact_roster_restatement(spark, folder)
     assert_series_stay_together(all_shuffles(stored))
     assert sum(bool(shuffles_of(rows)) for rows in stored) == 1
+
+
+def test_combinations_with_an_operator_are_not_shuffled(spark, tmp_path, stored):
+    models.trial_scrap_causes(spark, write_plant(tmp_path, trial_readings=[reading()]))
+    combinations = next(rows for rows in stored if "cause" in rows.columns)
+    (keys,) = shuffles_of(combinations, "operator_id")
+    assert re.match(r"hashpartitioning\(operator_id#\d+, \d+\)", keys)
