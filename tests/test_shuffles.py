@@ -17,6 +17,7 @@ from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
 from millwright.plans.plant import Plant
 from millwright.sources.partitioned import STORED
+from millwright.streaming import queries as streaming
 from tests.planning import plan_of
 from tests.samples import event, frame, operator, reading, values, write_plant
 
@@ -140,6 +141,11 @@ def test_the_restated_table_is_loaded_with_one_cleaning(spark, folder, stored):
     assert sum(bool(shuffles_of(rows)) for rows in stored) == 1
 
 
+def test_the_fact_stream_keeps_series_together(spark, folder, stored):
+    assert streaming.stream_fact_table(spark, folder).count() == 2
+    assert_series_stay_together(all_shuffles(stored))
+
+
 def test_combinations_with_an_operator_are_not_shuffled(spark, tmp_path, stored):
     models.trial_scrap_causes(spark, write_plant(tmp_path, trial_readings=[reading()]))
     combinations = next(rows for rows in stored if "cause" in rows.columns)
