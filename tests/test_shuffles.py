@@ -151,3 +151,8 @@ def test_combinations_with_an_operator_are_not_shuffled(spark, tmp_path, stored)
     combinations = next(rows for rows in stored if "cause" in rows.columns)
     (keys,) = shuffles_of(combinations, "operator_id")
     assert re.match(r"hashpartitioning\(operator_id#\d+, \d+\)", keys)
+
+
+def test_sensor_levels_and_maintenance_come_to_the_readings(spark, folder, stored):
+    models.scrap_root_causes(spark, folder)
+    assert_series_stay_together(all_shuffles(stored, "timestamp"))
