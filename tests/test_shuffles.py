@@ -103,6 +103,11 @@ def test_dated_records_come_to_the_readings(spark, folder):
     assert_series_stay_together(shuffles_of(plans.fact_operator_at_time(spark, folder)))
 
 
+def test_a_backfill_keeps_series_together(spark, folder, stored):
+    jobs.fact_daily_backfill(spark, folder)
+    assert_series_stay_together(all_shuffles(stored))
+
+
 def test_the_csv_export_keeps_series_together(spark, folder, stored):
     jobs.fact_csv_export(spark, folder)
     assert_series_stay_together(all_shuffles(stored))
