@@ -19,7 +19,7 @@ from millwright.plans.plant import Plant
 from millwright.sources.partitioned import STORED
 from millwright.streaming import queries as streaming
 from tests.planning import plan_of
-from tests.samples import event, frame, operator, reading, values, write_plant
+from tests.samples import event, frame, operator, reading, readings_of, values, write_plant
 
 
 def shuffles_of(rows: DataFrame, column: str = "scrap_qty") -> list[str]:
@@ -118,6 +118,15 @@ def test_publishing_keeps_series_together(spark, folder, stored):
     assert_series_stay_together(all_shuffles(stored))
 
 
+def test_an_upsert_keeps_series_together(spark, folder, stored):
+    table = tables.readings_table(spark, f"{folder}/table")
+    table.overwrite(readings_of(spark, reading(order_id=None), reading("09:00", order_id=None)))
+    stored.clear()
+    table.upsert(readings_of(spark, reading(order_id=None, scrap_qty=4), reading(scrap_qty=5)))
+    assert_series_stay_together(all_shuffles(stored))
+    assert values(table.read(), "order_id", "scrap_qty") == [(None, 3), (None, 4), ("order-1", 5)]
+
+
 def test_finding_affected_rows_keeps_series_together(spark, folder, stored):
     assert jobs.fact_change_report(spark, folder).count() == 1
     assert_series_stay_together(all_shuffles(stored))
