@@ -16,6 +16,7 @@ from millwright.models import queries as models
 from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
 from millwright.plans.plant import Plant
+from millwright.production import queries as production
 from millwright.sources.partitioned import STORED
 from millwright.streaming import queries as streaming
 from tests.planning import plan_of
@@ -103,6 +104,11 @@ def test_dated_records_come_to_the_readings(spark, folder):
     assert_series_stay_together(shuffles_of(plans.fact_operator_at_time(spark, folder)))
 
 
+def test_the_cube_keeps_series_together(spark, folder, stored):
+    production.production_cube(spark, folder)
+    assert_series_stay_together(all_shuffles(stored, "timestamp"))
+
+
 def test_a_backfill_keeps_series_together(spark, folder, stored):
     jobs.fact_daily_backfill(spark, folder)
     assert_series_stay_together(all_shuffles(stored))
