@@ -124,6 +124,11 @@ def test_publishing_keeps_series_together(spark, folder, stored):
     assert_series_stay_together(all_shuffles(stored))
 
 
+def test_the_clean_stream_keeps_series_together(spark, folder, stored):
+    streaming.stream_clean_readings(spark, folder)
+    assert_series_stay_together(all_shuffles(stored))
+
+
 def test_an_upsert_keeps_series_together(spark, folder, stored):
     table = tables.readings_table(spark, f"{folder}/table")
     table.overwrite(readings_of(spark, reading(order_id=None), reading("09:00", order_id=None)))
