@@ -109,6 +109,11 @@ def test_the_cube_keeps_series_together(spark, folder, stored):
     assert_series_stay_together(all_shuffles(stored, "timestamp"))
 
 
+def test_the_scorecard_keeps_series_together(spark, folder, stored):
+    stored.append(production.operator_scorecard(spark, folder))
+    assert_series_stay_together(all_shuffles(stored, "oee"))
+
+
 def test_a_backfill_keeps_series_together(spark, folder, stored):
     jobs.fact_daily_backfill(spark, folder)
     assert_series_stay_together(all_shuffles(stored))
