@@ -114,6 +114,11 @@ def test_the_scorecard_keeps_series_together(spark, folder, stored):
     assert_series_stay_together(all_shuffles(stored, "oee"))
 
 
+def test_counted_fact_rows_meet_operators_and_windows_in_place(spark, folder):
+    fact = Plant(spark, folder).fact("operator_name", "in_maintenance_window")
+    assert_series_stay_together(shuffles_of(fact, "order_id"))
+
+
 def test_a_backfill_keeps_series_together(spark, folder, stored):
     jobs.fact_daily_backfill(spark, folder)
     assert_series_stay_together(all_shuffles(stored))
