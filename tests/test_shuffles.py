@@ -85,6 +85,11 @@ def test_cleaning_takes_more_tasks_for_a_larger_source(spark, folder, tmp_path,
     assert plans.clean_readings(spark, folder).rdd.getNumPartitions() == 20
 
 
+def test_activity_sketches_clean_readings_by_series(spark, folder, stored):
+    production.approx_distinct_activity(spark, folder)
+    assert_series_stay_together(all_shuffles(stored))
+
+
 def test_the_fact_table_shuffles_its_readings_once(spark, folder):
     fact = plans.build_fact_table(spark, folder)
     assert_series_stay_together(shuffles_of(fact))
