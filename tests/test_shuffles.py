@@ -17,6 +17,7 @@ from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
 from millwright.plans.plant import Plant
 from millwright.production import queries as production
+from millwright.quality.release import release_checks
 from millwright.sources.partitioned import STORED
 from millwright.streaming import queries as streaming
 from tests.planning import plan_of
@@ -196,3 +197,8 @@ def test_combinations_with_an_operator_are_not_shuffled(spark, tmp_path, stored)
 def test_sensor_levels_and_maintenance_come_to_the_readings(spark, folder, stored):
     models.scrap_root_causes(spark, folder)
     assert_series_stay_together(all_shuffles(stored, "timestamp"))
+
+
+def test_release_checks_look_for_repeated_keys_by_series(spark, folder):
+    fact = plans.build_fact_table(spark, folder).checkpoint()
+    assert_series_stay_together(shuffles_of(release_checks(fact), "order_id"))
