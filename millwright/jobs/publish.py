@@ -99,16 +99,26 @@ def publish_fact(delivery: Delivery, out_folder: str, csv_files: int = 1) -> Pub
     return Publication(fact, row_counts)
 
 
-def export_csv(fact: DataFrame, out_folder: str, csv_files: int = 1) -> str:
-    """Replace the CSV copy of the fact table in ``out_folder`` and return its path."""
+def export_csv(
+    fact: DataFrame, out_folder: str, csv_files: int = 1, csv_compression: str | None = None
+) -> str:
+    """Replace the CSV copy of the fact table in ``out_folder`` and return its path.
+
+    Args:
+        csv_compression: ``none``, ``gzip`` or another codec of Spark's. By default a limited
+            number of files is plain text, and an unlimited one, as for large tables, is gzipped.
+    """
     csv_folder = child(out_folder, CSV_FOLDER)
-    write_csv(fact, csv_folder, csv_files)
+    compression = csv_compression or ("none" if csv_files > 0 else "gzip")
+    write_csv(fact, csv_folder, csv_files, compression=compression)
     return csv_folder
 
 
-def through_csv(fact: DataFrame, out_folder: str, csv_files: int = 1) -> DataFrame:
+def through_csv(
+    fact: DataFrame, out_folder: str, csv_files: int = 1, csv_compression: str | None = None
+) -> DataFrame:
     """Export a fact table that is not stored yet, and return it as it reads back."""
     # A limit on the files would otherwise also limit the tasks that build the table.
     with temporary_copy(fact) if csv_files else nullcontext(fact) as rows:
-        csv_folder = export_csv(rows, out_folder, csv_files)
+        csv_folder = export_csv(rows, out_folder, csv_files, csv_compression)
     return read_exported_csv(fact.sparkSession, csv_folder, fact.schema)

@@ -43,6 +43,8 @@ _EXPORT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Gzip's usual level takes much longer for slightly smaller files.
+_GZIP_LEVEL = {"zlib.compress.level": "FOUR"}
 
 
 def read_csv(
@@ -94,7 +96,7 @@ def write_csv(rows: DataFrame, folder: str, max_files: int = 0, **options: str |
     """
     if max_files > 0:
         rows = rows.coalesce(max_files)
-    rows.write.mode("overwrite").options(**_EXPORT).options(**options).csv(folder)
+    rows.write.mode("overwrite").options(**_EXPORT, **_GZIP_LEVEL).options(**options).csv(folder)
 
 
 def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
