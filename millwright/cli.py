@@ -56,7 +56,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _publish(spark: SparkSession, arguments: Namespace) -> None:
     """Build the fact table from CSV exports and write it as Parquet and as CSV."""
-    publication = publish_fact(_delivery(spark, arguments), arguments.out, arguments.csv_files)
+    publication = publish_fact(
+        _delivery(spark, arguments), arguments.out, arguments.csv_files, arguments.csv_compression
+    )
     for dataset, rows in publication.row_counts.items():
         print(f"{dataset}: {rows} rows")
 
@@ -174,6 +176,9 @@ def _parser() -> ArgumentParser:
 
     publish = add("publish", _publish, sources, out)
     publish.add_argument("--csv-files", type=int, default=1, help="most CSV files; 0 for no limit")
+    publish.add_argument(
+        "--csv-compression", choices=["none", "gzip"], help="default: gzip if --csv-files is 0"
+    )
 
     sql = add("sql", _sql, result)
     sql.add_argument("csv", help="headed CSV file, folder or wildcard")

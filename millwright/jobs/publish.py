@@ -51,6 +51,7 @@ def run_fact_job(
     roster: str,
     out_folder: str,
     csv_files: int = 1,
+    csv_compression: str | None = None,
     **csv_options: str | bool,
 ) -> Publication:
     """Build the fact table from CSV paths and publish it; see ``publish_fact``.
@@ -58,10 +59,12 @@ def run_fact_job(
     ``csv_options`` are those of ``read_csv`` and apply to all three sources.
     """
     delivery = read_delivery(spark, readings, events, roster, **csv_options)
-    return publish_fact(delivery, out_folder, csv_files)
+    return publish_fact(delivery, out_folder, csv_files, csv_compression)
 
 
-def publish_fact(delivery: Delivery, out_folder: str, csv_files: int = 1) -> Publication:
+def publish_fact(
+    delivery: Delivery, out_folder: str, csv_files: int = 1, csv_compression: str | None = None
+) -> Publication:
     """Clean a delivery and replace both copies of the fact table in ``out_folder``.
 
     Each source is read once, and the CSV copy is made from the Parquet copy, so the two agree.
@@ -69,6 +72,7 @@ def publish_fact(delivery: Delivery, out_folder: str, csv_files: int = 1) -> Pub
     Args:
         csv_files: The largest number of CSV files. One file means one writing task, so pass 0,
             for no limit, when the table is large.
+        csv_compression: The codec of the CSV files; see ``export_csv``.
     """
     readings, events, operators = delivery.cleaned()
     parquet_folder = child(out_folder, PARQUET_FOLDER)
@@ -83,7 +87,7 @@ def publish_fact(delivery: Delivery, out_folder: str, csv_files: int = 1) -> Pub
     fact_rows = fact.count()
     if 0 < csv_files * _MANY_ROWS_PER_FILE < fact_rows:
         log.warning("Only %d tasks write %d rows as CSV; allow more files", csv_files, fact_rows)
-    export_csv(fact, out_folder, csv_files)
+    export_csv(fact, out_folder, csv_files, csv_compression)
 
     reading_rows = passing.get.get("rows") if fact_rows else None
     if reading_rows != fact_rows:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import gzip
 
+import pytest
+
 from millwright.definitions import definition
 from millwright.jobs import queries as jobs
-from millwright.jobs.publish import CSV_FOLDER
+from millwright.jobs.publish import CSV_FOLDER, run_fact_job
 from millwright.plans.fact import FACT
+from millwright.plans.plant import Plant
+from millwright.sources.csv_files import read_exported_csv, write_csv
 from tests.comparing import assert_same_rows, run_in_duckdb
 
 
@@ -16,3 +20,16 @@ def test_an_unlimited_export_is_gzipped_with_a_header_in_every_file(spark, awkwa
     assert_same_rows(exported, run_in_duckdb(definition("exported_fact"), awkward_plant))
     texts = [gzip.decompress(file.read_bytes()) for file in (tmp_path / CSV_FOLDER).glob("part-*")]
     assert {text.decode().partition("\n")[0] for text in texts} == {",".join(FACT.names)}
+
+
+@pytest.mark.parametrize(("compression", "suffix"), [(None, ".gz"), ("none", ".csv")])
+def test_a_large_job_compresses_its_csv_copy_unless_told_not_to(
+    spark, small_plant, tmp_path, compression, suffix
+):
+    paths = [str(tmp_path / feed) for feed in ("readings", "events", "roster")]
+    for rows, path in zip(Plant(spark, small_plant).first_delivery(), paths):
+        write_csv(rows, path, compression="gzip")
+    fact = run_fact_job(spark, *paths, str(tmp_path), 0, compression, multi_line=True).fact
+    assert {file.suffix for file in (tmp_path / CSV_FOLDER).glob("part-*")} == {suffix}
+    assert not fact.isEmpty()
+    assert_same_rows(read_exported_csv(spark, str(tmp_path / CSV_FOLDER), FACT), fact)
