@@ -5,9 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millwright.functions.columns import quoted
 from millwright.operators.grouping import grouped
+from millwright.sources.scratch import materialized
+
+PRECEDENCE = "_precedence"
+# The most 64-bit words in the bitmap of repeated keys, which is why it can always be broadcast.
+BITMAP_WORDS = 2**19
 
 
 def first_per_key(
@@ -31,3 +37,28 @@ def first_per_key(
     window = f"PARTITION BY {', '.join(map(quoted, key))} ORDER BY {', '.join(order)}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _number")
     return numbered.where("_number = 1").drop("_number")
+
+
+def with_precedence(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``PRECEDENCE``, which sorts the rows of a key as ``columns`` would, with nulls last.
+
+    A key that occurs once needs no order and gets null, so columns that only break ties can stay
+    out of the shuffle. Repeated keys are found first, from the keys' hashes alone, and marked in
+    a bitmap. A key that merely shares a bit gets a precedence too: the fuller the bitmap, the
+    less is saved, but the order is always exact. The rows must be the same each time they are read.
+    """
+    key_hash = F.xxhash64(*map(quoted, key)).alias("_hash")
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    counts = grouped(rows.select(key_hash), F.col("_hash")).groupBy("_hash").count()
+    bitmap = materialized(
+        counts.where("count > 1").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    )
+    fields = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in columns)
+    precedence = F.when(F.col("_bits").bitwiseAND(bit) != 0, F.expr(f"struct({fields})"))
+    return (
+        rows.select("*", key_hash)
+        .join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        .withColumn(PRECEDENCE, precedence)
+        .drop("_hash", "_word", "_bits")
+    )

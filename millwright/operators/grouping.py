@@ -19,12 +19,17 @@ _UNKNOWN_SIZE = 2**50
 
 def grouped(rows: DataFrame, group: Column) -> DataFrame:
     """The rows with each group in one task. Large sources get more tasks than the session's."""
-    tasks = _source_bytes(rows) // SOURCE_BYTES_PER_TASK
+    tasks = tasks_filled(rows)
     if tasks > task_count(rows.sparkSession):
         return rows.repartition(tasks, group)
     return rows.repartition(group)
 
 
+def tasks_filled(rows: DataFrame) -> int:
+    """How many sorting tasks the sources of the rows fill; 0 if they are small."""
+    return _source_bytes(rows) // SOURCE_BYTES_PER_TASK
+
+
 def _source_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size())]

@@ -17,7 +17,8 @@ from pyspark.sql.types import AtomicType, DataType, StructField, StructType, Var
 from millwright.functions.columns import computed_once, quoted, select_named
 from millwright.functions.text import normalize_text
 from millwright.functions.times import parse_date, parse_timestamp
-from millwright.operators.dedup import first_per_key
+from millwright.operators.dedup import PRECEDENCE, first_per_key, with_precedence
+from millwright.operators.grouping import tasks_filled
 from millwright.operators.validation import (
     Check,
     failed_checks,
@@ -106,30 +107,41 @@ class CleaningRules:
         Args:
             columns: Return only the key and these. The values are the same as without, but far
                 less is read and shuffled: raw columns after the last one needed could only
-                decide between rows that look alike.
+                decide between rows that look alike. In a large source, those before it are
+                shuffled only with keys that repeat.
         """
         valid = self.valid(raw)
         wanted = valid.columns if columns is None else list(dict.fromkeys([*self.key, *columns]))
-        order = [f"{quoted(name)} NULLS LAST" for name in self._tie_breakers(valid, wanted)]
-        if not order:
+        tie_breakers = self._tie_breakers(valid, wanted)
+        if not tie_breakers:
             return select_named(valid.dropDuplicates(list(self.key)), wanted)
+        within = self.group() if self.group and len(tie_breakers) > _NARROW_COLUMNS else None
+        unwanted = set(tie_breakers) - self._sources(wanted)
+        if within is not None and len(unwanted) > _NARROW_COLUMNS and tasks_filled(raw):
+            valid = with_precedence(valid, self.key, tie_breakers)
+            # As sort terms the wanted columns are never pruned, so later steps share one shuffle.
+            tie_breakers = [PRECEDENCE, *[name for name in tie_breakers if name not in unwanted]]
+        order = [f"{quoted(name)} NULLS LAST" for name in tie_breakers]
         if self.newest is not None:
             order.insert(0, f"{quoted(self.newest)} DESC NULLS LAST")
         # Deriving these afterwards keeps them out of the shuffle.
         late = [each for each in self.derived if each.data_type != TIMESTAMP]
-        within = self.group() if self.group and len(order) > _NARROW_COLUMNS else None
         winners = first_per_key(valid, self.key, order, within)
         return select_named(_with_derived(winners, late), wanted)
 
-    def _tie_breakers(self, valid: DataFrame, wanted: Sequence[str]) -> list[str]:
+    def _sources(self, wanted: Sequence[str]) -> set[str]:
         source_of = {column.name: column.source for column in self.derived}
+        return {source_of.get(name, name) for name in wanted if name not in self.key}
+
+    def _tie_breakers(self, valid: DataFrame, wanted: Sequence[str]) -> list[str]:
+        derived = {column.name for column in self.derived}
         sortable = [field.name for field in valid.schema if _is_sortable(field.dataType)]
         candidates = [
             name
             for name in dict.fromkeys([*self.raw_schema.names, *sortable])
-            if name in sortable and name not in source_of and name not in self.key
+            if name in sortable and name not in derived and name not in self.key
         ]
-        needed = {source_of.get(name, name) for name in wanted if name not in self.key}
+        needed = self._sources(wanted)
         while candidates and candidates[-1] not in needed:
             candidates.pop()
         return candidates

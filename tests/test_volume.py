@@ -9,10 +9,21 @@ import pytest
 from millwright.definitions import definition
 from millwright.jobs import queries as jobs
 from millwright.jobs.publish import CSV_FOLDER, run_fact_job
+from millwright.models.scrap_causes import FACT_COLUMNS
+from millwright.operators.dedup import BITMAP_WORDS, PRECEDENCE, with_precedence
 from millwright.plans.fact import FACT
 from millwright.plans.plant import Plant
 from millwright.sources.csv_files import read_exported_csv, write_csv
 from tests.comparing import assert_same_rows, run_in_duckdb
+from tests.samples import frame
+from tests.test_shuffles import shuffles_of
+
+
+@pytest.fixture
+def large_sources(monkeypatch, configure):
+    """Limits under which the few rows of a test count as a large source."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("millwright.operators.grouping._source_bytes", lambda rows: 48 * 2**20)
 
 
 def test_an_unlimited_export_is_gzipped_with_a_header_in_every_file(spark, awkward_plant, tmp_path):
@@ -33,3 +44,20 @@ def test_a_large_job_compresses_its_csv_copy_unless_told_not_to(
     assert {file.suffix for file in (tmp_path / CSV_FOLDER).glob("part-*")} == {suffix}
     assert not fact.isEmpty()
     assert_same_rows(read_exported_csv(spark, str(tmp_path / CSV_FOLDER), FACT), fact)
+
+
+def test_only_repeated_keys_get_a_precedence(spark):
+    rows = frame(spark, "id string, level int", [("a", 1), (None, None), (None, 2), ("b", 3)])
+    ranked = with_precedence(rows, ["id"], ["level"]).dropna(subset=[PRECEDENCE])
+    assert [row.level for row in ranked.orderBy(PRECEDENCE).collect()] == [2, None]
+
+
+@pytest.mark.parametrize("words", [1, BITMAP_WORDS])
+def test_columns_that_only_break_ties_stay_behind_and_the_same_rows_win(
+    spark, awkward_plant, large_sources, monkeypatch, words
+):
+    monkeypatch.setattr("millwright.operators.dedup.BITMAP_WORDS", words)
+    fact = Plant(spark, awkward_plant).fact(*FACT_COLUMNS)
+    assert shuffles_of(fact, "scrap_qty") and not shuffles_of(fact, "cycle_time_s")
+    expected = f"SELECT {', '.join(fact.columns)} FROM ({definition('fact_table')})"
+    assert_same_rows(fact, run_in_duckdb(expected, awkward_plant))
