@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.times import parse_timestamp, utc_date
-from millwright.jobs.tables import fact_table
+from millwright.jobs.tables import fact_table, readings_table
+from millwright.operators.joins import ALL_KEYS_SETTING
 from millwright.plans.cleaning import READING_RULES, clean_events, clean_operators, clean_readings
 from millwright.plans.fact import build_fact_table
 from millwright.plans.plant import Delivery
+from millwright.session import temporary_setting
 from millwright.sources.partitioned import NameList
 from millwright.sources.scratch import scratch_scope, temporary_copy
 from millwright.sources.storage import child
@@ -48,7 +50,8 @@ def backfill(
         return {day for day in days if first_day.isoformat() <= day <= last_day.isoformat()}
 
     times = READING_RULES.valid(delivery.readings).select(F.col("timestamp_ts").alias("timestamp"))
-    with_readings = table.partitions_of(times)
+    row_counts = table.row_counts(times)
+    with_readings = set(row_counts)
     finished = progress.load()
     if rebuild:
         table.clear(in_range(table.partitions()) - with_readings)
@@ -70,10 +73,13 @@ def backfill(
             days = [F.lit(day).cast("date") for day in step]
             readings = delivery.readings.where(utc_date(parse_timestamp("timestamp")).isin(days))
             reaching = (utc_date("start_ts") <= days[-1]) & (utc_date("end_ts") >= days[0])
-            with scratch_scope(spark):
-                table.replace(
-                    build_fact_table(clean_readings(readings), events.where(reaching), operators)
-                )
+            counts = {day: row_counts[day] for day in step}
+            # The fact table's bundles, under the column names of readings.
+            clean = clean_readings(readings, within=readings_table(spark, path).bundles(counts))
+            with scratch_scope(spark), temporary_setting(spark, ALL_KEYS_SETTING, "false"):
+                windows = events.where(reaching)
+                facts = build_fact_table(clean, windows, operators, table.bundles(counts))
+                table.replace(facts, in_bundles=True)
             finished.update(step)
             progress.save(finished)
             log.info("Built %d days of %s, from %s to %s", len(step), path, step[0], step[-1])

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import quoted
-from millwright.operators.grouping import grouped
+from millwright.operators.grouping import Group, group_columns, grouped
 from millwright.sources.scratch import materialized
 
 PRECEDENCE = "_precedence"
@@ -17,7 +17,7 @@ BITMAP_WORDS = 2**19
 
 
 def first_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], within: Column | None = None
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], within: Group | None = None
 ) -> DataFrame:
     """Keep the row of each key that sorts first. Null keys are equal.
 
@@ -32,8 +32,9 @@ def first_per_key(
             but repeats are shuffled too.
     """
     if within is not None:
-        together = grouped(rows, within).withColumn("_group", within)
-        return first_per_key(together, ["_group", *key], order).drop("_group")
+        group = group_columns(within)
+        together = grouped(rows, within).withColumns(group)
+        return first_per_key(together, [*group, *key], order).drop(*group)
     window = f"PARTITION BY {', '.join(map(quoted, key))} ORDER BY {', '.join(order)}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _number")
     return numbered.where("_number = 1").drop("_number")

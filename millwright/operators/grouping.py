@@ -3,11 +3,19 @@
 A *group* is a hash, never null, of columns that neighbouring rows share. Steps that are given the
 same group as ``within`` follow each other without moving the rows again. Rows of one group are
 alike, so they also compress far better than rows that were dealt out one by one.
+
+Groups that end in a partitioned table travel in *bundles*, each of which becomes one file. The
+shuffle that groups the rows then also brings them to their folders.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millwright.session import task_count
 
@@ -15,11 +23,48 @@ from millwright.session import task_count
 SOURCE_BYTES_PER_TASK = 12 * 2**20
 # Spark gives a source of unknown size an estimate beyond this.
 _UNKNOWN_SIZE = 2**50
+ROWS_PER_BUNDLE = 250_000
+
+
+@dataclass(frozen=True)
+class Bundled:
+    """A group, the bundle that it belongs to, and how many tasks all bundles fill."""
+
+    group: Column
+    bundle: Column
+    tasks: int
+
+
+Group = Column | Bundled
+
+
+def bundled(group: Column, folder: Column, row_counts: Mapping[str, int]) -> Bundled:
+    """Bundle the groups of each folder, given roughly how many rows it gets.
+
+    The group must determine the folder. A busy folder is split over many bundles.
+    """
+    busy = {name: rows for name, rows in row_counts.items() if rows > ROWS_PER_BUNDLE}
+    counts = F.map_from_arrays(
+        F.lit(list(busy)).cast("array<string>"),
+        F.lit([math.ceil(rows / ROWS_PER_BUNDLE) for rows in busy.values()]).cast("array<long>"),
+    )
+    number = F.pmod(group, F.coalesce(F.try_element_at(counts, folder), F.lit(1)))
+    return Bundled(group, F.xxhash64(folder, number), sum(row_counts.values()) // ROWS_PER_BUNDLE)
+
+
+def group_columns(group: Group) -> dict[str, Column]:
+    """What the rows of a group agree in, under names for working columns."""
+    if isinstance(group, Bundled):
+        return {"_bundle": group.bundle, "_group": group.group}
+    return {"_group": group}
 
 
-def grouped(rows: DataFrame, group: Column) -> DataFrame:
+def grouped(rows: DataFrame, group: Group) -> DataFrame:
     """The rows with each group in one task. Large sources get more tasks than the session's."""
-    tasks = tasks_filled(rows)
+    if isinstance(group, Bundled):
+        tasks, group = group.tasks, group.bundle
+    else:
+        tasks = tasks_filled(rows)
     if tasks > task_count(rows.sparkSession):
         return rows.repartition(tasks, group)
     return rows.repartition(group)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import all_of, quoted
 from millwright.functions.numbers import or_zero
+from millwright.operators.grouping import Group
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import join_within, lookup
 from millwright.operators.time_grid import CLOSES, OPENS, PLACE, SLOT, TimeGrid
@@ -30,7 +31,7 @@ def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "
 
 
 def latest_covering(
-    points: DataFrame, at: str, intervals: Intervals, tie_break: str, within: Column | None = None
+    points: DataFrame, at: str, intervals: Intervals, tie_break: str, within: Group | None = None
 ) -> DataFrame:
     """Add to each point the covering interval that started last, and ``covering_count``.
 
@@ -60,7 +61,7 @@ def latest_covering(
 
 
 def flag_covered(
-    points: DataFrame, at: str, intervals: Intervals, name: str, within: Column | None = None
+    points: DataFrame, at: str, intervals: Intervals, name: str, within: Group | None = None
 ) -> DataFrame:
     """Add whether any interval covers each point."""
     bounds = intervals.rows.select(*intervals.on, intervals.start, intervals.end)
@@ -104,7 +105,7 @@ def _join_pieces(
     grid: TimeGrid,
     pieces: DataFrame,
     how: str,
-    within: Column | None = None,
+    within: Group | None = None,
 ) -> DataFrame:
     covers = f"unix_micros({quoted(at)}) >= {OPENS} AND unix_micros({quoted(at)}) < {CLOSES}"
     if within is not None:

@@ -15,8 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.columns import quoted
-from millwright.operators.grouping import grouped
+from millwright.functions.columns import all_of, quoted
+from millwright.operators.grouping import Group, group_columns, grouped
+
+# Unless this is false, Spark shuffles bundled rows again to join them within their groups.
+ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def lookup(
@@ -24,7 +27,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    within: Column | None = None,
+    within: Group | None = None,
 ) -> DataFrame:
     """Add to each row the other columns of the ``table`` row with its key.
 
@@ -41,7 +44,7 @@ def join_within(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
-    group: Column,
+    group: Group,
     how: str = "left",
     condition: str = "true",
 ) -> DataFrame:
@@ -51,7 +54,8 @@ def join_within(
     that its group was sent, so a group should have few different keys.
     """
     aliases = {name: f"_other_{name}" for name in on}
-    needed = rows.select(group.alias("_group"), *map(quoted, on)).distinct()
+    shared = group_columns(group)
+    needed = rows.withColumns(shared).select(*shared, *map(quoted, on)).distinct()
     sent = lookup(needed, table, on, "inner").withColumnsRenamed(aliases)
     own, other = (
         f"struct({', '.join(f'{quoted(name)} AS key_{n}' for n, name in enumerate(names))})"
@@ -59,12 +63,13 @@ def join_within(
     )
     # Written as an equality, the key would become part of what Spark shuffles both sides by.
     matches = F.expr(f"{own} <= {other} AND {own} >= {other} AND ({condition})")
-    joined = rows.join(sent.hint("shuffle_hash"), (group == F.col("_group")) & matches, how)
-    return joined.drop("_group", *aliases.values())
+    same_group = all_of(value == F.col(name) for name, value in shared.items())
+    joined = rows.join(sent.hint("shuffle_hash"), same_group & matches, how)
+    return joined.drop(*shared, *aliases.values())
 
 
 def join_dimension(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], within: Column | None = None
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], within: Group | None = None
 ) -> DataFrame:
     """Add a dimension's attributes. A row with a null or unknown key stays, with nulls."""
     return lookup(rows, dimension.dropna(subset=list(on)), on, within=within)

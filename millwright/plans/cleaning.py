@@ -18,7 +18,7 @@ from millwright.functions.columns import computed_once, quoted, select_named
 from millwright.functions.text import normalize_text
 from millwright.functions.times import parse_date, parse_timestamp
 from millwright.operators.dedup import PRECEDENCE, first_per_key, with_precedence
-from millwright.operators.grouping import tasks_filled
+from millwright.operators.grouping import Group, tasks_filled
 from millwright.operators.validation import (
     Check,
     failed_checks,
@@ -101,7 +101,9 @@ class CleaningRules:
             .select(*map(quoted, raw.columns), failed_checks(self.checks).alias("failed_checks"))
         )
 
-    def clean(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    def clean(
+        self, raw: DataFrame, columns: Sequence[str] | None = None, within: Group | None = None
+    ) -> DataFrame:
         """One valid row per key.
 
         Args:
@@ -109,13 +111,15 @@ class CleaningRules:
                 less is read and shuffled: raw columns after the last one needed could only
                 decide between rows that look alike. In a large source, those before it are
                 shuffled only with keys that repeat.
+            within: What to shuffle the rows by in place of ``group``. The key must determine it.
         """
         valid = self.valid(raw)
         wanted = valid.columns if columns is None else list(dict.fromkeys([*self.key, *columns]))
         tie_breakers = self._tie_breakers(valid, wanted)
         if not tie_breakers:
             return select_named(valid.dropDuplicates(list(self.key)), wanted)
-        within = self.group() if self.group and len(tie_breakers) > _NARROW_COLUMNS else None
+        if within is None and self.group and len(tie_breakers) > _NARROW_COLUMNS:
+            within = self.group()
         unwanted = set(tie_breakers) - self._sources(wanted)
         if within is not None and len(unwanted) > _NARROW_COLUMNS and tasks_filled(raw):
             valid = with_precedence(valid, self.key, tie_breakers)
@@ -226,9 +230,11 @@ OPERATOR_RULES = CleaningRules(
 )
 
 
-def clean_readings(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_readings(
+    raw: DataFrame, columns: Sequence[str] | None = None, within: Group | None = None
+) -> DataFrame:
     """One reading per instant, line, order and product, with a time and no negative quantity."""
-    return READING_RULES.clean(raw, columns)
+    return READING_RULES.clean(raw, columns, within)
 
 
 def clean_events(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

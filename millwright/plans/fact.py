@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from millwright.functions.columns import flag, select_named
 from millwright.functions.text import hashed_key
 from millwright.functions.times import utc_date, utc_text
+from millwright.operators.grouping import Group
 from millwright.operators.interval_join import interval_join, latest_covering
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import join_dimension
@@ -81,21 +82,26 @@ FACT = schema_of(
 )
 
 
-def build_fact_table(readings: DataFrame, events: DataFrame, operators: DataFrame) -> DataFrame:
+def build_fact_table(
+    readings: DataFrame, events: DataFrame, operators: DataFrame, within: Group | None = None
+) -> DataFrame:
     """Build the fact table from the three clean sources. No reading is lost or doubled.
 
     An event's cost and downtime repeat on every reading that shows it, so they must not be
     summed over fact rows; ``maintenance.costs.cost_per_line`` counts each event once.
     """
-    return enrich(published(readings, READING_COLUMNS), events, operators)
+    return enrich(published(readings, READING_COLUMNS), events, operators, within)
 
 
-def enrich(facts: DataFrame, events: DataFrame, operators: DataFrame) -> DataFrame:
+def enrich(
+    facts: DataFrame, events: DataFrame, operators: DataFrame, within: Group | None = None
+) -> DataFrame:
     """Turn rows that have just the fact table's reading columns into fact rows.
 
     Windows and operators come to where cleaning left the readings, which are not shuffled again.
+    ``within`` is the group that they were cleaned in, if that was not just the daily series.
     """
-    series = daily_series()
+    series = daily_series() if within is None else within
     matched = with_window(facts, events, series)
     return select_named(with_operator(matched, operators, series), FACT.names)
 
@@ -106,14 +112,14 @@ def published(rows: DataFrame, columns: Mapping[str, str], key: Sequence[str] =
 
 
 def with_operator(
-    facts: DataFrame, operators: DataFrame, within: Column | None = None
+    facts: DataFrame, operators: DataFrame, within: Group | None = None
 ) -> DataFrame:
     """Add the attributes of each reading's operator, whichever factory that person belongs to."""
     key = ["operator_id"]
     return join_dimension(facts, published(operators, OPERATOR_COLUMNS, key), key, within)
 
 
-def with_window(facts: DataFrame, events: DataFrame, within: Column | None = None) -> DataFrame:
+def with_window(facts: DataFrame, events: DataFrame, within: Group | None = None) -> DataFrame:
     """Add the most recently started maintenance window that is open at each reading."""
     windows = Intervals(
         published(events, WINDOW_COLUMNS, LINE),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,16 @@ def task_count(spark: SparkSession) -> int:
     Naming it in ``repartition`` keeps Spark from merging partitions of few bytes but much work.
     """
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a session setting for the queries that run in the block."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        # Otherwise a block that overlaps another thread's would put the changed value back.
+        if usual != value:
+            spark.conf.set(setting, usual)

@@ -12,16 +12,19 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.functions.columns import ColumnOrName, quoted
 from millwright.functions.times import utc_date
+from millwright.operators.grouping import Bundled, bundled
 from millwright.operators.joins import lookup, upserted, with_groups, without_keys
+from millwright.session import temporary_setting
 from millwright.sources.schemas import DATE, INT, TEXT
 from millwright.sources.scratch import materialized, scratch_scope, temporary_copy
 from millwright.sources.storage import child, file_sizes, list_names, read_text, write_text
@@ -31,6 +34,8 @@ ROWS_PER_BUCKET = 1_000_000
 # How many small files a partition may collect before they are merged.
 SPARE_FILES = 16
 _SMALL_FILE_BYTES = 4 * 2**20
+# A task with bundles for no more folders than this writes them side by side, without sorting.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "8")
 
 
 @dataclass(frozen=True)
@@ -92,7 +97,8 @@ class PartitionedTable:
     """A Parquet table whose ``key`` determines the partition of a row. Null keys are equal.
 
     With a ``group`` that the key determines, merges keep the rows of a group together, which
-    makes shuffles and files smaller; see ``operators.grouping``.
+    makes shuffles and files smaller; see ``operators.grouping``. Rows that were last shuffled by
+    the table's ``bundles`` can be written ``in_bundles``, from where they are.
     """
 
     def __init__(
@@ -121,6 +127,14 @@ class PartitionedTable:
         """The partitions that the given rows belong to."""
         return {row[0] for row in rows.select(self.layout.value).distinct().collect()}
 
+    def row_counts(self, rows: DataFrame) -> dict[str, int]:
+        """How many of the given rows belong to each partition."""
+        return dict(rows.groupBy(self.layout.value).count().collect())
+
+    def bundles(self, row_counts: Mapping[str, int]) -> Bundled:
+        """The table's groups in one bundle per file, for about that many rows per partition."""
+        return bundled(self.group, self.layout.value, row_counts)
+
     def days_touched(self, rows: DataFrame, start: ColumnOrName, end: ColumnOrName) -> set[str]:
         """The stored folders, by day or by span, that share a day with any of the rows' periods."""
 
@@ -145,15 +159,15 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are not computed from it."""
         self._pending.save([])
-        self._writer(rows, "static").parquet(self.path)
+        self._write(rows, self.path, "static")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, in_bundles: bool = False) -> None:
         """Replace the partitions that the rows belong to. They must not come from the table.
 
         Nothing is staged, since after a stop the caller can simply compute the rows again.
         """
         self._finish_pending()
-        self._writer(rows, "dynamic").parquet(self.path)
+        self._write(rows, self.path, "dynamic", in_bundles)
 
     def clear(self, partitions: Collection[str]) -> None:
         """Leave some partitions without rows."""
@@ -171,7 +185,7 @@ class PartitionedTable:
         if self.partitions().isdisjoint(partitions):
             self.replace(rows)
             return
-        self._writer(rows, "static").parquet(self._staged_path)
+        self._write(rows, self._staged_path, "static")
         self._pending.save(partitions)
         self._finish_pending()
 
@@ -226,8 +240,8 @@ class PartitionedTable:
         # Under the default attempt number, Hadoop's committer would also publish the task
         # output that a killed job left behind.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(rows, "static").mode("append")
-        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
+        options = {"mapreduce.job.application.attempt.id": attempt}
+        self._write(rows, self.path, "static", mode="append", **options)
 
     def append_new(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Add those of the rows, one per key and all in ``partitions``, that are not stored yet."""
@@ -263,7 +277,7 @@ class PartitionedTable:
         if not pending:
             return
         staged = self._folders_in(self._staged_path)
-        self._writer(self._scan(staged.values()), "dynamic", rebalance=False).parquet(self.path)
+        self._write(self._scan(staged.values()), self.path, "dynamic", in_bundles=True)
         self._empty(pending - staged.keys())
         self._pending.save([])
 
@@ -273,13 +287,22 @@ class PartitionedTable:
             if partition in partitions:
                 self._scan([]).write.mode("overwrite").parquet(folder)
 
-    def _writer(self, rows: DataFrame, overwrite: str, rebalance: bool = True) -> DataFrameWriter:
+    def _write(
+        self,
+        rows: DataFrame,
+        path: str,
+        overwrite: str,
+        in_bundles: bool = False,
+        mode: str = "overwrite",
+        **options: int,
+    ) -> None:
         """Rebalancing evens out the files: it splits a busy partition and packs quiet ones."""
         placed = rows.to(self.schema).withColumn(self.layout.column, self.layout.value)
-        if rebalance:
+        if not in_bundles:
             placed = placed.hint("rebalance", self.layout.column)
-        writer = placed.write.partitionBy(self.layout.column).mode("overwrite")
-        return writer.option("partitionOverwriteMode", overwrite)
+        writer = placed.write.partitionBy(self.layout.column).mode(mode)
+        with temporary_setting(rows.sparkSession, *_OPEN_FILES) if in_bundles else nullcontext():
+            writer.options(partitionOverwriteMode=overwrite, **options).parquet(path)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:

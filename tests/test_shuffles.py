@@ -21,7 +21,16 @@ from millwright.quality.release import release_checks
 from millwright.sources.partitioned import STORED
 from millwright.streaming import queries as streaming
 from tests.planning import plan_of
-from tests.samples import event, frame, operator, reading, readings_of, values, write_plant
+from tests.samples import (
+    data_files,
+    event,
+    frame,
+    operator,
+    reading,
+    readings_of,
+    values,
+    write_plant,
+)
 
 
 def shuffles_of(rows: DataFrame, column: str = "scrap_qty") -> list[str]:
@@ -202,3 +211,45 @@ def test_sensor_levels_and_maintenance_come_to_the_readings(spark, folder, store
 def test_release_checks_look_for_repeated_keys_by_series(spark, folder):
     fact = plans.build_fact_table(spark, folder).checkpoint()
     assert_series_stay_together(shuffles_of(release_checks(fact), "order_id"))
+
+
+@pytest.fixture
+def busy_day(tmp_path, as_if_large, monkeypatch):
+    """Exports in which one day has too many readings for a bundle, and the next has few."""
+    monkeypatch.setattr("millwright.operators.grouping.ROWS_PER_BUNDLE", 10)
+    busy = [reading(order_id=f"order-{number}") for number in range(60)]
+    quiet = [reading("2025-04-02 08:00", order_id=order) for order in (None, "", "a", "b", "c")]
+    return write_plant(
+        tmp_path,
+        production_readings=[*busy, *quiet, *busy],
+        maintenance_events=[event("service", "07:30", "08:30")],
+        operator_roster=[operator()],
+        reading_updates=[reading(scrap_qty=4)],
+    )
+
+
+@pytest.fixture
+def moves(monkeypatch):
+    """For each Parquet write that shuffles readings, how often those that it writes are moved."""
+    counts, original = [], DataFrameWriter.parquet
+
+    def recording(self, *args, **kwargs):
+        if shuffles_of(self._df):
+            # A plan lists the way from the written rows down to their own scan first.
+            counts.append(plan_of(self._df).partition("Scan")[0].count("Exchange"))
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return counts
+
+
+def assert_only_the_busy_day_is_split(path: str) -> None:
+    assert 1 < len(data_files(path, "*=2025-04-01/*.parquet")) <= 12
+    assert len(data_files(path, "*=2025-04-02/*.parquet")) == 1
+
+
+def test_a_backfill_cleans_enriches_and_files_readings_in_one_shuffle(spark, busy_day, moves):
+    totals = jobs.fact_daily_backfill(spark, busy_day, f"{busy_day}/out")
+    assert moves == [1]
+    assert values(totals, "row_count", "operator_rows", "window_rows") == [(5, 5, 0), (60, 60, 60)]
+    assert_only_the_busy_day_is_split(f"{busy_day}/out")
