@@ -253,3 +253,10 @@ def test_a_backfill_cleans_enriches_and_files_readings_in_one_shuffle(spark, bus
     assert moves == [1]
     assert values(totals, "row_count", "operator_rows", "window_rows") == [(5, 5, 0), (60, 60, 60)]
     assert_only_the_busy_day_is_split(f"{busy_day}/out")
+
+
+def test_loading_and_rewriting_readings_take_one_shuffle_each(spark, busy_day, moves):
+    merged = jobs.readings_upsert(spark, busy_day, f"{busy_day}/out")
+    assert set(moves) == {1}
+    assert values(merged, "scrap_qty") == [(3,)] * 64 + [(4,)]
+    assert_only_the_busy_day_is_split(f"{busy_day}/out")
