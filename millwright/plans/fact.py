@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,19 +119,35 @@ def with_operator(
     return join_dimension(facts, published(operators, OPERATOR_COLUMNS, key), key, within)
 
 
-def with_window(facts: DataFrame, events: DataFrame, within: Group | None = None) -> DataFrame:
-    """Add the most recently started maintenance window that is open at each reading."""
+def window_columns(wanted: Collection[str]) -> dict[str, str]:
+    """The part of ``WINDOW_COLUMNS`` that it takes to choose a window and show some columns."""
+    needed = {"maintenance_event_id", "maintenance_start_time", "maintenance_end_time", *wanted}
+    if "is_unplanned_breakdown" in wanted:
+        needed.add("maintenance_reason")
+    return {name: source for name, source in WINDOW_COLUMNS.items() if name in needed}
+
+
+def with_window(
+    facts: DataFrame,
+    events: DataFrame,
+    within: Group | None = None,
+    columns: Mapping[str, str] = WINDOW_COLUMNS,
+) -> DataFrame:
+    """Add the most recently started maintenance window that is open at each reading.
+
+    A window is shuffled with all its ``columns``, even if a later step drops them; see
+    ``window_columns``. The flags that follow from them are added too.
+    """
     windows = Intervals(
-        published(events, WINDOW_COLUMNS, LINE),
+        published(events, columns, LINE),
         on=LINE,
         start="maintenance_start_time",
         end="maintenance_end_time",
     )
     matched = latest_covering(facts, "timestamp", windows, "maintenance_event_id", within)
-    flags = {
-        "in_maintenance_window": flag(F.col("maintenance_event_id").isNotNull()),
-        "is_unplanned_breakdown": flag(is_breakdown("maintenance_reason")),
-    }
+    flags = {"in_maintenance_window": flag(F.col("maintenance_event_id").isNotNull())}
+    if "maintenance_reason" in columns:
+        flags["is_unplanned_breakdown"] = flag(is_breakdown("maintenance_reason"))
     return matched.withColumns(flags).drop("covering_count")
 
 

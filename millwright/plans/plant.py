@@ -15,6 +15,7 @@ from millwright.plans.fact import (
     WINDOW_COLUMNS,
     WINDOW_FLAGS,
     published,
+    window_columns,
     with_operator,
     with_window,
 )
@@ -122,7 +123,8 @@ class Plant:
         }
         facts = published(self.readings(*own.values()), own)
         if needs_window:
-            facts = with_window(facts, self.events(*WINDOW_COLUMNS.values()), daily_series())
+            shown = window_columns(wanted)
+            facts = with_window(facts, self.events(*shown.values()), daily_series(), shown)
         if needs_operator:
             facts = with_operator(facts, self.operators(*OPERATOR_COLUMNS.values()), daily_series())
         return facts.select(wanted)

@@ -260,3 +260,8 @@ def test_loading_and_rewriting_readings_take_one_shuffle_each(spark, busy_day, m
     assert set(moves) == {1}
     assert values(merged, "scrap_qty") == [(3,)] * 64 + [(4,)]
     assert_only_the_busy_day_is_split(f"{busy_day}/out")
+
+
+def test_the_cube_shuffles_a_window_with_its_reason_but_not_its_cost(spark, folder, stored):
+    production.production_cube(spark, folder)
+    assert all_shuffles(stored, "reason") and not all_shuffles(stored, "cost_eur")
