@@ -20,6 +20,7 @@ from millwright.production import queries as production
 from millwright.quality.release import release_checks
 from millwright.sources.partitioned import STORED
 from millwright.streaming import queries as streaming
+from millwright.streaming.readings import CleanReadingsStream
 from tests.planning import plan_of
 from tests.samples import (
     data_files,
@@ -265,3 +266,13 @@ def test_loading_and_rewriting_readings_take_one_shuffle_each(spark, busy_day, m
 def test_the_cube_shuffles_a_window_with_its_reason_but_not_its_cost(spark, folder, stored):
     production.production_cube(spark, folder)
     assert all_shuffles(stored, "reason") and not all_shuffles(stored, "cost_eur")
+
+
+def test_a_stream_cleans_and_files_a_backlog_in_one_shuffle(spark, busy_day, moves):
+    job = CleanReadingsStream(spark, f"{busy_day}/out")
+    backlog = job.prepare(Plant(spark, busy_day).table("production_readings"))
+    job.absorb(backlog.where("timestamp LIKE '2025-04-02%'"))
+    job.absorb(backlog)
+    assert moves == [1, 1]
+    assert job.table.read().count() == 65
+    assert_only_the_busy_day_is_split(job.table.path)
