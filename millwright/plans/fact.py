@@ -145,7 +145,8 @@ def with_window(
         end="maintenance_end_time",
     )
     matched = latest_covering(facts, "timestamp", windows, "maintenance_event_id", within)
-    flags = {"in_maintenance_window": flag(F.col("maintenance_event_id").isNotNull())}
+    # Taken from the count, this flag alone does not need the window sent to the readings.
+    flags = {"in_maintenance_window": flag(F.col("covering_count") > 0)}
     if "maintenance_reason" in columns:
         flags["is_unplanned_breakdown"] = flag(is_breakdown("maintenance_reason"))
     return matched.withColumns(flags).drop("covering_count")

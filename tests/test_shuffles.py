@@ -276,3 +276,10 @@ def test_a_stream_cleans_and_files_a_backlog_in_one_shuffle(spark, busy_day, mov
     assert moves == [1, 1]
     assert job.table.read().count() == 65
     assert_only_the_busy_day_is_split(job.table.path)
+
+
+def test_the_scorecard_is_told_that_a_window_is_open_but_not_which(spark, folder, stored):
+    scorecard = production.operator_scorecard(spark, folder)
+    assert all_shuffles(stored, "_opens")
+    assert not all_shuffles(stored, "(_winner|_extract_maintenance_event_id)")
+    assert values(scorecard, "reading_count") == [(0,)]
