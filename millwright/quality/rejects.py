@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.columns import holds
 from millwright.functions.numbers import or_zero, sum_where
+from millwright.operators.grouping import grouped
 from millwright.operators.joins import lookup
 from millwright.operators.validation import passes
 from millwright.plans.cleaning import (
@@ -71,9 +72,14 @@ def row_counts(delivery: Delivery, fact: DataFrame) -> DataFrame:
 
 def _source_counts(dataset: str, raw: DataFrame, rules: CleaningRules) -> DataFrame:
     is_valid, rows = F.col("is_valid"), F.col("count")
+    keys = rules.prepared(raw).select(passes(rules.checks).alias("is_valid"), *rules.key)
+    if rules.group:
+        # Keys hardly repeat, so counting before the shuffle would hold a whole input split.
+        # Invalid rows need not meet, and without a time or line they could all be one group.
+        group = F.when(is_valid, rules.group()).otherwise(F.spark_partition_id())
+        keys = grouped(keys.withColumn("_group", group), F.col("_group"))
     return (
-        rules.prepared(raw)
-        .groupBy(passes(rules.checks).alias("is_valid"), *rules.key)
+        keys.groupBy(keys.columns)
         .count()
         .select(
             F.lit(dataset).alias("dataset"),

@@ -17,6 +17,7 @@ from millwright.operators.joins import lookup
 from millwright.plans import queries as plans
 from millwright.plans.plant import Plant
 from millwright.production import queries as production
+from millwright.quality import queries as quality
 from millwright.quality.release import release_checks
 from millwright.sources.partitioned import STORED
 from millwright.streaming import queries as streaming
@@ -283,3 +284,9 @@ def test_the_scorecard_is_told_that_a_window_is_open_but_not_which(spark, folder
     assert all_shuffles(stored, "_opens")
     assert not all_shuffles(stored, "(_winner|_extract_maintenance_event_id)")
     assert values(scorecard, "reading_count") == [(0,)]
+
+
+def test_reading_keys_are_not_counted_where_they_are_read(spark, folder):
+    counts = quality.job_row_counts(spark, folder)
+    assert not [keys for keys in shuffles_of(counts, "is_valid") if "timestamp_ts" in keys]
+    assert ("readings", 3, 0, 1, 2) in values(counts)
