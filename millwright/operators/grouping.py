@@ -65,8 +65,9 @@ def grouped(rows: DataFrame, group: Group) -> DataFrame:
         tasks, group = group.tasks, group.bundle
     else:
         tasks = tasks_filled(rows)
-    if tasks > task_count(rows.sparkSession):
-        return rows.repartition(tasks, group)
+    if tasks > 1:
+        # Left to itself, Spark merges tasks by compressed bytes, which hide how much they sort.
+        return rows.repartition(max(tasks, task_count(rows.sparkSession)), group)
     return rows.repartition(group)
 
 

@@ -61,3 +61,9 @@ def test_columns_that_only_break_ties_stay_behind_and_the_same_rows_win(
     assert shuffles_of(fact, "scrap_qty") and not shuffles_of(fact, "cycle_time_s")
     expected = f"SELECT {', '.join(fact.columns)} FROM ({definition('fact_table')})"
     assert_same_rows(fact, run_in_duckdb(expected, awkward_plant))
+
+
+def test_a_large_source_is_not_merged_into_fewer_tasks_than_it_fills(
+    spark, awkward_plant, large_sources
+):
+    assert Plant(spark, awkward_plant).readings("operator_id").rdd.getNumPartitions() == 8
