fact_change_report: stop moving whole readings again and again

Symptom: Loading a warehouse and previewing a delivery wrote 1,577 MB of shuffle and read 2,205 MB for 0.07 GB of input (3 million readings).
Evidence: The load read its 314 MB cleaning shuffle three times and moved 330 MB more into day folders; the preview moved 324 MB of whole fact rows, then 235 MB to pair old rows with new.
Fix: A load from Parquet looks at the readings' keys first, so one shuffle cleans, enriches and files them; a preview reads their figures only on days with delivered readings and compares rows where the upsert left them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3502 -> 3262 s, shuffle 16.85 -> 9.09 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.13 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 352 -> 189 MB; at 6 GB of input CPU 15086 -> 14861 s, shuffle 110.22 -> 59.33 GB, spill 24.52 -> 24.32 GB, read 20.62 -> 18.67 GB, longest task 48 -> 39 s, peak JVM execution memory of a task 2089 -> 2022 MB; with hot keys, at 1 GB of input CPU 3385 -> 3404 s, shuffle 19.08 -> 11.33 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.76 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 319 -> 189 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import quoted
-from millwright.operators.grouping import Group, group_columns, grouped
+from millwright.operators.grouping import FOLDER, Filed, Group, group_columns, grouped
 from millwright.sources.scratch import materialized
 
 PRECEDENCE = "_precedence"
@@ -34,7 +34,9 @@ def first_per_key(
     if within is not None:
         group = group_columns(within)
         together = grouped(rows, within).withColumns(group)
-        return first_per_key(together, [*group, *key], order).drop(*group)
+        # Rows that leave in the order of their folders need no further sort to be written.
+        folder = [FOLDER] if isinstance(within, Filed) else []
+        return first_per_key(together, [*folder, *group, *key], order).drop(*group)
     window = f"PARTITION BY {', '.join(map(quoted, key))} ORDER BY {', '.join(order)}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _number")
     return numbered.where("_number = 1").drop("_number")

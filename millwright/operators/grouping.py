@@ -5,7 +5,8 @@ same group as ``within`` follow each other without moving the rows again. Rows o
 alike, so they also compress far better than rows that were dealt out one by one.
 
 Groups that end in a partitioned table travel in *bundles*, each of which becomes one file. The
-shuffle that groups the rows then also brings them to their folders.
+shuffle that groups the rows then also brings them to their folders. Rows that are *filed* get
+there in the same way, but in evenly filled tasks, which sort them only once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ SOURCE_BYTES_PER_TASK = 12 * 2**20
 # Spark gives a source of unknown size an estimate beyond this.
 _UNKNOWN_SIZE = 2**50
 ROWS_PER_BUNDLE = 250_000
+# Tasks with fewer rows than this would write needlessly small files.
+FEWEST_FILED_ROWS = 25_000
+FOLDER, TASK = "_folder", "_task"
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,15 @@ class Bundled:
     tasks: int
 
 
-Group = Column | Bundled
+@dataclass(frozen=True)
+class Filed:
+    """A group whose rows carry their ``FOLDER`` and the number of their ``TASK``."""
+
+    group: Column
+    tasks: int
+
+
+Group = Column | Bundled | Filed
 
 
 def bundled(group: Column, folder: Column, row_counts: Mapping[str, int]) -> Bundled:
@@ -52,15 +65,40 @@ def bundled(group: Column, folder: Column, row_counts: Mapping[str, int]) -> Bun
     return Bundled(group, F.xxhash64(folder, number), sum(row_counts.values()) // ROWS_PER_BUNDLE)
 
 
+def with_tasks(rows: DataFrame, group: Column, day: Column) -> tuple[DataFrame, int]:
+    """The rows with their day as ``FOLDER`` and with a ``TASK``, and how many tasks they fill.
+
+    The days are counted, lined up and cut into equally long tasks, so a busy day is split and
+    quiet ones share a task. The group must determine the day, which is never null. Rows too few
+    to fill a task are returned as they are.
+    """
+    counts = dict(rows.groupBy(F.unix_date(day)).count().collect())
+    # Most rows then find their day early in the list, however many stray dates there are.
+    days = sorted(counts, key=counts.get, reverse=True)
+    sizes = [counts[number] for number in days]
+    *starts, total = accumulate(sizes, initial=0)
+    tasks = min(max(tasks_filled(rows), task_count(rows.sparkSession)), total // FEWEST_FILED_ROWS)
+    if not tasks:
+        return rows, 0
+    index = F.array_position(F.lit(days), F.unix_date(day)).cast("int") - 1
+    position = F.lit(starts)[index] + F.pmod(group, F.lit(sizes)[index])
+    task = (position / math.ceil(total / tasks)).cast("int")
+    return rows.withColumns({FOLDER: day, TASK: task}), tasks
+
+
 def group_columns(group: Group) -> dict[str, Column]:
     """What the rows of a group agree in, under names for working columns."""
     if isinstance(group, Bundled):
         return {"_bundle": group.bundle, "_group": group.group}
+    if isinstance(group, Filed):
+        return {"_bundle": F.col(TASK), "_group": group.group}
     return {"_group": group}
 
 
 def grouped(rows: DataFrame, group: Group) -> DataFrame:
     """The rows with each group in one task. Large sources get more tasks than the session's."""
+    if isinstance(group, Filed):
+        return rows.repartitionById(group.tasks, TASK)
     if isinstance(group, Bundled):
         tasks, group = group.tasks, group.bundle
     else:

@@ -31,7 +31,12 @@ def interval_join(points: DataFrame, at: str, intervals: Intervals, how: str = "
 
 
 def latest_covering(
-    points: DataFrame, at: str, intervals: Intervals, tie_break: str, within: Group | None = None
+    points: DataFrame,
+    at: str,
+    intervals: Intervals,
+    tie_break: str,
+    within: Group | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each point the covering interval that started last, and ``covering_count``.
 
@@ -41,7 +46,7 @@ def latest_covering(
     The choice is made among the intervals alone, by cutting them into disjoint segments that
     each have one winner. A point then matches at most one row, so the points are neither
     multiplied by overlapping intervals nor shuffled again to pick a match. With a group as
-    ``within``, the segments come to the points; see ``joins.join_within``.
+    ``within``, the segments come to the points; see ``joins.join_within``, also for ``keys_from``.
     """
     attributes = [quoted(name) for name in intervals.rows.columns if name not in intervals.on]
     preference = (
@@ -55,7 +60,7 @@ def latest_covering(
         .agg(F.expr(f"min({preference}) AS _best"), F.expr("count(*) AS _count"))
     )
     segments = _winning_segments(grid.spread(blocks), intervals.on)
-    return _join_pieces(points, at, grid, segments, "left", within).selectExpr(
+    return _join_pieces(points, at, grid, segments, "left", within, keys_from).selectExpr(
         "* EXCEPT (_winner, _count)", "_winner.*", "coalesce(_count, 0) AS covering_count"
     )
 
@@ -106,11 +111,14 @@ def _join_pieces(
     pieces: DataFrame,
     how: str,
     within: Group | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     covers = f"unix_micros({quoted(at)}) >= {OPENS} AND unix_micros({quoted(at)}) < {CLOSES}"
     if within is not None:
         keyed = pieces.where(all_of(F.col(quoted(name)).isNotNull() for name in grid.on))
-        joined = join_within(grid.placed(points, at), keyed, [*grid.on, PLACE], within, how, covers)
+        placed = grid.placed(points, at)
+        places = None if keys_from is None else grid.placed(keys_from, at)
+        joined = join_within(placed, keyed, [*grid.on, PLACE], within, how, covers, places)
         return joined.drop(PLACE, OPENS, CLOSES)
     aliases = {name: f"_piece_{name}" for name in (*grid.on, PLACE)}
     conditions = [

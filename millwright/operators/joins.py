@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.columns import all_of, quoted
-from millwright.operators.grouping import Group, group_columns, grouped
+from millwright.operators.grouping import Filed, Group, group_columns, grouped
 
 # Unless this is false, Spark shuffles bundled rows again to join them within their groups.
 ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
@@ -28,13 +28,14 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     within: Group | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the other columns of the ``table`` row with its key.
 
     With a group as ``within``, the table's rows come to the groups; see ``join_within``.
     """
     if within is not None:
-        return join_within(rows, table, on, within, how)
+        return join_within(rows, table, on, within, how, keys_from=keys_from)
     aliases = {name: f"_other_{name}" for name in on}
     same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(aliases[name])}" for name in on))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
@@ -47,16 +48,23 @@ def join_within(
     group: Group,
     how: str = "left",
     condition: str = "true",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join on a key and a SQL condition without moving rows that are already ``grouped``.
 
     Each group is sent the rows of ``table`` whose keys occur in it. A row is compared with all
     that its group was sent, so a group should have few different keys.
+
+    Finding those keys computes the rows a second time, unless ``keys_from`` gives cheaper rows to
+    look at. They must have every pair of group and key that the rows have, and may have more.
     """
     aliases = {name: f"_other_{name}" for name in on}
     shared = group_columns(group)
-    needed = rows.withColumns(shared).select(*shared, *map(quoted, on)).distinct()
+    keys = rows if keys_from is None else keys_from
+    needed = keys.withColumns(shared).select(*shared, *map(quoted, on)).distinct()
     sent = lookup(needed, table, on, "inner").withColumnsRenamed(aliases)
+    if isinstance(group, Filed):
+        sent = sent.repartitionById(group.tasks, "_bundle")
     own, other = (
         f"struct({', '.join(f'{quoted(name)} AS key_{n}' for n, name in enumerate(names))})"
         for names in (on, aliases.values())
@@ -69,10 +77,14 @@ def join_within(
 
 
 def join_dimension(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], within: Group | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    within: Group | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add a dimension's attributes. A row with a null or unknown key stays, with nulls."""
-    return lookup(rows, dimension.dropna(subset=list(on)), on, within=within)
+    return lookup(rows, dimension.dropna(subset=list(on)), on, within=within, keys_from=keys_from)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -107,16 +119,26 @@ def with_groups(rows: DataFrame, others: DataFrame, group: Column) -> DataFrame:
 
 
 def upserted(
-    rows: DataFrame, changes: DataFrame, on: Sequence[str], within: Group | None = None
+    rows: DataFrame,
+    changes: DataFrame,
+    on: Sequence[str],
+    within: Group | None = None,
+    previous: str | None = None,
 ) -> DataFrame:
     """The rows with ``changes`` added, each in place of the row with its key.
 
-    With a group that the key determines as ``within``, the result is ``grouped`` by it.
+    With a group that the key determines as ``within``, the result is ``grouped`` by it. A further
+    column named ``previous`` can then hold the row that had the key before, or null for a new key.
+    For that, each side must have a key only once, and columns that the changes lack become null.
     """
     if within is None:
         return without_keys(rows, changes, on).unionByName(changes)
-    both = rows.withColumn("_age", F.lit(1)).unionByName(changes.withColumn("_age", F.lit(0)))
+    old, new = rows.withColumn("_age", F.lit(1)), changes.withColumn("_age", F.lit(0))
+    both = old.unionByName(new, allowMissingColumns=previous is not None)
     group = group_columns(within).values()
     newest_first = Window.partitionBy(*group, *map(quoted, on)).orderBy("_age")
-    ranked = grouped(both, within).withColumn("_rank", F.rank().over(newest_first))
-    return ranked.where("_rank = 1").drop("_age", "_rank")
+    added = {"_rank": F.rank().over(newest_first)}
+    if previous is not None:
+        old_row = F.when(F.col("_age") == 1, F.struct(*map(quoted, rows.columns)))
+        added[previous] = F.coalesce(old_row, F.lead(old_row).over(newest_first))
+    return grouped(both, within).withColumns(added).where("_rank = 1").drop("_age", "_rank")

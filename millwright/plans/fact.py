@@ -11,12 +11,12 @@ from pyspark.sql.types import DataType
 from millwright.functions.columns import flag, select_named
 from millwright.functions.text import hashed_key
 from millwright.functions.times import utc_date, utc_text
-from millwright.operators.grouping import Group
+from millwright.operators.grouping import FOLDER, TASK, Filed, Group
 from millwright.operators.interval_join import interval_join, latest_covering
 from millwright.operators.intervals import Intervals
 from millwright.operators.joins import join_dimension
 from millwright.plans.cleaning import EVENT_RULES, OPERATOR_RULES, READING_RULES, CleaningRules
-from millwright.plans.terms import LINE, READING_KEY, daily_series, is_breakdown
+from millwright.plans.terms import FACT_KEY, LINE, READING_KEY, daily_series, is_breakdown
 from millwright.sources.schemas import INT, schema_of
 
 # The published columns in order, each with the column of the clean source that it shows.
@@ -68,6 +68,8 @@ WINDOW_COLUMNS = {
     "maintenance_end_time": "end_ts",
 }
 WINDOW_FLAGS = ("in_maintenance_window", "is_unplanned_breakdown")
+# The columns that decide a reading's series, window and operator.
+JOIN_KEYS = (*FACT_KEY, "operator_id")
 
 
 def _types(columns: Mapping[str, str], rules: CleaningRules) -> dict[str, DataType]:
@@ -83,27 +85,38 @@ FACT = schema_of(
 
 
 def build_fact_table(
-    readings: DataFrame, events: DataFrame, operators: DataFrame, within: Group | None = None
+    readings: DataFrame,
+    events: DataFrame,
+    operators: DataFrame,
+    within: Group | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Build the fact table from the three clean sources. No reading is lost or doubled.
 
     An event's cost and downtime repeat on every reading that shows it, so they must not be
     summed over fact rows; ``maintenance.costs.cost_per_line`` counts each event once.
     """
-    return enrich(published(readings, READING_COLUMNS), events, operators, within)
+    filed = (FOLDER, TASK) if isinstance(within, Filed) else ()
+    return enrich(published(readings, READING_COLUMNS, filed), events, operators, within, keys_from)
 
 
 def enrich(
-    facts: DataFrame, events: DataFrame, operators: DataFrame, within: Group | None = None
+    facts: DataFrame,
+    events: DataFrame,
+    operators: DataFrame,
+    within: Group | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Turn rows that have just the fact table's reading columns into fact rows.
+    """Turn rows with the fact table's reading columns into fact rows. Further columns stay.
 
     Windows and operators come to where cleaning left the readings, which are not shuffled again.
     ``within`` is the group that they were cleaned in, if that was not just the daily series.
+    ``keys_from`` may give each row's key and operator more cheaply; see ``joins.join_within``.
     """
     series = daily_series() if within is None else within
-    matched = with_window(facts, events, series)
-    return select_named(with_operator(matched, operators, series), FACT.names)
+    further = [name for name in facts.columns if name not in FACT.names]
+    matched = with_window(facts, events, series, keys_from=keys_from)
+    return select_named(with_operator(matched, operators, series, keys_from), FACT.names + further)
 
 
 def published(rows: DataFrame, columns: Mapping[str, str], key: Sequence[str] = ()) -> DataFrame:
@@ -112,11 +125,15 @@ def published(rows: DataFrame, columns: Mapping[str, str], key: Sequence[str] =
 
 
 def with_operator(
-    facts: DataFrame, operators: DataFrame, within: Group | None = None
+    facts: DataFrame,
+    operators: DataFrame,
+    within: Group | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the attributes of each reading's operator, whichever factory that person belongs to."""
     key = ["operator_id"]
-    return join_dimension(facts, published(operators, OPERATOR_COLUMNS, key), key, within)
+    attributes = published(operators, OPERATOR_COLUMNS, key)
+    return join_dimension(facts, attributes, key, within, keys_from)
 
 
 def window_columns(wanted: Collection[str]) -> dict[str, str]:
@@ -132,6 +149,7 @@ def with_window(
     events: DataFrame,
     within: Group | None = None,
     columns: Mapping[str, str] = WINDOW_COLUMNS,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the most recently started maintenance window that is open at each reading.
 
@@ -144,7 +162,9 @@ def with_window(
         start="maintenance_start_time",
         end="maintenance_end_time",
     )
-    matched = latest_covering(facts, "timestamp", windows, "maintenance_event_id", within)
+    matched = latest_covering(
+        facts, "timestamp", windows, "maintenance_event_id", within, keys_from
+    )
     # Taken from the count, this flag alone does not need the window sent to the readings.
     flags = {"in_maintenance_window": flag(F.col("covering_count") > 0)}
     if "maintenance_reason" in columns:

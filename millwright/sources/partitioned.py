@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from millwright.functions.columns import ColumnOrName, quoted
 from millwright.functions.times import utc_date
-from millwright.operators.grouping import Bundled, bundled
+from millwright.operators.grouping import FOLDER, Bundled, bundled
 from millwright.operators.joins import (
     ALL_KEYS_SETTING,
     lookup,
@@ -165,6 +165,14 @@ class PartitionedTable:
         self._pending.save([])
         self._write(rows, self.path, "static", in_bundles)
 
+    def overwrite_filed(self, rows: DataFrame) -> None:
+        """Like ``overwrite``, for filed rows. They are neither shuffled nor sorted again."""
+        self._pending.save([])
+        schema = StructType([*self.schema, rows.schema[FOLDER]])
+        placed = rows.to(schema).withColumnRenamed(FOLDER, self.layout.column)
+        writer = placed.write.partitionBy(self.layout.column).mode("overwrite")
+        writer.options(partitionOverwriteMode="static").parquet(self.path)
+
     def replace(self, rows: DataFrame, in_bundles: bool = False) -> None:
         """Replace the partitions that the rows belong to. They must not come from the table.
 
