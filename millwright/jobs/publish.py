@@ -68,6 +68,7 @@ def publish_fact(
     """Clean a delivery and replace both copies of the fact table in ``out_folder``.
 
     Each source is read once, and the CSV copy is made from the Parquet copy, so the two agree.
+    Rows are counted while they are written.
 
     Args:
         csv_files: The largest number of CSV files. One file means one writing task, so pass 0,
@@ -76,29 +77,34 @@ def publish_fact(
     """
     readings, events, operators = delivery.cleaned()
     parquet_folder = child(out_folder, PARQUET_FOLDER)
-    passing = Observation()
-    with temporary_copy(events) as events, temporary_copy(operators) as operators:
-        counted = readings.observe(passing, F.count("*").alias("rows"))
-        built = build_fact_table(counted, events, operators)
-        built.write.mode("overwrite").parquet(parquet_folder)
-        event_rows, operator_rows = events.count(), operators.count()
-
-    fact = built.sparkSession.read.schema(built.schema).parquet(parquet_folder)
-    fact_rows = fact.count()
-    if 0 < csv_files * _MANY_ROWS_PER_FILE < fact_rows:
-        log.warning("Only %d tasks write %d rows as CSV; allow more files", csv_files, fact_rows)
-    export_csv(fact, out_folder, csv_files, csv_compression)
-
-    reading_rows = passing.get.get("rows") if fact_rows else None
+    passing = {name: Observation() for name in ("readings", "events", "operators", "fact")}
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.observe(passing[name], F.count("*").alias("rows"))
+
+    with (
+        temporary_copy(counted(events, "events")) as events,
+        temporary_copy(counted(operators, "operators")) as operators,
+    ):
+        built = build_fact_table(counted(readings, "readings"), events, operators)
+        counted(built, "fact").write.mode("overwrite").parquet(parquet_folder)
+
+        fact = built.sparkSession.read.schema(built.schema).parquet(parquet_folder)
+        # Spark takes the count of a writing task only once, however often that task runs.
+        written = {name: passing[name].get["rows"] for name in ("events", "operators", "fact")}
+        fact_rows = written["fact"]
+        if 0 < csv_files * _MANY_ROWS_PER_FILE < fact_rows:
+            log.warning(
+                "Only %d tasks write %d rows as CSV; allow more files", csv_files, fact_rows
+            )
+        export_csv(fact, out_folder, csv_files, csv_compression)
+
+    # Every reading gives a fact row, so without those there are none to look for.
+    reading_rows = passing["readings"].get.get("rows") if fact_rows else 0
     if reading_rows != fact_rows:
         # Tasks that ran again after an executor was lost are observed twice.
         reading_rows = readings.count()
-    row_counts = {
-        "readings": reading_rows,
-        "events": event_rows,
-        "operators": operator_rows,
-        "fact": fact_rows,
-    }
+    row_counts = {"readings": reading_rows, **written}
     log.info("Published the fact table to %s; rows: %s", out_folder, row_counts)
     return Publication(fact, row_counts)
 

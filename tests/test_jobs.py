@@ -56,6 +56,36 @@ def test_publishing_replaces_both_copies_and_counts_the_rows(spark, tmp_path):
     assert read_exported_csv(spark, str(csv_folder), FACT).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("readings", "events", "roster", "counts"),
+    [
+        ([], [], [], [0, 0, 0, 0]),
+        ([reading(None)], [event(None, "08:00", "09:00")], [operator(None)], [0, 0, 0, 0]),
+        ([reading()], [], [], [1, 0, 0, 1]),
+        (
+            [reading(), reading(order_id=None), reading("09:00", operator_id=None), {}] * 2,
+            [event("e", "08:00", "09:00"), event("e", "07:00", "09:00"), event("f", None, None)],
+            [operator(), operator(team=None), operator("op-2"), operator(None)],
+            [3, 1, 2, 3],
+        ),
+    ],
+    ids=["empty", "invalid", "only readings", "nulls and repeats"],
+)
+def test_publishing_reads_nothing_again_to_count_it(
+    spark, tmp_path, monkeypatch, readings, events, roster, counts
+):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("scanned to count"))
+    publication = run_fact_job(
+        spark,
+        write_csv_file(tmp_path / "readings.csv", READINGS, readings),
+        write_csv_file(tmp_path / "events.csv", EVENTS, events),
+        write_csv_file(tmp_path / "roster.csv", ROSTER, roster),
+        str(tmp_path / "out"),
+    )
+    assert publication.row_counts == dict(zip(["readings", "events", "operators", "fact"], counts))
+    assert len(publication.fact.collect()) == counts[-1]
+
+
 def test_a_stopped_backfill_resumes_and_one_day_can_be_rebuilt(spark, tmp_path):
     def exports(produced_qty):
         times = ["2025-04-02T00:30:00+01:00", "2025-04-02 01:00", "2025-04-03 08:00"]
