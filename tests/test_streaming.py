@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millwright import Plant
 from millwright.definitions import definition
 from millwright.plans.cleaning import READING_RULES
 from millwright.plans.terms import READING_KEY
-from millwright.sources.partitioned import SPARE_FILES
+from millwright.sources.partitioned import SPARE_FILES, PartitionedTable
 from millwright.sources.schemas import EVENTS, READINGS
 from millwright.sources.scratch import materialized
 from millwright.streaming.alerts import WindowAlertStream
@@ -19,6 +20,7 @@ from millwright.streaming.incidents import IncidentStream
 from millwright.streaming.kpis import KpiStream
 from millwright.streaming.readings import CleanReadingsStream, FactStream, HourlyOutputStream
 from tests.comparing import assert_same_rows, run_in_duckdb
+from tests.planning import plan_of
 from tests.samples import at, data_files, event, frame, reading, values
 from tests.stopping import MESSAGE, partitions_read
 
@@ -82,6 +84,34 @@ def test_each_reading_key_is_appended_once_with_one_of_its_rows(spark, tmp_path,
     assert table.subtract(READING_RULES.valid(plant.table(READINGS_TABLE))).isEmpty()
 
 
+@pytest.mark.parametrize("source_bytes", [0, 48 * 2**20], ids=["small", "large"])
+def test_hourly_totals_parse_no_time_again(spark, tmp_path, monkeypatch, source_bytes):
+    job, plans, write = HourlyOutputStream(spark, str(tmp_path)), [], DataFrameWriter.parquet
+
+    def recording(self, *args, **kwargs):
+        plans.append(plan_of(self._df))
+        return write(self, *args, **kwargs)
+
+    def totals_after(*readings):
+        job.absorb(job.prepare(frame(spark, READINGS, readings)).checkpoint())
+        return values(job.table.read(), "hour_start", "reading_count", "scrap_qty", "energy_kwh")
+
+    monkeypatch.setattr("millwright.operators.grouping._source_bytes", lambda rows: source_bytes)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    bare = reading("08:30", order_id=None, product_id=None, scrap_qty=None, energy_kwh=None)
+    assert totals_after({}, reading("never"), reading(line_id=None), reading(scrap_qty=-1)) == []
+    assert totals_after(reading(), bare, bare) == [(at("08:00"), 2, 3, 14.0)]
+    assert totals_after(reading(scrap_qty=1), bare) == [(at("08:00"), 2, 1, 14.0)]
+    assert plans and not [plan for plan in plans if "RLIKE" in plan]
+
+
+def test_a_first_batch_is_not_searched_for_its_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(PartitionedTable, "partitions_of", lambda *_: pytest.fail("searched"))
+    job = HourlyOutputStream(spark, str(tmp_path))
+    job.absorb(job.prepare(frame(spark, READINGS, [reading(), reading("2025-04-03 09:10")])))
+    assert values(job.table.read(), "hour_start") == [(at("08:00"),), (at("2025-04-03T09:00"),)]
+
+
 def test_a_late_stop_unites_two_incidents_across_midnight(spark, tmp_path):
     job = IncidentStream(spark, str(tmp_path))
 
